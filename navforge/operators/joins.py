@@ -1,6 +1,6 @@
 """Equi-joins in which nulls match nulls and a hot key can be split over many tasks."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -35,6 +35,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of all frames, after a first column ``label`` that names the frame each came from."""
+    return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys at which two versions of a keyed table differ.
 
