@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navforge.functions.columns import ColumnOrName, as_column
+from navforge.operators.joins import matching, stack
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
@@ -23,6 +24,23 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def outranking(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The best arrival of each key, if it comes strictly before the stored row in ``order`` or there is none.
+
+    The struct ``previous`` holds the stored row that it displaces. A repeat ties with that row and so loses.
+    """
+    best = first_per_key(arrivals, keys, order)
+    holders = matching(stored, best, keys).select(*best.columns, F.struct("*").alias("_stored"))
+    is_arrival = F.col("_stored").isNull()
+    contest = Window.partitionBy(*keys).orderBy(*order, is_arrival)
+    return (
+        stack([holders, best])
+        .withColumns({"_rank": F.row_number().over(contest), "previous": F.lead("_stored").over(contest)})
+        .where(is_arrival & (F.col("_rank") == 1))
+        .drop("_rank", "_stored")
+    )
+
+
 def commonest(value: ColumnOrName, count: ColumnOrName) -> Column:
     """Aggregate: the value with the highest count, and the smallest of them in a tie."""
     return F.min(F.struct(-as_column(count), as_column(value).alias("value")))["value"]

@@ -22,6 +22,23 @@ def shared_links(members: DataFrame, node: str, via: str) -> DataFrame:
     return lookup_join(members, shared, [via]).select(F.col(node).alias("a"), "b")
 
 
+def shared_counts(members: DataFrame, node: str, via: str, tile_size: int = 500) -> DataFrame:
+    """For nodes ``a`` < ``b`` with any value of ``via`` in common, how many they have ``shared``.
+
+    Use this only where the pairs are themselves the result. Each value's nodes are dealt into blocks and paired
+    block against block, so that even the most widely shared value is worked on in tiles of limited size.
+    """
+    sizes = members.groupBy(via).count().where(F.col("count") > 1)
+    blocks = F.ceil(F.col("count") / tile_size)
+    dealt = lookup_join(members, sizes, [via]).select(
+        via, node, F.pmod(F.xxhash64(node), blocks).alias("_own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other")
+    )
+    rows = dealt.toDF(via, "a", "_row", "_column").repartition(via, "_row", "_column")
+    columns = dealt.toDF(via, "b", "_column", "_row")
+    pairs = rows.join(columns, [via, "_row", "_column"]).where(F.col("a") < F.col("b"))
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+
+
 def with_components(rows: DataFrame, node: str, edges: DataFrame, component: str) -> DataFrame:
     """Add the column ``component``: the smallest node that a chain of edges ``(a, b)`` leads to from ``node``."""
     roots = _roots(edges).select(F.col("child").alias(node), F.col("parent").alias(component))

@@ -45,7 +45,7 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
 
     The other columns come as the structs ``old`` and ``new``, which are null on a side that lacks the key.
     """
+    key = F.struct(*keys).alias("_key")
     values = F.struct(*[name for name in new.columns if name not in keys])
-    sides = stack([old.select(*keys, values.alias("old")), new.select(*keys, values.alias("new"))])
-    paired = sides.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    return paired.where(~F.col("old").eqNullSafe(F.col("new")))
+    paired = old.select(key, values.alias("old")).join(new.select(key, values.alias("new")), "_key", "full")
+    return paired.where(~F.col("old").eqNullSafe(F.col("new"))).select("_key.*", "old", "new")

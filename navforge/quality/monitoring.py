@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from navforge.functions import text
+from navforge.functions.sketches import distinct_sketch
 from navforge.models import staging
 from navforge.operators.joins import stack
 from navforge.operators.temporal import in_order, so_far
@@ -16,8 +17,6 @@ from navforge.sources.landing import parse_records
 from navforge.sources.schemas import RECORDS
 
 MAX_SOURCE_AGE_DAYS = 7
-# Sketches of 2^14 registers have a standard error of 0.8 percent and take at most 16 KB.
-SKETCH_BITS = 14
 
 
 def freshness(
@@ -98,14 +97,13 @@ def column_profile(extract: DataFrame, columns: StructType) -> DataFrame:
     for field in columns:
         value = F.col(field.name)
         is_blank = text.trim(value) == "" if field.dataType == StringType() else F.lit(False)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
         profiles.append(
             F.struct(
                 F.lit(field.name).alias("column_name"),
                 F.count("*").alias("row_count"),
                 F.count_if(value.isNull()).alias("null_count"),
                 F.count_if(is_blank).alias("blank_count"),
-                F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+                F.hll_sketch_estimate(distinct_sketch(value)).alias("distinct_estimate"),
             )
         )
     years = extract.groupBy(F.year("landed_at").alias("landed_year")).agg(F.array(*profiles).alias("profiles"))
