@@ -31,10 +31,7 @@ class Book:
 
     def __init__(self, read: Callable[[str], DataFrame] = _no_input, **given: DataFrame):
         self.read = read
-        for name, rows in given.items():
-            if not isinstance(getattr(type(self), name, None), cached_property):
-                raise TypeError(f"There is no model named {name}")
-            setattr(self, name, rows)
+        self.use(**given)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -46,6 +43,13 @@ class Book:
         """The book over rows that are already staged."""
         return cls(stg_fund=stg_fund, fund_rows=stg_fund, stg_company=stg_company, company_rows=stg_company, **given)
 
+    def use(self, **given: DataFrame) -> None:
+        """Take models ready-made. Those that are already defined keep the inputs they had."""
+        for name, rows in given.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise TypeError(f"There is no model named {name}")
+            setattr(self, name, rows)
+
     def model(self, name: str) -> DataFrame:
         """A model by its name."""
         return getattr(self, name)

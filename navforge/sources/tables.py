@@ -37,13 +37,13 @@ class Write:
 
 
 class Table:
-    """A stored table. Merging needs its ``key``; with a ``schema`` it reads as empty before its first write."""
+    """A stored table. Merging needs its ``key``; with a ``schema`` in DDL it reads as empty before its first write."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: str | None = None):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if schema else None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows: at present, or as they stood before the given batch."""
@@ -147,7 +147,7 @@ class Warehouse:
         """The folder of a table, model or stream checkpoint."""
         return f"{self.root}/{layer}/{name}"
 
-    def table(self, layer: str, name: str, key: Sequence[str] = (), schema: StructType | None = None) -> Table:
+    def table(self, layer: str, name: str, key: Sequence[str] = (), schema: str | None = None) -> Table:
         """A table of this warehouse, which need not exist yet."""
         return Table(self.spark, self.path(layer, name), key, schema)
 
