@@ -51,21 +51,24 @@ class Records:
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all CSV files below a folder that have an extract's name in their file name.
+    """The numbered lines of all ``.csv`` and ``.txt`` files below a folder. Large files are read in parallel blocks.
 
-    Large files are read in parallel blocks. ``source_filename`` is the path from the folder down.
+    ``source_filename`` is the path from the folder down, and ``source_name`` the last extract named in that path.
     """
-    files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=f"*{{{','.join(RECORDS)}}}*.csv")
+    files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.{csv,txt}")
     encoded_path = F.substr(F.col("_metadata.file_path"), F.lit(len(qualified_uri(spark, folder).rstrip("/")) + 2))
     lines = files.select(
         F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B"))).alias("source_filename"),
-        F.regexp_extract("_metadata.file_name", "|".join(RECORDS), 0).alias("source_name"),
         F.col("value").alias("line_text"),
         F.col("_metadata.file_block_start").alias(SLICE),
         F.monotonically_increasing_id().alias(SEQUENCE),
     )
-    numbered = number_slices(materialize(lines), ["source_filename"])
-    return numbered.select("source_filename", F.col("position").alias("line_no"), "source_name", "line_text")
+    return number_slices(materialize(lines), ["source_filename"]).select(
+        "source_filename",
+        F.col("position").alias("line_no"),
+        F.regexp_extract("source_filename", f".*({'|'.join(RECORDS)})", 1).alias("source_name"),
+        "line_text",
+    )
 
 
 def parse_records(lines: DataFrame, source_name: str) -> Records:
