@@ -71,6 +71,11 @@ def name_key(name: ColumnOrName) -> Column:
     return F.regexp_replace(F.lower(name), f"[{WHITE_SPACE}]+", "")
 
 
+def plain_words(name: ColumnOrName) -> Column:
+    """A name's words in lower case with single spaces between. Full stops vanish, so ``L.P.`` is one word."""
+    return F.trim(F.regexp_replace(F.replace(F.lower(name), F.lit(".")), r"[^\p{L}\p{N}]+", " "))
+
+
 def surrogate_key(*parts: ColumnOrName) -> Column:
     """A 32-digit MD5 of business keys, which is the same in every run and needs no lookup."""
     texts = [F.coalesce(as_column(part).cast("string"), F.lit(NULL_KEY_PART)) for part in parts]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navforge.functions.text import name_key, surrogate_key
+from navforge.functions.text import name_key, plain_words, surrogate_key
 from navforge.operators.graph import with_components
 from navforge.operators.joins import lookup_join, not_matching, stack
 from navforge.operators.similarity import near_texts
@@ -102,8 +102,7 @@ def _name_statistics(fund_rows: DataFrame, company_rows: DataFrame) -> DataFrame
         F.min("entry").alias("opening"),
         F.max("entry").alias("closing"),
     )
-    plain = F.trim(F.regexp_replace(F.replace(F.lower("fund_name"), F.lit(".")), r"[^\p{L}\p{N}]+", " "))
-    words = F.split(F.regexp_replace(plain, f"(?: (?:{'|'.join(LEGAL_SUFFIXES)})\\b)++$", ""), " ")
+    words = F.split(F.regexp_replace(plain_words("fund_name"), f"(?: (?:{'|'.join(LEGAL_SUFFIXES)})\\b)++$", ""), " ")
     numbered = F.array_join(F.transform(words, _in_digits), " ")
     # The series is every number in the name, and a closing letter as in "Fund III-B".
     series = r"[0-9]+|(?<= )\p{L}$"

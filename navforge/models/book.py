@@ -43,6 +43,10 @@ class Book:
         """The book over rows that are already staged."""
         return cls(stg_fund=stg_fund, fund_rows=stg_fund, stg_company=stg_company, company_rows=stg_company, **given)
 
+    def without_countries(self) -> Self:
+        """The same book with staging that skips the country lookup, on which no check depends."""
+        return self.from_staging(self.fund_rows, self.company_rows)
+
     def use(self, **given: DataFrame) -> None:
         """Take models ready-made. Those that are already defined keep the inputs they had."""
         for name, rows in given.items():

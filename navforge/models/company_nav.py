@@ -1,6 +1,6 @@
 """Company NAV: the investor's part of each portfolio company, by ownership share or scaled to the fund's NAV."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navforge.functions import money
@@ -8,28 +8,41 @@ from navforge.models.fund_nav import amount_of
 from navforge.models.star import HOLDING
 from navforge.operators.joins import lookup_join, stack
 from navforge.operators.ranking import number_rows
-from navforge.operators.temporal import asof_join, interval_join, interval_totals, so_far, to_intervals
+from navforge.operators.temporal import asof_join, in_order, interval_join, interval_totals, so_far, to_intervals
 from navforge.policy import COMMITMENT, STALE_AFTER_DAYS
 
 FUND_DATE = ("fund_name", "nav_date")
 
 
 def commitments_to_date(events: DataFrame, valuations: DataFrame) -> DataFrame:
-    """Each fund's cumulative commitments on its reporting dates: the dates of its events and company valuations."""
-    dated = stack(
-        [
-            events.select("fund_name", F.col("transaction_date").alias("asof_date"), amount_of(COMMITMENT).alias("new")),
-            valuations.select("fund_name", F.col("valuation_date").alias("asof_date")),
-        ]
+    """Each known fund's cumulative commitments on its reporting dates: those of its events and company valuations."""
+    day = F.col("asof_date")
+    own_dates = events.withColumns({"asof_date": F.col("transaction_date"), "_is_known": F.lit(True)})
+    company_dates = valuations.select("fund_name", F.col("valuation_date").alias("asof_date"))
+    whole_history = in_order(["fund_name"], day).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        stack([own_dates, company_dates])
+        .groupBy("fund_name", day)
+        .agg(F.try_sum(F.when(day.isNotNull(), amount_of(COMMITMENT))).alias("_new"), F.max("_is_known").alias("_is_known"))
+        .withColumns(
+            {
+                "commitments_to_date": money.total("_new", so_far(["fund_name"], day)),
+                "_is_known": F.max("_is_known").over(whole_history),
+            }
+        )
+        .where(F.col("_is_known") & day.isNotNull())
+        .select("fund_name", day, "commitments_to_date")
     )
-    days = dated.where(F.col("asof_date").isNotNull()).groupBy("fund_name", "asof_date").agg(F.max("new").alias("new"))
-    committed = money.total("new", so_far(["fund_name"], "asof_date"))
-    return days.select("fund_name", "asof_date", committed.alias("commitments_to_date"))
+
+
+def share_of_fund(amount: str) -> Column:
+    """An amount over the row's fund size. It may exceed 1, and is 0 when the size is missing or not above 0."""
+    return F.when(F.col("fund_size") > 0, money.divide(amount, "fund_size")).otherwise(money.zero())
 
 
 def fund_ownership(commitments: DataFrame, dim_fund: DataFrame) -> DataFrame:
-    """Commitments over fund size, once per size of the fund. It may exceed 1, and is 0 for an unusable size."""
-    share = F.when(F.col("fund_size") > 0, money.divide("commitments_to_date", "fund_size")).otherwise(money.zero())
+    """The investor's share of each fund on its reporting dates, once per size of the fund."""
+    share = share_of_fund("commitments_to_date")
     return lookup_join(commitments, dim_fund, ["fund_name"]).select(
         "fund_name", "fund_size", "asof_date", "commitments_to_date", share.alias("ownership_pct")
     )

@@ -41,7 +41,7 @@ def dim_company(company_rows: DataFrame) -> DataFrame:
 
 def holdings(company_rows: DataFrame, funds: DataFrame) -> DataFrame:
     """Each pair of known fund and company that occurs in a row of any type."""
-    return matching(_identified(company_rows).select("fund_name", "company_id").distinct(), funds, ["fund_name"])
+    return matching(identified(company_rows).select("fund_name", "company_id").distinct(), funds, ["fund_name"])
 
 
 def bridge_fund_company(held: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def fct_fund_event(fund_rows: DataFrame) -> DataFrame:
 
 def valuation_versions(company_rows: DataFrame) -> DataFrame:
     """Every delivered version of a valuation that names its fund and company."""
-    return _identified(company_rows.where(F.col("transaction_type") == VALUATION)).select(
+    return identified(company_rows.where(F.col("transaction_type") == VALUATION)).select(
         "fund_name",
         "company_id",
         "company_name",
@@ -81,5 +81,6 @@ def fct_company_valuation(valuations: DataFrame, funds: DataFrame) -> DataFrame:
     return matching(valuations, funds, ["fund_name"]).select(fund_sk(), "*").drop("transaction_index")
 
 
-def _identified(company_rows: DataFrame) -> DataFrame:
+def identified(company_rows: DataFrame) -> DataFrame:
+    """The rows that name a fund, a company id and a company. No others can enter the star schema."""
     return company_rows.where("fund_name IS NOT NULL AND company_id IS NOT NULL AND company_name IS NOT NULL")

@@ -1,6 +1,6 @@
 """Audits: the keys, spellings and rows behind failing checks, in a form that someone can go and fix."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,14 @@ def uncovered_countries(extract: DataFrame, lookup: DataFrame) -> DataFrame:
     return not_matching(keys.where(F.col("spellings") > 0), lookup.dropna(subset="country_standard"), ["key_norm"])
 
 
+def lookup_usage(extracts: Iterable[DataFrame], lookup: DataFrame) -> DataFrame:
+    """Each key of the country lookup with the number of raw rows that use it, so that dead entries stand out."""
+    spellings = stack(extracts).groupBy("country").count()
+    key = text.country_key(text.null_if_not_available("country")).alias("key_norm")
+    uses = spellings.groupBy(key).agg(F.sum("count").alias("used_by_rows"))
+    return lookup.join(uses, "key_norm", "left").fillna(0, "used_by_rows")
+
+
 def name_variants(rows: DataFrame, name: str) -> DataFrame:
     """The names that are spelt in several ways which differ only in case or spacing."""
     counts = rows.groupBy(F.col(name).alias("spelling")).count()

@@ -20,7 +20,7 @@ def check_suite_staging(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Run the 29 checks of the two staging models and store the results."""
-    results = suites.run_suite(_without_countries(spark, data_dir), "staging", run_date)
+    results = suites.run_suite(Book.open(spark, data_dir).without_countries(), "staging", run_date)
     return Warehouse(spark, output).publish("quality", "staging_checks", results)
 
 
@@ -42,9 +42,7 @@ def store_failures(
     """Store every staged row that fails a check, in one folder per model and check, and list them."""
     failures = suites.staging_failures(Book.open(spark, data_dir), run_date)
     stored = Warehouse(spark, output).publish("quality", "failures", failures, partition_by=["model", "check_name"])
-    return stored.select(
-        "model", "check_name", "column_name", "fund_name", "company_id", *suites.TRANSACTION_FIELDS, "source_filename"
-    )
+    return stored.select(*suites.FAILURE_COLUMNS)
 
 
 def fund_nav_quarantined(
@@ -87,7 +85,7 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction types and fund sectors that are not on their controlled lists."""
-    book = _without_countries(spark, data_dir)
+    book = Book.open(spark, data_dir).without_countries()
     return stack(
         checks.unaccepted_values(book.model(model), column, accepted).select(*_subject(model, column), "*")
         for (model, column), accepted in suites.ACCEPTED_VALUES.items()
@@ -117,6 +115,12 @@ def check_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return uncovered.select("source_name", "key_norm", "row_count", "spellings", "commonest_spelling")
 
 
+def country_list_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows rely on each entry of the list of country spellings."""
+    book = Book.open(spark, data_dir)
+    return audits.lookup_usage(book.extracts.values(), book.country_lookup)
+
+
 def check_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """When each source and each fund in it last delivered, and which of them are overdue."""
     return _per_extract(spark, data_dir, lambda extract: monitoring.freshness(extract, run_date))
@@ -181,12 +185,6 @@ def stale_valuations(spark: SparkSession, data_dir: str, report_date: date = REP
     return valuations.stale_holdings(Book.open(spark, data_dir).fct_company_valuation, report_date)
 
 
-def _without_countries(spark: SparkSession, data_dir: str) -> Book:
-    """A book whose staging skips the country lookup, on which no check depends."""
-    book = Book.open(spark, data_dir)
-    return Book.from_staging(book.fund_rows, book.company_rows)
-
-
 def _per_extract(spark: SparkSession, data_dir: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     extracts = Book.open(spark, data_dir).extracts
     return stack_labelled("source_name", {name: report(extract) for name, extract in extracts.items()})

@@ -230,6 +230,12 @@ CHECK_LOOKUP_COVERAGE = spec(
     counted=f"SELECT source_name, {trim('country')} AS spelling, count(*) AS n FROM ({DELIVERIES}) GROUP BY ALL",
 )
 
+COUNTRY_LIST_USAGE = spec(
+    "SELECT *, (SELECT count(*) FROM used WHERE key = key_norm) AS used_by_rows FROM country_lookup",
+    country_lookup=models.COUNTRY_LOOKUP,
+    used=f"SELECT {country_key('country')} AS key FROM ({DELIVERIES}) WHERE {trim('country')} NOT ILIKE 'n/a'",
+)
+
 CHECK_FRESHNESS = spec(
     """
     SELECT *, (DATE '2026-04-01' - last_landed_at::DATE)::INT AS age_days,

@@ -1,12 +1,13 @@
 """The 62 declared checks of the ten published models."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navforge.models.book import LAYERS, Book
-from navforge.operators.joins import stack
+from navforge.operators.joins import stack, stack_labelled
 from navforge.policy import DISTRIBUTION, FIRST_BUSINESS_DATE, FUND_EVENT_TYPES, FUND_SECTORS, VALUATION
 from navforge.quality.checks import (
     Check,
@@ -30,6 +31,16 @@ ACCEPTED_VALUES = {
     ("fct_fund_event", "transaction_type"): FUND_EVENT_TYPES,
 }
 TRANSACTION_FIELDS = ("transaction_type", "transaction_index", "transaction_date", "transaction_amount")
+# What identifies a failing row in a listing.
+FAILURE_COLUMNS = (
+    "model",
+    "check_name",
+    "column_name",
+    "fund_name",
+    "company_id",
+    *TRANSACTION_FIELDS,
+    "source_filename",
+)
 
 
 def has_right_sign() -> Column:
@@ -106,15 +117,16 @@ def run_suite(book: Book, layer: str, run_date: date) -> DataFrame:
     return stack(run_checks(name, book.model(name), declared_checks(book, name, run_date)) for name in LAYERS[layer])
 
 
-def staging_failures(book: Book, run_date: date) -> DataFrame:
-    """Each staged row, whole, once for every check that it fails as a row."""
-    return stack(
-        with_failed_checks(book.model(name), declared_checks(book, name, run_date))
-        .select(F.lit(name).alias("model"), F.inline("failed_checks"), "*")
-        .drop("failed_checks")
-        for name in LAYERS["staging"]
-    )
+def staging_failures(book: Book, run_date: date, kinds: Collection[str] | None = None) -> DataFrame:
+    """Each staged row, whole, once for every check that it fails as a row. ``kinds`` picks checks by name."""
+    failures = {}
+    for model in LAYERS["staging"]:
+        wanted = [check for check in declared_checks(book, model, run_date) if kinds is None or check.name in kinds]
+        if wanted:
+            marked = with_failed_checks(book.model(model), wanted)
+            failures[model] = marked.select(F.inline("failed_checks"), "*").drop("failed_checks")
+    return stack_labelled("model", failures)
 
 
-def _listed(model: str, column: str) -> Check:
+def _listed(model: str, column: str) -> RowCheck:
     return accepted_values(column, ACCEPTED_VALUES[model, column])

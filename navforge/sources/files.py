@@ -5,6 +5,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+SUCCESS_MARKER = "_SUCCESS"
+
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path as Spark spells it in ``_metadata.file_path``: absolute, with a scheme, percent-encoded."""
@@ -13,13 +15,24 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return qualified.toUri().toString()
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path`` that a Spark job has written to the end, in name order."""
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` in order; none if it does not exist."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    folders = [status.getPath() for status in file_system.listStatus(location)]
-    return sorted(folder.getName() for folder in folders if file_system.exists(folder.suffix("/_SUCCESS")))
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory())
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder carries the mark that it has been written to the end."""
+    file_system, marker = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")
+    return file_system.exists(marker)
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Leave that mark, unless Spark has done so itself as it does by default."""
+    file_system, marker = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")
+    file_system.createNewFile(marker)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

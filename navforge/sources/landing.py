@@ -18,6 +18,7 @@ from navforge.sources.scratch import materialize
 
 # One cell as RFC 4180 has it. Possessive quantifiers keep very long cells from overflowing the stack.
 CELL = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+ORIGIN = ("source_filename", "line_no", "line_text")
 
 
 class MalformedRecordError(ValueError):
@@ -39,9 +40,7 @@ class Records:
     @property
     def malformed(self) -> DataFrame:
         """All other records, as the lines they came in."""
-        return self.parsed.where(F.col("problem").isNotNull()).select(
-            "source_filename", "line_no", "line_text", "problem"
-        )
+        return self.parsed.where(F.col("problem").isNotNull()).select(*ORIGIN, "problem")
 
     def require_well_formed(self) -> None:
         """Raise ``MalformedRecordError`` if any record is malformed."""
@@ -71,26 +70,34 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def parse_records(lines: DataFrame, source_name: str) -> Records:
-    """Read one extract's records from a batch or stream of lines, binding cells to columns by position.
+def record_cells(lines: DataFrame, source_name: str) -> DataFrame:
+    """One extract's records as text cells, named by position, with a ``problem`` where a line has the wrong shape.
 
     The first line of each file and blank lines are no records. An empty cell is null; other text stays as it is.
     """
-    schema = RECORDS[source_name]
+    names = RECORDS[source_name].names
     line, cells = F.col("line_text"), F.col("_cells")
-    origin = ["source_filename", "line_no", "line_text"]
-    records = lines.where((F.col("source_name") == source_name) & (F.col("line_no") != 1) & (F.trim(line) != ""))
-    split = records.select(*origin, _once(_split(line).alias("_cells")))
-    texts = split.select("*", *[_unquote(F.get(cells, place)).alias(name) for place, name in enumerate(schema.names)])
+    problem = F.when(cells.isNull(), "broken quoting").when(F.size(cells) != len(names), "wrong number of cells")
+    texts = [_unquote(F.get(cells, place)).alias(name) for place, name in enumerate(names)]
+    return (
+        lines.where((F.col("source_name") == source_name) & (F.col("line_no") != 1) & (F.trim(line) != ""))
+        .select(*ORIGIN, _once(_split(line).alias("_cells")))
+        .select(*ORIGIN, *texts, problem.alias("problem"))
+    )
 
-    problem = F.when(cells.isNull(), "broken quoting").when(F.size(cells) != len(schema), "wrong number of cells")
+
+def parse_records(lines: DataFrame, source_name: str) -> Records:
+    """Read one extract's records from a batch or stream of lines, with the declared types."""
+    schema = RECORDS[source_name]
     values = {field.name: casts.parse(field.name, field.dataType) for field in schema}
-    for field in schema:
-        if field.dataType != StringType():
-            is_unreadable = F.col(field.name).isNotNull() & values[field.name].isNull()
-            problem = problem.when(is_unreadable, f"unreadable {field.name}")
+    unreadable = [
+        F.when(F.col(field.name).isNotNull() & values[field.name].isNull(), f"unreadable {field.name}")
+        for field in schema
+        if field.dataType != StringType()
+    ]
     typed = [value.alias(name) for name, value in values.items()]
-    return Records(source_name, texts.select(*origin, _once(*typed, problem.alias("problem"))))
+    problem = F.coalesce("problem", *unreadable).alias("problem")
+    return Records(source_name, record_cells(lines, source_name).select(*ORIGIN, _once(*typed, problem)))
 
 
 def _split(line: Column) -> Column:

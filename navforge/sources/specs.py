@@ -12,14 +12,27 @@ _FORMS = {
 }
 
 
-def records_of(source_name: str) -> str:
-    """Every record of an extract, typed where possible, and whether it ``is_sound``."""
-    types = {field.name: field.dataType.simpleString() for field in RECORDS[source_name]}
-    record = ",".join([_CELL] * len(types))
+def cells_of(source_name: str) -> str:
+    """Every record of an extract as text cells, and whether it ``fits`` the declared number of them."""
+    names = RECORDS[source_name].names
+    record = ",".join([_CELL] * len(names))
     texts = [
         f"""nullif(if(cells.{name} LIKE '"%', replace(cells.{name}[2:-2], '""', '"'), cells.{name}), '') AS {name}"""
-        for name in types
+        for name in names
     ]
+    return spec(
+        f"SELECT source_filename, fits, {', '.join(texts)} FROM lines",
+        lines=f"""
+            SELECT source_filename, regexp_full_match(line_text, '{record}') AS fits,
+                   regexp_extract(line_text, '^{record}$', {names}) AS cells
+            FROM landing_lines WHERE source_name = '{source_name}' AND line_no <> 1 AND trim(line_text, ' ') <> ''
+        """,
+    )
+
+
+def records_of(source_name: str) -> str:
+    """Every record of an extract, typed where possible, and whether it ``is_sound``."""
+    types = {field.name: field.dataType.simpleString() for field in RECORDS[source_name]}
     typed = [f"TRY_CAST(t.{name} AS {kind}) AS {name}" for name, kind in types.items()]
     readable = [
         f"(t.{name} IS NULL OR regexp_full_match(t.{name}, '{_FORMS[kind]}') AND TRY_CAST(t.{name} AS {kind}) NOTNULL)"
@@ -27,12 +40,7 @@ def records_of(source_name: str) -> str:
     ]
     return spec(
         f"SELECT {', '.join(typed)}, source_filename, fits AND {' AND '.join(readable)} AS is_sound FROM texts t",
-        lines=f"""
-            SELECT source_filename, regexp_full_match(line_text, '{record}') AS fits,
-                   regexp_extract(line_text, '^{record}$', {list(types)}) AS cells
-            FROM landing_lines WHERE source_name = '{source_name}' AND line_no <> 1 AND trim(line_text, ' ') <> ''
-        """,
-        texts=f"SELECT source_filename, fits, {', '.join(texts)} FROM lines",
+        texts=cells_of(source_name),
     )
 
 

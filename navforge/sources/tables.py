@@ -6,6 +6,7 @@ and the folder names are the record of which batches are applied. Nothing is del
 the folders that a retention policy may expire.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from navforge.operators.dedup import first_per_key
-from navforge.sources.files import finished_folders
+from navforge.sources.files import is_finished, mark_finished, subfolders
 from navforge.sources.scratch import scratch_folder
 
+CHECKPOINTS = "checkpoints"
 DELETED = "_deleted"
 MERGES_PER_SNAPSHOT = 16
 
@@ -25,6 +27,7 @@ _BATCH = "_batch"
 _MERGE_FIELDS = [StructField(DELETED, BooleanType()), StructField(_BATCH, LongType())]
 # Kinds of write. A snapshot sorts after the other writes of its batch, whose rows it contains.
 _APPEND, _MERGE, _SNAPSHOT = "append", "merge", "snapshot"
+_FOLDER_NAME = re.compile(rf"(?P<batch>[0-9]+)-(?P<kind>{_APPEND}|{_MERGE}|{_SNAPSHOT})-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,7 @@ class Table:
         self.path = path
         self.key = list(key)
         self.schema = StructType.fromDDL(schema) if schema else None
+        self._finished: set[str] = set()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows: at present, or as they stood before the given batch."""
@@ -104,8 +108,14 @@ class Table:
         return [write.path for write in self._writes() if write not in needed and write.batch < last]
 
     def _writes(self) -> list[Write]:
-        names = [name.split("-") for name in finished_folders(self.spark, self.path)]
-        return [Write(int(parts[0]), parts[1], f"{self.path}/{'-'.join(parts)}") for parts in names]
+        """The finished writes in order. Storage is asked only about folders not yet known to be finished."""
+        writes = []
+        for name in subfolders(self.spark, self.path):
+            parts, folder = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
+            if parts and (folder in self._finished or is_finished(self.spark, folder)):
+                self._finished.add(folder)
+                writes.append(Write(int(parts["batch"]), parts["kind"], folder))
+        return writes
 
     def _in_force(self, before: int | None = None) -> list[Write]:
         """The last snapshot and everything after it."""
@@ -122,6 +132,7 @@ class Table:
             raise ValueError(f"Batch {batch} comes out of order for {self.path}")
         path = f"{self.path}/{batch:012d}-{kind}-{uuid4().hex[:8]}"
         write(path)
+        mark_finished(self.spark, path)
         return Write(batch, kind, path)
 
     def _scan(self, writes: list[Write]) -> DataFrame:

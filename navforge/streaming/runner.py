@@ -2,7 +2,7 @@
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from navforge.sources.tables import Warehouse
+from navforge.sources.tables import CHECKPOINTS, Warehouse
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
@@ -11,4 +11,4 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     It polls at the interval ``every``, such as ``"1 minute"``. Without one it works off what has arrived and ends.
     """
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", warehouse.path("checkpoints", name)).start()
+    return timed.option("checkpointLocation", warehouse.path(CHECKPOINTS, name)).start()
