@@ -59,9 +59,9 @@ def time_weighted_return(trail: DataFrame) -> DataFrame:
     valued_on = F.when(F.col("valuation").isNotNull(), F.col("date"))
     history = in_order(FUND, "end_date")
     length = F.datediff("end_date", "start_date")
-    # Capital is kept in dollar-days, where it is exact, so that a period with none at work is recognised.
+    # In dollar-days all is exact up to the one division, so no capital at work and a total loss come out as such.
     dollar_days = money.add(money.multiply("_opening", length), "_flow_days")
-    growth = 1 + F.col("gain").cast("double") * length / F.col("_dollar_days").cast("double")
+    growth = money.add("_dollar_days", money.multiply("gain", length)).cast("double") / F.col("_dollar_days")
     return (
         trail.withColumn("end_date", F.min(valued_on).over(so_far(FUND, F.desc("date"))))
         .where(F.col("end_date").isNotNull())

@@ -239,7 +239,8 @@ VINTAGE_QUARTILES = spec(
 FUND_TIME_WEIGHTED_RETURN = spec(
     """
     SELECT *, coalesce(product(growth) OVER (PARTITION BY fund_name ORDER BY end_date), 1) AS growth_index
-    FROM (SELECT * EXCLUDE (capital), if(capital > 0, 1 + gain / capital, NULL) AS growth FROM gains)
+    FROM (SELECT * EXCLUDE (at_work), if(at_work > 0, (at_work + gain * (end_date - start_date)) / at_work, NULL)
+          AS growth FROM gains)
     """,
     ledger=f"FROM ({models.FCT_FUND_EVENT}) WHERE transaction_date IS NOT NULL AND transaction_amount IS NOT NULL",
     periods="""
@@ -250,8 +251,8 @@ FUND_TIME_WEIGHTED_RETURN = spec(
     """,
     gains=f"""
         SELECT p.fund_name, start_date, end_date, (closing - opening - {total("transaction_amount")})::{MONEY} AS gain,
-               (opening * (end_date - start_date) + {total("transaction_amount * (end_date - transaction_date)")})
-                   / (end_date - start_date) AS capital
+               opening * (end_date - start_date) + {total("transaction_amount * (end_date - transaction_date)")}
+                   AS at_work
         FROM periods p LEFT JOIN (FROM ledger WHERE transaction_type IN ('Call', 'Distribution')) e
             ON e.fund_name = p.fund_name AND transaction_date > start_date AND transaction_date <= end_date
         GROUP BY p.fund_name, start_date, end_date, opening, closing

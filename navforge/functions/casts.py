@@ -36,10 +36,14 @@ def ceil_to_long(number: ColumnOrName) -> Column:
 def to_money(number: ColumnOrName) -> Column:
     """The shortest decimal that identifies a double, rounded to 9 places."""
     number = as_column(number)
+
+    def identifies(form: str) -> Column:
+        return F.format_string(form, number).try_cast("double") == number
+
     # From 2^53 upwards, Java before version 19 prints more digits than needed: 2e23 as 1.9999999999999998E23.
-    spellings = [F.format_string(f"%.{places}e", number) for places in (14, 15, 16)]
-    shortest = F.coalesce(*[F.when(text.try_cast("double") == number, text) for text in spellings])
-    return F.when(F.abs(number) < 2.0**53, number.try_cast(MONEY)).otherwise(shortest.try_cast(MONEY))
+    shortest_form = F.when(identifies("%.14e"), "%.14e").when(identifies("%.15e"), "%.15e").otherwise("%.16e")
+    respelt = F.printf(shortest_form, number).try_cast(MONEY)
+    return F.when(F.abs(number) < 2.0**53, number.cast(MONEY)).otherwise(respelt)
 
 
 def parse(text: ColumnOrName, data_type: DataType) -> Column:

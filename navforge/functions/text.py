@@ -16,17 +16,20 @@ WHITE_SPACE = (
 )
 # A word starts after white space, or after ASCII punctuation other than apostrophe, backtick and equals sign.
 WORD_BREAKS = WHITE_SPACE + "".join(mark for mark in string.punctuation if mark not in "'`=")
-NOT_AVAILABLE = "n/a"
+NOT_AVAILABLE = "N/A"
 NULL_KEY_PART = "<null>"
 
 
 def trim(text: ColumnOrName) -> Column:
     """Strip outer white space of every kind; Spark's own ``trim`` strips only plain spaces."""
-    text = as_column(text)
-    encoded, lowest, highest = text.cast("binary"), F.lit(b"!"), F.lit(b"~")
-    # Looking at two bytes settles most values, at a fraction of the cost of searching a character set.
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def trim_name(name: ColumnOrName) -> Column:
+    """``trim`` for longer texts. Their first and last bytes show that most need nothing, which saves a pass."""
+    encoded, lowest, highest = as_column(name).cast("binary"), F.lit(b"!"), F.lit(b"~")
     is_bare = F.substring(encoded, 1, 1).between(lowest, highest) & F.substring(encoded, -1, 1).between(lowest, highest)
-    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(is_bare, as_column(name)).otherwise(trim(name))
 
 
 def null_if_blank(text: ColumnOrName) -> Column:
@@ -36,7 +39,7 @@ def null_if_blank(text: ColumnOrName) -> Column:
 
 def null_if_not_available(text: ColumnOrName) -> Column:
     """The text as it is, or null when it reads ``n/a`` in any case and padding."""
-    return F.when(F.lower(trim(text)) != NOT_AVAILABLE, as_column(text))
+    return F.when(F.upper(trim(text)) != NOT_AVAILABLE, as_column(text))
 
 
 def title_case(text: ColumnOrName, word_breaks: str = WORD_BREAKS) -> Column:
@@ -44,9 +47,10 @@ def title_case(text: ColumnOrName, word_breaks: str = WORD_BREAKS) -> Column:
 
     ``initcap`` starts words only after a space, so every other break is lent a space for the duration.
     """
-    word_break = f"([{re.escape(word_breaks.replace(' ', ''))}])"
+    word_break = f"({_any_of(word_breaks.replace(' ', ''))})"
     capitalised = F.initcap(F.regexp_replace(text, word_break, "$1 "))
-    return F.regexp_replace(capitalised, f"{word_break} ", "$1")
+    has_breaks = as_column(text).rlike(word_break)
+    return F.when(has_breaks, F.regexp_replace(capitalised, f"{word_break} ", "$1")).otherwise(F.initcap(text))
 
 
 def label(text: ColumnOrName, usual: Sequence[str] = ()) -> Column:
@@ -54,10 +58,10 @@ def label(text: ColumnOrName, usual: Sequence[str] = ()) -> Column:
 
     ``usual`` lists the labels that most rows carry. They are looked up instead of being worked out.
     """
-    cleaned = title_case(null_if_blank(text))
+    cleaned = null_if_blank(title_case(text))
     if not usual:
         return cleaned
-    known = F.create_map(*[F.lit(part) for name in usual for part in (name.lower(), name)])
+    known = F.str_to_map(F.lit(",".join(f"{name.lower()}:{name}" for name in usual)))
     return F.coalesce(F.try_element_at(known, F.lower(F.trim(text))), cleaned)
 
 
@@ -68,7 +72,7 @@ def country_key(text: ColumnOrName) -> Column:
 
 def name_key(name: ColumnOrName) -> Column:
     """A name without case and white space. Digits, punctuation and accents still tell names apart."""
-    return F.regexp_replace(F.lower(name), f"[{WHITE_SPACE}]+", "")
+    return F.regexp_replace(F.lower(name), _any_of(WHITE_SPACE), "")
 
 
 def plain_words(name: ColumnOrName) -> Column:
@@ -80,3 +84,8 @@ def surrogate_key(*parts: ColumnOrName) -> Column:
     """A 32-digit MD5 of business keys, which is the same in every run and needs no lookup."""
     texts = [F.coalesce(as_column(part).cast("string"), F.lit(NULL_KEY_PART)) for part in parts]
     return F.md5(F.concat_ws("-", *texts))
+
+
+def _any_of(marks: str) -> str:
+    """A pattern for one of these non-letters. Java tries those beyond Latin-1 in turn, so letters are ruled out first."""
+    return f"[^{string.ascii_letters}](?<=[{re.escape(marks)}])"

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from navforge.models import company_nav, dimensions, fund_nav, staging, star
-from navforge.sources.extracts import read_table
+from navforge.sources.extracts import read_table, spread
 from navforge.sources.schemas import COMPANY_DATA, FUND_DATA
 
 # The published models, by layer.
@@ -91,11 +91,11 @@ class Book:
 
     @cached_property
     def stg_fund(self) -> DataFrame:
-        return staging.stage(self.fund_rows, self.country_lookup)
+        return staging.stage(staging.clean_fund(spread(self.fund_data)), self.country_lookup)
 
     @cached_property
     def stg_company(self) -> DataFrame:
-        return staging.stage(self.company_rows, self.country_lookup)
+        return staging.stage(staging.clean_company(spread(self.company_data)), self.country_lookup)
 
     @cached_property
     def dim_fund(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from navforge.functions import money
 from navforge.models.fund_nav import amount_of
 from navforge.models.star import HOLDING
-from navforge.operators.joins import lookup_join, stack
+from navforge.operators.joins import growing, lookup_join, stack
 from navforge.operators.ranking import number_rows
 from navforge.operators.temporal import asof_join, in_order, interval_join, interval_totals, so_far, to_intervals
 from navforge.policy import COMMITMENT, STALE_AFTER_DAYS
@@ -18,7 +18,7 @@ def commitments_to_date(events: DataFrame, valuations: DataFrame) -> DataFrame:
     """Each known fund's cumulative commitments on its reporting dates: those of its events and company valuations."""
     day = F.col("asof_date")
     own_dates = events.withColumns({"asof_date": F.col("transaction_date"), "_is_known": F.lit(True)})
-    company_dates = valuations.select("fund_name", F.col("valuation_date").alias("asof_date"))
+    company_dates = valuations.select("fund_name", F.col("valuation_date").alias("asof_date")).distinct()
     whole_history = in_order(["fund_name"], day).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         stack([own_dates, company_dates])
@@ -60,7 +60,7 @@ def by_ownership(valuations: DataFrame, ownership: DataFrame) -> DataFrame:
     )
     in_force = to_intervals(per_name, ["company_name", "fund_name"], "valuation_date")
     shares = ownership.select("fund_name", F.col("asof_date").alias("nav_date"), "ownership_pct")
-    return interval_join(in_force, shares, ["fund_name"], "nav_date").select(
+    return interval_join(in_force, growing(shares), ["fund_name"], "nav_date").select(
         "fund_name",
         "company_name",
         "nav_date",
@@ -82,15 +82,12 @@ def scaled(valuations: DataFrame, fund_nav: DataFrame) -> DataFrame:
         F.col("valuation_date").alias("nav_date"),
         F.col("valuation_amount").alias("company_valuation"),
     )
-    navs = fund_nav.select("fund_name", F.col("date").alias("nav_date"), "nav")
-    factors = (
-        stack([companies, navs])
-        .groupBy(*FUND_DATE)
-        .agg(F.max("nav").alias("fund_nav"), F.try_sum("company_valuation").alias("total_company_valuation"))
-        .where(F.col("fund_nav").isNotNull() & (F.col("total_company_valuation") != 0))
-        .withColumn("scale_pct", money.divide("fund_nav", "total_company_valuation"))
+    navs = fund_nav.select("fund_name", F.col("date").alias("nav_date"), F.col("nav").alias("fund_nav"))
+    totals = companies.groupBy(*FUND_DATE).agg(F.try_sum("company_valuation").alias("total_company_valuation"))
+    factors = navs.join(growing(totals.where(F.col("total_company_valuation") != 0)), list(FUND_DATE)).withColumn(
+        "scale_pct", money.divide("fund_nav", "total_company_valuation")
     )
-    return lookup_join(companies, factors, FUND_DATE).withColumn(
+    return lookup_join(companies, growing(factors), FUND_DATE).withColumn(
         "company_nav", money.multiply("company_valuation", "scale_pct")
     )
 
@@ -114,7 +111,7 @@ def scaled_carried(valuations: DataFrame, fund_nav: DataFrame, max_age_days: int
         .where(F.col("total") != 0)
         .select("fund_name", F.col("date").alias("nav_date"), money.divide("nav", "total").alias("scale_pct"))
     )
-    return interval_join(counting, factors, ["fund_name"], "nav_date").select(
+    return interval_join(counting, growing(factors), ["fund_name"], "nav_date").select(
         "fund_name",
         "company_id",
         "nav_date",

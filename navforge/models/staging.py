@@ -43,7 +43,7 @@ def fund_cleaning() -> dict[str, Column]:
     The index is rounded up: spreadsheets deliver it as a double, and dust on it marks a later version.
     """
     return {
-        "fund_name": text.trim("fund_name"),
+        "fund_name": text.trim_name("fund_name"),
         "fund_size": casts.round_to_long("fund_size"),
         "transaction_type": transaction_type(),
         "transaction_index": casts.ceil_to_long("transaction_index"),
@@ -61,13 +61,13 @@ def clean_company(company_data: DataFrame) -> DataFrame:
 def company_cleaning() -> dict[str, Column]:
     """How each column of the company extract is cleaned. Only this extract writes ``n/a`` for a missing value."""
     return {
-        "fund_name": text.trim("fund_name"),
-        "company_name": text.trim("company_name"),
+        "fund_name": text.trim_name("fund_name"),
+        "company_name": text.trim_name("company_name"),
         "transaction_type": transaction_type(),
         "transaction_amount": casts.to_money("transaction_amount"),
-        "sector": text.label(text.null_if_not_available("sector")),
+        "sector": F.nullif(text.label("sector"), F.lit(text.NOT_AVAILABLE)),
         "country": text.null_if_not_available("country"),
-        "region": text.label(text.null_if_not_available("region")),
+        "region": F.nullif(text.label("region"), F.lit(text.NOT_AVAILABLE)),
     }
 
 

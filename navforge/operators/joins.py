@@ -20,6 +20,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.select(key.alias("_key"), *values), key == F.col("_key"), how).drop("_key")
 
 
+def growing(lookup: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join when both sides grow with the data: hash it per partition, broadcast neither."""
+    return lookup.hint("shuffle_hash")
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``."""
     return lookup_join(rows, others.select(*keys).distinct(), keys, "left_semi")

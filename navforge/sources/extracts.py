@@ -10,6 +10,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread(extract: DataFrame) -> DataFrame:
+    """Deal an extract out to all cores if it has fewer splits than that, as a single modest file does."""
+    cores = extract.sparkSession.sparkContext.defaultParallelism
+    return extract if extract.rdd.getNumPartitions() >= cores else extract.repartition(cores, "transaction_amount")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """One input table as a stream, which also picks up the files that are added to it later."""
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)

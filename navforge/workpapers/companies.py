@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from navforge.functions import money
 from navforge.models import star
 from navforge.models.book import Book
-from navforge.operators.joins import lookup_join
+from navforge.operators.joins import growing, lookup_join
 from navforge.operators.temporal import interval_join, to_intervals
 
 PORTFOLIO = ["fund_name", "valuation_date"]
@@ -38,7 +38,7 @@ def carried_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valuation of each holding that is in force on each of its fund's NAV dates."""
     book = Book.open(spark, data_dir)
     in_force = to_intervals(_marks(book), star.HOLDING, "valuation_date")
-    return interval_join(in_force, book.fund_nav, ["fund_name"], "date").select(
+    return interval_join(in_force, growing(book.fund_nav), ["fund_name"], "date").select(
         "fund_name", "company_id", "date", F.col("valid_from").alias("valuation_date"), "valuation_amount"
     )
 

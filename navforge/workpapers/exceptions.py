@@ -24,7 +24,8 @@ def values_out_of_range(spark: SparkSession, data_dir: str, run_date: date = RUN
 
 def wrong_signs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged fund rows whose amount has the wrong sign for their type."""
-    return _failing(Book.open(spark, data_dir), {"sign_rule"}, RUN_DATE)
+    rows = checks.failing_rows(Book.open(spark, data_dir).fund_rows, suites.has_right_sign())
+    return rows.select("fund_name", *suites.TRANSACTION_FIELDS, "source_filename")
 
 
 def repeated_company_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -184,7 +184,10 @@ MISSING_VALUES = f"SELECT * FROM ({quality.STORE_FAILURES}) WHERE check_name = '
 
 VALUES_OUT_OF_RANGE = f"FROM ({quality.STORE_FAILURES}) WHERE check_name IN ('positive', 'min_date', 'max_date')"
 
-WRONG_SIGNS = f"SELECT * FROM ({quality.STORE_FAILURES}) WHERE check_name = 'sign_rule'"
+WRONG_SIGNS = spec(
+    "SELECT * EXCLUDE (model, check_name, column_name, company_id) FROM failures WHERE check_name = 'sign_rule'",
+    failures=quality.STORE_FAILURES,
+)
 
 REPEATED_COMPANY_NAMES = spec(
     "SELECT company_name, count(*) AS row_count FROM dim_company GROUP BY 1 HAVING row_count > 1",
