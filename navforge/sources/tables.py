@@ -54,6 +54,8 @@ class Table:
         writes = self._in_force(before)
         if not writes and self.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
+        if not self.key and any(write.kind == _MERGE for write in writes):
+            raise ValueError(f"{self.path} holds merged changes, which cannot be resolved without the table's key")
         rows = self._scan(writes)
         if len(writes) > 1 and self.key:
             rows = first_per_key(rows, self.key, [F.desc_nulls_last(_BATCH)])

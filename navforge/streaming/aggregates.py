@@ -32,9 +32,16 @@ class StoredAggregate:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Follow the aggregate."""
-        writer = self.aggregate.writeStream.outputMode("update").foreachBatch(self.table.merge)
+        writer = self.aggregate.writeStream.outputMode("update").foreachBatch(self.apply)
         return start(writer, self.warehouse, self.name, every)
 
+    def apply(self, updates: DataFrame, batch: int) -> None:
+        """Store one batch of updated rows. A replayed batch must still be computed, or Spark's state would miss it."""
+        if batch in self.table.batches():
+            updates.write.format("noop").mode("append").save()
+        else:
+            self.table.merge(updates, batch)
+
 
 def latest_valuation(company_data: DataFrame, run_date: date) -> DataFrame:
     """The winning version of each holding's latest valuation up to the run date, over a batch or a stream."""

@@ -20,6 +20,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement over an input folder."""
+    with connect(data_dir) as database:
+        return database.sql(sql).fetchall()
+
+
 def assert_matches_spec(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same columns, types and rows in any order. Doubles may differ in their last digits, nothing else may."""
     actual = result.drop("ingested_at").toArrow()
