@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navforge.functions import money
+from navforge.models.dimensions import current_attributes
 from navforge.operators.dedup import top_per_key
 from navforge.operators.graph import shared_counts, shared_links, with_components
 from navforge.operators.joins import lookup_join, not_matching, stack
@@ -16,23 +17,33 @@ ATTRIBUTES = ("sector", "region", "country")
 GRAINS = ("total", "region", "region_country", "sector", "sector_region", "sector_region_country")
 
 
-def cube(scaled: DataFrame, companies: DataFrame) -> DataFrame:
-    """NAV by sector and geography on each date, with subtotals and exact counts of funds and companies.
+def cube(scaled: DataFrame, stg_company: DataFrame) -> DataFrame:
+    """NAV by the companies' current sector and geography on each date, with subtotals and exact counts.
 
-    A company lies in one cell of each grain, so its count adds up over cells. Only funds need a distinct count.
+    A company lies in one cell of each grain, so companies add up over cells. Funds do not: each fund's cells of one
+    date are brought together, where those that coincide at a coarser grain are merged before they are counted.
     """
     held = scaled.where(F.col("company_nav").isNotNull()).select("nav_date", "fund_name", "company_id", "company_nav")
-    placed = materialize(lookup_join(held, companies.select("company_id", *ATTRIBUTES), ["company_id"], "left"))
-    cell = ["nav_date", *ATTRIBUTES]
-    amounts = placed.groupBy(*cell).agg(
-        F.try_sum("company_nav").alias("nav"), F.count_distinct("company_id").alias("companies")
+    companies = current_attributes(stg_company, "company_id", ATTRIBUTES)
+    placed = materialize(lookup_join(held, companies, ["company_id"], "left"))
+    finest, at_every_grain = ["nav_date", *ATTRIBUTES], F.inline(F.array(*map(_cell_of, GRAINS)))
+    amounts = (
+        placed.groupBy(*finest)
+        .agg(F.try_sum("company_nav").alias("nav"), F.count_distinct("company_id").alias("companies"))
+        .select("nav_date", at_every_grain, "nav", "companies")
     )
-    finest = stack([amounts, placed.select(*cell, "fund_name").distinct()])
-    return (
-        finest.select("nav_date", F.inline(F.array(*map(_cell_of, GRAINS))), "fund_name", "nav", "companies")
-        .groupBy("nav_date", "grain", *ATTRIBUTES)
-        .agg(F.try_sum("nav").alias("nav"), F.count_distinct("fund_name").alias("funds"), F.sum("companies").alias("companies"))
+    cell = ["nav_date", "grain", *ATTRIBUTES]
+    funds = (
+        placed.select(*finest, "fund_name")
+        .distinct()
+        .repartition("nav_date", "fund_name")
+        .select("nav_date", at_every_grain, "fund_name")
+        .distinct()
+        .groupBy(*cell)
+        .agg(F.count("*").alias("funds"))
     )
+    totals = [F.try_sum(name).alias(name) for name in ("nav", "funds", "companies")]
+    return stack([amounts, funds]).groupBy(*cell).agg(*totals)
 
 
 def lookthrough(scaled: DataFrame) -> DataFrame:

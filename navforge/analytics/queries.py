@@ -67,7 +67,7 @@ def company_nav_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look-through NAV by company sector and geography on each date, with subtotals."""
     book = Book.open(spark, data_dir)
-    return exposure.cube(book.company_nav_scaled, book.dim_company_current)
+    return exposure.cube(book.company_nav_scaled, book.stg_company)
 
 
 def company_lookthrough(spark: SparkSession, data_dir: str) -> DataFrame:

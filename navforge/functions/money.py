@@ -58,14 +58,14 @@ def multiply(amount: ColumnOrName, factor: ColumnOrName) -> Column:
     """The product, rounded to 9 places."""
     amount, factor = as_column(amount), as_column(factor)
     direct = amount.try_cast("decimal(27,9)") * factor.try_cast("decimal(19,9)")
-    return F.coalesce(direct.cast(MONEY), _from_thousandths(F.try_multiply(_thousandths(amount), factor)))
+    return F.coalesce(direct.cast(MONEY), _from_thousandths(F.try_multiply(thousandths(amount), factor)))
 
 
 def divide(amount: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The quotient, rounded to 9 places; null when the divisor is 0."""
     amount, divisor = as_column(amount), as_column(divisor).cast(MONEY)
     direct = F.try_divide(amount.try_cast("decimal(29,9)"), divisor)
-    return F.coalesce(direct.cast(MONEY), _from_thousandths(F.try_divide(_thousandths(amount), divisor)))
+    return F.coalesce(direct.cast(MONEY), _from_thousandths(F.try_divide(thousandths(amount), divisor)))
 
 
 def to_cents(amount: ColumnOrName) -> Column:
@@ -73,40 +73,16 @@ def to_cents(amount: ColumnOrName) -> Column:
     return (as_column(amount).cast("decimal(32,2)") * 100).try_cast("long")
 
 
-def prorate(count: ColumnOrName, part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """``count * part / whole`` without rounding, as a struct of its ``floor`` and a ``remainder``.
-
-    Remainders are not negative, and those that share a ``whole`` sort like the fractions they stand for.
-    """
-    count, whole = as_column(count), as_column(whole)
-    sign = (F.signum(whole) * F.signum(count)).cast("decimal(1,0)")
-    step, modulus = _thousandths(as_column(part)) * sign, _thousandths(absolute(whole))
-
-    def reduced(dividend: Column, carried: Column) -> Column:
-        remainder = F.pmod(dividend, modulus)
-        quotient = F.try_divide(F.try_subtract(dividend, remainder), modulus).try_cast("long")
-        return F.struct(F.try_add(carried, quotient).alias("floor"), remainder.alias("remainder"))
-
-    def bring_down(state: Column, digit: Column) -> Column:
-        dividend = F.try_add(F.try_multiply(state["remainder"], F.lit(10)), F.try_multiply(step, digit.cast("int")))
-        return reduced(dividend, F.try_multiply(state["floor"], F.lit(10)))
-
-    times = F.abs(count.cast("decimal(19,0)"))
-    product = F.try_multiply(step, times)
-    start = reduced(_thousandths(zero()), F.lit(0))
-    long_division = F.aggregate(F.split(times.cast("string"), ""), start, bring_down)
-    return F.when(product.isNotNull(), reduced(product, F.lit(0))).otherwise(long_division)
+def thousandths(amount: ColumnOrName) -> Column:
+    """A thousand times the amount, as ``decimal(38,6)``: a type that Spark's operators do not round any further."""
+    return as_column(amount).cast(MONEY) * F.lit(Decimal(1000))
 
 
 def _fold(operation: Callable[[Column, Column], Column], amounts: tuple[ColumnOrName, ...]) -> Column:
     terms = [as_column(amount) for amount in amounts]
     with_headroom = f"decimal({39 - len(terms)},9)"
     direct = reduce(operation, [term.try_cast(with_headroom) for term in terms])
-    return F.coalesce(direct, _from_thousandths(reduce(operation, map(_thousandths, terms))))
-
-
-def _thousandths(amount: Column) -> Column:
-    return amount.cast(MONEY) * F.lit(Decimal(1000))
+    return F.coalesce(direct, _from_thousandths(reduce(operation, map(thousandths, terms))))
 
 
 def _from_thousandths(value: Column) -> Column:

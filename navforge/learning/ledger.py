@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from navforge.learning.cohorts import cohort_medians, cohort_value
 from navforge.models.dimensions import current_attributes
+from navforge.models.star import EVENT_KEY
 from navforge.operators.joins import stack_labelled
-from navforge.operators.ranking import number_rows
+from navforge.operators.ranking import number_slices, sort_into_slices
 from navforge.policy import CASH_FLOW_TYPES, FIRST_BUSINESS_DATE, VALUATION
 from navforge.quality.suites import has_right_sign
 from navforge.sources.scratch import materialize
@@ -79,7 +80,7 @@ def score(model: DataFrame, rows: DataFrame) -> DataFrame:
 def review_list(scored: DataFrame) -> DataFrame:
     """All events that score high enough to be looked at, with a ``review_rank`` that is 1 for the strangest."""
     unusual = materialize(scored.where(F.col("score") >= REVIEW_FROM_SCORE))
-    ranked = number_rows(unusual, [], [F.desc("score"), "fund_name", "transaction_date", "transaction_type"])
+    ranked = number_slices(sort_into_slices(unusual, [F.desc("score"), *EVENT_KEY]), [])
     return ranked.select(F.col("position").alias("review_rank"), *scored.columns)
 
 

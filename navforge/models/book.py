@@ -164,11 +164,11 @@ class Book:
 
     @cached_property
     def fund_sectors(self) -> DataFrame:
-        return dimensions.current_sectors(self.fund_rows, "fund_name")
+        return dimensions.current_attributes(self.fund_rows, "fund_name", ["sector"])
 
     @cached_property
     def company_sectors(self) -> DataFrame:
-        return dimensions.current_sectors(self.company_rows, "company_id")
+        return dimensions.current_attributes(self.company_rows, "company_id", ["sector"])
 
     @cached_property
     def fund_size_history(self) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from navforge.functions import money
 from navforge.models.fund_nav import amount_of
 from navforge.models.star import HOLDING
+from navforge.operators.allocation import apportion
 from navforge.operators.joins import growing, lookup_join, stack
-from navforge.operators.ranking import number_rows
 from navforge.operators.temporal import asof_join, in_order, interval_join, interval_totals, so_far, to_intervals
 from navforge.policy import COMMITMENT, STALE_AFTER_DAYS
 
@@ -124,19 +124,6 @@ def scaled_carried(valuations: DataFrame, fund_nav: DataFrame, max_age_days: int
 
 def cent_allocation(scaled_nav: DataFrame) -> DataFrame:
     """The fund's NAV shared out in whole cents that add up exactly, by the method of largest remainders."""
-    shares = (
-        scaled_nav.where(F.col("company_valuation").isNotNull())
-        .withColumn("fund_nav_cents", money.to_cents("fund_nav"))
-        .withColumn("_share", money.prorate("fund_nav_cents", "company_valuation", "total_company_valuation"))
-        .select(*FUND_DATE, "company_id", "fund_nav_cents", "_share.*")
-    )
-    ranked = number_rows(shares, FUND_DATE, [F.desc("remainder"), "company_id"])
-    handed_out = ranked.groupBy(*FUND_DATE).agg(F.sum(F.col("floor").cast("decimal(28,0)")).alias("_handed_out"))
-    gets_a_cent = F.col("position") <= F.col("fund_nav_cents") - F.col("_handed_out")
-    return lookup_join(ranked, handed_out, FUND_DATE).select(
-        "fund_name",
-        "company_id",
-        "nav_date",
-        "fund_nav_cents",
-        F.try_add("floor", gets_a_cent.cast("long")).alias("company_nav_cents"),
-    )
+    valued = scaled_nav.dropna(subset="company_valuation").withColumn("fund_nav_cents", money.to_cents("fund_nav"))
+    cents = apportion(valued, FUND_DATE, "company_id", "fund_nav_cents", "company_valuation", "total_company_valuation")
+    return cents.select("fund_name", "company_id", "nav_date", "fund_nav_cents", F.col("share").alias("company_nav_cents"))

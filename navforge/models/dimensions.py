@@ -2,48 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navforge.models.star import fund_sk
 from navforge.operators.dedup import first_per_key
 from navforge.operators.temporal import in_order, to_intervals
 
+DESCRIPTIVE = ("sector", "country", "region")
 
-def current_attributes(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """One row per key with the latest non-null value of each attribute, and how many ``variants`` the first had.
 
-    Latest means the latest transaction date, then the highest index, then the largest value.
-    """
-
-    def reports(name: str) -> Column:
-        report = F.struct("transaction_date", "transaction_index", F.col(name).alias("value"))
-        return F.when(F.col(name).isNotNull(), report)
+def current_attributes(rows: DataFrame, key: str, attributes: Sequence[str], variants: str | None = None) -> DataFrame:
+    """One row per non-null key with the latest value of each attribute that is neither null nor empty.
 
-    per_variant = rows.groupBy(key, F.col(attributes[0]).alias("_variant")).agg(
-        *[F.max(reports(name)).alias(name) for name in attributes]
-    )
-    return per_variant.groupBy(key).agg(
-        *[F.max(name)["value"].alias(name) for name in attributes], F.count("_variant").alias("variants")
-    )
+    Latest means the latest transaction date, then the highest index, then the largest value. If ``variants`` names
+    a column, it counts the distinct values of the first attribute.
+    """
+    values = {name: F.nullif(name, F.lit("")) if kind == "string" else F.col(name) for name, kind in rows.select(*attributes).dtypes}
+    reports = [
+        F.when(value.isNotNull(), F.struct("transaction_date", "transaction_index", name)).alias(name)
+        for name, value in values.items()
+    ]
+    reported = rows.where(F.col(key).isNotNull()).select(key, values[attributes[0]].alias("_variant"), *reports)
+    latest = [F.max(name)[name].alias(name) for name in attributes]
+    if variants is None:
+        return reported.groupBy(key).agg(*latest)
+    per_variant = reported.groupBy(key, "_variant").agg(*[F.max(name).alias(name) for name in attributes])
+    return per_variant.groupBy(key).agg(*latest, F.count("_variant").alias(variants))
 
 
 def dim_fund_current(stg_fund: DataFrame) -> DataFrame:
     """Exactly one row per fund, with its latest size and attributes."""
-    current = current_attributes(stg_fund, "fund_name", ["fund_size", "sector", "country", "region"])
-    return current.select(fund_sk(), "*").withColumnRenamed("variants", "sizes")
+    current = current_attributes(stg_fund, "fund_name", ["fund_size", *DESCRIPTIVE], variants="sizes")
+    return current.select(fund_sk(), "*")
 
 
 def dim_company_current(stg_company: DataFrame) -> DataFrame:
-    """Exactly one row per company id, from what all funds report about it. An empty name counts as missing."""
-    attributes = ["company_name", "sector", "country", "region"]
-    reported = stg_company.where(F.col("company_id").isNotNull()).replace("", None, ["company_name", "country"])
-    return current_attributes(reported, "company_id", attributes).withColumnRenamed("variants", "names")
-
-
-def current_sectors(rows: DataFrame, key: str) -> DataFrame:
-    """Just the sector of each fund or company, as in its current dimension."""
-    return current_attributes(rows.where(F.col(key).isNotNull()), key, ["sector"]).select(key, "sector")
+    """Exactly one row per company id, from what all funds report about it."""
+    return current_attributes(stg_company, "company_id", ["company_name", *DESCRIPTIVE], variants="names")
 
 
 def fund_size_history(fund_rows: DataFrame) -> DataFrame:

@@ -15,14 +15,14 @@ from navforge.functions.columns import ColumnOrName
 from navforge.operators.joins import lookup_join, stack
 
 
-def in_order(by: Sequence[str], on: ColumnOrName) -> WindowSpec:
-    """The rows of one series, in date order."""
-    return Window.partitionBy(*by).orderBy(on)
+def in_order(by: Sequence[str], *order: ColumnOrName) -> WindowSpec:
+    """The rows of one series, in order."""
+    return Window.partitionBy(*by).orderBy(*order)
 
 
-def so_far(by: Sequence[str], on: ColumnOrName) -> WindowSpec:
+def so_far(by: Sequence[str], *order: ColumnOrName) -> WindowSpec:
     """The rows of one series, from its start through the current row."""
-    return in_order(by, on).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return in_order(by, *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def to_intervals(series: DataFrame, by: Sequence[str], on: str) -> DataFrame:
@@ -49,8 +49,7 @@ def asof_join(series: DataFrame, values: DataFrame, by: Sequence[str], on: str,
         [values.select(*by, F.col(since).alias("_day"), carried), series.select(*by, F.col(on).alias("_day"), asking)]
     )
     is_asking = F.col("_row").isNotNull()
-    earlier = Window.partitionBy(*by).orderBy("_day", is_asking).rowsBetween(Window.unboundedPreceding, 0)
-    answered = timeline.withColumn("_value", F.last("_value", ignorenulls=True).over(earlier))
+    answered = timeline.withColumn("_value", F.last("_value", ignorenulls=True).over(so_far(by, "_day", is_asking)))
     return answered.where(is_asking).select(*by, "_row.*", "_value.*")
 
 

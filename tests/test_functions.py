@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql.types import DateType, DoubleType, LongType
 
 from navforge.functions import casts, dates, money, text
+from navforge.operators.allocation import prorate
 from tests.builders import frame
 
 BILLION = 10**9
@@ -67,10 +68,10 @@ def test_prorate_gives_the_exact_floor_and_remainder(spark):
         part, whole = sorted([random_amount(random, 36), random_amount(random, 36) or amount(1)], key=abs)
         cases.append((random.randrange(-(10**17), 10**17) // 10 ** random.randrange(18), part, whole))
     rows = frame(spark, cases, "cents long, part decimal(38,9), whole decimal(38,9)")
-    for cents, part, whole, share in rows.select("*", money.prorate("cents", "part", "whole")).collect():
+    for cents, part, whole, floor, remainder in prorate(rows, "cents", "part", "whole").collect():
         exact = cents * Fraction(part) / Fraction(whole)
-        assert share.floor == math.floor(exact)
-        assert Fraction(share.remainder) == exact % 1 * abs(Fraction(whole)) * 1000
+        assert floor == math.floor(exact)
+        assert Fraction(remainder) == exact % 1 * abs(Fraction(whole)) * 1000
 
 
 def test_cents_round_half_away_from_zero(spark):

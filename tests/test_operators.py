@@ -3,14 +3,16 @@
 from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
+from fractions import Fraction
 from itertools import pairwise
+from math import floor
 from random import Random
 from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
 
-from navforge.operators import dedup, graph, joins, ranking, similarity, temporal
+from navforge.operators import allocation, dedup, graph, joins, ranking, similarity, temporal
 from tests.brute_force import edit_distance, smallest_reachable
 from tests.builders import bag, frame
 
@@ -104,7 +106,9 @@ def test_interval_totals(spark, intervals):
     assert bag(temporal.interval_totals(rows, ["key"], "n")) == bag(expected)
 
 
-def test_ranks_run_on_across_partitions(spark, configure, random):
+@pytest.mark.parametrize("max_window_rows", [0, 100, 500])
+def test_ranks_run_on_across_partitions(spark, configure, random, monkeypatch, max_window_rows):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", max_window_rows)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
     rows = [(random.choice(KEYS), random.choice([5, 5, random.randrange(40)]), n) for n in range(500)]
     result = ranking.rank_descending(frame(spark, rows, "key string, value int, n int"), ["key"], "value", ["n"])
@@ -122,6 +126,21 @@ def test_one_group_of_equal_values_is_still_sorted_in_even_slices(spark, configu
     assert sizes.agg(F.max("count")).first()[0] < 2000
 
 
+def test_apportioned_units_add_up_in_small_and_large_groups(spark, random, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 70)
+    members = [(random.choice(KEYS), n, Decimal(random.choice([7, 7, random.randrange(-50, 40)]))) for n in range(200)]
+    rows, expected = [], {}
+    for key, units in [("hot", 1001), ("a", -77), ("b", 0), (None, 5)]:
+        parts = {n: part for group, n, part in members if group == key}
+        rows += [(key, n, units, part, sum(parts.values())) for n, part in parts.items()]
+        exact = {n: units * Fraction(part) / Fraction(sum(parts.values())) for n, part in parts.items()}
+        lucky = sorted(exact, key=lambda n: (-(exact[n] % 1), n))[: units - sum(map(floor, exact.values()))]
+        expected |= {n: floor(share) + (n in lucky) for n, share in exact.items()}
+    source = frame(spark, rows, "key string, n int, units long, part decimal(38,9), whole decimal(38,9)")
+    shares = allocation.apportion(source, ["key"], "n", "units", "part", "whole")
+    assert dict(shares.select("n", "share").collect()) == expected
+
+
 def test_lower_median_is_exact(spark, random):
     def ratio() -> Decimal:
         return Decimal(random.choice([0, 10**9 + random.randrange(500), random.randrange(-(10**11), 10**11)])) / 10**9
