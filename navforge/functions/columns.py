@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Read a string as a column name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def once(*columns: ColumnOrName) -> Column:
+    """Select columns through a generator, so that later filters use their values instead of computing them anew."""
+    return F.inline_outer(F.array(F.struct(*columns)))

@@ -4,8 +4,6 @@ Each step reads its table as it stood before the batch and writes at most once f
 between two steps can therefore be applied again: finished steps return what they stored, the others catch up.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -1,16 +1,17 @@
 """Keeping the facts current batch by batch, instead of rebuilding them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.functions import money
 from navforge.models.book import Book
-from navforge.models.star import valuation_versions
-from navforge.operators.joins import matching, not_matching, stack
+from navforge.models.star import EVENT_COLUMNS, valuation_versions
+from navforge.operators.joins import lookup_join, stack
 from navforge.plans.incremental import VALUATION_VERSION, event_table, merge_events, merge_valuations, valuation_table
 from navforge.session import run_together
+from navforge.sources.scratch import materialize
 from navforge.sources.tables import Warehouse
 
 LAYER = "upserted"
@@ -30,17 +31,18 @@ class ValuationLoader:
             schema="batch int, inserted long, updated long, waiting long, row_count long, amount_total decimal(38,9)",
         )
 
-    def apply(self, fund_rows: DataFrame, company_rows: DataFrame, batch: int) -> None:
-        """Apply one batch of cleaned rows of both extracts. Its line in the log comes last and marks it as done."""
-        earlier_funds, delivered_funds = self.funds.read(before=batch), fund_rows.select("fund_name")
-        new_funds = not_matching(delivered_funds.distinct(), earlier_funds, ["fund_name"])
-        known = stack([earlier_funds, delivered_funds])
-        versions = stack([self.waiting.read(before=batch), valuation_versions(company_rows)])
-        changes, waiting, _ = run_together(
+    def apply(self, fund_rows: DataFrame, versions: DataFrame, batch: int) -> None:
+        """Apply one batch of fund rows and valuation versions. Its line in the log comes last and marks it as done."""
+        delivered_funds = fund_rows.select("fund_name").distinct()
+        self.funds.append(delivered_funds.join(self.funds.read(before=batch), "fund_name", "left_anti"), batch)
+        versions = stack([self.waiting.read(before=batch), versions])
+        ready, held_back = (
+            lookup_join(versions, self.funds.read(), ["fund_name"], how) for how in ("left_semi", "left_anti")
+        )
+        changes, waiting = run_together(
             self.spark,
-            lambda: merge_valuations(self.facts, matching(versions, known, ["fund_name"]), batch),
-            lambda: self.waiting.replace(not_matching(versions, known, ["fund_name"]), batch),
-            lambda: self.funds.append(new_funds, batch),
+            lambda: merge_valuations(self.facts, ready, batch),
+            lambda: self.waiting.replace(held_back, batch),
         )
         self.log.append(self._log_line(changes, waiting, batch), batch)
 
@@ -62,18 +64,24 @@ def fund_event_upsert(spark: SparkSession, data_dir: str, output: str | None = N
 
     Years that are already applied are skipped, so a job that was stopped carries on where it was.
     """
-    fund_rows = Book.open(spark, data_dir).fund_rows
-    table = event_table(Warehouse(spark, output), LAYER)
-    for year in _years_to_apply([fund_rows], table.batches()):
-        merge_events(table, _landed_in(fund_rows, year), year)
+    book, table = Book.open(spark, data_dir), event_table(Warehouse(spark, output), LAYER)
+    years = _years_to_apply([book.fund_data], table.batches())
+    for year, events in zip(years, _cut_into_years(book.fund_rows, EVENT_COLUMNS, years), strict=True):
+        merge_events(table, events, year)
     return table.read()
 
 
 def company_valuation_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge both extracts into the stored valuation fact, a year of arrivals at a time, and return the batch log."""
     book, loader = Book.open(spark, data_dir), ValuationLoader(Warehouse(spark, output))
-    for year in _years_to_apply(book.extracts.values(), loader.log.batches()):
-        loader.apply(_landed_in(book.fund_rows, year), _landed_in(book.company_rows, year), year)
+    years = _years_to_apply(book.extracts.values(), loader.log.batches())
+    fund_batches, company_batches = run_together(
+        spark,
+        lambda: _cut_into_years(book.fund_rows, ["fund_name"], years),
+        lambda: _cut_into_years(book.company_rows, [*EVENT_COLUMNS, "company_id", "company_name"], years),
+    )
+    for year, fund_rows, company_rows in zip(years, fund_batches, company_batches, strict=True):
+        loader.apply(fund_rows, valuation_versions(company_rows), year)
     return loader.log.read().withColumnRenamed("batch", "batch_year")
 
 
@@ -82,5 +90,8 @@ def _years_to_apply(extracts: Iterable[DataFrame], applied: list[int]) -> list[i
     return sorted({row.year for row in years.collect()} - set(applied))
 
 
-def _landed_in(rows: DataFrame, year: int) -> DataFrame:
-    return rows.where(F.year("landed_at") == year)
+def _cut_into_years(rows: DataFrame, columns: Sequence[str], years: list[int]) -> list[DataFrame]:
+    """The rows that landed in each of the years. One pass sorts them into folders, so no batch reads another's."""
+    year = F.year("landed_at")
+    stored = materialize(rows.where(year.isin(years)).select(*columns, year.alias("year")), partition_by=["year"])
+    return [stored.where(F.col("year") == wanted).drop("year") for wanted in years]

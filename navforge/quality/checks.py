@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navforge.operators.joins import lookup_join, not_matching, stack
+from navforge.sources.scratch import materialize
 
 # The two ways in which a one-to-one rule can be broken.
 MANY_B = "A maps to many B"
@@ -40,8 +41,12 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) ->
 
 
 def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """The rows whose non-null value is missing from the same column of ``parent``."""
-    return not_matching(rows.where(F.col(column).isNotNull()), parent, [column])
+    """The rows whose non-null value is missing from the same column of ``parent``.
+
+    The missing values are found and measured first. They are normally few, and then the rows need no shuffle.
+    """
+    missing = not_matching(rows.select(column).dropna().distinct(), parent, [column])
+    return lookup_join(rows, materialize(missing), [column], "left_semi")
 
 
 def ambiguous_pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
@@ -134,18 +139,23 @@ def passes_all(checks: Sequence[RowCheck]) -> Column:
     return F.coalesce(reduce(and_, [check.holds for check in checks]), F.lit(True))
 
 
-def with_failed_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Add the array ``failed_checks`` of the row checks and relationships that each row breaks."""
-    marked, failures = rows, []
-    for place, check in enumerate(checks):
-        if isinstance(check, RowCheck):
-            failures.append(F.when(~check.holds, F.struct(*_identity(check))))
-        elif isinstance(check, Relationship):
-            parents = check.parent.select(check.column).distinct().withColumn(f"_found_{place}", F.lit(True))
-            marked = lookup_join(marked, parents, [check.column], "left")
-            is_orphan = F.col(check.column).isNotNull() & F.col(f"_found_{place}").isNull()
-            failures.append(F.when(is_orphan, F.struct(*_identity(check))))
-    return marked.select(*rows.columns, F.array_compact(F.array(*failures)).alias("failed_checks"))
+def invalid_rows(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+    """The rows that fail any of the row checks, each with the array of its ``failed_checks``."""
+    verdicts = F.array(*[F.when(~check.holds, F.struct(*_identity(check))) for check in checks])
+    # Unlike a filter, a generator is not pushed below the cleaning, which would then be repeated for every check.
+    if_invalid = F.explode(F.when(~passes_all(checks), F.array(verdicts)))
+    return rows.withColumn("failed_checks", if_invalid).withColumn("failed_checks", F.array_compact("failed_checks"))
+
+
+def row_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each row once for every row check and relationship that it breaks, with ``check_name`` and ``column_name``."""
+    invalid = invalid_rows(rows, [check for check in checks if isinstance(check, RowCheck)])
+    orphaned = [
+        orphans(rows, check.column, check.parent).select(*_identity(check), "*")
+        for check in checks
+        if isinstance(check, Relationship)
+    ]
+    return stack([invalid.select(F.inline("failed_checks"), *rows.columns), *orphaned])
 
 
 def require_passed(results: DataFrame) -> None:

@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navforge.functions.columns import once
 from navforge.models.book import Book
+from navforge.models.star import EVENT_COLUMNS
 from navforge.operators.joins import stack, stack_labelled
 from navforge.policy import REPORT_DATE, RUN_DATE
 from navforge.quality import audits, checks, monitoring, suites, valuations
@@ -54,8 +56,8 @@ def fund_nav_quarantined(
     """
     book, warehouse = Book.open(spark, data_dir), Warehouse(spark, output)
     rules = suites.fund_transaction_checks(run_date)
-    invalid = checks.with_failed_checks(book.stg_fund.where(~checks.passes_all(rules)), rules)
-    validated = Book(fund_rows=book.fund_rows.where(checks.passes_all(rules))).fund_nav
+    invalid = checks.invalid_rows(book.stg_fund, rules)
+    validated = Book(fund_rows=book.fund_rows.select(once(*EVENT_COLUMNS)).where(checks.passes_all(rules))).fund_nav
     _, stored = run_together(
         spark,
         lambda: warehouse.publish("quality", "fund_quarantine", invalid),

@@ -18,9 +18,9 @@ from navforge.quality.checks import (
     not_null,
     one_to_one,
     positive,
+    row_failures,
     run_checks,
     unique,
-    with_failed_checks,
 )
 
 # The controlled lists, by model and column.
@@ -122,9 +122,7 @@ def staging_failures(book: Book, run_date: date, kinds: Collection[str] | None =
     failures = {}
     for model in LAYERS["staging"]:
         wanted = [check for check in declared_checks(book, model, run_date) if kinds is None or check.name in kinds]
-        if wanted:
-            marked = with_failed_checks(book.model(model), wanted)
-            failures[model] = marked.select(F.inline("failed_checks"), "*").drop("failed_checks")
+        failures[model] = row_failures(book.model(model), wanted)
     return stack_labelled("model", failures)
 
 

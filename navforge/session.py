@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Carrying values forward multiplies rows, so even small shuffle partitions are worth a task each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Estimates from compressed files run low, so broadcast on estimates only what is tiny, and the rest as measured.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from navforge.functions import casts
+from navforge.functions.columns import once
 from navforge.operators.ranking import SEQUENCE, SLICE, number_slices
 from navforge.sources.files import qualified_uri
 from navforge.sources.schemas import RECORDS
@@ -81,7 +82,7 @@ def record_cells(lines: DataFrame, source_name: str) -> DataFrame:
     texts = [_unquote(F.get(cells, place)).alias(name) for place, name in enumerate(names)]
     return (
         lines.where((F.col("source_name") == source_name) & (F.col("line_no") != 1) & (F.trim(line) != ""))
-        .select(*ORIGIN, _once(_split(line).alias("_cells")))
+        .select(*ORIGIN, once(_split(line).alias("_cells")))
         .select(*ORIGIN, *texts, problem.alias("problem"))
     )
 
@@ -97,7 +98,7 @@ def parse_records(lines: DataFrame, source_name: str) -> Records:
     ]
     typed = [value.alias(name) for name, value in values.items()]
     problem = F.coalesce("problem", *unreadable).alias("problem")
-    return Records(source_name, record_cells(lines, source_name).select(*ORIGIN, _once(*typed, problem)))
+    return Records(source_name, record_cells(lines, source_name).select(*ORIGIN, once(*typed, problem)))
 
 
 def _split(line: Column) -> Column:
@@ -111,8 +112,3 @@ def _split(line: Column) -> Column:
 def _unquote(cell: Column) -> Column:
     inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.nullif(F.when(cell.startswith('"'), inner).otherwise(cell), F.lit(""))
-
-
-def _once(*columns: Column) -> Column:
-    """Yield columns through a generator, so that later filters use their values instead of computing them anew."""
-    return F.inline_outer(F.array(F.struct(*columns)))

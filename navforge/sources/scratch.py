@@ -1,6 +1,7 @@
 """Intermediate results, kept in the shared folder ``spark.checkpoint.dir`` where they outlive any executor."""
 
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,11 +26,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return make_temporary_folder(spark, shared_folder(spark))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and read them back from Parquet, which cuts their lineage and reveals their size."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from navforge.models import staging
 from navforge.session import run_together
-from navforge.sources.landing import parse_records
+from navforge.sources.landing import Records, parse_records
 from navforge.sources.schemas import COMPANY_DATA
 from navforge.sources.tables import Warehouse
 from navforge.streaming.runner import start
@@ -32,11 +32,12 @@ class CompanyStaging:
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of landed lines."""
-        return start(lines.writeStream.foreachBatch(self.apply), self.warehouse, LAYER, every)
+        parsed = parse_records(lines, COMPANY_DATA).parsed
+        return start(parsed.writeStream.foreachBatch(self.apply), self.warehouse, LAYER, every)
 
-    def apply(self, lines: DataFrame, batch: int) -> None:
-        """Load one batch of lines; loading it again changes nothing."""
-        records = parse_records(lines, COMPANY_DATA)
+    def apply(self, parsed: DataFrame, batch: int) -> None:
+        """Load one batch of parsed lines; loading it again changes nothing."""
+        records = Records(COMPANY_DATA, parsed)
         rows = staging.stage(staging.clean_company(records.well_formed), self.country_lookup)
         run_together(
             self.warehouse.spark,
