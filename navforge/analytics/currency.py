@@ -31,7 +31,8 @@ def rate_issues(fx_rates: DataFrame) -> DataFrame:
 def translate(fund_nav: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Each NAV in every currency, at the last rate published for the latest date on or before it."""
     newest = [F.desc_nulls_last("published_at"), F.desc("units_per_usd")]
-    rates = first_per_key(fx_rates.where(is_usable()), RATE_KEY, newest).withColumn("rate_date", F.col("effective_date"))
+    usable = fx_rates.where(is_usable()).withColumn("rate_date", F.col("effective_date"))
+    rates = first_per_key(usable, RATE_KEY, newest)
     # With a stretch without a rate in front, each currency covers all of time and so meets every NAV exactly once.
     dawn = F.expr("DATE '0001-01-01'")
     unquoted = rates.groupBy("currency").agg(dawn.alias("valid_from"), F.min("rate_date").alias("valid_to"))

@@ -44,7 +44,8 @@ def coverage_counts(summaries: DataFrame) -> DataFrame:
 
     For any other range of quarters, filter the summaries and read the grain ``all``.
     """
-    starts = {"quarter": F.col("quarter_start"), "year": F.trunc("quarter_start", "year"), "all": F.lit(None).cast("date")}
+    quarter = F.col("quarter_start")
+    starts = {"quarter": quarter, "year": F.trunc(quarter, "year"), "all": F.lit(None).cast("date")}
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
     return (
         summaries.select("*", F.inline(F.array(*periods)))

@@ -116,5 +116,5 @@ def coinvestment_groups(holdings: DataFrame, funds: DataFrame) -> DataFrame:
 
 def _cell_of(grain: str) -> Column:
     """The grain's name and the attributes that it names; the others are null."""
-    kept = [(F.col(name) if name in grain.split("_") else F.lit(None).cast("string")).alias(name) for name in ATTRIBUTES]
+    kept = [F.when(F.lit(name in grain.split("_")), F.col(name)).alias(name) for name in ATTRIBUTES]
     return F.struct(F.lit(grain).alias("grain"), *kept)

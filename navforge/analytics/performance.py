@@ -75,7 +75,8 @@ def time_weighted_return(trail: DataFrame) -> DataFrame:
         .withColumns({"start_date": F.lag("end_date").over(history), "_opening": F.lag("_closing").over(history)})
         .where(F.col("start_date").isNotNull())
         .withColumns({"gain": money.subtract("_closing", "_opening", "_flows"), "_dollar_days": dollar_days})
-        .select("fund_name", "start_date", "end_date", "gain", F.when(F.col("_dollar_days") > 0, growth).alias("growth"))
+        .withColumn("growth", F.when(F.col("_dollar_days") > 0, growth))
+        .select("fund_name", "start_date", "end_date", "gain", "growth")
         .withColumn("growth_index", F.coalesce(F.product("growth").over(so_far(FUND, "end_date")), F.lit(1.0)))
     )
 
@@ -114,7 +115,8 @@ def internal_rate_of_return(trail: DataFrame, report_date: date) -> DataFrame:
 
     steps = [(HIGHEST_RATE - LOWEST_RATE) / 2**halvings for halvings in range(1, BISECTIONS + 1)]
     root = F.aggregate(F.lit(steps), F.lit(LOWEST_RATE), advance) + steps[-1] / 2
-    return bracketed.select("fund_name", "first_date", "flows", "has_root", F.when(F.col("has_root"), root).alias("irr"))
+    irr = F.when(F.col("has_root"), root).alias("irr")
+    return bracketed.select("fund_name", "first_date", "flows", "has_root", irr)
 
 
 def _net_flow() -> Column:
@@ -125,5 +127,8 @@ def _sign_of_value(rate: Column) -> Column:
     """The sign of the flows' value. It is taken at the end where no factor exceeds 1, so that none overflows."""
     cash = F.col("_cash")
     valued_at = F.try_element_at(cash, F.when(rate < 0, -1).otherwise(1))["time"]
-    discounted = F.aggregate(cash, F.lit(0.0), lambda value, paid: value + paid["amount"] * F.pow(1 + rate, valued_at - paid["time"]))
-    return F.signum(discounted)
+
+    def add_discounted(value: Column, flow: Column) -> Column:
+        return value + flow["amount"] * F.pow(1 + rate, valued_at - flow["time"])
+
+    return F.signum(F.aggregate(cash, F.lit(0.0), add_discounted))

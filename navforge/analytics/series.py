@@ -81,8 +81,10 @@ def as_known(
         *EVENT_COLUMNS, F.greatest(earliest, in_time_for, quarter_number("transaction_date")).alias("_from")
     )
     versions = first_per_key(versions, [*EVENT_KEY, "_from"], event_precedence()).repartition("fund_name")
-    ledgers = first_per_key(_each_quarter(_until_overtaken(versions), latest), [*EVENT_KEY, "_quarter"], event_precedence())
-    known = nav_trail(ledgers, ["fund_name", "_quarter"]).groupBy("fund_name", "_quarter").agg(latest_nav().alias("_known"))
+    visible = _each_quarter(_until_overtaken(versions), latest)
+    ledgers = first_per_key(visible, [*EVENT_KEY, "_quarter"], event_precedence())
+    close = ["fund_name", "_quarter"]
+    known = nav_trail(ledgers, close).groupBy(close).agg(latest_nav().alias("_known"))
 
     in_force = to_intervals(fund_nav, FUND, "date").withColumns(
         {"_from": F.greatest(earliest, quarter_number("valid_from")), "_to": quarter_number("valid_to")}
@@ -91,7 +93,11 @@ def as_known(
     return (
         stack([known.where(F.col("_known").isNotNull()), final])
         .groupBy("fund_name", quarter_end("_quarter").alias("quarter_end"))
-        .agg(F.max("_known.date").alias("known_date"), F.max("_known.nav").alias("known_nav"), F.max("nav").alias("final_nav"))
+        .agg(
+            F.max("_known.date").alias("known_date"),
+            F.max("_known.nav").alias("known_nav"),
+            F.max("nav").alias("final_nav"),
+        )
         .withColumn("revision", money.subtract("final_nav", "known_nav"))
     )
 

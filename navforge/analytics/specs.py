@@ -40,7 +40,8 @@ FUND_NAV_ROLLFORWARD = spec(
         SELECT q.fund_name, last_day(day + INTERVAL 2 MONTH) AS quarter_end,
                {total("transaction_amount", "transaction_type = 'Call'")} AS calls,
                {total("transaction_amount", "transaction_type = 'Distribution'")} AS distributions
-        FROM quarters q LEFT JOIN ledger e ON e.fund_name = q.fund_name AND date_trunc('quarter', transaction_date) = day
+        FROM quarters q
+        LEFT JOIN ledger e ON e.fund_name = q.fund_name AND date_trunc('quarter', transaction_date) = day
         GROUP BY 1, 2
     """,
     closed="SELECT m.*, nav FROM moved m ASOF JOIN navs n ON n.fund_name = m.fund_name AND quarter_end >= date",
@@ -143,7 +144,8 @@ COMPANY_NAV_ATTRIBUTION = spec(
            h.company_nav - p.company_nav AS nav_change,
            {multiply("h.company_valuation - p.company_valuation", "p.scale_pct")} AS valuation_effect,
            nav_change - valuation_effect AS scale_effect
-    FROM held h ASOF JOIN held p ON h.fund_name = p.fund_name AND h.company_id = p.company_id AND h.nav_date > p.nav_date
+    FROM held h
+    ASOF JOIN held p ON h.fund_name = p.fund_name AND h.company_id = p.company_id AND h.nav_date > p.nav_date
     """,
     held=_HELD,
 )

@@ -87,5 +87,5 @@ def surrogate_key(*parts: ColumnOrName) -> Column:
 
 
 def _any_of(marks: str) -> str:
-    """A pattern for one of these non-letters. Java tries those beyond Latin-1 in turn, so letters are ruled out first."""
+    """A pattern for one of these non-letters. Ruling out letters first spares Java a slow search of the set."""
     return f"[^{string.ascii_letters}](?<=[{re.escape(marks)}])"

@@ -93,7 +93,10 @@ def _name_statistics(fund_rows: DataFrame, company_rows: DataFrame) -> DataFrame
     """One row per name: its ``stem`` and ``series``, and how its ledger opens and closes."""
     entry = F.struct(F.col("transaction_index").alias("index"), F.col("transaction_date").alias("day"), "fund_size")
     ledgers = fund_rows.select(
-        "fund_name", "transaction_type", F.when(F.col("transaction_index") > 0, entry).alias("entry"), F.lit(1).alias("own")
+        "fund_name",
+        "transaction_type",
+        F.when(F.col("transaction_index") > 0, entry).alias("entry"),
+        F.lit(1).alias("own"),
     )
     statistics = stack([ledgers, company_rows.select("fund_name").dropna()]).groupBy("fund_name").agg(
         F.count("own").alias("fund_rows"),

@@ -71,4 +71,5 @@ def evaluate(forecasts: DataFrame) -> DataFrame:
     def error(guess: Column) -> Column:
         return F.least(F.abs(guess.cast("double") - F.col("actual_calls")) / F.col("committed"), F.lit(1.0))
 
-    return forecasts.agg(F.count("*").alias("funds"), *[F.avg(error(guess)).alias(name) for name, guess in guesses.items()])
+    errors = [F.avg(error(guess)).alias(name) for name, guess in guesses.items()]
+    return forecasts.agg(F.count("*").alias("funds"), *errors)

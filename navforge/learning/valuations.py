@@ -63,12 +63,14 @@ def examples(valuations: DataFrame) -> DataFrame:
 
 def fit(training: DataFrame) -> DataFrame:
     """The model as one row: an ``intercept`` and a coefficient per feature. Without examples it predicts no change."""
-    labelled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training.dropna(subset="next_move"))
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    labelled = assembler.transform(training.dropna(subset="next_move"))
     terms = dict.fromkeys(("intercept", *FEATURES), 0.0)
     if not labelled.isEmpty():
         fitted = LinearRegression(labelCol="next_move", solver="normal", regParam=1e-4).fit(labelled)
         terms = dict(zip(terms, (fitted.intercept, *fitted.coefficients), strict=True))
-    return training.sparkSession.range(1, numPartitions=1).select(*[F.lit(float(value)).alias(name) for name, value in terms.items()])
+    row = [F.lit(float(value)).alias(name) for name, value in terms.items()]
+    return training.sparkSession.range(1, numPartitions=1).select(*row)
 
 
 def predict(model: DataFrame, rows: DataFrame) -> DataFrame:

@@ -23,7 +23,10 @@ def commitments_to_date(events: DataFrame, valuations: DataFrame) -> DataFrame:
     return (
         stack([own_dates, company_dates])
         .groupBy("fund_name", day)
-        .agg(F.try_sum(F.when(day.isNotNull(), amount_of(COMMITMENT))).alias("_new"), F.max("_is_known").alias("_is_known"))
+        .agg(
+            F.try_sum(F.when(day.isNotNull(), amount_of(COMMITMENT))).alias("_new"),
+            F.max("_is_known").alias("_is_known"),
+        )
         .withColumns(
             {
                 "commitments_to_date": money.total("_new", so_far(["fund_name"], day)),
@@ -126,4 +129,5 @@ def cent_allocation(scaled_nav: DataFrame) -> DataFrame:
     """The fund's NAV shared out in whole cents that add up exactly, by the method of largest remainders."""
     valued = scaled_nav.dropna(subset="company_valuation").withColumn("fund_nav_cents", money.to_cents("fund_nav"))
     cents = apportion(valued, FUND_DATE, "company_id", "fund_nav_cents", "company_valuation", "total_company_valuation")
-    return cents.select("fund_name", "company_id", "nav_date", "fund_nav_cents", F.col("share").alias("company_nav_cents"))
+    share = F.col("share").alias("company_nav_cents")
+    return cents.select("fund_name", "company_id", "nav_date", "fund_nav_cents", share)

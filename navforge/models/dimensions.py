@@ -18,7 +18,8 @@ def current_attributes(rows: DataFrame, key: str, attributes: Sequence[str], var
     Latest means the latest transaction date, then the highest index, then the largest value. If ``variants`` names
     a column, it counts the distinct values of the first attribute.
     """
-    values = {name: F.nullif(name, F.lit("")) if kind == "string" else F.col(name) for name, kind in rows.select(*attributes).dtypes}
+    types = dict(rows.dtypes)
+    values = {name: F.nullif(name, F.lit("")) if types[name] == "string" else F.col(name) for name in attributes}
     reports = [
         F.when(value.isNotNull(), F.struct("transaction_date", "transaction_index", name)).alias(name)
         for name, value in values.items()

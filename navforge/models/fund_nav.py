@@ -39,10 +39,13 @@ def nav_trail(events: DataFrame, by: Sequence[str] = ("fund_name",)) -> DataFram
             *[F.try_sum(amount_of(kind)).alias(name) for kind, name in FLOW_COLUMNS.items()],
         )
     )
-    anchored = days.withColumn("anchor_date", F.max(F.when(F.col("_is_valued"), F.col("date"))).over(so_far(by, "date")))
+    valued_on = F.when(F.col("_is_valued"), F.col("date"))
+    anchored = days.withColumn("anchor_date", F.max(valued_on).over(so_far(by, "date")))
     since_anchor = so_far([*by, "anchor_date"], "date")
     is_later = F.col("date") > F.col("anchor_date")
-    flows = {f"{name}_since": money.total(F.when(is_later, F.col(name)), since_anchor) for name in FLOW_COLUMNS.values()}
+    flows = {
+        f"{name}_since": money.total(F.when(is_later, F.col(name)), since_anchor) for name in FLOW_COLUMNS.values()
+    }
     trail = anchored.withColumns({"anchor_amount": F.first("valuation").over(since_anchor), **flows})
     return trail.withColumn("nav", nav_counting(CASH_FLOW_TYPES)).drop("_is_valued")
 

@@ -9,7 +9,9 @@ from navforge.functions.columns import ColumnOrName, as_column
 from navforge.operators.joins import matching, stack
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
+) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``. Null is a key like any other.
 
     Spark applies the limit on the map side too, so a hot key sends at most ``count`` rows per task to the shuffle.

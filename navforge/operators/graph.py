@@ -31,7 +31,10 @@ def shared_counts(members: DataFrame, node: str, via: str, tile_size: int = 500)
     sizes = members.groupBy(via).count().where(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / tile_size)
     dealt = lookup_join(members, sizes, [via]).select(
-        via, node, F.pmod(F.xxhash64(node), blocks).alias("_own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other")
+        via,
+        node,
+        F.pmod(F.xxhash64(node), blocks).alias("_own"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
     )
     rows = dealt.toDF(via, "a", "_row", "_column").repartition(via, "_row", "_column")
     columns = dealt.toDF(via, "b", "_column", "_row")

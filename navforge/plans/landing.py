@@ -25,7 +25,10 @@ def ingest(lines: DataFrame, source_name: str, warehouse: Warehouse, strict: boo
         records.require_well_formed()
     is_sound = F.col("problem").isNull()
     sorted_out = records.parsed.withColumns(
-        {"line_text": F.when(~is_sound, F.col("line_text")), "status": F.when(is_sound, "loaded").otherwise("malformed")}
+        {
+            "line_text": F.when(~is_sound, F.col("line_text")),
+            "status": F.when(is_sound, "loaded").otherwise("malformed"),
+        }
     )
     return Records(source_name, warehouse.publish("raw", source_name, sorted_out, partition_by=["status"]))
 

@@ -25,7 +25,11 @@ def restate(mart: Table, log: Table, fund_rows: DataFrame, new_rows: DataFrame,
     recomputed = Book(fund_rows=matching(fund_rows, affected, ["fund_name"])).fund_nav
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("restated")
     changes = differences(stored, recomputed, mart.key).select(
-        "fund_name", "date", change.alias("change"), F.col("old.nav").alias("old_nav"), F.col("new.nav").alias("new_nav")
+        "fund_name",
+        "date",
+        change.alias("change"),
+        F.col("old.nav").alias("old_nav"),
+        F.col("new.nav").alias("new_nav"),
     )
     logged = log.append(changes, batch)
     is_removed = F.col("change") == "removed"

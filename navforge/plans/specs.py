@@ -111,7 +111,7 @@ COMPANY_VALUATION_UPSERT = spec(
            count(state) AS row_count, {total("state.amount")} AS amount_total
     FROM years LEFT JOIN compared USING (batch_year) GROUP BY batch_year
     """,
-    years="SELECT year(landed_at)::INT AS batch_year FROM fund_data UNION SELECT year(landed_at)::INT FROM company_data",
+    years=f"SELECT DISTINCT year(landed_at)::INT AS batch_year FROM ({quality.DELIVERIES})",
     funds=f"SELECT fund_name, min(landed_year) AS since FROM ({_with_year(models.STG_FUND, 'fund_data')}) GROUP BY 1",
     staged=_with_year(models.STG_COMPANY, "company_data"),
     landed="""

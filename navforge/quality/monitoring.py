@@ -122,7 +122,9 @@ def file_audit(lines: DataFrame, source_name: str) -> DataFrame:
     files = (
         stack([headers, records])
         .groupBy("source_filename")
-        .agg(F.max("header").alias("header"), F.count("line_no").alias("records"), F.count("problem").alias("malformed"))
+        .agg(
+            F.max("header").alias("header"), F.count("line_no").alias("records"), F.count("problem").alias("malformed")
+        )
     )
     expected = F.lit(RECORDS[source_name].names)
     cells = F.coalesce(F.split("header", ","), F.array())

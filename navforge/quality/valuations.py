@@ -69,7 +69,10 @@ def stale_holdings(valuations: DataFrame, report_date: date, max_age_days: int =
     Missed dates suggest that the company was sold. None at all means that the whole fund has fallen silent.
     """
     reported = valuations.where(F.col("valuation_date") <= report_date).select(
-        "fund_name", "company_id", F.col("valuation_date").alias("last_date"), F.col("valuation_amount").alias("last_amount")
+        "fund_name",
+        "company_id",
+        F.col("valuation_date").alias("last_date"),
+        F.col("valuation_amount").alias("last_amount"),
     )
     stale = (
         first_per_key(reported, HOLDING, [F.desc("last_date")])

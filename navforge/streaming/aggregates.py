@@ -49,7 +49,8 @@ def latest_valuation(company_data: DataFrame, run_date: date) -> DataFrame:
     index, amount = F.col("transaction_index"), F.col("valuation_amount")
     values = ["company_name", "valuation_date", "transaction_index", "valuation_amount"]
     # A stream cannot rank with a window, so the order of precedence is spelt as a value whose minimum wins.
-    precedence = [-F.unix_date("valuation_date"), index.isNull(), F.bitwise_not(index), amount.isNull(), money.negate(amount)]
+    recency = -F.unix_date("valuation_date")
+    precedence = [recency, index.isNull(), F.bitwise_not(index), amount.isNull(), money.negate(amount)]
     return (
         versions.withColumn("winner", F.struct(*precedence, *values))
         .groupBy(*star.HOLDING)

@@ -72,8 +72,9 @@ class ScaledCompanyNav:
     def start(self, fund_data: DataFrame, company_data: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow both raw extracts. As one stream they share a checkpoint, and the mart has a single writer."""
         events = staging.clean_fund(fund_data).select(F.struct(*star.EVENT_COLUMNS).alias("event"))
-        valuations = star.valuation_versions(staging.clean_company(company_data)).select(F.struct("*").alias("valuation"))
-        return start(stack([events, valuations]).writeStream.foreachBatch(self.apply), self.warehouse, self.LAYER, every)
+        valuations = star.valuation_versions(staging.clean_company(company_data))
+        arrivals = stack([events, valuations.select(F.struct("*").alias("valuation"))])
+        return start(arrivals.writeStream.foreachBatch(self.apply), self.warehouse, self.LAYER, every)
 
     def apply(self, arrivals: DataFrame, batch: int) -> None:
         """Apply one batch, in which each row is an ``event`` or a ``valuation``; applying it again changes nothing."""
@@ -86,7 +87,8 @@ class ScaledCompanyNav:
             lambda: self._update_navs(each("event"), batch),
             lambda: incremental.merge_valuations(self.valuations, each("valuation"), batch),
         )
-        affected = changed_navs.select("fund_name", "date").union(changed_valuations.select("fund_name", "valuation_date"))
+        revalued = changed_valuations.select("fund_name", "valuation_date")
+        affected = changed_navs.select("fund_name", "date").union(revalued)
 
         def on_affected_dates(rows: DataFrame, day: str) -> DataFrame:
             return matching(rows, affected.toDF("fund_name", day), ["fund_name", day])

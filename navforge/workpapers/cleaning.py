@@ -52,8 +52,8 @@ def country_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company countries with the standard name that the lookup gives them, if any."""
     book = Book.open(spark, data_dir)
-    spellings = _effect(book.company_data, "country", text.null_if_not_available).withColumnRenamed("cleaned", "country")
-    return staging.standardise_country(spellings, book.country_lookup)
+    spellings = _effect(book.company_data, "country", text.null_if_not_available)
+    return staging.standardise_country(spellings.withColumnRenamed("cleaned", "country"), book.country_lookup)
 
 
 def fund_keys(spark: SparkSession, data_dir: str) -> DataFrame:

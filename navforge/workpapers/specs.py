@@ -21,7 +21,9 @@ def _per_type(aggregate: Callable[[str], str], **columns: str) -> str:
 
 _FLOWS = {"calls": "Call", "distributions": "Distribution", "commitments": "Commitment"}
 _EVENTS = f"(SELECT * EXCLUDE (fund_sk) FROM ({models.FCT_FUND_EVENT}))"
-_MARKS = f"(SELECT * EXCLUDE (fund_sk, company_name) FROM ({models.FCT_COMPANY_VALUATION}) WHERE valuation_date NOTNULL)"
+_MARKS = f"""(
+    SELECT * EXCLUDE (fund_sk, company_name) FROM ({models.FCT_COMPANY_VALUATION}) WHERE valuation_date IS NOT NULL
+)"""
 _NAVS = f"(SELECT fund_name, date AS valuation_date, nav FROM ({models.FUND_NAV}))"
 
 TRIMMED_NAMES = _effect(COMPANY_DATA, "company_name", trim("raw_value"))
@@ -231,6 +233,8 @@ STORED_EVENTS = models.FCT_FUND_EVENT
 
 NAV_FROM_STORED_EVENTS = models.FUND_NAV
 
-PORTFOLIO_SIZES = f"SELECT fund_name, count(DISTINCT company_id) AS companies FROM ({models.KNOWN_COMPANY_ROWS}) GROUP BY 1"
+PORTFOLIO_SIZES = spec(
+    "SELECT fund_name, count(DISTINCT company_id) AS companies FROM known GROUP BY 1", known=models.KNOWN_COMPANY_ROWS
+)
 
 EXPORTED_FUND_NAV = models.FUND_NAV

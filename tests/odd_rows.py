@@ -57,7 +57,8 @@ def _transaction(random: Random) -> dict:
 
 
 def _fund_row(random: Random) -> dict:
-    kinds = ["Valuation", " valuation\t", "VALUATION", "Call", "call ", "Distribution", "Commitment", "fee-x", " ", None]
+    valuations = ["Valuation", " valuation\t", "VALUATION"]
+    kinds = [*valuations, "Call", "call ", "Distribution", "Commitment", "fee-x", " ", None]
     return {
         **_transaction(random),
         "fund_name": random.choice(FUNDS),

@@ -26,7 +26,7 @@ def test_orphans_are_matched_as_by_comparing_every_name(spark, awkward_dir):
     known = Counter(row[0] for row in fetch(awkward_dir, STG_FUND))
     expected = []
     for orphan, *_ in fetch(awkward_dir, CHECK_RELATIONSHIPS):
-        ranked = sorted((edit_distance(key(orphan), key(name)), -rows, name) for name, rows in known.items() if key(name))
+        ranked = sorted((edit_distance(key(orphan), key(name)), -known[name], name) for name in filter(key, known))
         near = [(name, distance) for distance, _, name in ranked if distance <= 2]
         expected.append((orphan, *(near[0] if near else (None, None)), len(near)))
     assert bag(queries.orphan_fund_matching(spark, awkward_dir)) == bag(expected)

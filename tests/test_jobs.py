@@ -72,7 +72,12 @@ def test_freshness_fails_only_for_a_whole_source(spark, tmp_path):
 
 
 def test_landed_files_become_marts_and_a_bad_line_costs_only_itself(spark, tmp_path, output):
-    companies = [COMPANY_HEADER, "F,1,A,Valuation,1,2021-03-31,30,,,", "F,2.5,B,,,,,,,", "F,3,C,Valuation,1,2021-03-31,10,,,"]
+    companies = [
+        COMPANY_HEADER,
+        "F,1,A,Valuation,1,2021-03-31,30,,,",
+        "F,2.5,B,,,,,,,",
+        "F,3,C,Valuation,1,2021-03-31,10,,,",
+    ]
     files = {
         "inbox/monday/fund_data.csv": [FUND_HEADER, "F,100,valuation,1,2021-03-31,8,,U.K.,"],
         "inbox/monday/company_data.csv": companies,
@@ -84,7 +89,8 @@ def test_landed_files_become_marts_and_a_bad_line_costs_only_itself(spark, tmp_p
         (tmp_path / name).write_text("\n".join(lines))
     inputs = [str(tmp_path / "inbox"), str(tmp_path / "countries.csv")]
 
-    assert bag(landing.landing_to_nav(spark, *inputs, output).select("company_id", "company_nav")) == bag([(1, 6), (3, 2)])
+    mart = landing.landing_to_nav(spark, *inputs, output)
+    assert bag(mart.select("company_id", "company_nav")) == bag([(1, 6), (3, 2)])
     staged = spark.sql("SELECT country, source_filename FROM staging_stg_fund WHERE ingested_at IS NOT NULL")
     assert staged.collect() == [("United Kingdom", "monday/fund_data.csv")]
     set_aside = spark.sql("SELECT source_filename, line_no FROM raw_company_data WHERE status = 'malformed'")
@@ -131,7 +137,10 @@ def test_valuations_wait_for_their_fund_across_a_stop_in_mid_batch(spark, tmp_pa
 
     data_dir = write_inputs(
         tmp_path,
-        fund_data=[fund_row("Early", None, None, None, **landed(2021)), fund_row("Late", None, None, None, **landed(2022))],
+        fund_data=[
+            fund_row("Early", None, None, None, **landed(2021)),
+            fund_row("Late", None, None, None, **landed(2022)),
+        ],
         company_data=[
             company_row("Early", 1, None, 10, **landed(2021)),
             company_row("Late", 1, None, 5, **landed(2021)),
@@ -200,7 +209,8 @@ def test_a_stateful_stream_replays_a_batch_that_was_stored_but_not_acknowledged(
 
 def test_withdrawn_valuations_move_a_streamed_fund_back_and_then_remove_it(spark, tmp_path, output):
     def navs_after(*rows: dict) -> list:
-        return [row.nav for row in streams.stream_fund_nav(spark, write_inputs(tmp_path, fund_data=rows), output).collect()]
+        current = streams.stream_fund_nav(spark, write_inputs(tmp_path, fund_data=rows), output)
+        return [row.nav for row in current.collect()]
 
     assert navs_after(fund_row("F", "Valuation", "2021-01-31", 1), fund_row("F", "Valuation", "2021-02-28", 2)) == [2]
     assert navs_after(fund_row("F", "Valuation", "2021-02-28", None, transaction_index=2)) == [1]

@@ -66,7 +66,8 @@ def test_held_out_sectors_do_not_leak_and_nameless_companies_get_a_prediction(sp
 def test_valuation_forecasts_beat_no_change_without_seeing_the_future(spark, sample_dir, warehouse, tmp_path):
     forecasts = queries.valuation_forecast(spark, sample_dir, warehouse.root)
     known = forecasts.toPandas().dropna().astype({"base_amount": float, "actual_amount": float})
-    error, baseline = (np.log(known[guess] / known.actual_amount).abs().median() for guess in ("predicted_amount", "base_amount"))
+    guesses = known[["predicted_amount", "base_amount"]]
+    error, baseline = np.log(guesses.div(known.actual_amount, axis=0)).abs().median()
     assert error <= 0.95 * baseline
     assert stored(warehouse, "valuation_evaluation").first() == pytest.approx((len(known), error, baseline), rel=0.01)
 
@@ -139,7 +140,8 @@ def test_planted_ledger_errors_come_up_for_review(spark, sample_dir, tmp_path):
     slips = {"too_large": 1000, "too_small": 0.001, "wrong_sign": -1}
     planted = {victim[:3]: random.choice(list(slips)) for victim in victims}
     corrections = [
-        fund_row(fund, kind, str(day), float(amount) * slips[planted[fund, day, kind]], transaction_index=9999, fund_size=None)
+        fund_row(fund, kind, str(day), float(amount) * slips[planted[fund, day, kind]])
+        | {"transaction_index": 9999, "fund_size": None}
         for fund, day, kind, amount in victims
     ]
     data_dir = write_inputs(tmp_path, fund_data=rows_of(sample_dir, "fund_data") + corrections)

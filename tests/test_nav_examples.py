@@ -60,7 +60,9 @@ def clean_dir(tmp_path_factory) -> str:
             fund_row(fund, kind, on, amount, transaction_index=index, fund_size=SIZES[fund] * MILLION)
             for fund, kind, on, amount, index in events
         ],
-        company_data=[company_row(*held, *entry) for held, series in COMPANY_VALUATIONS.items() for entry in dated(series)],
+        company_data=[
+            company_row(*held, *entry) for held, series in COMPANY_VALUATIONS.items() for entry in dated(series)
+        ],
         country_map=[{"raw_value": "sweden", "country_standard": "Sweden"}],
     )
 

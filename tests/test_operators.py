@@ -30,10 +30,10 @@ def random() -> Random:
 
 @pytest.fixture
 def intervals(random) -> list[tuple]:
-    starts = [random.randrange(200) for _ in range(120)]
+    spans = [(random.randrange(200), random.choice([1, 9, 150, None])) for _ in range(120)]
     return [
-        (random.choice(KEYS), nth_day(start), nth_day(random.choice([start + 1, start + 9, start + 150, None])), Decimal(n))
-        for n, start in enumerate(starts)
+        (random.choice(KEYS), nth_day(start), nth_day(days and start + days), Decimal(n))
+        for n, (start, days) in enumerate(spans)
     ]
 
 

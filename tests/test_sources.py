@@ -59,7 +59,8 @@ def test_merges_replace_remove_and_fold_into_snapshots(spark, warehouse, monkeyp
         [(None, 4, False), ("b", None, True)],
     ]
     for batch, changes in enumerate(batches):
-        warehouse.table("facts", "keyed", ["key"]).merge(frame(spark, changes, f"key string, n int, {DELETED} boolean"), batch)
+        rows = frame(spark, changes, f"key string, n int, {DELETED} boolean")
+        warehouse.table("facts", "keyed", ["key"]).merge(rows, batch)
     table = warehouse.table("facts", "keyed", ["key"])
     assert bag(table.read()) == bag([("a", 2), (None, 4)])
     assert bag(table.read(before=2)) == bag([("a", 2), ("b", 2), (None, 1)])
