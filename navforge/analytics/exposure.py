@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navforge.functions import money
-from navforge.models.dimensions import current_attributes
+from navforge.models.dimensions import company_attributes
 from navforge.operators.dedup import top_per_key
 from navforge.operators.graph import shared_counts, shared_links, with_components
 from navforge.operators.joins import lookup_join, not_matching, stack
@@ -24,7 +24,7 @@ def cube(scaled: DataFrame, stg_company: DataFrame) -> DataFrame:
     date are brought together, where those that coincide at a coarser grain are merged before they are counted.
     """
     held = scaled.where(F.col("company_nav").isNotNull()).select("nav_date", "fund_name", "company_id", "company_nav")
-    companies = current_attributes(stg_company, "company_id", ATTRIBUTES)
+    companies = company_attributes(stg_company, ATTRIBUTES)
     placed = materialize(lookup_join(held, companies, ["company_id"], "left"))
     finest, at_every_grain = ["nav_date", *ATTRIBUTES], F.inline(F.array(*map(_cell_of, GRAINS)))
     amounts = (

@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navforge.functions import money
+from navforge.functions.dates import quarter_end, quarter_number
 from navforge.models.fund_nav import latest_nav
 from navforge.operators.joins import lookup_join
 from navforge.operators.ranking import rank_descending
@@ -81,31 +82,40 @@ def time_weighted_return(trail: DataFrame) -> DataFrame:
     )
 
 
-def internal_rate_of_return(trail: DataFrame, report_date: date) -> DataFrame:
-    """The annual rate at which each fund's calls, distributions and closing NAV are together worth nothing.
+def investor_cash_flows(trail: DataFrame, report_date: date) -> DataFrame:
+    """What the investor received (``amount``) per fund and ``date``, with the closing NAV as a last receipt.
 
-    Flows are netted per day first, so a fund's list is limited by the calendar. The rate is found by bisection,
-    which unlike Newton's method cannot run away on flows that change sign many times.
+    Only funds with a NAV take part. ``flows`` counts the transactions behind a row; ``vintage`` is the fund's.
     """
-    moved_on = F.when(F.coalesce("calls", "distributions").isNotNull(), F.col("date"))
+    fund = Window.partitionBy(FUND)
+    count = F.col("calls").isNotNull().cast("int") + F.col("distributions").isNotNull().cast("int")
+    moved = F.struct(F.col("date"), count.alias("flows"), money.negate(_net_flow()).alias("amount"))
+    closing = F.struct(F.lit(report_date).alias("date"), F.lit(1).alias("flows"), F.col("_latest.nav").alias("amount"))
+    entries = F.array(moved, F.when(F.col("date") == F.col("_latest.date"), closing))
+    return (
+        trail.where(F.col("date") <= report_date)
+        .withColumns({"vintage": F.year(F.min("date").over(fund)), "_latest": latest_nav().over(fund)})
+        .where(F.col("_latest.nav").isNotNull())
+        .select("fund_name", "vintage", F.inline(entries))
+        .where(F.col("flows") > 0)
+    )
 
-    def flow(day: Column, amount: Column) -> Column:
-        return F.struct((F.unix_date(day) / 365).alias("time"), amount.cast("double").alias("amount"))
 
-    funds = (
-        trail.where(F.col("date") <= report_date)
-        .groupBy("fund_name")
+def internal_rate_of_return(cash_flows: DataFrame, by: str) -> DataFrame:
+    """The annual rate at which the cash flows of each fund, or of any pool of funds, are together worth nothing.
+
+    Flows are netted per day first, so each list of them is limited by the calendar. The rate is found by bisection,
+    which unlike Newton's method cannot run away on flows that change sign many times.
+    """
+    days = cash_flows.groupBy(by, "date").agg(F.sum("flows").alias("flows"), F.try_sum("amount").alias("amount"))
+    flow = F.struct((F.unix_date("date") / 365).alias("time"), F.col("amount").cast("double").alias("amount"))
+    bracketed = (
+        days.groupBy(by)
         .agg(
-            F.coalesce(F.min(moved_on), F.lit(report_date)).alias("first_date"),
-            (F.count("calls") + F.count("distributions") + 1).alias("flows"),
-            F.collect_list(flow(F.col("date"), -_net_flow())).alias("_paid"),
-            latest_nav()["nav"].alias("_nav"),
+            F.min("date").alias("first_date"),
+            F.sum("flows").alias("flows"),
+            F.sort_array(F.collect_list(F.when(F.col("amount") != 0, flow))).alias("_cash"),
         )
-        .where(F.col("_nav").isNotNull())
-    )
-    cash = F.array_append("_paid", flow(F.lit(report_date), F.col("_nav")))
-    bracketed = (
-        funds.withColumn("_cash", F.sort_array(F.filter(cash, lambda paid: paid["amount"] != 0)))
         .withColumn("_sign_below", _sign_of_value(F.lit(LOWEST_RATE)))
         .withColumn("has_root", F.col("_sign_below") * _sign_of_value(F.lit(HIGHEST_RATE)) < 0)
     )
@@ -115,8 +125,38 @@ def internal_rate_of_return(trail: DataFrame, report_date: date) -> DataFrame:
 
     steps = [(HIGHEST_RATE - LOWEST_RATE) / 2**halvings for halvings in range(1, BISECTIONS + 1)]
     root = F.aggregate(F.lit(steps), F.lit(LOWEST_RATE), advance) + steps[-1] / 2
-    irr = F.when(F.col("has_root"), root).alias("irr")
-    return bracketed.select("fund_name", "first_date", "flows", "has_root", irr)
+    return bracketed.select(by, "first_date", "flows", "has_root", F.when(F.col("has_root"), root).alias("irr"))
+
+
+def j_curve(trail: DataFrame, report_date: date) -> DataFrame:
+    """For each vintage and quarter with events, the cash paid in and returned so far and the NAV still held.
+
+    Each fund's NAV is carried forward to the report date. Only its changes are summed, never its quiet quarters.
+    """
+    quarters = (
+        trail.where(F.col("date") <= report_date)
+        .groupBy("fund_name", quarter_end(quarter_number("date")).alias("quarter_end"))
+        .agg(
+            money.total("calls").alias("paid_in"),
+            money.negate(money.total("distributions")).alias("distributed"),
+            latest_nav()["nav"].alias("nav"),
+        )
+    )
+    earlier = in_order(FUND, "quarter_end").rowsBetween(Window.unboundedPreceding, -1)
+    changes = quarters.withColumns(
+        {
+            "vintage": F.year(F.first("quarter_end").over(so_far(FUND, "quarter_end"))),
+            "nav": money.subtract("nav", money.or_zero(F.last("nav", ignorenulls=True).over(earlier))),
+        }
+    )
+    measures = ("paid_in", "distributed", "nav")
+    return (
+        changes.groupBy("vintage", "quarter_end")
+        .agg(*[money.total(name).alias(name) for name in measures])
+        .withColumns({name: money.total(name, so_far(["vintage"], "quarter_end")) for name in measures})
+        .withColumn("net_cash", money.subtract("distributed", "paid_in"))
+        .withColumn("net_value", money.add("net_cash", "nav"))
+    )
 
 
 def _net_flow() -> Column:

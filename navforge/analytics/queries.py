@@ -110,7 +110,19 @@ def fund_time_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fund_irr(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each fund's internal rate of return at the report date."""
-    return performance.internal_rate_of_return(Book.open(spark, data_dir).nav_trail, report_date)
+    cash_flows = performance.investor_cash_flows(Book.open(spark, data_dir).nav_trail, report_date)
+    return performance.internal_rate_of_return(cash_flows, by="fund_name")
+
+
+def vintage_pooled_irr(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """The internal rate of return of each vintage year, with the cash flows of its funds pooled."""
+    cash_flows = performance.investor_cash_flows(Book.open(spark, data_dir).nav_trail, report_date)
+    return performance.internal_rate_of_return(cash_flows, by="vintage")
+
+
+def vintage_j_curve(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """How deep each vintage's cash position has sunk and how far it has recovered, quarter by quarter."""
+    return performance.j_curve(Book.open(spark, data_dir).nav_trail, report_date)
 
 
 def approx_valuation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -260,3 +260,30 @@ FUND_TIME_WEIGHTED_RETURN = spec(
         GROUP BY p.fund_name, start_date, end_date, opening, closing
     """,
 )
+
+VINTAGE_J_CURVE = spec(
+    f"""
+    SELECT vintage, quarter_end, paid_in, distributed, {total("h.nav")} AS nav, distributed - paid_in AS net_cash,
+           distributed - paid_in + {total("h.nav")} AS net_value
+    FROM moved LEFT JOIN held h USING (vintage, quarter_end) GROUP BY 1, 2, 3, 4
+    """,
+    ledger=f"""
+        SELECT *, year(min(transaction_date) OVER (PARTITION BY fund_name))::INT AS vintage
+        FROM ({models.FCT_FUND_EVENT}) WHERE transaction_date <= DATE '2025-12-31'
+    """,
+    quarters="""
+        SELECT DISTINCT vintage, last_day(date_trunc('quarter', transaction_date) + INTERVAL 2 MONTH) AS quarter_end
+        FROM ledger
+    """,
+    moved=f"""
+        SELECT vintage, quarter_end, {total("transaction_amount", "transaction_type = 'Call'")} AS paid_in,
+               {total("-transaction_amount", "transaction_type = 'Distribution'")} AS distributed
+        FROM quarters JOIN ledger USING (vintage) WHERE transaction_date <= quarter_end GROUP BY 1, 2
+    """,
+    navs=models.FUND_NAV,
+    held="""
+        SELECT vintage, quarter_end, nav
+        FROM quarters JOIN (SELECT DISTINCT vintage, fund_name FROM ledger) f USING (vintage)
+        ASOF JOIN navs n ON n.fund_name = f.fund_name AND quarter_end >= date
+    """,
+)

@@ -61,7 +61,8 @@ def _cluster(shares: DataFrame, groups: int) -> DataFrame:
     if not axes:
         return shares.select("fund_name", F.lit(0).alias("peer_group"))
     on_axis = [*[F.col("sector") == sector for sector in axes], ~F.col("sector").isin(axes)]
-    profile = F.array(*[F.coalesce(F.sum(F.when(is_on, F.col("share"))), F.lit(0.0)) for is_on in on_axis])
+    # Rounding makes equal mixes the very same point, whatever the size of the funds.
+    profile = F.array(*[F.round(F.sum(F.when(is_on, F.col("share")).otherwise(0.0)), 9) for is_on in on_axis])
     profiles = shares.groupBy("fund_name").agg(array_to_vector(profile).alias("features"))
     model = KMeans(k=groups, seed=SEED, maxIter=30, tol=2e-3, predictionCol="peer_group").fit(profiles)
     return model.transform(profiles).select("fund_name", "peer_group")

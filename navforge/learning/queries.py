@@ -1,7 +1,7 @@
 """Training and scoring as jobs over an input folder.
 
 A job stores ``<name>_model``, the predictions, and ``<name>_evaluation`` with its error beside simple baselines,
-all in the ``learning`` layer. Models are plain tables, which each module's ``predict`` or ``score`` takes as read.
+all in the ``learning`` layer. Models are plain tables, which the ``score_`` jobs apply to later deliveries.
 """
 
 from datetime import date
@@ -63,6 +63,26 @@ def capital_call_forecast(
     return forecasts
 
 
+def score_sectors(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Propose sectors for the unclassified companies of a later delivery, with the model stored under ``output``."""
+    book = Book.open(spark, data_dir)
+    unclassified = book.company_sectors.where(F.col("sector").isNull()).drop("sector")
+    return sectors.predict(_stored(spark, output, "sector_model"), sectors.clues(book.company_rows), unclassified)
+
+
+def score_valuations(spark: SparkSession, data_dir: str, output: str, base_date: date = REPORT_DATE) -> DataFrame:
+    """Forecast the quarter after a given quarter end, with the model stored under ``output``."""
+    examples = valuations.examples(Book.open(spark, data_dir).fct_company_valuation)
+    current = examples.where(F.col("base_date") == base_date)
+    return valuations.predict(_stored(spark, output, "valuation_model"), current)
+
+
+def score_capital_calls(spark: SparkSession, data_dir: str, output: str, cut_off: date = REPORT_DATE) -> DataFrame:
+    """Forecast the calls of the year after a later cut-off, with the model stored under ``output``."""
+    model = _stored(spark, output, "capital_call_model")
+    return capital_calls.predict(model, Book.open(spark, data_dir).nav_trail, cut_off)
+
+
 def fund_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight peer groups of funds that hold a similar mix of sectors."""
     book = Book.open(spark, data_dir)
@@ -75,3 +95,7 @@ def ledger_anomaly_model(spark: SparkSession, data_dir: str, output: str | None
     examples = materialize(ledger.examples(book.fct_fund_event, book.fund_rows))
     model = Warehouse(spark, output).publish(LAYER, "ledger_model", ledger.fit(examples))
     return ledger.review_list(ledger.score(model, examples))
+
+
+def _stored(spark: SparkSession, output: str, name: str) -> DataFrame:
+    return Warehouse(spark, output).table(LAYER, name).read()

@@ -13,18 +13,16 @@ DESCRIPTIVE = ("sector", "country", "region")
 
 
 def current_attributes(rows: DataFrame, key: str, attributes: Sequence[str], variants: str | None = None) -> DataFrame:
-    """One row per non-null key with the latest value of each attribute that is neither null nor empty.
+    """One row per non-null key with the latest non-null value of each attribute.
 
     Latest means the latest transaction date, then the highest index, then the largest value. If ``variants`` names
     a column, it counts the distinct values of the first attribute.
     """
-    types = dict(rows.dtypes)
-    values = {name: F.nullif(name, F.lit("")) if types[name] == "string" else F.col(name) for name in attributes}
     reports = [
-        F.when(value.isNotNull(), F.struct("transaction_date", "transaction_index", name)).alias(name)
-        for name, value in values.items()
+        F.when(F.col(name).isNotNull(), F.struct("transaction_date", "transaction_index", name)).alias(name)
+        for name in attributes
     ]
-    reported = rows.where(F.col(key).isNotNull()).select(key, values[attributes[0]].alias("_variant"), *reports)
+    reported = rows.where(F.col(key).isNotNull()).select(key, F.col(attributes[0]).alias("_variant"), *reports)
     latest = [F.max(name)[name].alias(name) for name in attributes]
     if variants is None:
         return reported.groupBy(key).agg(*latest)
@@ -32,6 +30,12 @@ def current_attributes(rows: DataFrame, key: str, attributes: Sequence[str], var
     return per_variant.groupBy(key).agg(*latest, F.count("_variant").alias(variants))
 
 
+def company_attributes(stg_company: DataFrame, attributes: Sequence[str], variants: str | None = None) -> DataFrame:
+    """The ``current_attributes`` of companies, for which an empty text counts as missing."""
+    filled = stg_company.withColumns({name: F.nullif(name, F.lit("")) for name in attributes})
+    return current_attributes(filled, "company_id", attributes, variants)
+
+
 def dim_fund_current(stg_fund: DataFrame) -> DataFrame:
     """Exactly one row per fund, with its latest size and attributes."""
     current = current_attributes(stg_fund, "fund_name", ["fund_size", *DESCRIPTIVE], variants="sizes")
@@ -40,7 +44,7 @@ def dim_fund_current(stg_fund: DataFrame) -> DataFrame:
 
 def dim_company_current(stg_company: DataFrame) -> DataFrame:
     """Exactly one row per company id, from what all funds report about it."""
-    return current_attributes(stg_company, "company_id", ["company_name", *DESCRIPTIVE], variants="names")
+    return company_attributes(stg_company, ["company_name", *DESCRIPTIVE], variants="names")
 
 
 def fund_size_history(fund_rows: DataFrame) -> DataFrame:

@@ -215,15 +215,18 @@ COMPANY_NAV_CENT_ALLOCATION = spec(
 )
 
 
-def _latest(column: str) -> str:
-    order = f"transaction_date DESC NULLS LAST, transaction_index DESC NULLS LAST, s.{column} DESC"
-    return f"first(s.{column} ORDER BY {order}) FILTER (s.{column}::VARCHAR <> '') AS {column}"
+def _latest(columns: str, is_reported: str) -> str:
+    order = "transaction_date DESC NULLS LAST, transaction_index DESC NULLS LAST"
+    return ", ".join(
+        f"first(s.{column} ORDER BY {order}, s.{column} DESC) FILTER (s.{column} {is_reported}) AS {column}"
+        for column in columns.split()
+    )
 
 
 DIM_FUND_CURRENT = spec(
     f"""
-    SELECT md5(fund_name) AS fund_sk, fund_name, {_latest("fund_size")}, {_latest("sector")}, {_latest("country")},
-           {_latest("region")}, count(DISTINCT s.fund_size) AS sizes
+    SELECT md5(fund_name) AS fund_sk, fund_name, {_latest("fund_size sector country region", "IS NOT NULL")},
+           count(DISTINCT s.fund_size) AS sizes
     FROM stg_fund s GROUP BY fund_name
     """,
     stg_fund=STG_FUND,
@@ -231,7 +234,7 @@ DIM_FUND_CURRENT = spec(
 
 DIM_COMPANY_CURRENT = spec(
     f"""
-    SELECT company_id, {_latest("company_name")}, {_latest("sector")}, {_latest("country")}, {_latest("region")},
+    SELECT company_id, {_latest("company_name sector country region", "<> ''")},
            count(DISTINCT nullif(s.company_name, '')) AS names
     FROM stg_company s WHERE company_id IS NOT NULL GROUP BY company_id
     """,

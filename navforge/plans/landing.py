@@ -46,6 +46,13 @@ def ingest_company_csv(
     return ingest(lines, COMPANY_DATA, Warehouse(spark, output), strict).well_formed
 
 
+def ingest_csv_folder(
+    spark: SparkSession, landing_folder: str, source_name: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load the files of one extract, fund_data or company_data, from a folder of CSV files."""
+    return ingest(read_landing_folder(spark, landing_folder), source_name, Warehouse(spark, output), strict).well_formed
+
+
 def landing_to_nav(
     spark: SparkSession, landing_folder: str, country_csv: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from navforge.functions import casts, money, text
 from navforge.operators.dedup import commonest
 from navforge.operators.joins import lookup_join, not_matching, stack
-from navforge.policy import COMMITMENT
+from navforge.operators.temporal import so_far
+from navforge.policy import COMMITMENT, VALUATION
 from navforge.quality.checks import orphans
 
 
@@ -80,6 +81,31 @@ def unusable_fund_sizes(dim_fund: DataFrame, events: DataFrame) -> DataFrame:
     return lookup_join(unusable, per_fund, ["fund_name"])
 
 
+def overcalled_funds(trail: DataFrame) -> DataFrame:
+    """The funds that at some point had called more than was committed: a missing commitment, or a wrong unit."""
+    excess = F.col("_excess")
+    drawn = money.subtract(money.or_zero("calls"), money.or_zero("commitments"))
+    return (
+        trail.withColumn("_excess", money.total(drawn, so_far(["fund_name"], "date")))
+        .groupBy("fund_name")
+        .agg(
+            F.min(F.when(excess > 0, F.col("date"))).alias("first_date"),
+            F.max(excess).alias("peak_excess"),
+            F.max_by(excess, "date").alias("final_excess"),
+        )
+        .where(F.col("peak_excess") > 0)
+    )
+
+
+def missing_company_reports(events: DataFrame, valuations: DataFrame) -> DataFrame:
+    """The fund valuations that scaled company NAV leaves out, since that day's company report is missing or empty."""
+    day = F.col("transaction_date").alias("valuation_date")
+    valued = events.where(F.col("transaction_type") == VALUATION).select("fund_name", day, "transaction_amount")
+    fault = F.when(F.count("company_id") == 0, "missing").when(money.total("valuation_amount") == 0, "empty")
+    both = stack([valued.dropna(), valuations]).groupBy("fund_name", "valuation_date")
+    return both.agg(F.try_sum("transaction_amount").alias("unallocated_nav"), fault.alias("report")).dropna()
+
+
 def index_dust(extract: DataFrame) -> DataFrame:
     """The raw rows whose index is not a clean positive integer, with what staging makes of it."""
     index = F.col("transaction_index")

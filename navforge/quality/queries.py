@@ -134,6 +134,17 @@ def check_fund_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unusable_fund_sizes(book.dim_fund, book.fct_fund_event)
 
 
+def check_overcalled_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funds whose calls have at some time exceeded the investor's commitments, since when and by how much."""
+    return audits.overcalled_funds(Book.open(spark, data_dir).nav_trail)
+
+
+def check_company_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fund valuations that came without a usable company report, and so are missing from look-through figures."""
+    book = Book.open(spark, data_dir)
+    return audits.missing_company_reports(book.fct_fund_event, book.latest_valuations)
+
+
 def check_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund and company names that staging keeps apart although only case or spacing differs."""
     book = Book.open(spark, data_dir)

@@ -263,6 +263,33 @@ CHECK_FUND_SIZE = spec(
     ledger=models.FCT_FUND_EVENT,
 )
 
+CHECK_OVERCALLED_FUNDS = spec(
+    """
+    SELECT fund_name, min(transaction_date) FILTER (excess > 0) AS first_date, max(excess) AS peak_excess,
+           last(excess ORDER BY transaction_date) AS final_excess
+    FROM balances GROUP BY fund_name HAVING peak_excess > 0
+    """,
+    ledger=f"FROM ({models.FCT_FUND_EVENT}) WHERE transaction_date NOTNULL AND transaction_amount NOTNULL",
+    balances="""
+        SELECT *, sum(if(transaction_type = 'Call', transaction_amount, -transaction_amount))
+                  OVER (PARTITION BY fund_name ORDER BY transaction_date) AS excess
+        FROM ledger WHERE transaction_type IN ('Call', 'Commitment')
+    """,
+)
+
+CHECK_COMPANY_REPORTS = spec(
+    """
+    SELECT fund_name, transaction_date AS valuation_date, transaction_amount AS unallocated_nav,
+           if(EXISTS (FROM valuations v WHERE v.fund_name = e.fund_name AND v.valuation_date = transaction_date),
+              'empty', 'missing') AS report
+    FROM ledger e ANTI JOIN scaled s ON s.fund_name = e.fund_name AND nav_date = transaction_date
+    WHERE transaction_type = 'Valuation' AND transaction_date IS NOT NULL AND transaction_amount IS NOT NULL
+    """,
+    ledger=models.FCT_FUND_EVENT,
+    valuations=models.FCT_COMPANY_VALUATION,
+    scaled=models.COMPANY_NAV_SCALED,
+)
+
 CHECK_NAME_VARIANTS = spec(
     f"""
     SELECT entity, {name_key("spelling")} AS name_key, count(*) AS spellings, sum(n)::BIGINT AS row_count,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navforge.functions import dates, money
+from navforge.functions.columns import once
 from navforge.models.star import HOLDING
 from navforge.operators.dedup import first_per_key
 from navforge.operators.joins import lookup_join
@@ -41,12 +42,17 @@ def anomalies(valuations: DataFrame, min_peers: int = 20, deviations: int = 10)
     """
     day = ["valuation_date"]
     moves = materialize(valuation_moves(valuations).drop("previous_date")).where(F.col("growth").isNotNull())
-    centres = lower_median(moves, day, "growth").where(F.col("group_size") >= min_peers)
-    centred = lookup_join(moves, materialize(centres.select(*day, F.col("median").alias("peer_median"))), day)
-    centred = centred.withColumn("_distance", money.absolute(money.subtract("growth", "peer_median")))
-    spreads = lower_median(centred, day, "_distance").select(*day, F.col("median").alias("peer_deviation"))
-    limits = materialize(spreads.withColumn("_limit", money.multiply("peer_deviation", F.lit(deviations))))
-    return lookup_join(centred, limits, day).where(F.col("_distance") > F.col("_limit")).drop("_distance", "_limit")
+    busy_days = lower_median(moves, day, "growth").where(F.col("group_size") >= min_peers)
+    centres = materialize(busy_days.select(*day, F.col("median").alias("peer_median")))
+    distance = money.absolute(money.subtract("growth", "peer_median"))
+    distances = lookup_join(moves, centres, day).select(once(*day, "peer_median", distance.alias("distance")))
+    norms = lower_median(distances, [*day, "peer_median"], "distance").select(
+        *day,
+        "peer_median",
+        F.col("median").alias("peer_deviation"),
+        money.multiply("median", F.lit(deviations)).alias("_limit"),
+    )
+    return lookup_join(moves, materialize(norms), day).where(distance > F.col("_limit")).drop("_limit")
 
 
 def mark_gaps(valuations: DataFrame, tolerance: Decimal = Decimal("0.1")) -> DataFrame:

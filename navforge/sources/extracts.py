@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navforge.sources.schemas import TABLES
 
+# By default Spark does not cut files into smaller pieces than this.
+MIN_SPLIT_BYTES = 4 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
@@ -11,9 +14,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(extract: DataFrame) -> DataFrame:
-    """Deal an extract out to all cores if it has fewer splits than that, as a single modest file does."""
+    """Deal an extract out to all cores if it is too small to be read by all of them. Larger ones are not shuffled."""
     cores = extract.sparkSession.sparkContext.defaultParallelism
-    return extract if extract.rdd.getNumPartitions() >= cores else extract.repartition(cores, "transaction_amount")
+    size = extract._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return extract.repartition(cores, "transaction_amount") if size < cores * MIN_SPLIT_BYTES else extract
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:

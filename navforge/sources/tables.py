@@ -3,7 +3,7 @@
 Every write goes to a new folder, ``<table>/<batch>-<kind>-<token>``, and counts only once Spark has marked it
 with ``_SUCCESS``. Readers thus see a write wholly or not at all, a job that was stopped can simply run again,
 and the folder names are the record of which batches are applied. Nothing is deleted here: ``superseded`` lists
-the folders that a retention policy may expire.
+the folders that a retention policy may expire. A table must have only one writer at a time.
 """
 
 import re
@@ -32,7 +32,7 @@ _FOLDER_NAME = re.compile(rf"(?P<batch>[0-9]+)-(?P<kind>{_APPEND}|{_MERGE}|{_SNA
 
 @dataclass(frozen=True)
 class Write:
-    """One finished write to a table."""
+    """One write to a table."""
 
     batch: int
     kind: str
@@ -47,7 +47,7 @@ class Table:
         self.path = path
         self.key = list(key)
         self.schema = StructType.fromDDL(schema) if schema else None
-        self._finished: set[str] = set()
+        self._finished: set[Write] = set()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows: at present, or as they stood before the given batch."""
@@ -104,20 +104,20 @@ class Table:
         return [write.path for write in self._in_force()]
 
     def superseded(self) -> list[str]:
-        """The folders that are needed neither to read the table nor to repeat its last batch."""
+        """The folders, finished or not, that are needed neither to read the table nor to repeat its last batch."""
         last = self.next_batch() - 1
         needed = self._in_force(before=last)
-        return [write.path for write in self._writes() if write not in needed and write.batch < last]
+        return [write.path for write in self._attempts() if write.batch < last and write not in needed]
+
+    def _attempts(self) -> list[Write]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, subfolders(self.spark, self.path)))
+        return [Write(int(name["batch"]), name["kind"], f"{self.path}/{name[0]}") for name in names]
 
     def _writes(self) -> list[Write]:
-        """The finished writes in order. Storage is asked only about folders not yet known to be finished."""
-        writes = []
-        for name in subfolders(self.spark, self.path):
-            parts, folder = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
-            if parts and (folder in self._finished or is_finished(self.spark, folder)):
-                self._finished.add(folder)
-                writes.append(Write(int(parts["batch"]), parts["kind"], folder))
-        return writes
+        """The finished writes in order. Storage is asked only about those not yet known to be finished."""
+        attempts = self._attempts()
+        self._finished |= {write for write in set(attempts) - self._finished if is_finished(self.spark, write.path)}
+        return [write for write in attempts if write in self._finished]
 
     def _in_force(self, before: int | None = None) -> list[Write]:
         """The last snapshot and everything after it."""
@@ -172,4 +172,4 @@ class Warehouse:
 def publish_view(layer: str, name: str, rows: DataFrame) -> DataFrame:
     """Name rows ``<layer>_<name>`` for SQL in this session, without storing them."""
     rows.createOrReplaceTempView(f"{layer}_{name}")
-    return rows.sparkSession.table(f"{layer}_{name}")
+    return rows

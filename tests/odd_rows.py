@@ -23,7 +23,8 @@ DATES = [
 ]
 AMOUNTS = [100.0, 100.0, 250.25, 1 / 3, -100.0, -40.5, 0.0, 5e-10, 0.005, 123456.789012345678, None, nan, inf, 9.9e37]
 LABELS = [" r&d SERVICES\t", "children's a=b", "e-commerce/é", "n/a", f" N/A{NBSP}", "", "venture CAPITAL", None]
-COUNTRIES = ["V.D.R.", " vdr ", "Atlantis", "ATLANTIS", "n/a", "NA", "12", "", "Nowhere", None]
+COUNTRIES = ["V.D.R.", " vdr ", "Atlantis", "ATLANTIS", "n/a", "NA", "12", "", "Nowhere", "Void", None]
+SPELLINGS = {"N.A.": "Narnia", "na": " Narnia", "nowhere": None, "void": "", "42": "X", None: "Y"}
 
 
 def tables() -> dict[str, list[dict]]:
@@ -33,10 +34,7 @@ def tables() -> dict[str, list[dict]]:
         "fund_data": [_fund_row(random) for _ in range(700)],
         "company_data": [_company_row(random) for _ in range(2500)],
         "landing_lines": _landing_lines(),
-        "country_map": [
-            {"raw_value": raw, "country_standard": standard}
-            for raw, standard in [("N.A.", "Narnia"), ("na", " Narnia"), ("nowhere", None), ("42", "X"), (None, "Y")]
-        ],
+        "country_map": [{"raw_value": raw, "country_standard": standard} for raw, standard in SPELLINGS.items()],
         "fx_rates": [_rate(random) for _ in range(120)],
     }
 

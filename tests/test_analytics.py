@@ -26,24 +26,33 @@ def value_at(flows: list[tuple[date, float]], rate: float) -> float:
     return sum(amount / (1 + rate) ** ((day - first).days / 365) for day, amount in flows)
 
 
-def test_the_value_of_the_flows_changes_sign_at_the_rate_of_return(spark, awkward_dir):
-    closing = fetch(awkward_dir, f"SELECT fund_name, nav::DOUBLE FROM ({specs.FUND_MULTIPLES}) WHERE nav IS NOT NULL")
-    flows = {fund: [(REPORT_DATE, nav)] for fund, nav in closing}
+@pytest.mark.parametrize(("job", "pool"), [(queries.fund_irr, "fund_name"), (queries.vintage_pooled_irr, "vintage")])
+def test_the_value_of_the_flows_changes_sign_at_the_rate_of_return(spark, awkward_dir, job, pool):
+    pool_of, flows = {}, defaultdict(list)
+    for fund, key, nav in fetch(awkward_dir, f"SELECT fund_name, {pool}, nav FROM ({specs.FUND_MULTIPLES})"):
+        if nav is not None:
+            pool_of[fund] = key
+            flows[key].append((REPORT_DATE, float(nav)))
     for _, fund, day, kind, amount in fetch(awkward_dir, models.FCT_FUND_EVENT):
-        if fund in flows and kind in ("Call", "Distribution") and amount is not None and day and day <= REPORT_DATE:
-            flows[fund].append((day, -float(amount)))
+        if fund in pool_of and kind in ("Call", "Distribution") and amount is not None and day and day <= REPORT_DATE:
+            flows[pool_of[fund]].append((day, -float(amount)))
 
-    rows = queries.fund_irr(spark, awkward_dir).collect()
-    assert sorted(row.fund_name for row in rows) == sorted(flows)
-    assert {row.has_root for row in rows} == {True, False}
+    rows = job(spark, awkward_dir).collect()
+    assert sorted(row[pool] for row in rows) == sorted(flows)
+    assert any(row.has_root for row in rows)
     for row in rows:
-        cash = flows[row.fund_name]
+        cash = flows[row[pool]]
         assert (row.first_date, row.flows) == (min(cash)[0], len(cash))
         assert row.has_root == (value_at(cash, -0.95) * value_at(cash, 10) < 0) == (row.irr is not None)
         if row.has_root:
             assert value_at(cash, row.irr - 1e-7) * value_at(cash, row.irr + 1e-7) <= 0
 
 
+def test_a_fund_that_never_called_capital_has_no_rate_of_return(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, fund_data=[fund_row("F", "Valuation", "2021-03-31", 200)])
+    assert queries.fund_irr(spark, data_dir).collect() == [("F", REPORT_DATE, 1, False, None)]
+
+
 def test_a_rate_of_return_over_centuries_does_not_overflow(spark, tmp_path):
     rows = [fund_row("F", "Call", "1700-01-01", 100), fund_row("F", "Valuation", "2025-12-31", 200)]
     years = (REPORT_DATE - date(1700, 1, 1)).days / 365

@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from navforge.learning import capital_calls, queries, sectors, specs, valuations
+from navforge.learning import capital_calls, queries, specs, valuations
 from navforge.models import specs as models
 from navforge.models.book import Book
 from navforge.sources.tables import Warehouse
@@ -43,9 +43,8 @@ def test_sectors_are_predicted_far_better_than_by_guessing_the_commonest(spark,
     assert report.accuracy == pytest.approx((held_out.known_sector == held_out.predicted_sector).mean())
     assert report.accuracy >= report.baseline_accuracy + 0.3
 
-    clues = sectors.clues(Book.open(spark, sample_dir).company_rows)
-    again = sectors.predict(stored(warehouse, "sector_model"), clues, predictions.select("company_id", "known_sector"))
-    assert bag(again) == bag(predictions)
+    proposed = predictions.where("known_sector IS NULL").drop("known_sector")
+    assert bag(queries.score_sectors(spark, sample_dir, warehouse.root)) == bag(proposed)
 
 
 def test_held_out_sectors_do_not_leak_and_nameless_companies_get_a_prediction(spark, tmp_path):
@@ -70,6 +69,8 @@ def test_valuation_forecasts_beat_no_change_without_seeing_the_future(spark, sam
     error, baseline = np.log(guesses.div(known.actual_amount, axis=0)).abs().median()
     assert error <= 0.95 * baseline
     assert stored(warehouse, "valuation_evaluation").first() == pytest.approx((len(known), error, baseline), rel=0.01)
+    latest = forecasts.where("base_date = '2025-12-31'")
+    assert bag(queries.score_valuations(spark, sample_dir, warehouse.root)) == bag(latest)
 
     companies = until_cut_off(rows_of(sample_dir, "company_data"))
     past_dir = write_inputs(tmp_path / "past", fund_data=rows_of(sample_dir, "fund_data"), company_data=companies)
@@ -101,10 +102,10 @@ def test_call_forecasts_beat_both_baselines_without_seeing_the_future(spark, sam
     assert errors[0] <= 0.9 * min(errors[1:])
     assert stored(warehouse, "capital_call_evaluation").first() == pytest.approx((len(funds), *errors))
 
-    past = Book.open(spark, write_inputs(tmp_path / "past", fund_data=until_cut_off(rows_of(sample_dir, "fund_data"))))
-    model = stored(warehouse, "capital_call_model")
-    assert bag(capital_calls.fit(past.nav_trail, CUT_OFF)) == bag(model)
-    blind = capital_calls.predict(model, past.nav_trail, CUT_OFF)
+    past_dir = write_inputs(tmp_path / "past", fund_data=until_cut_off(rows_of(sample_dir, "fund_data")))
+    blind_model = capital_calls.fit(Book.open(spark, past_dir).nav_trail, CUT_OFF)
+    assert bag(blind_model) == bag(stored(warehouse, "capital_call_model"))
+    blind = queries.score_capital_calls(spark, past_dir, warehouse.root, CUT_OFF)
     assert bag(blind.drop("actual_calls")) == bag(forecasts.drop("actual_calls"))
 
 
