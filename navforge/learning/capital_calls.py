@@ -1,8 +1,8 @@
 """Next year's capital calls, from a pacing curve learned across funds.
 
-A fund calls a share of its unfunded commitment that depends mostly on its age (Takahashi and Alexander, "Illiquid
-Alternative Asset Fund Modeling", 2002). The curve is the median of that share, which suits an absolute error and
-is not moved by amounts in the wrong unit.
+A fund calls a share of its unfunded commitment that depends mostly on its stage of life (Takahashi and Alexander,
+"Illiquid Alternative Asset Fund Modeling", 2002). The curve is the median of that share, which suits an absolute
+error and is not moved by amounts in the wrong unit.
 """
 
 from collections.abc import Sequence
@@ -15,36 +15,51 @@ from navforge.functions import money
 from navforge.learning.cohorts import cohort_medians, cohort_value
 from navforge.operators.temporal import so_far
 
-BANDS = ("is_reporting", "age_years", "age_quarters")
-MATURE_AFTER_QUARTERS = 16
+BANDS = ("is_reporting", "is_investing", "age_years", "unfunded_fifths")
+MATURE_AFTER_YEARS = 4
+# A fund that calls no more than this share of its commitment in half a year is only collecting fees.
+FEES_PER_HALF_YEAR = 0.03
 SILENT_AFTER_DAYS = 90
 TRAINING_QUARTERS = 20
 
 
 def positions(trail: DataFrame, cut_off: date, months_back: Sequence[int] = (0,)) -> DataFrame:
     """Where each fund with a commitment stood at the cut-off, or some months before it, and what it called next."""
-    day, cut, calls = F.col("date"), F.col("cut_off"), F.col("calls")
+    day, cut, calls, drawn = F.col("date"), F.col("cut_off"), F.col("calls"), F.col("_drawn")
     is_past = day <= cut
-    committed = money.total(F.when(is_past, F.col("commitments")))
+
+    def total_within(amount: Column, after_months: int, until_months: int) -> Column:
+        is_within = (day > F.add_months(cut, after_months)) & (day <= F.add_months(cut, until_months))
+        return money.total(F.when(is_within, amount))
+
     # A call that is negative or exceeds all commitments so far is a slip, and says nothing about what is left to call.
     is_credible = (calls > 0) & (calls <= money.total("commitments", so_far(["fund_name"], day)))
-    started = F.min(F.when(is_past & F.col("commitments").isNotNull(), day))
-    age = F.least(F.floor(F.months_between(cut, started) / 3), F.lit(MATURE_AFTER_QUARTERS))
     cuts = F.array(*[F.add_months(F.lit(cut_off), -months) for months in months_back])
-    return (
+    balances = (
         trail.withColumn("_drawn", F.when(is_credible, calls))
         .withColumn("cut_off", F.explode(cuts))
+        .where(day <= F.add_months(cut, 12))
         .groupBy("fund_name", cut)
         .agg(
-            committed.alias("committed"),
-            money.total(F.when(is_past & (day > F.add_months(cut, -12)), calls)).alias("previous_calls"),
-            money.total(F.when(~is_past & (day <= F.add_months(cut, 12)), calls)).alias("actual_calls"),
-            money.subtract(committed, money.total(F.when(is_past, F.col("_drawn")))).cast("double").alias("unfunded"),
-            (F.datediff(cut, F.max(F.when(is_past, day))) <= SILENT_AFTER_DAYS).alias("is_reporting"),
-            F.floor(age / 4).alias("age_years"),
-            age.alias("age_quarters"),
+            money.total(F.when(is_past, F.col("commitments"))).alias("committed"),
+            total_within(calls, -12, 0).alias("previous_calls"),
+            total_within(calls, 0, 12).alias("actual_calls"),
+            total_within(drawn, -6, 0).alias("drawn_lately"),
+            money.total(F.when(is_past, drawn)).alias("drawn"),
+            F.datediff(cut, F.max(F.when(is_past, day))).alias("silent_days"),
+            F.months_between(cut, F.min(F.when(F.col("commitments").isNotNull(), day))).alias("age_months"),
         )
-        .where(F.col("committed") > 0)
+    )
+    committed, age = F.col("committed").cast("double"), F.col("age_months")
+    unfunded = F.greatest(committed - F.col("drawn"), F.lit(0.0))
+    return balances.where(committed > 0).withColumns(
+        {
+            "unfunded": unfunded,
+            "is_reporting": F.col("silent_days") <= SILENT_AFTER_DAYS,
+            "is_investing": (F.col("drawn_lately") > committed * FEES_PER_HALF_YEAR) | (age < 6),
+            "age_years": F.least(F.floor(age / 12), F.lit(MATURE_AFTER_YEARS)),
+            "unfunded_fifths": F.ceil(5 * unfunded / committed),
+        }
     )
 
 
@@ -58,7 +73,7 @@ def fit(trail: DataFrame, cut_off: date) -> DataFrame:
 
 def predict(model: DataFrame, trail: DataFrame, cut_off: date) -> DataFrame:
     """The calls expected of each fund in the year after the cut-off, beside those of that year and the one before."""
-    expected = F.coalesce(cohort_value(model, BANDS), F.lit(0.0)) * F.greatest("unfunded", F.lit(0.0))
+    expected = F.coalesce(cohort_value(model, BANDS), F.lit(0.0)) * F.col("unfunded")
     return positions(trail, cut_off).select(
         "fund_name", "committed", "previous_calls", "actual_calls", expected.alias("predicted_calls")
     )
