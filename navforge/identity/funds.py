@@ -1,82 +1,60 @@
-"""Funds have no id in the extracts, only names that people type. This module works out which fund is meant."""
+"""Lasting ids for funds, which the extracts know only by names that people type.
 
-from pyspark.sql import Column, DataFrame
+Three kinds of evidence join names, and none of them joins funds whose series differ:
+
+* ``spelling``: the names have the same form.
+* ``misspelling``: a form without a ledger of its own is nearest to exactly one that has a ledger.
+* ``renaming``: one ledger stops, and another with the same fund size takes up its numbering soon after.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navforge.functions.text import name_key, plain_words, surrogate_key
+from navforge.functions.text import surrogate_key
+from navforge.identity import names
 from navforge.operators.graph import with_components
-from navforge.operators.joins import lookup_join, not_matching, stack
+from navforge.operators.joins import lookup_join, stack
 from navforge.operators.similarity import near_texts
 from navforge.policy import COMMITMENT
 from navforge.sources.scratch import materialize
 
-# Closing words that give a fund's legal form or mark its main vehicle, and do not make it another fund.
-LEGAL_SUFFIXES = ("lp", "llp", "llc", "ltd", "limited", "partnership", "inc", "plc", "scs", "scsp", "sicav", "main")
-ROMAN_ONES = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
-ROMAN_NUMERALS = ["x" * (number // 10) + ROMAN_ONES[number % 10] for number in range(1, 40)]
-
-# A name with a commitment, or with this many fund rows, has a ledger of its own and is not taken for a slip.
+# A form with a commitment, or with this many fund rows, has a ledger of its own and is not taken for a slip.
 MIN_LEDGER_ROWS = 4
 CHARACTERS_PER_EDIT = 6
 MAX_HANDOVER_DAYS = 200
 
 
-def nearest_funds(company_rows: DataFrame, fund_rows: DataFrame) -> DataFrame:
-    """For each fund name known only from company rows, the nearest staged name within two edits, if there is one.
-
-    Case and white space cost nothing. Of equally near names, the one with most fund rows wins.
-    """
-    known = materialize(fund_rows.groupBy("fund_name").count())
-    unknown = not_matching(company_rows.select("fund_name").distinct().dropna(), known, ["fund_name"])
-    unknown = materialize(unknown.select(F.col("fund_name").alias("orphan_name"), name_key("fund_name").alias("probe")))
-    candidates = known.groupBy(name_key("fund_name").alias("key")).agg(
-        F.min(F.struct(-F.col("count"), "fund_name")).alias("busiest"), F.count("*").alias("names")
-    )
-    near = near_texts(unknown.where("probe <> ''"), "probe", candidates.where("key <> ''"), "key")
-    best = lookup_join(near, candidates, ["key"]).groupBy("probe").agg(
-        F.min(F.struct("distance", "busiest")).alias("best"), F.sum("names").alias("names")
-    )
-    return lookup_join(unknown, best, ["probe"], "left").select(
-        "orphan_name",
-        F.col("best.busiest.fund_name").alias("matched_name"),
-        "best.distance",
-        F.coalesce("names", F.lit(0)).alias("candidates"),
-    )
-
-
 def resolve_funds(fund_rows: DataFrame, company_rows: DataFrame, issued: DataFrame) -> DataFrame:
     """Give every fund name in either extract a ``fund_id`` and ``master_name``, and say how it was ``matched_by``.
 
-    Three kinds of evidence join names, and none of them joins funds whose series numbers differ:
-
-    * ``spelling``: they agree apart from case, spacing, punctuation, legal suffix and Roman or Arabic numerals.
-    * ``misspelling``: a name without a ledger of its own is nearest to exactly one that has a ledger.
-    * ``renaming``: one ledger stops and another, with the same size, takes up its numbering soon after.
-
-    An id is derived from one form of the name and stays with that form. Forms whose ids are among those ``issued``
-    by earlier runs are preferred, so that new spellings and names never change a fund's id.
+    The id comes from the fund's first ledger, or from one whose id was ``issued`` by an earlier run, so that new
+    spellings and names do not change it. The master name is that of its last ledger. A name that is ``unresolved``
+    has a provisional id of its own.
     """
-    names = materialize(_name_statistics(fund_rows, company_rows))
-    forms = materialize(_forms(names))
-    links = stack([_misspellings(forms), _renamings(forms)])
-    known_ids = issued.select("fund_id").distinct().withColumn("is_issued", F.lit(True))
-    placed = lookup_join(with_components(forms, "form", links, "cluster"), known_ids, ["fund_id"], "left")
-    masters = placed.groupBy("cluster").agg(
-        F.min(F.struct(F.col("is_issued").isNull(), ~F.col("has_ledger"), "opening", "fund_id")).alias("founder"),
-        F.max(F.struct("has_ledger", "closing", "form", "usual_name")).alias("master"),
+    spellings = materialize(_spellings(fund_rows, company_rows))
+    forms = materialize(_forms(spellings))
+    clustered = with_components(forms, "form", stack([_misspellings(forms), _renamings(forms)]), "cluster")
+    issued_ids = issued.select("fund_id").distinct().withColumn("is_issued", F.lit(True))
+    funds = (
+        lookup_join(clustered, issued_ids, ["fund_id"], "left")
+        .groupBy("cluster")
+        .agg(
+            F.min(F.struct(~F.col("has_ledger"), F.col("is_issued").isNull(), "opening", "fund_id")).alias("first"),
+            F.max(F.struct("has_ledger", "closing", "form", "usual_name")).alias("last"),
+        )
     )
     matched_by = (
-        F.when(~F.col("master.has_ledger"), "unresolved")
-        .when(F.col("fund_name") == F.col("master.usual_name"), "master")
-        .when(F.col("form") == F.col("master.form"), "spelling")
+        F.when(~F.col("last.has_ledger"), "unresolved")
+        .when(F.col("fund_name") == F.col("last.usual_name"), "master")
+        .when(F.col("form") == F.col("last.form"), "spelling")
         .when(F.col("has_ledger"), "renaming")
         .otherwise("misspelling")
     )
-    resolved = lookup_join(placed.select("form", "has_ledger", "cluster"), masters, ["cluster"])
-    return lookup_join(names, resolved, ["form"]).select(
+    resolved = lookup_join(clustered.select("form", "has_ledger", "cluster"), funds, ["cluster"])
+    return lookup_join(spellings, resolved, ["form"]).select(
         "fund_name",
-        "founder.fund_id",
-        F.col("master.usual_name").alias("master_name"),
+        "first.fund_id",
+        F.col("last.usual_name").alias("master_name"),
         matched_by.alias("matched_by"),
         "fund_rows",
         "company_rows",
@@ -89,67 +67,48 @@ def keyed_by_fund_id(rows: DataFrame, fund_ids: DataFrame) -> DataFrame:
     return identified.withColumn("fund_name", F.col("fund_id")).drop("fund_id")
 
 
-def _name_statistics(fund_rows: DataFrame, company_rows: DataFrame) -> DataFrame:
-    """One row per name: its ``stem`` and ``series``, and how its ledger opens and closes."""
+def _spellings(fund_rows: DataFrame, company_rows: DataFrame) -> DataFrame:
+    """One row per name, with its form, its rows, and the entries with which its ledger opens and closes."""
     entry = F.struct(F.col("transaction_index").alias("index"), F.col("transaction_date").alias("day"), "fund_size")
-    ledgers = fund_rows.select(
-        "fund_name",
-        "transaction_type",
-        F.when(F.col("transaction_index") > 0, entry).alias("entry"),
-        F.lit(1).alias("own"),
-    )
-    statistics = stack([ledgers, company_rows.select("fund_name").dropna()]).groupBy("fund_name").agg(
-        F.count("own").alias("fund_rows"),
-        F.count_if(F.col("own").isNull()).alias("company_rows"),
+    numbered_entry = F.when(F.col("transaction_index") > 0, entry)
+    ledgers = fund_rows.groupBy("fund_name").agg(
+        F.count("*").alias("fund_rows"),
         F.count_if(F.col("transaction_type") == COMMITMENT).alias("commitments"),
-        F.min("entry").alias("opening"),
-        F.max("entry").alias("closing"),
-    )
-    words = F.split(F.regexp_replace(plain_words("fund_name"), f"(?: (?:{'|'.join(LEGAL_SUFFIXES)})\\b)++$", ""), " ")
-    numbered = F.array_join(F.transform(words, _in_digits), " ")
-    # The series is every number in the name, and a closing letter as in "Fund III-B".
-    series = r"[0-9]+|(?<= )\p{L}$"
-    return (
-        statistics.withColumn("stem", numbered)
-        .withColumn("series", F.array_join(F.regexp_extract_all("stem", F.lit(series), 0), "-"))
-        .withColumn("stem", F.regexp_replace("stem", f"{series}| ", ""))
-        .withColumn("form", F.concat_ws("#", "stem", "series"))
+        F.min(numbered_entry).alias("opening"),
+        F.max(numbered_entry).alias("closing"),
     )
+    reports = company_rows.dropna(subset="fund_name").groupBy("fund_name").agg(F.count("*").alias("company_rows"))
+    return ledgers.join(reports, "fund_name", "full").fillna(0).withColumn("form", names.form("fund_name"))
 
 
-def _in_digits(word: Column) -> Column:
-    value = F.array_position(F.lit(ROMAN_NUMERALS), word)
-    return F.when(value > 0, value.cast("string")).otherwise(word)
-
-
-def _forms(names: DataFrame) -> DataFrame:
-    """One row per form: the names that differ only in how they are written."""
-    usual = F.min(F.struct(-F.col("fund_rows"), -F.col("company_rows"), "fund_name"))["fund_name"]
-    return names.groupBy("form", "stem", "series").agg(
+def _forms(spellings: DataFrame) -> DataFrame:
+    """One row per form. Rows without any name belong to many funds, so they make no ledger."""
+    has_commitment = F.sum("commitments") > 0
+    is_named = F.max("fund_name") != ""
+    return spellings.groupBy("form").agg(
         surrogate_key("form").alias("fund_id"),
-        usual.alias("usual_name"),
-        (F.sum("commitments") > 0).alias("has_commitment"),
-        ((F.sum("commitments") > 0) | (F.sum("fund_rows") >= MIN_LEDGER_ROWS)).alias("has_ledger"),
+        F.min(F.struct(-F.col("fund_rows"), -F.col("company_rows"), "fund_name"))["fund_name"].alias("usual_name"),
+        has_commitment.alias("has_commitment"),
+        (is_named & (has_commitment | (F.sum("fund_rows") >= MIN_LEDGER_ROWS))).alias("has_ledger"),
         F.min("opening").alias("opening"),
         F.max("closing").alias("closing"),
     )
 
 
 def _misspellings(forms: DataFrame) -> DataFrame:
+    """Edges from each slip to the ledger that is nearer to it than any other of its series."""
     slips = forms.where(~F.col("has_ledger")).select(F.col("form").alias("a"))
     ledgers = forms.where("has_ledger").select(F.col("form").alias("b"))
-    near = near_texts(slips, "a", ledgers, "b").where(
-        (F.substring_index("a", "#", -1) == F.substring_index("b", "#", -1))
-        & (F.col("distance") * CHARACTERS_PER_EDIT <= F.length(F.substring_index("b", "#", 1)))
-    )
+    is_slight = F.col("distance") * CHARACTERS_PER_EDIT <= F.length(names.stem("b"))
+    near = near_texts(slips, "a", ledgers, "b").where((names.series("a") == names.series("b")) & is_slight)
     rivals = near.groupBy("a", "distance").agg(F.count("*").alias("rivals"), F.min("b").alias("b"))
     nearest = rivals.groupBy("a").agg(F.min(F.struct("distance", "rivals", "b")).alias("nearest"))
     return nearest.where(F.col("nearest.rivals") == 1).select("a", "nearest.b")
 
 
 def _renamings(forms: DataFrame) -> DataFrame:
-    """Ledgers meet at the size and index where one ends and the other begins. A crowded meeting proves nothing."""
-    ledgers = forms.where(F.col("has_ledger") & (F.col("stem") != ""))
+    """Edges between ledgers that meet in series, size and index. A meeting of more than two proves nothing."""
+    ledgers = forms.where("has_ledger").withColumn("series", names.series("form"))
     ends = ledgers.select("series", "closing.*", F.col("form").alias("a")).withColumnRenamed("day", "ended")
     starts = ledgers.where(~F.col("has_commitment")).select("series", "opening.*", F.col("form").alias("b"))
     meetings = (

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navforge.identity import companies, funds
+from navforge.identity import companies, funds, orphans
 from navforge.models.book import Book
 from navforge.session import run_together
 from navforge.sources.tables import Warehouse
@@ -18,7 +18,7 @@ def company_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_fund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund that was probably meant by each unknown fund name in the company extract."""
     book = Book.open(spark, data_dir)
-    return funds.nearest_funds(book.company_rows, book.fund_rows)
+    return orphans.nearest_funds(book.company_rows, book.fund_rows)
 
 
 def fund_master_resolution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ Staging judges nothing. Invalid and repeated rows pass through, and the data che
 """
 
 from datetime import UTC, datetime
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,6 @@ def country_lookup(country_map: DataFrame) -> DataFrame:
     )
 
 
-@cache
 def transaction_type() -> Column:
     """The staged transaction type of a raw row of either extract."""
     return text.label("transaction_type", usual=FUND_EVENT_TYPES).alias("transaction_type")
@@ -39,7 +37,6 @@ def clean_fund(fund_data: DataFrame) -> DataFrame:
     return fund_data.where(F.col("fund_name").isNotNull()).withColumns(fund_cleaning())
 
 
-@cache
 def fund_cleaning() -> dict[str, Column]:
     """How each column of the fund extract is cleaned.
 
@@ -61,7 +58,6 @@ def clean_company(company_data: DataFrame) -> DataFrame:
     return company_data.withColumns(company_cleaning())
 
 
-@cache
 def company_cleaning() -> dict[str, Column]:
     """How each column of the company extract is cleaned. Only this extract writes ``n/a`` for a missing value."""
     return {

@@ -3,20 +3,24 @@
 A text is cut into segments. Two edits can touch only two of them, so a near text contains all the others
 unchanged, shifted by at most two places. Every candidate is filed under one signature for each pair of segments
 left out, and a probe looks up the signatures that its neighbours would have. A signature keeps most of the text,
-so a common word such as "Fund" does not bring unrelated names together. Nothing is capped and no match is missed.
+so a common word such as "Fund" does not bring unrelated names together. Where very many texts do share one, they
+can differ only in the segments left out, and the search is repeated on just those. No match is ever missed.
 
 This extends the partition filter of Li et al., "Pass-Join" (2011), from one intact segment to all but two.
 """
 
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navforge.operators.joins import lookup_join
+from navforge.operators.joins import lookup_join, matching, not_matching, stack
+from navforge.sources.scratch import materialize
 
 MAX_DISTANCE = 2
 SEGMENTS = 10
+# With more candidates under one signature, searching them again is cheaper than comparing a probe with each.
+CROWDED_ABOVE = 500
 
 _LEFT_OUT = list(combinations(range(SEGMENTS), 2))
 _CHANGES = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
@@ -26,45 +30,59 @@ _GROWTHS = [(first, second) for first in _CHANGES for second in _CHANGES if abs(
 
 def near_texts(probes: DataFrame, probe: str, candidates: DataFrame, candidate: str) -> DataFrame:
     """All distinct pairs of a ``probe`` and a ``candidate`` text at most two edits apart, with their ``distance``."""
-    probes = probes.select(probe).distinct().withColumn("_probe_id", F.xxhash64(probe))
-    candidates = candidates.select(candidate).distinct().withColumn("_candidate_id", F.xxhash64(candidate))
-    # Only hashes travel with the signatures. A collision adds a pair to verify and cannot lose one.
-    pairs = lookup_join(
-        _signatures(probes, probe, _GROWTHS).select("_signature", "_probe_id"),
-        _signatures(candidates, candidate, [(0, 0)]).select("_signature", "_candidate_id"),
-        ["_signature"],
-    )
-    pairs = pairs.select("_probe_id", "_candidate_id").distinct()
-    texts = lookup_join(lookup_join(pairs, probes, ["_probe_id"]), candidates, ["_candidate_id"])
+    probes, candidates = probes.select(probe).distinct(), candidates.select(candidate).distinct()
+    pairs = promising_pairs(probes, candidates)
+    pairs = lookup_join(pairs, probes.withColumn("probe_hash", F.xxhash64(probe)), ["probe_hash"])
+    pairs = lookup_join(pairs, candidates.withColumn("candidate_hash", F.xxhash64(candidate)), ["candidate_hash"])
     distance = F.levenshtein(probe, candidate, MAX_DISTANCE)
-    return texts.select(probe, candidate, distance.alias("distance")).where(F.col("distance") >= 0)
+    return pairs.select(probe, candidate, distance.alias("distance")).where(F.col("distance") >= 0)
+
 
+def promising_pairs(probes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The hashes of the texts in two one-column frames that share a signature, and so are worth comparing.
 
-def _signatures(texts: DataFrame, text: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """One row per text, pair of segments left out and way in which those two may have grown."""
-    first, second = F.col("_left_out")[0], F.col("_left_out")[1]
-    early, overall = F.col("_growth")[0], F.col("_growth")[0] + F.col("_growth")[1]
-    length = F.col("_length")
+    Only hashes are shuffled, however long the texts. A collision adds a pair to compare and cannot lose one.
+    """
+    asking, filing = (
+        texts.toDF("text").withColumns({"hash": F.xxhash64("text"), "signature": F.lit(0)})
+        for texts in (probes, candidates)
+    )
+    found = []
+    while True:
+        asked, filed = _signatures(asking, _GROWTHS), _signatures(filing, [(0, 0)])
+        sizes = filed.where("is_divisible").groupBy("signature").count()
+        crowded = materialize(sizes.where(F.col("count") > CROWDED_ABOVE))
+        sparse = not_matching(filed, crowded, ["signature"]).select("signature", F.col("hash").alias("candidate_hash"))
+        found.append(lookup_join(asked.select("signature", F.col("hash").alias("probe_hash")), sparse, ["signature"]))
+        if crowded.isEmpty():
+            return stack(found).drop("signature").distinct()
+        asking = materialize(matching(asked, crowded, ["signature"]))
+        filing = materialize(matching(filed, asking, ["signature"]))
+
+
+def _signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+    """One row per text, pair of segments left out and way those two may have grown. They become the new ``text``."""
+    first, second = F.col("left_out")[0], F.col("left_out")[1]
+    early, overall = F.col("growth")[0], F.col("growth")[0] + F.col("growth")[1]
+    length = F.col("length")
 
     def boundary(segment: Column) -> Column:
         return F.floor(segment * length / SEGMENTS).cast("int")
 
-    def kept(start: Column, end: Column, shift: Column) -> Column:
-        return F.substring(text, start + shift + 1, end - start)
-
-    signature = F.xxhash64(
-        length,
-        first,
-        second,
-        F.left(text, boundary(first)),
-        kept(boundary(first + 1), boundary(second), early),
-        kept(boundary(second + 1), length, overall),
+    cuts = [boundary(first), boundary(first + 1) + early, boundary(second) + early, boundary(second + 1) + overall]
+    head, first_gap, middle, second_gap, tail = (
+        F.substring("text", start + 1, end - start) for start, end in pairwise([F.lit(0), *cuts, length + overall])
     )
     return (
-        texts.withColumn("_growth", _each(growths))
-        .withColumn("_length", F.length(text) - overall)
-        .withColumn("_left_out", _each(_LEFT_OUT))
-        .withColumn("_signature", signature)
+        texts.withColumn("growth", _each(growths))
+        .withColumn("length", F.length("text") - overall)
+        .withColumn("left_out", _each(_LEFT_OUT))
+        .select(
+            "hash",
+            F.xxhash64("signature", length, first, second, head, middle, tail).alias("signature"),
+            F.concat(first_gap, second_gap).alias("text"),
+            (length > SEGMENTS).alias("is_divisible"),
+        )
     )
 
 

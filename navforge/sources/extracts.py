@@ -21,8 +21,8 @@ def spread(extract: DataFrame) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """One input table as a stream, which also picks up the files that are added to it later."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    """One input table as a stream, which also picks up files that are added later, however old they are."""
+    reader = spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A plain path must be a folder for the file source, while a pattern may match a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -168,7 +168,18 @@ def test_shared_counts_do_not_depend_on_the_tiles(spark, random):
     assert bag(result) == bag([(*pair, count) for pair, count in expected.items()])
 
 
-def test_near_texts_misses_nothing(spark, random):
+def test_names_that_differ_only_in_a_serial_number_are_not_all_compared(spark, random, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWDED_ABOVE", 20)
+    serials = [f"{number:06d}" for number in random.sample(range(10**6), 200)]
+    texts = frame(spark, [(f"Evergreen Co-Investment Vehicle No. {serial}",) for serial in serials], "text string")
+    near = sum(edit_distance(a, b) <= 2 for a in serials for b in serials)
+    uncrowded = len(serials) * similarity.CROWDED_ABOVE
+    assert near <= similarity.promising_pairs(texts, texts).count() <= near + uncrowded
+
+
+@pytest.mark.parametrize("crowded_above", [0, similarity.CROWDED_ABOVE])
+def test_near_texts_misses_nothing(spark, random, monkeypatch, crowded_above):
+    monkeypatch.setattr(similarity, "CROWDED_ABOVE", crowded_above)
     alphabet = "abé\N{ROCKET}"
 
     def edited(text: str) -> str:
@@ -177,7 +188,7 @@ def test_near_texts_misses_nothing(spark, random):
             text = text[:place] + random.choice(["", *alphabet]) + text[place + random.randrange(2) :]
         return text
 
-    candidates = ["".join(random.choices(alphabet, k=length)) for length in [*range(24), *range(14), 41, 90]]
+    candidates = ["".join(random.choices(alphabet, k=length)) for length in [*range(24), *range(14), 41, 51]]
     probes = [edited(text) for text in candidates * 15]
     result = similarity.near_texts(
         frame(spark, [(text,) for text in probes], "probe string"),
