@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navforge.functions.columns import ColumnOrName, as_column
-from navforge.operators.joins import matching, stack
+from navforge.operators.joins import stack
 
 
 def top_per_key(
@@ -27,16 +27,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
 
 
 def outranking(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The best arrival of each key, if it comes strictly before the stored row in ``order`` or there is none.
+    """The arrivals that come strictly before the stored row of their key in ``order``, or find none.
 
-    The struct ``previous`` holds the stored row that it displaces. A repeat ties with that row and so loses.
+    Both sides have at most one row per key. The struct ``previous`` holds the stored row that is displaced.
     """
-    best = first_per_key(arrivals, keys, order)
-    holders = matching(stored, best, keys).select(*best.columns, F.struct("*").alias("_stored"))
+    holders = stored.select(*arrivals.columns, F.struct("*").alias("_stored"))
     is_arrival = F.col("_stored").isNull()
     contest = Window.partitionBy(*keys).orderBy(*order, is_arrival)
     return (
-        stack([holders, best])
+        stack([holders, arrivals])
         .withColumns({"_rank": F.row_number().over(contest), "previous": F.lead("_stored").over(contest)})
         .where(is_arrival & (F.col("_rank") == 1))
         .drop("_rank", "_stored")

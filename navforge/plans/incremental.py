@@ -4,13 +4,13 @@ Each step reads its table as it stood before the batch and writes at most once f
 between two steps can therefore be applied again: finished steps return what they stored, the others catch up.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navforge.functions import money
 from navforge.models import star
-from navforge.operators.dedup import outranking
-from navforge.operators.joins import differences, matching
+from navforge.operators.dedup import first_per_key, outranking
+from navforge.operators.joins import differences
 from navforge.sources.tables import DELETED, Table, Warehouse
 
 VALUATION_VERSION = (
@@ -39,14 +39,17 @@ def nav_table(warehouse: Warehouse, layer: str) -> Table:
     return warehouse.table(layer, "fund_nav", ("date", "fund_name"), "fund_name string, date date, nav decimal(38,9)")
 
 
-def merge_events(table: Table, fund_rows: DataFrame, batch: int) -> DataFrame:
-    """Merge cleaned fund rows into an ``event_table``, and return the rows that were inserted or replaced."""
-    versions = fund_rows.select(*star.EVENT_COLUMNS)
-    winners = outranking(versions, table.read(before=batch), table.key, star.event_precedence())
+def merge_events(table: Table, fund_rows: DataFrame, batch: int, label: int | None = None) -> DataFrame:
+    """Merge cleaned fund rows into an ``event_table``, and return the rows that were inserted or replaced.
+
+    The rows note the batch by its ``label``, or else by its number.
+    """
+    stamp = F.lit(batch if label is None else label).cast("int")
+    winners = _winners(table, fund_rows.select(*star.EVENT_COLUMNS), star.event_precedence(), batch)
     changes = winners.select(
         *star.EVENT_COLUMNS,
-        F.coalesce("previous.inserted_batch", F.lit(batch)).alias("inserted_batch"),
-        F.lit(batch).alias("updated_batch"),
+        F.coalesce("previous.inserted_batch", stamp).alias("inserted_batch"),
+        stamp.alias("updated_batch"),
     )
     return table.merge(changes, batch)
 
@@ -56,7 +59,7 @@ def merge_valuations(table: Table, versions: DataFrame, batch: int) -> DataFrame
 
     A version that only repeats the stored name and amount under a higher index is stored as ``confirmed``.
     """
-    winners = outranking(versions, table.read(before=batch), table.key, star.valuation_precedence())
+    winners = _winners(table, versions, star.valuation_precedence(), batch)
     is_same = F.expr("company_name <=> previous.company_name AND valuation_amount <=> previous.valuation_amount")
     change = F.when(F.col("previous").isNull(), "inserted").when(is_same, "confirmed").otherwise("updated")
     effect = money.subtract(money.or_zero("valuation_amount"), money.or_zero("previous.valuation_amount"))
@@ -65,6 +68,12 @@ def merge_valuations(table: Table, versions: DataFrame, batch: int) -> DataFrame
 
 def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, batch: int) -> DataFrame:
     """Make ``rows`` the table's only rows in the given groups, and return the changes that this took."""
-    stored = matching(table.read(before=batch), groups, groups.columns)
+    stored = table.read(before=batch, among=groups)
     changes = differences(stored, rows, table.key).select(*table.key, "new.*", F.col("new").isNull().alias(DELETED))
     return table.merge(changes.select(*rows.columns, DELETED), batch)
+
+
+def _winners(table: Table, versions: DataFrame, precedence: list[Column], batch: int) -> DataFrame:
+    """The versions that beat both the rest of their batch and the stored row. A repeat only ties, and so loses."""
+    best = first_per_key(versions, table.key, precedence)
+    return outranking(best, table.read(before=batch, among=best.select(table.key)), table.key, precedence)

@@ -21,7 +21,7 @@ def restate(mart: Table, log: Table, fund_rows: DataFrame, new_rows: DataFrame,
     The log is written first and the mart is changed from it, so the two agree wherever the job is stopped.
     """
     affected = new_rows.select("fund_name")
-    stored = matching(mart.read(before=batch), affected, ["fund_name"])
+    stored = mart.read(before=batch, among=affected)
     recomputed = Book(fund_rows=matching(fund_rows, affected, ["fund_name"])).fund_nav
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("restated")
     changes = differences(stored, recomputed, mart.key).select(

@@ -1,8 +1,14 @@
-"""Keeping the facts current batch by batch, instead of rebuilding them."""
+"""Keeping the facts current batch by batch, instead of rebuilding them.
+
+A run takes all rows that landed after the last applied batch, and cuts them into one batch per calendar year of
+arrival. A batch is numbered by its latest arrival, so a table's record of applied batches is also its high-water
+mark: a job that was stopped carries on where it was, and one that is run again merges only what is new.
+"""
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.functions import money
@@ -12,11 +18,18 @@ from navforge.operators.joins import lookup_join, stack
 from navforge.plans.incremental import VALUATION_VERSION, event_table, merge_events, merge_valuations, valuation_table
 from navforge.session import run_together
 from navforge.sources.scratch import materialize
-from navforge.sources.tables import Warehouse
+from navforge.sources.tables import Table, Warehouse
 
 LAYER = "upserted"
 
 
+class Batch(NamedTuple):
+    """The rows of one ``year`` that landed up to the moment ``number``."""
+
+    year: int
+    number: int
+
+
 class ValuationLoader:
     """Merges batches into the company valuation fact, holding rows back until their fund is known."""
 
@@ -28,31 +41,31 @@ class ValuationLoader:
         self.log = warehouse.table(
             LAYER,
             "valuation_batches",
-            schema="batch int, inserted long, updated long, waiting long, row_count long, amount_total decimal(38,9)",
+            schema="batch long, batch_year int, inserted long, updated long, waiting long, row_count long, "
+            "amount_total decimal(38,9)",
         )
 
-    def apply(self, fund_rows: DataFrame, versions: DataFrame, batch: int) -> None:
+    def apply(self, fund_rows: DataFrame, versions: DataFrame, batch: Batch) -> None:
         """Apply one batch of fund rows and valuation versions. Its line in the log comes last and marks it as done."""
+        number = batch.number
         delivered_funds = fund_rows.select("fund_name").distinct()
-        self.funds.append(delivered_funds.join(self.funds.read(before=batch), "fund_name", "left_anti"), batch)
-        versions = stack([self.waiting.read(before=batch), versions])
-        ready, held_back = (
-            lookup_join(versions, self.funds.read(), ["fund_name"], how) for how in ("left_semi", "left_anti")
-        )
+        self.funds.append(delivered_funds.join(self.funds.read(before=number), "fund_name", "left_anti"), number)
+        known, pending = self.funds.read(), stack([self.waiting.read(before=number), versions])
         changes, waiting = run_together(
             self.spark,
-            lambda: merge_valuations(self.facts, ready, batch),
-            lambda: self.waiting.replace(held_back, batch),
+            lambda: merge_valuations(self.facts, lookup_join(pending, known, ["fund_name"], "left_semi"), number),
+            lambda: self.waiting.replace(lookup_join(pending, known, ["fund_name"], "left_anti"), number),
         )
-        self.log.append(self._log_line(changes, waiting, batch), batch)
+        self.log.append(self._log_line(changes, waiting, batch), number)
 
-    def _log_line(self, changes: DataFrame, waiting: DataFrame, batch: int) -> DataFrame:
+    def _log_line(self, changes: DataFrame, waiting: DataFrame, batch: Batch) -> DataFrame:
         """The totals of the table follow from the last line and the changes, without reading the table."""
-        last_line = self.log.read(before=batch).orderBy(F.desc("batch")).limit(1)
+        last_line = self.log.read().where(F.col("batch") == self.log.next_batch() - 1)
         brought_forward = last_line.select("row_count", F.col("amount_total").alias("amount_change"))
         change = F.col("last_change")
         return stack([changes, waiting.select(F.lit("waiting").alias("last_change")), brought_forward]).agg(
-            F.lit(batch).alias("batch"),
+            F.lit(batch.number).cast("long").alias("batch"),
+            F.lit(batch.year).alias("batch_year"),
             *[F.count_if(change == kind).alias(kind) for kind in ("inserted", "updated", "waiting")],
             (F.coalesce(F.max("row_count"), F.lit(0)) + F.count_if(change == "inserted")).alias("row_count"),
             money.or_zero(F.try_sum("amount_change")).alias("amount_total"),
@@ -60,38 +73,44 @@ class ValuationLoader:
 
 
 def fund_event_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the fund extract into the stored event fact, a year of arrivals at a time, and return the fact.
-
-    Years that are already applied are skipped, so a job that was stopped carries on where it was.
-    """
+    """Merge the new deliveries of the fund extract into the stored event fact, and return the fact."""
     book, table = Book.open(spark, data_dir), event_table(Warehouse(spark, output), LAYER)
-    years = _years_to_apply([book.fund_data], table.batches())
-    for year, events in zip(years, _cut_into_years(book.fund_rows, EVENT_COLUMNS, years), strict=True):
-        merge_events(table, events, year)
+    batches, events = run_together(
+        spark,
+        lambda: _new_batches([book.fund_data], table),
+        lambda: _new_rows(book.fund_rows, EVENT_COLUMNS, table),
+    )
+    for batch in batches:
+        merge_events(table, events.where(F.col("year") == batch.year), batch.number, label=batch.year)
     return table.read()
 
 
 def company_valuation_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge both extracts into the stored valuation fact, a year of arrivals at a time, and return the batch log."""
+    """Merge the new deliveries of both extracts into the stored valuation fact, and return the log of all batches."""
     book, loader = Book.open(spark, data_dir), ValuationLoader(Warehouse(spark, output))
-    years = _years_to_apply(book.extracts.values(), loader.log.batches())
-    fund_batches, company_batches = run_together(
+    batches, funds, companies = run_together(
         spark,
-        lambda: _cut_into_years(book.fund_rows, ["fund_name"], years),
-        lambda: _cut_into_years(book.company_rows, [*EVENT_COLUMNS, "company_id", "company_name"], years),
+        lambda: _new_batches(book.extracts.values(), loader.log),
+        lambda: _new_rows(book.fund_rows, ["fund_name"], loader.log),
+        lambda: _new_rows(book.company_rows, [*EVENT_COLUMNS, "company_id", "company_name"], loader.log),
     )
-    for year, fund_rows, company_rows in zip(years, fund_batches, company_batches, strict=True):
-        loader.apply(fund_rows, valuation_versions(company_rows), year)
-    return loader.log.read().withColumnRenamed("batch", "batch_year")
+    for batch in batches:
+        is_in_batch = F.col("year") == batch.year
+        loader.apply(funds.where(is_in_batch), valuation_versions(companies.where(is_in_batch)), batch)
+    return loader.log.read().drop("batch")
+
+
+def _arrival() -> Column:
+    """When a row landed, in microseconds since the year 1."""
+    return F.expr("CAST(CAST(landed_at - TIMESTAMP_NTZ '0001-01-01' AS DECIMAL(18,6)) * 1000000 AS BIGINT)")
 
 
-def _years_to_apply(extracts: Iterable[DataFrame], applied: list[int]) -> list[int]:
-    years = stack(rows.select(F.year("landed_at").alias("year")) for rows in extracts).distinct()
-    return sorted({row.year for row in years.collect()} - set(applied))
+def _new_batches(extracts: Iterable[DataFrame], applied: Table) -> list[Batch]:
+    years = stack(extracts).where(_arrival() >= applied.next_batch()).groupBy(F.year("landed_at"))
+    return sorted(Batch(*row) for row in years.agg(F.max(_arrival())).collect())
 
 
-def _cut_into_years(rows: DataFrame, columns: Sequence[str], years: list[int]) -> list[DataFrame]:
-    """The rows that landed in each of the years. One pass sorts them into folders, so no batch reads another's."""
-    year = F.year("landed_at")
-    stored = materialize(rows.where(year.isin(years)).select(*columns, year.alias("year")), partition_by=["year"])
-    return [stored.where(F.col("year") == wanted).drop("year") for wanted in years]
+def _new_rows(rows: DataFrame, columns: Sequence[str], applied: Table) -> DataFrame:
+    """One pass sorts the new rows into a folder per ``year``, so that no batch reads another's."""
+    new = rows.where(_arrival() >= applied.next_batch()).select(*columns, F.year("landed_at").alias("year"))
+    return materialize(new, partition_by=["year"])

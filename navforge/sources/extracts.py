@@ -17,7 +17,7 @@ def spread(extract: DataFrame) -> DataFrame:
     """Deal an extract out to all cores if it is too small to be read by all of them. Larger ones are not shuffled."""
     cores = extract.sparkSession.sparkContext.defaultParallelism
     size = extract._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return extract.repartition(cores, "transaction_amount") if size < cores * MIN_SPLIT_BYTES else extract
+    return extract.repartition(cores) if size < cores * MIN_SPLIT_BYTES else extract
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:

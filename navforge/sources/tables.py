@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from navforge.operators.dedup import first_per_key
+from navforge.operators.joins import matching
 from navforge.sources.files import is_finished, mark_finished, subfolders
 from navforge.sources.scratch import scratch_folder
 
@@ -49,14 +50,17 @@ class Table:
         self.schema = StructType.fromDDL(schema) if schema else None
         self._finished: set[Write] = set()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows: at present, or as they stood before the given batch."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table's rows: at present, or as they stood ``before`` a batch.
+
+        ``among`` has some columns of the key. Only rows with those values are kept, before any have to be shuffled.
+        """
         writes = self._in_force(before)
         if not writes and self.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         if not self.key and any(write.kind == _MERGE for write in writes):
             raise ValueError(f"{self.path} holds merged changes, which cannot be resolved without the table's key")
-        rows = self._scan(writes)
+        rows = self._scan(writes) if among is None else matching(self._scan(writes), among, among.columns)
         if len(writes) > 1 and self.key:
             rows = first_per_key(rows, self.key, [F.desc_nulls_last(_BATCH)])
         if self.key:
@@ -132,7 +136,7 @@ class Table:
                 return earlier
         if batch < (writes[-1].batch if writes else 0):
             raise ValueError(f"Batch {batch} comes out of order for {self.path}")
-        path = f"{self.path}/{batch:012d}-{kind}-{uuid4().hex[:8]}"
+        path = f"{self.path}/{batch:019d}-{kind}-{uuid4().hex[:8]}"
         write(path)
         mark_finished(self.spark, path)
         return Write(batch, kind, path)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from navforge.models import company_nav, staging, star
 from navforge.models.fund_nav import fund_nav, latest_nav, nav_trail, valued
-from navforge.operators.joins import matching, stack
+from navforge.operators.joins import stack
 from navforge.plans import incremental
 from navforge.session import run_together
 from navforge.sources.tables import Warehouse
@@ -44,7 +44,7 @@ class CurrentFundNav:
     def apply(self, fund_rows: DataFrame, batch: int) -> None:
         """Apply one batch of cleaned rows; applying it again changes nothing."""
         funds = incremental.merge_events(self.events, fund_rows, batch).select("fund_name")
-        history = matching(self.events.read(), funds, ["fund_name"]).where(F.col("transaction_date") <= self.run_date)
+        history = self.events.read(among=funds).where(F.col("transaction_date") <= self.run_date)
         latest = valued(nav_trail(history)).groupBy("fund_name").agg(latest_nav().alias("latest"))
         rows = latest.select("fund_name", "latest.*").withColumnRenamed("date", "nav_date")
         incremental.replace_groups(self.current, funds, rows, batch)
@@ -89,16 +89,12 @@ class ScaledCompanyNav:
         )
         revalued = changed_valuations.select("fund_name", "valuation_date")
         affected = changed_navs.select("fund_name", "date").union(revalued)
-
-        def on_affected_dates(rows: DataFrame, day: str) -> DataFrame:
-            return matching(rows, affected.toDF("fund_name", day), ["fund_name", day])
-
         rescaled = company_nav.scaled(
-            on_affected_dates(self.valuations.read(), "valuation_date"), on_affected_dates(self.navs.read(), "date")
+            self.valuations.read(among=affected.toDF(*revalued.columns)), self.navs.read(among=affected)
         )
         incremental.replace_groups(self.mart, affected.toDF(*company_nav.FUND_DATE), rescaled, batch)
 
     def _update_navs(self, fund_rows: DataFrame, batch: int) -> DataFrame:
         funds = incremental.merge_events(self.events, fund_rows, batch).select("fund_name")
-        navs = fund_nav(nav_trail(matching(self.events.read(), funds, ["fund_name"])))
+        navs = fund_nav(nav_trail(self.events.read(among=funds)))
         return incremental.replace_groups(self.navs, funds, navs, batch)

@@ -24,13 +24,13 @@ class Stopped(Exception):
 
 @pytest.fixture
 def stop_before(monkeypatch):
-    """Make the next attempt to write a given batch to a given table fail."""
+    """Make the first attempt to write a table's second batch fail."""
 
-    def arrange(method: str, table_name: str, failing_batch: int) -> None:
+    def arrange(method: str, table_name: str) -> None:
         write = getattr(Table, method)
 
         def fail_once(table, rows, batch):
-            if table.path.endswith(f"/{table_name}") and batch == failing_batch:
+            if table.path.endswith(f"/{table_name}") and len(table.batches()) == 1:
                 monkeypatch.setattr(Table, method, write)
                 raise Stopped
             return write(table, rows, batch)
@@ -121,14 +121,23 @@ def test_stored_failures_keep_all_staged_columns_and_replace_earlier_ones(spark,
 def test_event_upsert_carries_on_after_a_stop(spark, tmp_path, output, stop_before):
     rows = [row for row in odd_rows.tables()["fund_data"] if row["landed_at"].year in (2021, 2022, 2024)]
     data_dir = write_inputs(tmp_path, fund_data=rows)
-    stop_before("merge", "fct_fund_event", 2022)
+    stop_before("merge", "fct_fund_event")
     with pytest.raises(Stopped):
         upsert.fund_event_upsert(spark, data_dir, output)
     assert_matches_spec(upsert.fund_event_upsert(spark, data_dir, output), specs.FUND_EVENT_UPSERT, data_dir)
 
     table = incremental.event_table(Warehouse(spark, output), upsert.LAYER)
-    assert table.batches() == [2021, 2022, 2024]
-    assert incremental.merge_events(table, Book.open(spark, data_dir).fund_rows, 2025).isEmpty()
+    assert len(table.batches()) == 3
+    assert incremental.merge_events(table, Book.open(spark, data_dir).fund_rows, table.next_batch(), 2025).isEmpty()
+
+
+def test_event_upsert_picks_up_later_deliveries_of_the_same_year(spark, tmp_path, output):
+    def amounts_after(amount: int, landed_at: datetime) -> list:
+        data_dir = write_inputs(tmp_path, fund_data=[fund_row("F", "Call", None, amount, landed_at=landed_at)])
+        return [row.transaction_amount for row in upsert.fund_event_upsert(spark, data_dir, output).collect()]
+
+    assert amounts_after(1, datetime(2026, 1, 5)) == [1]
+    assert amounts_after(2, datetime(2026, 1, 5, microsecond=1)) == [2]
 
 
 def test_valuations_wait_for_their_fund_across_a_stop_in_mid_batch(spark, tmp_path, output, stop_before):
@@ -150,7 +159,7 @@ def test_valuations_wait_for_their_fund_across_a_stop_in_mid_batch(spark, tmp_pa
             company_row("Late", 1, None, None, **landed(2023, index=2)),
         ],
     )
-    stop_before("merge", "fct_company_valuation", 2022)
+    stop_before("merge", "fct_company_valuation")
     with pytest.raises(Stopped):
         upsert.company_valuation_upsert(spark, data_dir, output)
     log = upsert.company_valuation_upsert(spark, data_dir, output)
@@ -158,7 +167,7 @@ def test_valuations_wait_for_their_fund_across_a_stop_in_mid_batch(spark, tmp_pa
 
 
 def test_restatement_finishes_after_a_stop_between_log_and_mart(spark, awkward_dir, output, stop_before):
-    stop_before("merge", "fund_nav", 20260401)
+    stop_before("merge", "fund_nav")
     with pytest.raises(Stopped):
         restatement.fund_nav_restatement(spark, awkward_dir, output)
     log = restatement.fund_nav_restatement(spark, awkward_dir, output)
@@ -186,7 +195,7 @@ def test_streams_ignore_arrival_order_batches_and_stops(spark, tmp_path, output,
         return job(spark, data_dir, output)
 
     deliver_and_run(0)
-    stop_before(method, last_table, 1)
+    stop_before(method, last_table)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         deliver_and_run(1)
     assert_matches_spec(deliver_and_run(2), getattr(stream_specs, name.upper()), data_dir)

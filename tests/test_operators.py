@@ -54,7 +54,7 @@ def test_differences_tell_a_null_value_from_a_missing_key(spark):
 
 def test_only_strictly_better_arrivals_displace_stored_rows(spark):
     stored = frame(spark, [("tie", 2), ("worse", 2), (None, 2), ("untouched", 2)], "key string, version int")
-    arrivals = frame(spark, [("tie", 2), ("worse", 1), (None, 3), (None, 4), ("new", None)], "key string, version int")
+    arrivals = frame(spark, [("tie", 2), ("worse", 1), (None, 4), ("new", None)], "key string, version int")
     winners = dedup.outranking(arrivals, stored, ["key"], [F.desc("version")])
     assert bag(winners) == bag([(None, 4, (None, 2)), ("new", None, None)])
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from navforge.analytics import queries as analytics
 from navforge.models import queries as models
 from navforge.models.book import LAYERS, Book
+from navforge.sources.tables import Warehouse
 from tests.builders import company_row, fund_row, write_inputs
 
 MODELS = [name for names in LAYERS.values() for name in names]
@@ -64,6 +65,14 @@ def test_versions_are_thinned_out_before_they_are_shuffled(spark, explain, awkwa
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_merged_table_is_narrowed_to_the_wanted_keys_before_it_is_shuffled(spark, explain):
+    table = Warehouse(spark).table("facts", "numbers", ["id"])
+    for batch in range(2):
+        table.merge(spark.range(100), batch)
+    plan = explain(table.read(among=spark.range(3)))
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi") < plan.index("FileScan")
+
+
 @pytest.mark.parametrize("name", ["fct_company_valuation", "company_nav_scaled", "company_nav_ownership"])
 def test_a_hot_fund_is_split_over_tasks(spark, configure, explain, tmp_path, name):
     configure(
