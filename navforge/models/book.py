@@ -1,14 +1,17 @@
 """The wiring of the models: which is built from which."""
 
 from collections.abc import Callable
+from copy import copy
 from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from navforge.models import company_nav, dimensions, fund_nav, staging, star
+from navforge.session import run_together
 from navforge.sources.extracts import read_table, spread
 from navforge.sources.schemas import COMPANY_DATA, FUND_DATA
+from navforge.sources.scratch import materialize
 
 # The published models, by layer.
 LAYERS = {
@@ -47,6 +50,15 @@ class Book:
         """The same book with staging that skips the country lookup, on which no check depends."""
         return self.from_staging(self.fund_rows, self.company_rows)
 
+    def with_star_computed(self) -> Self:
+        """The same book with its star schema computed into scratch space, for jobs that read those views often."""
+        views = {name: self.model(name) for name in LAYERS["intermediate"]}
+        stored = run_together(self.fund_rows.sparkSession, *[partial(materialize, view) for view in views.values()])
+        book = copy(self)
+        book.use(**dict(zip(views, stored, strict=True)))
+        book.use(valuation_versions=book.fct_company_valuation, latest_valuations=book.fct_company_valuation)
+        return book
+
     def use(self, **given: DataFrame) -> None:
         """Take models ready-made. Those that are already defined keep the inputs they had."""
         for name, rows in given.items():

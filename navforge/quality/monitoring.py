@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from navforge.functions import text
+from navforge.functions.columns import once
 from navforge.functions.sketches import distinct_sketch
 from navforge.models import staging
-from navforge.operators.joins import stack
+from navforge.operators.joins import stack, stack_labelled
 from navforge.operators.temporal import in_order, so_far
 from navforge.policy import LATE_AFTER_DAYS
 from navforge.quality.checks import DataQualityError
@@ -24,11 +25,11 @@ def freshness(
 ) -> DataFrame:
     """When a raw extract as a whole, and each fund in it, last delivered. An empty extract is stale."""
     latest = F.max("landed_at").alias("last_landed_at")
-    whole = extract.agg(F.lit("source").alias("scope"), F.lit(None).cast("string").alias("fund_name"), latest)
-    funds = extract.where(F.col("fund_name").isNotNull()).groupBy(text.trim("fund_name").alias("fund_name")).agg(latest)
+    names = extract.groupBy(text.trim_name("fund_name").alias("fund_name")).agg(latest)
+    whole = names.agg(F.max("last_landed_at").alias("last_landed_at"))
     age = F.datediff(F.lit(run_date), F.to_date("last_landed_at"))
     allowed = F.when(F.col("scope") == "source", max_source_age).otherwise(max_fund_age)
-    return stack([whole, funds.withColumn("scope", F.lit("fund"))]).withColumns(
+    return stack_labelled("scope", {"fund": names.select(once("*")).dropna(), "source": whole}).withColumns(
         {"age_days": age, "is_stale": F.coalesce(age > allowed, F.lit(True))}
     )
 

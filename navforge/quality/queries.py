@@ -28,7 +28,7 @@ def check_suite_staging(
 
 def check_suite_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the 14 checks of the dimensions, the bridge and the facts, and store the results."""
-    results = suites.run_suite(Book.open(spark, data_dir), "intermediate", RUN_DATE)
+    results = suites.run_suite(Book.open(spark, data_dir).with_star_computed(), "intermediate", RUN_DATE)
     return Warehouse(spark, output).publish("quality", "intermediate_checks", results)
 
 

@@ -46,7 +46,7 @@ def shared_fund_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_checks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The results of all 62 checks without publishing anything: a dry run of the full refresh."""
-    book = Book.open(spark, data_dir).without_countries()
+    book = Book.open(spark, data_dir).without_countries().with_star_computed()
     return stack(suites.run_suite(book, layer, run_date) for layer in LAYERS)
 
 

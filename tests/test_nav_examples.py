@@ -7,6 +7,7 @@ import pytest
 from navforge.analytics.queries import nav_method_diff
 from navforge.cli import main
 from navforge.models.book import Book
+from navforge.plans.export import export_published_marts
 from tests.builders import bag, company_row, day, fund_row, write_inputs
 
 MILLION = 1_000_000
@@ -96,9 +97,15 @@ def test_the_methods_differ_only_where_nav_departs_from_the_committed_share(spar
     assert bag(differing) == bag([(SUMMITVALE, day("2020-12-31")), (SUMMITVALE, day("2021-03-31"))])
 
 
-def test_a_clean_book_passes_all_checks(spark, clean_dir, tmp_path):
-    assert main(["nav_full_refresh", clean_dir, "--save", str(tmp_path / "summary")], spark) == 0
-    assert spark.read.parquet(str(tmp_path / "summary")).groupBy().sum("checks", "failed_checks").first() == (62, 0)
+def test_a_clean_book_passes_all_checks_and_is_exported_in_plain_numbers(spark, clean_dir, tmp_path):
+    output, summary = str(tmp_path / "out"), str(tmp_path / "summary")
+    assert main(["nav_full_refresh", clean_dir, "--output", output, "--save", summary], spark) == 0
+    assert spark.read.parquet(summary).groupBy().sum("checks", "failed_checks").first() == (62, 0)
+
+    records = {row[:2]: row.record_text for row in export_published_marts(spark, output).collect()}
+    assert len(records) == 16 + 81 + 59
+    assert records["fund_nav", 7] == f"{PALISADE},2021-07-15,10800000"
+    assert records["company_nav_scaled", 40].endswith(",2020-12-31,5000000,10000000,192000000,0.052083333,260416.665")
 
 
 def test_corrections_same_day_flows_and_withdrawn_valuations(spark, tmp_path):
