@@ -4,6 +4,8 @@ Each step reads its table as it stood before the batch and writes at most once f
 between two steps can therefore be applied again: finished steps return what they stored, the others catch up.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from navforge.functions import money
 from navforge.models import star
 from navforge.operators.dedup import first_per_key, outranking
 from navforge.operators.joins import differences
-from navforge.sources.tables import DELETED, Table, Warehouse
+from navforge.sources.tables import DELETED, KeyedTable, Warehouse
 
 VALUATION_VERSION = (
     "fund_name string, company_id bigint, company_name string, valuation_date date, transaction_index bigint, "
@@ -19,27 +21,38 @@ VALUATION_VERSION = (
 )
 
 
-def event_table(warehouse: Warehouse, layer: str) -> Table:
+def arrival() -> Column:
+    """When a row landed, in microseconds since the year 1. As a batch number it makes a high-water mark."""
+    return F.expr("CAST(CAST(landed_at - TIMESTAMP_NTZ '0001-01-01' AS DECIMAL(18,6)) * 1000000 AS BIGINT)")
+
+
+def first_arrival_on(day: date) -> int:
+    """The ``arrival`` of a row that landed at the very start of a day."""
+    return (day - date.min) // timedelta(microseconds=1)
+
+
+def event_table(warehouse: Warehouse, layer: str) -> KeyedTable:
     """The stored fund event fact. It keeps each winner's index, against which later versions compete."""
     schema = (
         "fund_name string, transaction_date date, transaction_type string, transaction_index bigint, "
         "transaction_amount decimal(38,9), inserted_batch int, updated_batch int"
     )
-    return warehouse.table(layer, "fct_fund_event", star.EVENT_KEY, schema)
+    return warehouse.keyed_table(layer, "fct_fund_event", star.EVENT_KEY, schema)
 
 
-def valuation_table(warehouse: Warehouse, layer: str) -> Table:
+def valuation_table(warehouse: Warehouse, layer: str) -> KeyedTable:
     """The stored company valuation fact. Each row notes the ``last_change`` made to it and its effect in dollars."""
     schema = f"{VALUATION_VERSION}, last_change string, amount_change decimal(38,9)"
-    return warehouse.table(layer, "fct_company_valuation", star.VALUATION_KEY, schema)
+    return warehouse.keyed_table(layer, "fct_company_valuation", star.VALUATION_KEY, schema)
 
 
-def nav_table(warehouse: Warehouse, layer: str) -> Table:
+def nav_table(warehouse: Warehouse, layer: str) -> KeyedTable:
     """The stored fund NAV mart."""
-    return warehouse.table(layer, "fund_nav", ("date", "fund_name"), "fund_name string, date date, nav decimal(38,9)")
+    schema = "fund_name string, date date, nav decimal(38,9)"
+    return warehouse.keyed_table(layer, "fund_nav", ("date", "fund_name"), schema)
 
 
-def merge_events(table: Table, fund_rows: DataFrame, batch: int, label: int | None = None) -> DataFrame:
+def merge_events(table: KeyedTable, fund_rows: DataFrame, batch: int, label: int | None = None) -> DataFrame:
     """Merge cleaned fund rows into an ``event_table``, and return the rows that were inserted or replaced.
 
     The rows note the batch by its ``label``, or else by its number.
@@ -54,7 +67,7 @@ def merge_events(table: Table, fund_rows: DataFrame, batch: int, label: int | No
     return table.merge(changes, batch)
 
 
-def merge_valuations(table: Table, versions: DataFrame, batch: int) -> DataFrame:
+def merge_valuations(table: KeyedTable, versions: DataFrame, batch: int) -> DataFrame:
     """Merge valuation versions into a ``valuation_table``, and return the rows that were inserted or replaced.
 
     A version that only repeats the stored name and amount under a higher index is stored as ``confirmed``.
@@ -66,14 +79,14 @@ def merge_valuations(table: Table, versions: DataFrame, batch: int) -> DataFrame
     return table.merge(winners.withColumns({"last_change": change, "amount_change": effect}).drop("previous"), batch)
 
 
-def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, batch: int) -> DataFrame:
+def replace_groups(table: KeyedTable, groups: DataFrame, rows: DataFrame, batch: int) -> DataFrame:
     """Make ``rows`` the table's only rows in the given groups, and return the changes that this took."""
     stored = table.read(before=batch, among=groups)
     changes = differences(stored, rows, table.key).select(*table.key, "new.*", F.col("new").isNull().alias(DELETED))
     return table.merge(changes.select(*rows.columns, DELETED), batch)
 
 
-def _winners(table: Table, versions: DataFrame, precedence: list[Column], batch: int) -> DataFrame:
+def _winners(table: KeyedTable, versions: DataFrame, precedence: list[Column], batch: int) -> DataFrame:
     """The versions that beat both the rest of their batch and the stored row. A repeat only ties, and so loses."""
     best = first_per_key(versions, table.key, precedence)
     return outranking(best, table.read(before=batch, among=best.select(table.key)), table.key, precedence)

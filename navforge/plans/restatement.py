@@ -7,47 +7,52 @@ from pyspark.sql import functions as F
 
 from navforge.models.book import Book
 from navforge.operators.joins import differences, matching
-from navforge.plans.incremental import nav_table
-from navforge.policy import RUN_DATE
-from navforge.sources.tables import DELETED, Table, Warehouse
+from navforge.plans.incremental import arrival, first_arrival_on, nav_table
+from navforge.sources.tables import DELETED, KeyedTable, Table, Warehouse
 
 LAYER = "restated"
 CUT_OFF = date(2025, 7, 1)
+CHANGE = "fund_name string, date date, change string, old_nav decimal(38,9), new_nav decimal(38,9)"
 
 
-def restate(mart: Table, log: Table, fund_rows: DataFrame, new_rows: DataFrame, batch: int) -> DataFrame:
-    """Recompute the funds that have ``new_rows`` from all their ``fund_rows``, and return the figures that change.
-
-    The log is written first and the mart is changed from it, so the two agree wherever the job is stopped.
-    """
-    affected = new_rows.select("fund_name")
-    stored = mart.read(before=batch, among=affected)
-    recomputed = Book(fund_rows=matching(fund_rows, affected, ["fund_name"])).fund_nav
+def nav_changes(mart: KeyedTable, fund_rows: DataFrame, funds: DataFrame) -> DataFrame:
+    """Recompute some funds from all their rows, and list the figures that differ from the stored mart."""
+    recomputed = Book(fund_rows=matching(fund_rows, funds, ["fund_name"])).fund_nav
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("restated")
-    changes = differences(stored, recomputed, mart.key).select(
+    return differences(mart.read(among=funds), recomputed, mart.key).select(
         "fund_name",
         "date",
         change.alias("change"),
         F.col("old.nav").alias("old_nav"),
         F.col("new.nav").alias("new_nav"),
     )
-    logged = log.append(changes, batch)
-    is_removed = F.col("change") == "removed"
-    mart.merge(logged.select("fund_name", "date", F.col("new_nav").alias("nav"), is_removed.alias(DELETED)), batch)
-    return logged
+
+
+def follow_log(mart: KeyedTable, log: Table) -> None:
+    """Apply the log's last batch if the mart lacks it. The mart changes in no other way, so the two always agree."""
+    if log.next_batch() > mart.next_batch():
+        new_nav, is_removed = F.col("new_nav").alias("nav"), (F.col("change") == "removed").alias(DELETED)
+        mart.merge(log.last_written().select("fund_name", "date", new_nav, is_removed), log.next_batch() - 1)
 
 
 def fund_nav_restatement(
-    spark: SparkSession, data_dir: str, output: str | None = None, cut_off: date = CUT_OFF, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, output: str | None = None, cut_off: date = CUT_OFF
 ) -> DataFrame:
-    """Bring the stored fund NAV from ``cut_off`` up to date, and list every published figure that changes.
+    """Refresh the stored fund NAV with the rows that landed since, and list every published figure that changes.
 
-    If there is no stored mart yet, it is first built from the rows that landed before the cut-off. A refresh is
-    applied once per ``run_date``; give the next one this date as its cut-off.
+    If there is no stored mart yet, it is first built from the rows that landed before ``cut_off``. Without new rows
+    nothing is written, and the list is that of the last refresh.
     """
     fund_rows, warehouse = Book.open(spark, data_dir).fund_rows, Warehouse(spark, output)
-    mart, log = nav_table(warehouse, LAYER), warehouse.table(LAYER, "fund_nav_changes")
-    is_new = F.to_date("landed_at") >= cut_off
+    mart, log = nav_table(warehouse, LAYER), warehouse.table(LAYER, "fund_nav_changes", schema=CHANGE)
     if not mart.batches():
-        mart.replace(Book(fund_rows=fund_rows.where(~is_new)).fund_nav)
-    return restate(mart, log, fund_rows, fund_rows.where(is_new), batch=int(f"{run_date:%Y%m%d}"))
+        last_moment = first_arrival_on(cut_off) - 1
+        mart.replace(Book(fund_rows=fund_rows.where(arrival() <= last_moment)).fund_nav, last_moment)
+    follow_log(mart, log)
+
+    new_rows = fund_rows.where(arrival() >= mart.next_batch())
+    batch = new_rows.agg(F.max(arrival())).first()[0]
+    if batch is not None:
+        log.append(nav_changes(mart, fund_rows, new_rows.select("fund_name")), batch)
+        follow_log(mart, log)
+    return log.last_written()

@@ -8,14 +8,21 @@ mark: a job that was stopped carries on where it was, and one that is run again
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.functions import money
 from navforge.models.book import Book
 from navforge.models.star import EVENT_COLUMNS, valuation_versions
 from navforge.operators.joins import lookup_join, stack
-from navforge.plans.incremental import VALUATION_VERSION, event_table, merge_events, merge_valuations, valuation_table
+from navforge.plans.incremental import (
+    VALUATION_VERSION,
+    arrival,
+    event_table,
+    merge_events,
+    merge_valuations,
+    valuation_table,
+)
 from navforge.session import run_together
 from navforge.sources.scratch import materialize
 from navforge.sources.tables import Table, Warehouse
@@ -100,17 +107,12 @@ def company_valuation_upsert(spark: SparkSession, data_dir: str, output: str | N
     return loader.log.read().drop("batch")
 
 
-def _arrival() -> Column:
-    """When a row landed, in microseconds since the year 1."""
-    return F.expr("CAST(CAST(landed_at - TIMESTAMP_NTZ '0001-01-01' AS DECIMAL(18,6)) * 1000000 AS BIGINT)")
-
-
 def _new_batches(extracts: Iterable[DataFrame], applied: Table) -> list[Batch]:
-    years = stack(extracts).where(_arrival() >= applied.next_batch()).groupBy(F.year("landed_at"))
-    return sorted(Batch(*row) for row in years.agg(F.max(_arrival())).collect())
+    years = stack(extracts).where(arrival() >= applied.next_batch()).groupBy(F.year("landed_at"))
+    return sorted(Batch(*row) for row in years.agg(F.max(arrival())).collect())
 
 
 def _new_rows(rows: DataFrame, columns: Sequence[str], applied: Table) -> DataFrame:
     """One pass sorts the new rows into a folder per ``year``, so that no batch reads another's."""
-    new = rows.where(_arrival() >= applied.next_batch()).select(*columns, F.year("landed_at").alias("year"))
+    new = rows.where(arrival() >= applied.next_batch()).select(*columns, F.year("landed_at").alias("year"))
     return materialize(new, partition_by=["year"])

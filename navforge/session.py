@@ -9,11 +9,17 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SETTINGS = {
+# Settings that Spark reads only when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that apply unless the cluster or the caller has its own.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Carrying values forward multiplies rows, so even small shuffle partitions are worth a task each.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Estimates from compressed files run low, so broadcast on estimates only what is tiny, and the rest as measured.
@@ -21,15 +27,17 @@ SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Jobs repeat the same staging steps in many queries and batches, which can then share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(app_name: str = "navforge", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Results do not depend on these settings, so any other session will do too."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.conf.getAll
+    for key, value in DEFAULT_SETTINGS.items():
+        if key not in chosen:
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

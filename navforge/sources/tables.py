@@ -25,7 +25,7 @@ DELETED = "_deleted"
 MERGES_PER_SNAPSHOT = 16
 
 _BATCH = "_batch"
-_MERGE_FIELDS = [StructField(DELETED, BooleanType()), StructField(_BATCH, LongType())]
+_DELETED_FIELD, _BATCH_FIELD = StructField(DELETED, BooleanType()), StructField(_BATCH, LongType())
 # Kinds of write. A snapshot sorts after the other writes of its batch, whose rows it contains.
 _APPEND, _MERGE, _SNAPSHOT = "append", "merge", "snapshot"
 _FOLDER_NAME = re.compile(rf"(?P<batch>[0-9]+)-(?P<kind>{_APPEND}|{_MERGE}|{_SNAPSHOT})-[0-9a-f]+")
@@ -41,60 +41,46 @@ class Write:
 
 
 class Table:
-    """A stored table. Merging needs its ``key``; with a ``schema`` in DDL it reads as empty before its first write."""
+    """A table that is replaced or appended to. With a ``schema`` in DDL, it reads as empty before its first write."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = path
-        self.key = list(key)
         self.schema = StructType.fromDDL(schema) if schema else None
         self._finished: set[Write] = set()
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table's rows: at present, or as they stood ``before`` a batch.
-
-        ``among`` has some columns of the key. Only rows with those values are kept, before any have to be shuffled.
-        """
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows: at present, or as they stood ``before`` a batch."""
         writes = self._in_force(before)
-        if not writes and self.schema is None:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        if not self.key and any(write.kind == _MERGE for write in writes):
-            raise ValueError(f"{self.path} holds merged changes, which cannot be resolved without the table's key")
-        rows = self._scan(writes) if among is None else matching(self._scan(writes), among, among.columns)
-        if len(writes) > 1 and self.key:
-            rows = first_per_key(rows, self.key, [F.desc_nulls_last(_BATCH)])
-        if self.key:
-            rows = rows.where(~F.col(DELETED).eqNullSafe(True))
-        return rows.drop(DELETED, _BATCH)
+        if any(write.kind == _MERGE for write in writes):
+            raise ValueError(f"{self.path} holds merged changes, so it must be opened as a keyed table")
+        return self._scan(writes)
+
+    def last_written(self) -> DataFrame:
+        """The rows of the most recent write alone."""
+        return self._scan(self._writes()[-1:])
 
     def replace(self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
+
+        def write(path: str) -> None:
+            rows.write.partitionBy(*partition_by).parquet(path)
+            if partition_by and not subfolders(self.spark, path):
+                # Without rows there are no partitions, and so no file from which a reader could learn the columns.
+                rows.limit(0).write.mode("append").parquet(path)
+
         self.schema = rows.schema
-        self.replace_files(lambda path: rows.write.partitionBy(*partition_by).parquet(path), batch)
-        return self.read(before=None if batch is None else batch + 1)
+        return self._scan([self.replace_files(write, batch)])
 
-    def replace_files(self, write: Callable[[str], None], batch: int | None = None) -> str:
-        """Replace the table by whatever a Spark job writes to the folder it is given, and return that folder."""
-        return self._write_once(self.next_batch() if batch is None else batch, _SNAPSHOT, write).path
+    def replace_files(self, write: Callable[[str], None], batch: int | None = None) -> Write:
+        """Replace the table by whatever a Spark job writes to the folder it is given."""
+        return self._write_once(self.next_batch() if batch is None else batch, _SNAPSHOT, write)
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add the rows of a batch unless it is already applied, and return them as stored."""
         self.schema = rows.schema
         return self._scan([self._write_once(batch, _APPEND, rows.write.parquet)])
 
-    def merge(self, changes: DataFrame, batch: int) -> DataFrame:
-        """Apply a batch of at most one change per key unless it is already applied, and return it as stored.
-
-        A change replaces the row with its key, or removes it where the optional column ``DELETED`` is true. Only
-        the changes are written; now and then they are folded into a snapshot, which keeps reading cheap.
-        """
-        self.schema = changes.drop(DELETED).schema
-        stamped = changes.withColumn(_BATCH, F.lit(batch).cast("long"))
-        write = self._write_once(batch, _MERGE, stamped.write.parquet)
-        if len(self._in_force(batch + 1)) > MERGES_PER_SNAPSHOT:
-            self.replace(self.read(before=batch + 1), batch)
-        return self._scan([write]).drop(_BATCH)
-
     def batches(self) -> list[int]:
         """The batches that are applied, in order."""
         return sorted({write.batch for write in self._writes()})
@@ -141,15 +127,50 @@ class Table:
         mark_finished(self.spark, path)
         return Write(batch, kind, path)
 
-    def _scan(self, writes: list[Write]) -> DataFrame:
+    def _scan(self, writes: list[Write], *extra: StructField) -> DataFrame:
         paths = [write.path for write in writes]
         if self.schema is None:
+            if not paths:
+                raise FileNotFoundError(f"No table has been written to {self.path}")
             self.schema = self.spark.read.parquet(paths[-1]).drop(DELETED, _BATCH).schema
-        stored = StructType([*self.schema, *(_MERGE_FIELDS if self.key else [])])
+        stored = StructType([*self.schema, *extra])
         rows = self.spark.read.schema(stored).parquet(*paths).select(*stored.names)
         return rows if paths else rows.limit(0)
 
 
+class KeyedTable(Table):
+    """A table with one row per ``key``, into which changes are merged.
+
+    Only the changes are written, and reading takes the latest for each key. Now and then they are folded into a
+    snapshot, which keeps reading cheap.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table's rows. Given ``among``, with some columns of the key, all others are dropped at the scan."""
+        writes = self._in_force(before)
+        rows = self._scan(writes, _DELETED_FIELD, _BATCH_FIELD)
+        if among is not None:
+            rows = matching(rows, among, among.columns)
+        if len(writes) > 1:
+            rows = first_per_key(rows, self.key, [F.desc_nulls_last(_BATCH)])
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, _BATCH)
+
+    def merge(self, changes: DataFrame, batch: int) -> DataFrame:
+        """Apply a batch of at most one change per key unless it is already applied, and return it as stored.
+
+        A change replaces the row with its key, or removes it where the optional column ``DELETED`` is true.
+        """
+        self.schema = changes.drop(DELETED).schema
+        write = self._write_once(batch, _MERGE, changes.withColumn(_BATCH, F.lit(batch).cast("long")).write.parquet)
+        if len(self._in_force(before=batch + 1)) > MERGES_PER_SNAPSHOT:
+            self.replace(self.read(before=batch + 1), batch)
+        return self._scan([write], _DELETED_FIELD)
+
+
 class Warehouse:
     """The tables and views under one output folder, as ``<layer>/<name>``.
 
@@ -164,9 +185,13 @@ class Warehouse:
         """The folder of a table, model or stream checkpoint."""
         return f"{self.root}/{layer}/{name}"
 
-    def table(self, layer: str, name: str, key: Sequence[str] = (), schema: str | None = None) -> Table:
+    def table(self, layer: str, name: str, schema: str | None = None) -> Table:
         """A table of this warehouse, which need not exist yet."""
-        return Table(self.spark, self.path(layer, name), key, schema)
+        return Table(self.spark, self.path(layer, name), schema)
+
+    def keyed_table(self, layer: str, name: str, key: Sequence[str], schema: str | None = None) -> KeyedTable:
+        """A table of this warehouse that is kept up to date by merging."""
+        return KeyedTable(self.spark, self.path(layer, name), key, schema)
 
     def publish(self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table, name it ``<layer>_<name>`` for SQL in this session, and return it as stored."""

@@ -28,7 +28,7 @@ class StoredAggregate:
         self.warehouse = warehouse
         self.name = name
         self.aggregate = aggregate
-        self.table = warehouse.table("streamed", name, key, aggregate.schema.simpleString())
+        self.table = warehouse.keyed_table("streamed", name, key, aggregate.schema.simpleString())
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Follow the aggregate."""

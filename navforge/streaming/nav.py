@@ -21,7 +21,10 @@ from navforge.streaming.runner import start
 
 
 class CurrentFundNav:
-    """Keeps the table ``current`` at each fund's latest NAV on or before the run date."""
+    """Keeps the table ``current`` at each fund's latest NAV on or before the run date.
+
+    Rows dated later are kept. After a restart with a later run date, they count from their fund's next delivery on.
+    """
 
     LAYER = "streamed_fund_nav"
 
@@ -29,7 +32,7 @@ class CurrentFundNav:
         self.warehouse = warehouse
         self.run_date = run_date
         self.events = incremental.event_table(warehouse, self.LAYER)
-        self.current = warehouse.table(
+        self.current = warehouse.keyed_table(
             self.LAYER,
             "current_nav",
             ["fund_name"],
@@ -60,7 +63,7 @@ class ScaledCompanyNav:
         self.events = incremental.event_table(warehouse, self.LAYER)
         self.valuations = incremental.valuation_table(warehouse, self.LAYER)
         self.navs = incremental.nav_table(warehouse, self.LAYER)
-        self.mart = warehouse.table(
+        self.mart = warehouse.keyed_table(
             self.LAYER,
             "company_nav_scaled",
             ["company_id", "nav_date", "fund_name"],

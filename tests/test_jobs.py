@@ -10,7 +10,7 @@ from navforge.models import specs as model_specs
 from navforge.models.book import LAYERS, Book
 from navforge.plans import incremental, landing, refresh, restatement, specs, upsert
 from navforge.quality.queries import fund_nav_quarantined, store_failures
-from navforge.sources.tables import Table, Warehouse
+from navforge.sources.tables import KeyedTable, Table, Warehouse
 from navforge.streaming import queries as streams
 from navforge.streaming import specs as stream_specs
 from tests import odd_rows
@@ -27,15 +27,16 @@ def stop_before(monkeypatch):
     """Make the first attempt to write a table's second batch fail."""
 
     def arrange(method: str, table_name: str) -> None:
-        write = getattr(Table, method)
+        owner = KeyedTable if method == "merge" else Table
+        write = getattr(owner, method)
 
         def fail_once(table, rows, batch):
             if table.path.endswith(f"/{table_name}") and len(table.batches()) == 1:
-                monkeypatch.setattr(Table, method, write)
+                monkeypatch.setattr(owner, method, write)
                 raise Stopped
             return write(table, rows, batch)
 
-        monkeypatch.setattr(Table, method, fail_once)
+        monkeypatch.setattr(owner, method, fail_once)
 
     return arrange
 
@@ -176,6 +177,17 @@ def test_restatement_finishes_after_a_stop_between_log_and_mart(spark, awkward_d
     assert_matches_spec(mart, model_specs.FUND_NAV, awkward_dir)
 
 
+def test_each_restatement_starts_where_the_last_ended(spark, tmp_path, output):
+    def changes_after(amount: int | None, index: int, landed_at: datetime) -> list:
+        row = fund_row("F", "Valuation", "2021-01-31", amount, transaction_index=index, landed_at=landed_at)
+        log = restatement.fund_nav_restatement(spark, write_inputs(tmp_path, fund_data=[row]), output)
+        return log.select("change", "old_nav", "new_nav").collect()
+
+    assert changes_after(1, 1, datetime(2025, 6, 30, 23, 59, 59, 999999)) == []
+    assert changes_after(2, 2, datetime(2025, 7, 1)) == [("restated", 1, 2)]
+    assert changes_after(None, 3, datetime(2025, 7, 2)) == [("removed", 2, None)]
+
+
 @pytest.mark.parametrize(
     ("name", "method", "last_table"),
     [
@@ -202,7 +214,7 @@ def test_streams_ignore_arrival_order_batches_and_stops(spark, tmp_path, output,
 
 
 def test_a_stateful_stream_replays_a_batch_that_was_stored_but_not_acknowledged(spark, tmp_path, output, monkeypatch):
-    merge = Table.merge
+    merge = KeyedTable.merge
 
     def merge_then_stop(table, rows, batch):
         merge(table, rows, batch)
@@ -210,7 +222,7 @@ def test_a_stateful_stream_replays_a_batch_that_was_stored_but_not_acknowledged(
 
     data_dir = write_inputs(tmp_path / "in", company_data=[company_row("F", 1, "2021-01-31", 5)])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="Stopped"):
-        patched.setattr(Table, "merge", merge_then_stop)
+        patched.setattr(KeyedTable, "merge", merge_then_stop)
         streams.stream_quality_monitor(spark, data_dir, output)
     write_inputs(tmp_path / "in", company_data=[company_row("F", 2, "2021-01-31", 5)])
     assert streams.stream_quality_monitor(spark, data_dir, output).select("row_count").collect() == [(2,)]

@@ -66,7 +66,7 @@ def test_versions_are_thinned_out_before_they_are_shuffled(spark, explain, awkwa
 
 
 def test_a_merged_table_is_narrowed_to_the_wanted_keys_before_it_is_shuffled(spark, explain):
-    table = Warehouse(spark).table("facts", "numbers", ["id"])
+    table = Warehouse(spark).keyed_table("facts", "numbers", ["id"])
     for batch in range(2):
         table.merge(spark.range(100), batch)
     plan = explain(table.read(among=spark.range(3)))

@@ -39,6 +39,11 @@ def test_a_table_that_was_never_written_is_empty_only_if_its_schema_is_declared(
         warehouse.table("marts", "absent").read()
 
 
+def test_an_empty_partitioned_table_keeps_its_columns(spark, warehouse):
+    warehouse.publish("quality", "nothing", spark.range(0).withColumn("kind", F.lit("a")), partition_by=["kind"])
+    assert warehouse.table("quality", "nothing").read().columns == ["id", "kind"]
+
+
 def test_batches_apply_once_and_in_order(spark, warehouse):
     table = warehouse.table("raw", "numbers")
     table.append(spark.range(1), 3)
@@ -60,8 +65,8 @@ def test_merges_replace_remove_and_fold_into_snapshots(spark, warehouse, monkeyp
     ]
     for batch, changes in enumerate(batches):
         rows = frame(spark, changes, f"key string, n int, {DELETED} boolean")
-        warehouse.table("facts", "keyed", ["key"]).merge(rows, batch)
-    table = warehouse.table("facts", "keyed", ["key"])
+        warehouse.keyed_table("facts", "keyed", ["key"]).merge(rows, batch)
+    table = warehouse.keyed_table("facts", "keyed", ["key"])
     assert bag(table.read()) == bag([("a", 2), (None, 4)])
     assert bag(table.read(before=2)) == bag([("a", 2), ("b", 2), (None, 1)])
     assert len(table.folders()) == 2
@@ -71,7 +76,7 @@ def test_merges_replace_remove_and_fold_into_snapshots(spark, warehouse, monkeyp
 
 
 def test_a_merged_table_cannot_be_read_without_its_key(spark, warehouse):
-    warehouse.table("facts", "keyed", ["id"]).merge(spark.range(3), 0)
+    warehouse.keyed_table("facts", "keyed", ["id"]).merge(spark.range(3), 0)
     with pytest.raises(ValueError, match="key"):
         warehouse.table("facts", "keyed").read()
 
