@@ -8,6 +8,8 @@ from navforge.operators.joins import stack
 from navforge.operators.temporal import interval_join, to_intervals
 
 RATE_KEY = ("currency", "effective_date")
+# Rates change daily, so the interval join needs short periods, and lanes enough to keep eleven years of them apart.
+RATE_PERIOD_DAYS, RATE_LANES = 2, 2048
 
 
 def is_usable() -> Column:
@@ -37,7 +39,7 @@ def translate(fund_nav: DataFrame, fx_rates: DataFrame) -> DataFrame:
     dawn = F.expr("DATE '0001-01-01'")
     unquoted = rates.groupBy("currency").agg(dawn.alias("valid_from"), F.min("rate_date").alias("valid_to"))
     in_force = stack([to_intervals(rates, ["currency"], "effective_date"), unquoted])
-    return interval_join(in_force, fund_nav, [], "date", period_days=2, lanes=2048).select(
+    return interval_join(in_force, fund_nav, [], "date", RATE_PERIOD_DAYS, RATE_LANES).select(
         "fund_name",
         "date",
         "currency",

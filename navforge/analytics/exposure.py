@@ -108,9 +108,8 @@ def coinvestment_groups(holdings: DataFrame, funds: DataFrame) -> DataFrame:
     grouped = with_components(funds.select("fund_name").distinct(), "fund_name", links, "group_name")
     # All holders of a company are in one group, so it is counted at the first of them.
     first_held = holdings.groupBy("company_id").agg(F.min("fund_name").alias("fund_name")).groupBy("fund_name").count()
-    sizes = grouped.join(first_held, "fund_name", "left").groupBy("group_name").agg(
-        F.count("*").alias("group_funds"), F.coalesce(F.sum("count"), F.lit(0)).alias("group_companies")
-    )
+    counts = [F.count("*").alias("group_funds"), F.coalesce(F.sum("count"), F.lit(0)).alias("group_companies")]
+    sizes = grouped.join(first_held, "fund_name", "left").groupBy("group_name").agg(*counts)
     return lookup_join(grouped, sizes, ["group_name"])
 
 

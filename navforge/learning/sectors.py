@@ -46,10 +46,9 @@ def predict(model: DataFrame, company_clues: DataFrame, companies: DataFrame) ->
     evidence = lookup_join(matching(company_clues, companies, ["company_id"]), model, ["clue"])
     scores = evidence.groupBy("company_id", "sector").agg(F.sum("weight").alias("score"))
     behind = F.max("score").over(Window.partitionBy("company_id")) - F.col("score")
-    best = scores.withColumn("behind", behind).groupBy("company_id").agg(
-        F.min(F.struct("behind", "sector"))["sector"].alias("predicted_sector"),
-        (1 / F.sum(F.exp(-F.col("behind")))).alias("confidence"),
-    )
+    likeliest = F.min(F.struct("behind", "sector"))["sector"].alias("predicted_sector")
+    confidence = (1 / F.sum(F.exp(-F.col("behind")))).alias("confidence")
+    best = scores.withColumn("behind", behind).groupBy("company_id").agg(likeliest, confidence)
     return companies.join(best, "company_id", "left")
 
 

@@ -1,7 +1,6 @@
 """The wiring of the models: which is built from which."""
 
 from collections.abc import Callable
-from copy import copy
 from functools import cached_property, partial
 from typing import Self
 
@@ -34,7 +33,11 @@ class Book:
 
     def __init__(self, read: Callable[[str], DataFrame] = _no_input, **given: DataFrame):
         self.read = read
-        self.use(**given)
+        self.given = given
+        for name, rows in given.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise TypeError(f"There is no model named {name}")
+            setattr(self, name, rows)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -46,6 +49,10 @@ class Book:
         """The book over rows that are already staged."""
         return cls(stg_fund=stg_fund, fund_rows=stg_fund, stg_company=stg_company, company_rows=stg_company, **given)
 
+    def using(self, **given: DataFrame) -> Self:
+        """The same book with some more models given ready-made."""
+        return type(self)(self.read, **(self.given | given))
+
     def without_countries(self) -> Self:
         """The same book with staging that skips the country lookup, on which no check depends."""
         return self.from_staging(self.fund_rows, self.company_rows)
@@ -54,17 +61,9 @@ class Book:
         """The same book with its star schema computed into scratch space, for jobs that read those views often."""
         views = {name: self.model(name) for name in LAYERS["intermediate"]}
         stored = run_together(self.fund_rows.sparkSession, *[partial(materialize, view) for view in views.values()])
-        book = copy(self)
-        book.use(**dict(zip(views, stored, strict=True)))
-        book.use(valuation_versions=book.fct_company_valuation, latest_valuations=book.fct_company_valuation)
-        return book
-
-    def use(self, **given: DataFrame) -> None:
-        """Take models ready-made. Those that are already defined keep the inputs they had."""
-        for name, rows in given.items():
-            if not isinstance(getattr(type(self), name, None), cached_property):
-                raise TypeError(f"There is no model named {name}")
-            setattr(self, name, rows)
+        computed = dict(zip(views, stored, strict=True))
+        valuations = computed["fct_company_valuation"]
+        return self.using(**computed, valuation_versions=valuations, latest_valuations=valuations)
 
     def model(self, name: str) -> DataFrame:
         """A model by its name."""

@@ -67,9 +67,8 @@ def fund_nav(trail: DataFrame) -> DataFrame:
 
 def fund_nav_with_flows(trail: DataFrame, flow_types: Sequence[str], effect: str) -> DataFrame:
     """Fund NAV under another list of flow types, and in the column ``effect`` how far that moves it."""
-    return valued(trail).select("fund_name", "date", "nav", nav_counting(flow_types).alias("_nav")).select(
-        "fund_name", "date", F.col("_nav").alias("nav"), money.subtract("_nav", "nav").alias(effect)
-    )
+    both = valued(trail).withColumnRenamed("nav", "_usual").withColumn("nav", nav_counting(flow_types))
+    return both.select("fund_name", "date", "nav", money.subtract("nav", "_usual").alias(effect))
 
 
 def fund_nav_explained(trail: DataFrame) -> DataFrame:

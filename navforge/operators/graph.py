@@ -1,8 +1,8 @@
-"""Connected components, by alternating large-star and small-star steps.
+"""Graphs of nodes that share something, and their connected components.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never grows, and
-the number of passes grows only with the logarithm of the longest chain. Each step is written as an aggregate
-and a join, so that no task has to hold all the neighbours of a node.
+Components come from alternating large-star and small-star steps (Kiveris et al., "Connected Components in
+MapReduce and Beyond", 2014). The number of edges never grows, and in practice the number of passes is logarithmic
+in the longest chain. Each step is an aggregate and a join, so no task has to hold all the neighbours of a node.
 """
 
 from pyspark.sql import DataFrame
