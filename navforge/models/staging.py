@@ -40,7 +40,7 @@ def clean_fund(fund_data: DataFrame) -> DataFrame:
 def fund_cleaning() -> dict[str, Column]:
     """How each column of the fund extract is cleaned.
 
-    The index is rounded up: spreadsheets deliver it as a double, and dust on it marks a later version.
+    Spreadsheets deliver the index as a double. It is rounded up, so 1.0000003 ties with 2 and beats 1.
     """
     return {
         "fund_name": text.trim_name("fund_name"),

@@ -54,6 +54,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of all ``.csv`` and ``.txt`` files below a folder. Large files are read in parallel blocks.
 
     ``source_filename`` is the path from the folder down, and ``source_name`` the last extract named in that path.
+    A file that names neither extract gets an empty ``source_name``, and no job loads it.
     """
     files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.{csv,txt}")
     encoded_path = F.substr(F.col("_metadata.file_path"), F.lit(len(qualified_uri(spark, folder).rstrip("/")) + 2))
