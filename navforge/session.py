@@ -27,6 +27,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Jobs repeat the same staging steps in many queries and batches, which can then share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
+    # A row of streaming state per holding outgrows the heap, where Spark would otherwise keep it.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -52,11 +52,13 @@ def landed_file(name: str, source_name: str, lines: list[str]) -> list[dict]:
 
 
 def write_table(folder: Path, name: str, rows: list[dict]) -> None:
-    """Add one more file to an input table."""
+    """Add one more file to an input table. It stays hidden until it is complete, as a running stream requires."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     file = table / f"delivery-{len(list(table.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name])), file)
+    hidden = file.with_name(f".{file.name}")
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name])), hidden)
+    hidden.rename(file)
 
 
 def write_inputs(folder: Path, **tables: list[dict]) -> str:

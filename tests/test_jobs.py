@@ -1,6 +1,7 @@
 """Jobs that store things: exit statuses, reruns, and restarts after a stop."""
 
 from datetime import date, datetime
+from time import monotonic
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,11 +11,13 @@ from navforge.models import specs as model_specs
 from navforge.models.book import LAYERS, Book
 from navforge.plans import incremental, landing, refresh, restatement, specs, upsert
 from navforge.quality.queries import fund_nav_quarantined, store_failures
+from navforge.sources.extracts import stream_table
 from navforge.sources.tables import KeyedTable, Table, Warehouse
 from navforge.streaming import queries as streams
 from navforge.streaming import specs as stream_specs
+from navforge.streaming.nav import CurrentFundNav
 from tests import odd_rows
-from tests.builders import COMPANY_HEADER, FUND_HEADER, bag, company_row, fund_row, write_inputs
+from tests.builders import COMPANY_HEADER, FUND_HEADER, bag, company_row, fund_row, write_inputs, write_table
 from tests.compare import assert_matches_spec
 
 
@@ -236,3 +239,20 @@ def test_withdrawn_valuations_move_a_streamed_fund_back_and_then_remove_it(spark
     assert navs_after(fund_row("F", "Valuation", "2021-01-31", 1), fund_row("F", "Valuation", "2021-02-28", 2)) == [2]
     assert navs_after(fund_row("F", "Valuation", "2021-02-28", None, transaction_index=2)) == [1]
     assert navs_after(fund_row("F", "Valuation", "2021-01-31", None, transaction_index=2)) == []
+
+
+def test_a_polling_stream_follows_new_files_through_a_snapshot(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("navforge.sources.tables.MERGES_PER_SNAPSHOT", 2)
+    data_dir = write_inputs(tmp_path, fund_data=[fund_row("F", "Valuation", "2021-01-01", 100)])
+    job = CurrentFundNav(Warehouse(spark, output), date(2026, 4, 1))
+    query = job.start(stream_table(spark, data_dir, "fund_data"), every="100 milliseconds")
+    deadline = monotonic() + 180
+    try:
+        for calls in range(1, 4):
+            write_table(tmp_path, "fund_data", [fund_row("F", "Call", f"2021-02-0{calls}", 1)])
+            while job.current.read().where(f"nav = {100 + calls}").isEmpty():
+                assert not query.awaitTermination(0.2) and monotonic() < deadline
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert "snapshot" in job.events.folders()[0]
