@@ -40,17 +40,26 @@ def portfolio_daily(fund_nav: DataFrame, fund_sectors: DataFrame) -> DataFrame:
 
 
 def rollforward(trail: DataFrame) -> DataFrame:
-    """The capital account of each fund and quarter: opening NAV, cash moved, change in value and closing NAV."""
-    active, quarter = F.col("_active"), F.col("_quarter")
+    """The capital account of each fund and quarter: opening NAV, cash moved, change in value and closing NAV.
+
+    Each quarter with events is followed by the quiet ones up to the next, which open and close at its closing NAV.
+    """
+    active, quarter, has_nav = F.col("_active"), F.col("_quarter"), F.col("_latest").isNotNull()
     history = in_order(FUND, active)
-    accounts = (
-        trail.groupBy("fund_name", quarter_number("date").alias("_active"))
-        .agg(*[money.total(flow).alias(flow) for flow in ("calls", "distributions")], latest_nav().alias("_latest"))
-        .withColumn("_final", F.max(F.when(F.col("_latest").isNotNull(), active)).over(Window.partitionBy(FUND)))
+    active_quarters = trail.groupBy("fund_name", quarter_number("date").alias("_active")).agg(
+        money.total("calls").alias("calls"),
+        money.total("distributions").alias("distributions"),
+        latest_nav().alias("_latest"),
+    )
+    from_first_to_last_nav = (
+        active_quarters.withColumn("_final", F.max(F.when(has_nav, active)).over(Window.partitionBy(FUND)))
         .withColumn("_latest", F.last("_latest", ignorenulls=True).over(so_far(FUND, active)))
-        .where(F.col("_latest").isNotNull() & (active <= F.col("_final")))
-        .withColumns({"_opening": F.lag("_latest.nav").over(history), "_next": F.lead(active).over(history)})
-        .withColumn("_quarter", F.explode(F.sequence(active, F.coalesce(F.col("_next") - 1, active))))
+        .where(has_nav & (active <= F.col("_final")))
+    )
+    accounts = (
+        from_first_to_last_nav.withColumn("_opening", F.lag("_latest.nav").over(history))
+        .withColumn("_quiet_until", F.coalesce(F.lead(active).over(history) - 1, active))
+        .withColumn("_quarter", F.explode(F.sequence(active, "_quiet_until")))
     )
 
     def unless_quiet(value: str, otherwise: Column) -> Column:
@@ -76,22 +85,13 @@ def as_known(
     Covers the quarters from that of ``first`` to that of ``last``. ``fund_rows`` must still have ``landed_at``.
     """
     earliest, latest = quarter_number(F.lit(first)), quarter_number(F.lit(last))
-    in_time_for = quarter_number(F.date_sub(F.to_date("landed_at"), close_after_days))
-    versions = fund_rows.where(F.col("transaction_date").isNotNull()).select(
-        *EVENT_COLUMNS, F.greatest(earliest, in_time_for, quarter_number("transaction_date")).alias("_from")
-    )
-    versions = first_per_key(versions, [*EVENT_KEY, "_from"], event_precedence()).repartition("fund_name")
-    visible = _each_quarter(_until_overtaken(versions), latest)
-    ledgers = first_per_key(visible, [*EVENT_KEY, "_quarter"], event_precedence())
-    close = ["fund_name", "_quarter"]
-    known = nav_trail(ledgers, close).groupBy(close).agg(latest_nav().alias("_known"))
-
+    known = _known_at_closes(fund_rows, earliest, latest, close_after_days)
     in_force = to_intervals(fund_nav, FUND, "date").withColumns(
         {"_from": F.greatest(earliest, quarter_number("valid_from")), "_to": quarter_number("valid_to")}
     )
     final = _each_quarter(in_force, latest).select("fund_name", "_quarter", "nav")
     return (
-        stack([known.where(F.col("_known").isNotNull()), final])
+        stack([known, final])
         .groupBy("fund_name", quarter_end("_quarter").alias("quarter_end"))
         .agg(
             F.max("_known.date").alias("known_date"),
@@ -102,6 +102,20 @@ def as_known(
     )
 
 
+def _known_at_closes(fund_rows: DataFrame, earliest: Column, latest: Column, close_after_days: int) -> DataFrame:
+    """Give each close a ledger of the versions that it could see, and take that ledger's latest NAV as ``_known``."""
+    in_time_for = quarter_number(F.date_sub(F.to_date("landed_at"), close_after_days))
+    versions = fund_rows.where(F.col("transaction_date").isNotNull()).select(
+        *EVENT_COLUMNS, F.greatest(earliest, in_time_for, quarter_number("transaction_date")).alias("_from")
+    )
+    # With one version left per event and close, a fund's rows are limited by the calendar and can meet in one task.
+    versions = first_per_key(versions, [*EVENT_KEY, "_from"], event_precedence()).repartition("fund_name")
+    visible = _each_quarter(_until_overtaken(versions), latest)
+    ledgers = first_per_key(visible, [*EVENT_KEY, "_quarter"], event_precedence())
+    close = ["fund_name", "_quarter"]
+    return nav_trail(ledgers, close).groupBy(close).agg(latest_nav().alias("_known")).dropna()
+
+
 def _until_overtaken(versions: DataFrame) -> DataFrame:
     """Add ``_to``: the first quarter whose books hold a later valuation that is never withdrawn.
 

@@ -100,6 +100,7 @@ def test_landed_files_become_marts_and_a_bad_line_costs_only_itself(spark, tmp_p
     set_aside = spark.sql("SELECT source_filename, line_no FROM raw_company_data WHERE status = 'malformed'")
     assert bag(set_aside) == bag([("monday/company_data.csv", 3), ("tuesday/company_data.csv", 3)])
     assert main(["landing_to_nav", *inputs, "--strict"], spark) == 1
+    assert main(["ingest_csv_folder", inputs[0], "fund_data", "--strict"], spark) == 0
 
 
 def test_quarantined_and_valid_rows_make_up_the_staged_rows(spark, tmp_path, output):
