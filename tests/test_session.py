@@ -6,9 +6,11 @@ from navforge.session import get_session, run_together
 
 
 def test_defaults_give_way_to_settings_that_were_chosen(spark, configure):
-    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "1m"
-    configure({"spark.sql.autoBroadcastJoinThreshold": "77m"})
-    assert get_session().conf.get("spark.sql.autoBroadcastJoinThreshold") == "77m"
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    configure({setting: "77m"})
+    assert get_session().conf.get(setting) == "77m"
+    spark.conf.unset(setting)
+    assert get_session().conf.get(setting) == "1m"
 
 
 def test_a_failed_action_is_raised_only_after_the_others_have_ended(spark):
