@@ -8,7 +8,7 @@ in the longest chain. Each step is an aggregate and a join, so no task has to ho
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navforge.operators.joins import lookup_join
+from navforge.operators.joins import growing, lookup_join
 from navforge.sources.scratch import materialize
 
 
@@ -36,9 +36,11 @@ def shared_counts(members: DataFrame, node: str, via: str, tile_size: int = 500)
         F.pmod(F.xxhash64(node), blocks).alias("_own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
     )
-    rows = dealt.toDF(via, "a", "_row", "_column").repartition(via, "_row", "_column")
+    # Tiles are small but make many pairs. A stated number of partitions keeps Spark from merging them by size.
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = dealt.toDF(via, "a", "_row", "_column").repartition(partitions, via, "_row", "_column")
     columns = dealt.toDF(via, "b", "_column", "_row")
-    pairs = rows.join(columns, [via, "_row", "_column"]).where(F.col("a") < F.col("b"))
+    pairs = rows.join(growing(columns), [via, "_row", "_column"]).where(F.col("a") < F.col("b"))
     return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
