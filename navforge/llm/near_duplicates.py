@@ -24,6 +24,7 @@ from navforge.sources.scratch import materialize
 
 SKETCH = "n_shingles long, fingerprint binary, buckets array<long>"
 PART_SHINGLES = 250_000
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def near_duplicate_groups(
@@ -51,7 +52,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns."""
-    surplus = materialize(near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id"))
+    surplus = _ids(materialize(near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")))
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
@@ -77,7 +78,8 @@ def _near_links(docs: DataFrame, members: DataFrame, similarity: Similarity, par
     """The links of followers to their leaders, and those between all other documents that share a bucket."""
     shingles_of = batch_udf(lambda texts: _as_lists(shingle_sets(texts, similarity.shingle_words)), "array<long>")
     candidates = materialize(_with_leaders(members))
-    sets = docs.join(candidates, "doc_id", "left_semi").select("doc_id", shingles_of(F.col("text")).alias("shingles"))
+    texts = docs.join(_ids(candidates), "doc_id", "left_semi")
+    sets = texts.select("doc_id", shingles_of(F.col("text")).alias("shingles"))
     sets = materialize(sets.withColumn("size", F.size("shingles")))
 
     def confirm(residents: DataFrame, visitors: DataFrame) -> DataFrame:
@@ -111,5 +113,14 @@ def _with_leaders(members: DataFrame) -> DataFrame:
     )
 
 
+def _ids(stored: DataFrame) -> DataFrame:
+    """Ids to join with texts. Up to a counted limit they are sent to the texts, and beyond it both are shuffled.
+
+    Spark's own threshold looks at the ids alone, not at how much larger the texts are that it would shuffle instead.
+    """
+    ids = stored.select("doc_id")
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def _as_lists(hashes: list[np.ndarray]) -> pa.Array:
     return pa.array([row.view(np.int64) for row in hashes], pa.list_(pa.int64()))
