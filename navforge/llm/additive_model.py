@@ -48,7 +48,8 @@ class AdditiveModel:
     def to_json(self) -> str:
         """The model as text, for ``from_json``."""
         tables = [(term, table.tolist()) for term, table in self.tables.items()]
-        return json.dumps({"intercept": self.intercept, "edges": [row.tolist() for row in self.edges], "tables": tables})
+        edges = [row.tolist() for row in self.edges]
+        return json.dumps({"intercept": self.intercept, "edges": edges, "tables": tables})
 
     @classmethod
     def from_json(cls, text: str) -> "AdditiveModel":
@@ -81,8 +82,8 @@ def fit_additive_model(features: np.ndarray, labels: np.ndarray, boosting: Boost
         tables = {term: np.zeros(shape) for term, (_, shape) in layouts.items()}
         for _ in range(boosting.cycles):
             for term, (cells, shape) in layouts.items():
-                sums = histograms(cells, shape)
-                tree = _quadrants(sums, boosting.l2)[1] if term[1:] else _intervals(sums, boosting.tree_depth, boosting.l2)
+                sums, l2 = histograms(cells, shape), boosting.l2
+                tree = _quadrants(sums, l2)[1] if len(term) == 2 else _intervals(sums, boosting.tree_depth, l2)
                 tables[term] += boosting.learning_rate * tree
                 log_odds[:] += boosting.learning_rate * tree.ravel()[cells]
         return tables
@@ -111,7 +112,7 @@ def _bins(features: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
 
 
 def _cells(bins: np.ndarray, term: tuple[int, ...]) -> tuple[np.ndarray, ...]:
-    return tuple(bins[feature] // (PAIR_COARSENING if term[1:] else 1) for feature in term)
+    return tuple(bins[feature] // (PAIR_COARSENING if len(term) == 2 else 1) for feature in term)
 
 
 def _intervals(sums: np.ndarray, depth: int, l2: float) -> np.ndarray:

@@ -44,7 +44,13 @@ class Search:
     """The best k of a shard's integer vectors for each of some queries, leaving out scores below a query's floor."""
 
     def __init__(
-        self, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
+        self,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        floors: np.ndarray,
+        k: int,
     ) -> None:
         self.ids, self.vectors, self.query_ids, self.queries = ids, vectors, query_ids, queries
         self.directions = queries.astype(np.float64)

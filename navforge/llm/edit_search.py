@@ -115,8 +115,8 @@ class PatternIndex:
                 least = np.minimum(least, distances)
             fits = least <= pieces["group_budget"]
             ends, pieces = ends[fits], pieces[fits]
-            texts = np.searchsorted(offsets, ends) - 1
-            for text, pattern, start in np.stack([texts, pieces["pattern"], ends - pieces["end_in_pattern"]], 1).tolist():
+            likely = np.searchsorted(offsets, ends) - 1, pieces["pattern"], ends - pieces["end_in_pattern"]
+            for text, pattern, start in np.column_stack(likely).tolist():
                 starts[text, pattern].add(start)
         return starts
 

@@ -181,7 +181,9 @@ def _likely_article(blocks: list[Block], weights: list[int], rules: BlockRules)
             best = holder
     if best.end - best.start < len(blocks):
         return range(best.start, best.end)
-    paragraphs = [place for place, block in enumerate(blocks) if block.element.tag == "p" and block.element.parent is best]
+    paragraphs = [
+        place for place, block in enumerate(blocks) if block.element.tag == "p" and block.element.parent is best
+    ]
     if paragraphs and all(weights[place] for place in paragraphs):
         return range(paragraphs[0], paragraphs[-1] + 1)
     return range(0)

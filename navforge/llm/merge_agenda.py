@@ -50,7 +50,8 @@ class Merger:
         return mix(self.salts[places] ^ pieces.astype(np.uint64)) >> 32 >= self.threshold
 
     def _merge_in_step(self, starts: np.ndarray, ends: np.ndarray, height: int) -> None:
-        symbols, candidates, ranks, widths = self.symbols, self.candidates, self.vocabulary.ranks, self.vocabulary.widths
+        symbols, candidates = self.symbols, self.candidates
+        ranks, widths = self.vocabulary.ranks, self.vocabulary.widths
         spent = self.vocabulary.size << OFFSET_BITS
         offsets = np.arange(height, dtype=np.int32)[:, None]
         agenda = ranks[candidates[np.minimum(starts + offsets, ends - 1)]] << OFFSET_BITS | offsets
@@ -78,7 +79,8 @@ class Merger:
 
     def _merge_by_heap(self, start: int, end: int) -> None:
         """The same for one long stretch, where a matrix would take quadratic time."""
-        symbols, candidates, ranks, widths = self.symbols, self.candidates, self.vocabulary.ranks, self.vocabulary.widths
+        symbols, candidates = self.symbols, self.candidates
+        ranks, widths = self.vocabulary.ranks, self.vocabulary.widths
         none = self.vocabulary.none
         places = start + np.flatnonzero(candidates[start:end] < none)
         agenda = sorted(zip(ranks[candidates[places]].tolist(), places.tolist(), candidates[places].tolist()))

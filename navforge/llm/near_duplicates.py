@@ -92,8 +92,9 @@ def _near_links(docs: DataFrame, members: DataFrame, similarity: Similarity, par
 
     # A leader and its confirmed followers are one circle. The others form loose circles by their largest bucket.
     is_loose = F.col("resident").isNull() & (F.col("doc_id") != F.col("leader"))
-    circle = F.struct(is_loose.alias("is_loose"), F.when(is_loose, F.col("home")).otherwise(F.col("leader")).alias("id"))
-    circles = candidates.join(following, F.col("doc_id") == F.col("visitor"), "left").select("doc_id", circle.alias("circle"))
+    circle_id = F.when(is_loose, F.col("home")).otherwise(F.col("leader"))
+    circle = F.struct(is_loose.alias("is_loose"), circle_id.alias("id")).alias("circle")
+    circles = candidates.join(following, F.col("doc_id") == F.col("visitor"), "left").select("doc_id", circle)
     seated = members.join(circles, "doc_id")
     hosts = seated.select("bucket", F.col("circle").alias("host")).distinct()
     # Of two circles that meet, only one needs to visit the other, and a loose circle also visits itself.
@@ -105,7 +106,8 @@ def _near_links(docs: DataFrame, members: DataFrame, similarity: Similarity, par
 def _with_leaders(members: DataFrame) -> DataFrame:
     """``(doc_id, home, leader)``: a document's largest bucket, and its bucket mate that agrees with most others."""
     standing = members.groupBy("doc_id").agg(F.sum("crowd").alias("centrality"))
-    leaders = members.join(standing, "doc_id").groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("top"))
+    top = F.max(F.struct("centrality", "doc_id")).alias("top")
+    leaders = members.join(standing, "doc_id").groupBy("bucket").agg(top)
     return (
         lookup_join(members, leaders, ["bucket"])
         .groupBy("doc_id")

@@ -104,7 +104,9 @@ def spelled_like(surrogate: Column, mention: Column, kind: Column) -> Column:
     separators = F.split(F.regexp_replace(mention, _CALLING_CODE, ""), r"[A-Z\d]")
     laid_out = F.zip_with(separators, F.split(surrogate, ""), lambda gap, sign: F.concat_ws("", gap, sign))
     cased = F.zip_with(
-        F.split(mention, ""), F.split(surrogate, ""), lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+        F.split(mention, ""),
+        F.split(surrogate, ""),
+        lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
     return (
         F.when(kind == "email", F.array_join(cased, ""))

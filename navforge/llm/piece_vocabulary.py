@@ -108,7 +108,7 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     cuts = [(piece, cut) for piece in ids for cut in range(1, len(piece))]
     pairs = {(piece[cut - 1], piece[cut]): size for piece, cut in cuts}
     pairs |= {(piece[:cut], piece[cut:]): ids[piece] for piece, cut in cuts}
-    merges = {(ids[left], ids[right]): merged for (left, right), merged in pairs.items() if left in ids and right in ids}
+    merges = {(ids[left], ids[right]): piece for (left, right), piece in pairs.items() if left in ids and right in ids}
     return Vocabulary(
         size=size,
         prefix=" " if model.normalize("a").startswith(SPACE_MARK) else "",

@@ -75,6 +75,7 @@ def _scorer(model: AdditiveModel) -> Callable[[Column], Column]:
     def score(texts: pa.Array) -> pa.Array:
         features = measure(strings(texts), classes)
         weakest = np.argmin([*model.contributions(features).values(), np.full(len(features), np.inf)], axis=0)
-        return pa.StructArray.from_arrays([model.probabilities(features), names.take(weakest)], ["score", "weakest_term"])
+        columns = model.probabilities(features), names.take(weakest)
+        return pa.StructArray.from_arrays(columns, ["score", "weakest_term"])
 
     return batch_udf(score, "score double, weakest_term string")

@@ -34,7 +34,9 @@ GENERIC_DETECTORS = (
 )
 # Published token prefixes of code hosts, chat, payment and cloud services, and standard ways of carrying a secret.
 FORMAT_DETECTORS = (
-    Detector("service", r"(?=[gxsrA])(?<![\w-])(?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{20,}"),
+    Detector(
+        "service", r"(?=[gxsrA])(?<![\w-])(?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[\w-]{20,}"
+    ),
     Detector("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
     Detector("bearer", r"Bearer ([\w+/.=-]{20,})", 1),
     Detector("url_password", r"://[^\s/:@]++:([^\s/@]{6,}+)(?=@)", 1),
@@ -128,7 +130,8 @@ def _matches(text: Column, detector: Detector) -> Column:
     advances = F.zip_with(
         F.split(text, pattern), F.regexp_extract_all(text, pattern, 0), lambda gap, hit: F.length(gap) + F.length(hit)
     )
-    paired = F.arrays_zip(advances.alias("advance"), F.regexp_extract_all(text, pattern, detector.group).alias("secret"))
+    secrets = F.regexp_extract_all(text, pattern, detector.group)
+    paired = F.arrays_zip(advances.alias("advance"), secrets.alias("secret"))
 
     def describe(match: Column, place: Column) -> Column:
         return F.struct(
@@ -144,6 +147,6 @@ def _matches(text: Column, detector: Detector) -> Column:
 
 def _entropy(secret: Column) -> Column:
     """Shannon entropy in bits per character."""
-    signs = F.array_distinct(F.split(secret, ""))
-    shares = F.transform(signs, lambda sign: 1 - F.length(F.replace(secret, sign)) / F.greatest(F.length(secret), F.lit(1)))
+    signs, length = F.array_distinct(F.split(secret, "")), F.greatest(F.length(secret), F.lit(1))
+    shares = F.transform(signs, lambda sign: 1 - F.length(F.replace(secret, sign)) / length)
     return F.aggregate(shares, F.lit(0.0), lambda bits, share: bits - share * F.log2(share))

@@ -55,7 +55,8 @@ def replace_personal_data(
         .withColumn("kind", personal_data.kind_of(mention, given_names))
         .withColumn("entity", personal_data.entity_of(mention, kind))
     )
-    spelling = F.when(surrogate.startswith("["), surrogate).otherwise(personal_data.spelled_like(surrogate, mention, kind))
+    is_tag = surrogate.startswith("[")
+    spelling = F.when(is_tag, surrogate).otherwise(personal_data.spelled_like(surrogate, mention, kind))
     spellings = (
         lookup_join(mentions, assign_surrogates(mentions, key, given_names), ENTITY)
         .groupBy("number")
@@ -64,7 +65,8 @@ def replace_personal_data(
     rewritten = F.array_join(F.zip_with("gaps", "spellings", lambda gap, new: F.concat_ws("", gap, new)), "")
     row = F.col("row").withField(text, rewritten)
     row = row.withField(counter, F.size("mentions")) if counter else row
-    return docs.where(~is_personal).union(cut.join(spellings, "number", "left").select(row.alias("row")).select("row.*"))
+    changed = cut.join(spellings, "number", "left").select(row.alias("row")).select("row.*")
+    return docs.where(~is_personal).union(changed)
 
 
 def assign_surrogates(
@@ -79,7 +81,8 @@ def assign_surrogates(
     entities = materialize(entities.select(*ENTITY).distinct())
     kind, entity, seed = F.col("kind"), F.col("entity"), F.col("seed")
     is_given = kind == "given_name"
-    settled = [entities.where(is_given).withColumn("surrogate", personal_data.other_given_name(entity, key, given_names))]
+    other_name = personal_data.other_given_name(entity, key, given_names)
+    settled = [entities.where(is_given).withColumn("surrogate", other_name)]
     real = entities.select("kind", entity.alias("surrogate"))
     waiting = entities.where(~is_given)
     claims = Window.partitionBy("kind", "surrogate").orderBy(entity.asc_nulls_first())

@@ -42,7 +42,8 @@ def character_classes() -> np.ndarray:
             return "space"
         return "digit" if sign.isdigit() else "punctuation" if sign in PUNCTUATION else "symbol"
 
-    return np.array([CHARACTER_CLASSES.index(classify(chr(point))) for point in range(CLASSIFIED_CODE_POINTS)], np.uint8)
+    signs = map(chr, range(CLASSIFIED_CODE_POINTS))
+    return np.array([CHARACTER_CLASSES.index(classify(sign)) for sign in signs], np.uint8)
 
 
 def measure(texts: list[str], classes: np.ndarray) -> np.ndarray:

@@ -49,7 +49,7 @@ def top_inner_products(
         raise ValueError("k must be at least 1.")
     spark = vectors.sparkSession
     vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = (max(1, ceil(rows.count() / size)) for rows, size in ((vectors, shard_rows), (queries, block_rows)))
+    shards, blocks = max(1, ceil(vectors.count() / shard_rows)), max(1, ceil(queries.count() / block_rows))
     vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
     queries = queries.toDF("query_id", "query").withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

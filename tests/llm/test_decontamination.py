@@ -52,7 +52,8 @@ def test_search_finds_exactly_the_matches_within_budget(alphabet, error_rate):
 
     points, offsets = code_points(texts)
     found = list(PatternIndex(patterns, budgets).search(points, offsets))
-    assert expected and {(text, number, edits, end - offsets[text]) for text, number, edits, _, end in found} == expected
+    assert expected
+    assert {(text, number, edits, end - offsets[text]) for text, number, edits, _, end in found} == expected
     for _, number, edits, start, end in found:
         assert last_row(patterns[number], "".join(texts)[start:end], anchored=True)[-1] == edits
 

@@ -51,7 +51,8 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_text_is_decoded_and_spaced():
-    page = "<article><p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F642;&nbsp;un<b>bro</b>ken<!-- <p>no --><br>on<br> <br>next<p>1 < 2"
+    page = "<article><p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F642;&nbsp;un<b>bro</b>ken<!-- <p>no -->"
+    page += "<br>on<br> <br>next<p>1 < 2"
     assert main_text(page) == "a&b <i> é🙂 unbroken on\nnext\n1 < 2"
 
 
@@ -59,11 +60,11 @@ def test_an_article_without_stop_words_is_kept_whole():
     assert main_text(f"<ul>{MENU}</ul><article><p>{TAGS}<p>x | y</article>") == f"{TAGS}\nx | y"
 
 
-FRAGMENTS = "<p> </p> <div> </div> <li> <td> <tr> <h1> </h1> <article> <header> <main> <span> </span> <![x <!-- &#".split()
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> <tr> <h1> </h1> <article> <header> <main> <span> </span>".split()
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*FRAGMENTS, "<a href>", "</a>", "<br>", "<", "word", FIRST])))
+@given(st.lists(st.sampled_from([*FRAGMENTS, "<a href>", "</a>", "<br>", "<", "<![x", "<!--", "&#", "word", FIRST])))
 def test_any_tag_soup_gives_trimmed_lines(fragments):
     assert all(line == " ".join(line.split()) != "" for line in main_text("".join(fragments)).splitlines())
 

@@ -58,7 +58,7 @@ def test_groups_match_brute_force(spark, size, part_shingles):
 def test_dropping_among_odd_rows(spark):
     long = " ".join(f"w{place}" for place in range(300_000))
     other_ending = " ".join(f"{'wv'[place // 150_000]}{place}" for place in range(300_000))
-    kept = [(1, long), (3, other_ending), (4, "same"), (4, "same"), (None, "same"), (None, "same"), (6, None), (7, None)]
+    kept = [(1, long), (3, other_ending), (6, None), (7, None)] + [(4, "same"), (None, "same")] * 2
     docs = spark.createDataFrame([*kept, (2, f"{long} more"), (5, "SAME"), (5, "SAME")], DOCS)
     result = drop_near_duplicates(docs.selectExpr("*", "false AS kept", "0 AS bucket"))
     assert Counter(map(tuple, result.collect())) == Counter((*row, False, 0) for row in kept)

@@ -1,4 +1,4 @@
-"""Secret spans against Python's regular expressions, and verdicts by ownership. All secrets are made up for the test."""
+"""Secret spans against a plain search, and verdicts by ownership. All secrets are made up for the test."""
 
 import hashlib
 import re
@@ -31,7 +31,8 @@ def generic_spans(text: str) -> list[str]:
 
 def test_spans_match_a_plain_search(spark, tmp_path):
     random = Random(2)
-    parts = ["token", "API_KEY", "paſſword", "=", ": ", '"', " ", "\n", "🙂", "AKIA", "QWERTY123456", "0a1b2c3d" * 2, "x"]
+    parts = ["token", "API_KEY", "paſſword", "=", ": ", '"', " ", "\n", "🙂"]
+    parts += ["AKIA", "QWERTY123456", "0a1b2c3d" * 2, "x"]
     texts = ["".join(random.choices(parts, k=random.randint(0, 120))) for _ in range(400)]
     texts += [None, "", "token=token=12345678", "é " * 300_000 + "secret=abcdefgh " * 5_000, "f" * 500_000]
     rows = [(number, text, None, None) for number, text in enumerate(texts)]

@@ -67,7 +67,8 @@ def test_odd_rows_and_seeds(spark, vocabulary):
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS token_ids", "0 AS key")
 
     def by_id(frame, seed):
-        return {row.doc_id: row.token_ids for row in with_tokens(frame.where("doc_id < 5"), vocabulary, seed=seed).collect()}
+        encoded = with_tokens(frame.where("doc_id < 5"), vocabulary, seed=seed)
+        return {row.doc_id: row.token_ids for row in encoded.collect()}
 
     result = with_decoded_text(with_tokens(docs, vocabulary), vocabulary, output="decoded").collect()
     assert [(row.doc_id, row.decoded) for row in result] == rows and all(row.lossless for row in result)

@@ -83,7 +83,8 @@ def test_listed_rules_and_odd_rows(spark, mined):
 
 def test_a_frequent_url_with_many_tokens_does_not_explode(spark):
     wordy = "http://example.org/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
-    rules = mine_rules(spark.createDataFrame([(wordy, True), ("http://example.org/", False), (None, True)] * 20, LABELLED))
+    rows = [(wordy, True), ("http://example.org/", False), (None, True)] * 20
+    rules = mine_rules(spark.createDataFrame(rows, LABELLED))
     assert {(len(row.tokens), row.confidence) for row in rules.collect()} == {(1, 1.0)}
 
 

@@ -25,7 +25,8 @@ def test_many_shards_and_waves_with_ties_and_odd_rows(spark):
     random = np.random.default_rng(6)
     vectors = dict(enumerate(random.integers(-2, 3, (300, 4)).tolist(), -20))
     vectors |= {number: [2, 2, 1, 0] for number in range(300, 450)}
-    vectors |= {450: [], 455: [0, 0, 0, 0], 460: [3], 465: [1] * 5_000, 470: [0, 0, 0, 2**30 + 1], 475: [0, 0, 0, 2**30 + 3]}
+    vectors |= {450: [], 455: [0, 0, 0, 0], 460: [3], 465: [1] * 5_000}
+    vectors |= {470: [0, 0, 0, 2**30 + 1], 475: [0, 0, 0, 2**30 + 3]}
     unusable = [(500, None), (505, [1, None, 1, 1]), (None, [9, 9, 9, 9]), (300, [2, 2, 1, 0]), (460, [4])]
     rows = spark.createDataFrame([*vectors.items(), *unusable], VECTORS).selectExpr("*", "0 AS shard", "0 AS score")
 
@@ -44,7 +45,9 @@ def test_bounds_prune_clustered_vectors_and_a_shared_floor_prunes_more():
     random = np.random.default_rng(7)
     vectors = np.repeat(random.integers(-200, 200, (32, 16)), 128, axis=0) + random.integers(-5, 5, (4096, 16))
     ids, tree = np.arange(4096), build_tree(vectors, np.arange(4096), 32)
-    alone, informed = (Search(ids, vectors, ids[::50], vectors[::50], np.full(82, floor), 5) for floor in (NO_SCORE, 300_000))
+    alone, informed = (
+        Search(ids, vectors, ids[::50], vectors[::50], np.full(82, floor), 5) for floor in (NO_SCORE, 300_000)
+    )
     alone.run(tree)
     informed.run(tree)
     assert informed.pairs_scored < alone.pairs_scored < 0.4 * 82 * 4096
