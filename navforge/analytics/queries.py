@@ -8,7 +8,7 @@ from navforge.analytics import currency, estimates, exposure, performance, recon
 from navforge.models.book import Book
 from navforge.policy import FIRST_BUSINESS_DATE, REPORT_DATE
 from navforge.sources.extracts import read_table
-from navforge.sources.tables import Warehouse
+from navforge.sources.warehouse import Warehouse
 
 
 def fund_nav_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

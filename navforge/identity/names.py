@@ -11,11 +11,18 @@ from navforge.functions.text import plain_words
 
 # Closing words that give a fund's legal form or mark its main vehicle, and do not make it another fund.
 LEGAL_SUFFIXES = ("lp", "llp", "llc", "ltd", "limited", "partnership", "inc", "plc", "scs", "scsp", "sicav", "main")
-ROMAN_ONES = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
-ROMAN_NUMERALS = ["x" * (number // 10) + ROMAN_ONES[number % 10] for number in range(1, 40)]
-
-# What tells sibling funds apart: any number, and a closing letter.
-_SERIES_PART = r"[0-9]+|(?<= )\p{L}$"
+ROMAN_NUMERAL = "^(?=[ivx]|..)m{0,3}(?:c[md]|d?c{0,3})(?:x[cl]|l?x{0,3})(?:i[xv]|v?i{0,3})$"
+ROMAN_DIGITS = {"i": 1, "v": 5, "x": 10, "l": 50, "c": 100, "d": 500, "m": 1000}
+ROMAN_SUBTRACTIONS = ("iv", "ix", "xl", "xc", "cd", "cm")
+# The English words for numbers, from one up.
+CARDINALS = """one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
+    seventeen eighteen nineteen""".split()
+ORDINALS = """first second third fourth fifth sixth seventh eighth ninth tenth eleventh twelfth thirteenth fourteenth
+    fifteenth sixteenth seventeenth eighteenth nineteenth twentieth""".split()
+TENS = "ten twenty thirty forty fifty sixty seventy eighty ninety hundred".split()
+
+# What tells sibling funds apart: any number, and any letter after the first word that stands alone or ends a number.
+_SERIES_PART = r"[0-9]+|(?<=[ 0-9])\p{L}(?= |$)"
 _MARK = "#"
 
 
@@ -38,5 +45,11 @@ def series(name_form: ColumnOrName) -> Column:
 
 
 def _in_digits(word: Column) -> Column:
-    value = F.array_position(F.lit(ROMAN_NUMERALS), word)
-    return F.when(value > 0, value.cast("string")).otherwise(word)
+    # A digit that is subtracted was first added like the others, so it comes off twice.
+    worth = ROMAN_DIGITS | {pair: -2 * ROMAN_DIGITS[pair[0]] for pair in ROMAN_SUBTRACTIONS}
+    roman = sum(F.regexp_count(word, F.lit(letters)) * value for letters, value in worth.items())
+    spelled = [
+        F.when(word.isin(words), F.array_position(F.lit(words), word) * step)
+        for words, step in ((CARDINALS, 1), (ORDINALS, 1), (TENS, 10))
+    ]
+    return F.coalesce(F.coalesce(F.when(word.rlike(ROMAN_NUMERAL), roman), *spelled).cast("string"), word)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from navforge.identity import companies, funds, orphans
 from navforge.models.book import Book
 from navforge.session import run_together
-from navforge.sources.tables import Warehouse
+from navforge.sources.warehouse import Warehouse
 
 
 def company_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def fund_master_resolution(spark: SparkSession, data_dir: str, output: str | Non
     that the star schema loses to an unknown name are recovered.
     """
     book, warehouse = Book.open(spark, data_dir), Warehouse(spark, output)
-    issued = warehouse.table("master", "fund_ids", schema="fund_id string").read()
+    issued = warehouse.read("master", "fund_ids", schema="fund_id string")
     fund_ids = warehouse.publish("master", "fund_ids", funds.resolve_funds(book.fund_rows, book.company_rows, issued))
     mastered = Book(
         fund_rows=funds.keyed_by_fund_id(book.fund_rows, fund_ids),

@@ -5,10 +5,9 @@ A fund calls a share of its unfunded commitment that depends mostly on its stage
 error and is not moved by amounts in the wrong unit.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navforge.functions import money
@@ -20,11 +19,13 @@ MATURE_AFTER_YEARS = 4
 # A fund that calls no more than this share of its commitment in half a year is only collecting fees.
 FEES_PER_HALF_YEAR = 0.03
 SILENT_AFTER_DAYS = 90
-TRAINING_QUARTERS = 20
 
 
-def positions(trail: DataFrame, cut_off: date, months_back: Sequence[int] = (0,)) -> DataFrame:
-    """Where each fund with a commitment stood at the cut-off, or some months before it, and what it called next."""
+def positions(trail: DataFrame, cut_off: date, historical: bool = False) -> DataFrame:
+    """Where each fund with a commitment stood at the cut-off, and what it called next.
+
+    ``historical`` positions are taken instead at every quarter from its first commitment to a year before the cut-off.
+    """
     day, cut, calls, drawn = F.col("date"), F.col("cut_off"), F.col("calls"), F.col("_drawn")
     is_past = day <= cut
 
@@ -34,10 +35,14 @@ def positions(trail: DataFrame, cut_off: date, months_back: Sequence[int] = (0,)
 
     # A call that is negative or exceeds all commitments so far is a slip, and says nothing about what is left to call.
     is_credible = (calls > 0) & (calls <= money.total("commitments", so_far(["fund_name"], day)))
-    cuts = F.array(*[F.add_months(F.lit(cut_off), -months) for months in months_back])
+    first_commitment = F.min(F.when(F.col("commitments").isNotNull(), day))
+    oldest = F.ceil(F.months_between(F.lit(cut_off), "_opened")).cast("int")
+    months_back = F.when(oldest >= 12, F.sequence(F.lit(12), oldest, F.lit(3))) if historical else F.lit([0])
     balances = (
         trail.withColumn("_drawn", F.when(is_credible, calls))
-        .withColumn("cut_off", F.explode(cuts))
+        .withColumn("_opened", first_commitment.over(Window.partitionBy("fund_name")))
+        .withColumn("_months_back", F.explode(months_back))
+        .withColumn("cut_off", F.add_months(F.lit(cut_off), -F.col("_months_back")))
         .where(day <= F.add_months(cut, 12))
         .groupBy("fund_name", cut)
         .agg(
@@ -47,7 +52,7 @@ def positions(trail: DataFrame, cut_off: date, months_back: Sequence[int] = (0,)
             total_within(drawn, -6, 0).alias("drawn_lately"),
             money.total(F.when(is_past, drawn)).alias("drawn"),
             F.datediff(cut, F.max(F.when(is_past, day))).alias("silent_days"),
-            F.months_between(cut, F.min(F.when(F.col("commitments").isNotNull(), day))).alias("age_months"),
+            F.months_between(cut, first_commitment).alias("age_months"),
         )
     )
     committed, age = F.col("committed").cast("double"), F.col("age_months")
@@ -65,8 +70,7 @@ def positions(trail: DataFrame, cut_off: date, months_back: Sequence[int] = (0,)
 
 def fit(trail: DataFrame, cut_off: date) -> DataFrame:
     """The pacing curve, from the quarterly positions whose following year was over by the cut-off."""
-    months_back = range(12, 12 + 3 * TRAINING_QUARTERS, 3)
-    history = positions(trail.where(F.col("date") <= cut_off), cut_off, months_back).where(F.col("unfunded") > 0)
+    history = positions(trail.where(F.col("date") <= cut_off), cut_off, historical=True).where(F.col("unfunded") > 0)
     pace = F.greatest(F.lit(0.0), F.least(F.col("actual_calls") / F.col("unfunded"), F.lit(1.0)))
     return cohort_medians(history.withColumn("pace", pace), BANDS, "pace")
 

@@ -1,18 +1,18 @@
 """Peer groups of funds, by k-means on the sector mix of what they hold."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from navforge.functions import money
 from navforge.operators.joins import lookup_join
-from navforge.sources.scratch import materialize
+from navforge.operators.ranking import number_slices, sort_into_slices
+from navforge.sources.scratch import materialize, scratch_folder
 
 GROUPS = 8
 SEED = 17
-# Sectors are free text. The commonest get an axis each for clustering and any others share a last one.
-MAX_AXES = 64
 
 
 def sector_shares(valuations: DataFrame, company_sectors: DataFrame) -> DataFrame:
@@ -57,12 +57,24 @@ def peer_groups(shares: DataFrame, groups: int = GROUPS) -> DataFrame:
 
 
 def _cluster(shares: DataFrame, groups: int) -> DataFrame:
-    axes = [row.sector for row in shares.groupBy("sector").count().orderBy(F.desc("count"), "sector").take(MAX_AXES)]
-    if not axes:
+    axes = number_slices(sort_into_slices(shares.select("sector").distinct(), ["sector"]), [])
+    dimensions = axes.count()
+    if not dimensions:
         return shares.select("fund_name", F.lit(0).alias("peer_group"))
-    on_axis = [*[F.col("sector") == sector for sector in axes], ~F.col("sector").isin(axes)]
     # Rounding makes equal mixes the very same point, whatever the size of the funds.
-    profile = F.array(*[F.round(F.sum(F.when(is_on, F.col("share")).otherwise(0.0)), 9) for is_on in on_axis])
-    profiles = shares.groupBy("fund_name").agg(array_to_vector(profile).alias("features"))
+    entry = F.struct((F.col("position") - 1).cast("int").alias("axis"), F.round("share", 9).alias("share"))
+    entries = F.sort_array(F.collect_list(entry))
+    sparse = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(dimensions).alias("size"),
+        entries["axis"].alias("indices"),
+        entries["share"].alias("values"),
+    )
+    # No SQL function makes a sparse vector, but these fields are how Parquet holds one.
+    spark = shares.sparkSession
+    path = f"{scratch_folder(spark)}/profiles"
+    placed = lookup_join(shares.fillna(0, "share"), axes, ["sector"])
+    placed.groupBy("fund_name").agg(sparse.alias("features")).write.parquet(path)
+    profiles = spark.read.schema(StructType().add("fund_name", "string").add("features", VectorUDT())).parquet(path)
     model = KMeans(k=groups, seed=SEED, maxIter=30, tol=2e-3, predictionCol="peer_group").fit(profiles)
     return model.transform(profiles).select("fund_name", "peer_group")

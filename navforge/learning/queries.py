@@ -14,7 +14,7 @@ from navforge.models.book import Book
 from navforge.policy import REPORT_DATE
 from navforge.session import run_together
 from navforge.sources.scratch import materialize
-from navforge.sources.tables import Warehouse
+from navforge.sources.warehouse import Warehouse
 
 LAYER = "learning"
 TRAINING_CUT_OFF = date(2024, 12, 31)
@@ -98,4 +98,4 @@ def ledger_anomaly_model(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _stored(spark: SparkSession, output: str, name: str) -> DataFrame:
-    return Warehouse(spark, output).table(LAYER, name).read()
+    return Warehouse(spark, output).read(LAYER, name)

@@ -7,7 +7,7 @@ is joined rather than held in memory, and why no clue has to be hashed away.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navforge.operators.joins import lookup_join, matching
+from navforge.operators.joins import lookup_join, matching, stack
 
 # How many companies of the usual mix of sectors each clue is assumed to have been seen with already.
 SMOOTHING = 5.0
@@ -42,21 +42,43 @@ def fit(company_clues: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def predict(model: DataFrame, company_clues: DataFrame, companies: DataFrame) -> DataFrame:
-    """Add the likeliest sector and its probability to companies. Both are null only if the model is empty."""
-    evidence = lookup_join(matching(company_clues, companies, ["company_id"]), model, ["clue"])
-    scores = evidence.groupBy("company_id", "sector").agg(F.sum("weight").alias("score"))
-    behind = F.max("score").over(Window.partitionBy("company_id")) - F.col("score")
-    likeliest = F.min(F.struct("behind", "sector"))["sector"].alias("predicted_sector")
-    confidence = (1 / F.sum(F.exp(-F.col("behind")))).alias("confidence")
-    best = scores.withColumn("behind", behind).groupBy("company_id").agg(likeliest, confidence)
+    """Add the likeliest sector and its probability to companies. Both are null only if the model is empty.
+
+    Clues only ever raise a score, so the likeliest sector is one that a company's clues point to or else the
+    commonest. Only those are scored, and all others enter the probability together, by their priors.
+    """
+    priors = _priors(model)
+    commonest, all_priors = priors.agg(_commonest(), F.sum(F.exp("prior"))).first()
+    own_clues = matching(company_clues.where(F.col("clue") != ANY_COMPANY), companies, ["company_id"])
+    fallback = companies.select("company_id", F.lit(commonest).cast("string").alias("sector"), F.lit(0).alias("weight"))
+    evidence = stack([lookup_join(own_clues, model, ["clue"]), fallback]).groupBy("company_id", "sector")
+    scores = lookup_join(evidence.agg(F.sum("weight").alias("weight")), priors, ["sector"])
+    score, top = F.col("prior") + F.col("weight"), F.col("top")
+    unscored = F.greatest(F.lit(all_priors) - F.sum(F.exp("prior")), F.lit(0.0)) * F.exp(-F.max(top))
+    best = (
+        scores.withColumn("top", F.max(score).over(Window.partitionBy("company_id")))
+        .groupBy("company_id")
+        .agg(
+            F.min(F.struct(top - score, "sector"))["sector"].alias("predicted_sector"),
+            (1 / (F.sum(F.exp(score - top)) + unscored)).alias("confidence"),
+        )
+    )
     return companies.join(best, "company_id", "left")
 
 
 def evaluate(model: DataFrame, predictions: DataFrame) -> DataFrame:
     """Accuracy on the companies with a ``known_sector``, beside that of always guessing the commonest one."""
-    commonest = model.where(F.col("clue") == ANY_COMPANY).orderBy(F.desc("weight"), "sector").first()
-    guesses = {"accuracy": F.col("predicted_sector"), "baseline_accuracy": F.lit(commonest and commonest.sector)}
+    commonest = _priors(model).agg(_commonest()).first()[0]
+    guesses = {"accuracy": F.col("predicted_sector"), "baseline_accuracy": F.lit(commonest)}
     return predictions.agg(
         F.count("known_sector").alias("held_out"),
         *[F.avg((guess == F.col("known_sector")).cast("int")).alias(name) for name, guess in guesses.items()],
     )
+
+
+def _priors(model: DataFrame) -> DataFrame:
+    return model.where(F.col("clue") == ANY_COMPANY).select("sector", F.col("weight").alias("prior"))
+
+
+def _commonest() -> Column:
+    return F.min(F.struct(-F.col("prior"), "sector"))["sector"]

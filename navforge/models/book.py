@@ -1,22 +1,27 @@
 """The wiring of the models: which is built from which."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import UTC, datetime
 from functools import cached_property, partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from navforge.models import company_nav, dimensions, fund_nav, staging, star
+from navforge.models.lineage import LAYER_OF, STORED_MODELS
 from navforge.session import run_together
-from navforge.sources.extracts import read_table, spread
+from navforge.sources.extracts import read_table
+from navforge.sources.files import exists
 from navforge.sources.schemas import COMPANY_DATA, FUND_DATA
 from navforge.sources.scratch import materialize
+from navforge.sources.warehouse import Warehouse
 
-# The published models, by layer.
-LAYERS = {
-    "staging": ("stg_fund", "stg_company"),
-    "intermediate": ("dim_fund", "dim_company", "bridge_fund_company", "fct_fund_event", "fct_company_valuation"),
-    "marts": ("fund_nav", "company_nav_ownership", "company_nav_scaled"),
+# The unpublished steps for which a stored model serves just as well.
+STEPS = {
+    "stg_fund": ("fund_rows",),
+    "stg_company": ("company_rows",),
+    "fct_company_valuation": ("valuation_versions", "latest_valuations"),
 }
 
 
@@ -41,13 +46,26 @@ class Book:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The book over the tables of an input folder."""
+        """The book over the extracts in a folder or, if it has none, over the models that were published there."""
+        warehouse = Warehouse(spark, data_dir)
+        has_extracts = any(exists(spark, f"{data_dir}/{name}.parquet") for name in (FUND_DATA, COMPANY_DATA))
+        if not has_extracts and warehouse.current_folder("staging", "stg_fund"):
+            return cls.published(warehouse)
         return cls(partial(read_table, spark, data_dir))
 
     @classmethod
-    def from_staging(cls, stg_fund: DataFrame, stg_company: DataFrame, **given: DataFrame) -> Self:
+    def published(cls, warehouse: Warehouse, names: Collection[str] = STORED_MODELS) -> Self:
+        """The book over stored models. Raises ``NotPublishedError`` if one of them is missing."""
+        return cls().using_stored(**{name: warehouse.read(LAYER_OF[name], name) for name in names})
+
+    @classmethod
+    def from_staging(cls, stg_fund: DataFrame, stg_company: DataFrame) -> Self:
         """The book over rows that are already staged."""
-        return cls(stg_fund=stg_fund, fund_rows=stg_fund, stg_company=stg_company, company_rows=stg_company, **given)
+        return cls().using_stored(stg_fund=stg_fund, stg_company=stg_company)
+
+    def using_stored(self, **stored: DataFrame) -> Self:
+        """The same book with stored models, which also stand in for the steps that lead up to them."""
+        return self.using(**stored, **{step: rows for name, rows in stored.items() for step in STEPS.get(name, ())})
 
     def using(self, **given: DataFrame) -> Self:
         """The same book with some more models given ready-made."""
@@ -57,13 +75,10 @@ class Book:
         """The same book with staging that skips the country lookup, on which no check depends."""
         return self.from_staging(self.fund_rows, self.company_rows)
 
-    def with_star_computed(self) -> Self:
-        """The same book with its star schema computed into scratch space, for jobs that read those views often."""
-        views = {name: self.model(name) for name in LAYERS["intermediate"]}
-        stored = run_together(self.fund_rows.sparkSession, *[partial(materialize, view) for view in views.values()])
-        computed = dict(zip(views, stored, strict=True))
-        valuations = computed["fct_company_valuation"]
-        return self.using(**computed, valuation_versions=valuations, latest_valuations=valuations)
+    def with_computed(self, names: Collection[str]) -> Self:
+        """The same book with some views computed into scratch space, for jobs that read them often."""
+        stored = run_together(self.fund_rows.sparkSession, *[partial(materialize, self.model(name)) for name in names])
+        return self.using_stored(**dict(zip(names, stored, strict=True)))
 
     def model(self, name: str) -> DataFrame:
         """A model by its name."""
@@ -100,13 +115,18 @@ class Book:
         """``stg_company`` short of the country lookup."""
         return staging.clean_company(self.company_data)
 
+    @cached_property
+    def ingested_at(self) -> Column:
+        """The time of the load, which both staging models share."""
+        return F.lit(datetime.now(UTC))
+
     @cached_property
     def stg_fund(self) -> DataFrame:
-        return staging.stage(staging.clean_fund(spread(self.fund_data)), self.country_lookup)
+        return staging.stage(self.fund_rows, self.country_lookup, self.ingested_at)
 
     @cached_property
     def stg_company(self) -> DataFrame:
-        return staging.stage(staging.clean_company(spread(self.company_data)), self.country_lookup)
+        return staging.stage(self.company_rows, self.country_lookup, self.ingested_at)
 
     @cached_property
     def dim_fund(self) -> DataFrame:
@@ -159,7 +179,9 @@ class Book:
 
     @cached_property
     def company_nav_ownership(self) -> DataFrame:
-        return company_nav.by_ownership(self.latest_valuations, self.fund_ownership)
+        # The reporting dates come from the winners too, so both sides of the join share one scan and one shuffle.
+        dated = self.latest_valuations.where(F.col("valuation_date").isNotNull())
+        return company_nav.by_ownership(dated, self.using(valuation_versions=dated).fund_ownership)
 
     @cached_property
     def company_nav_scaled(self) -> DataFrame:

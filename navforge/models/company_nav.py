@@ -7,7 +7,7 @@ from navforge.functions import money
 from navforge.models.fund_nav import amount_of
 from navforge.models.star import HOLDING
 from navforge.operators.allocation import apportion
-from navforge.operators.joins import growing, lookup_join, stack
+from navforge.operators.joins import lookup_join, stack
 from navforge.operators.temporal import asof_join, in_order, interval_join, interval_totals, so_far, to_intervals
 from navforge.policy import COMMITMENT, STALE_AFTER_DAYS
 
@@ -63,7 +63,7 @@ def by_ownership(valuations: DataFrame, ownership: DataFrame) -> DataFrame:
     )
     in_force = to_intervals(per_name, ["company_name", "fund_name"], "valuation_date")
     shares = ownership.select("fund_name", F.col("asof_date").alias("nav_date"), "ownership_pct")
-    return interval_join(in_force, growing(shares), ["fund_name"], "nav_date").select(
+    return interval_join(in_force, shares, ["fund_name"], "nav_date").select(
         "fund_name",
         "company_name",
         "nav_date",
@@ -87,10 +87,10 @@ def scaled(valuations: DataFrame, fund_nav: DataFrame) -> DataFrame:
     )
     navs = fund_nav.select("fund_name", F.col("date").alias("nav_date"), F.col("nav").alias("fund_nav"))
     totals = companies.groupBy(*FUND_DATE).agg(F.try_sum("company_valuation").alias("total_company_valuation"))
-    factors = navs.join(growing(totals.where(F.col("total_company_valuation") != 0)), list(FUND_DATE)).withColumn(
+    factors = navs.join(totals.where(F.col("total_company_valuation") != 0), list(FUND_DATE)).withColumn(
         "scale_pct", money.divide("fund_nav", "total_company_valuation")
     )
-    return lookup_join(companies, growing(factors), FUND_DATE).withColumn(
+    return lookup_join(companies, factors, FUND_DATE).withColumn(
         "company_nav", money.multiply("company_valuation", "scale_pct")
     )
 
@@ -114,7 +114,7 @@ def scaled_carried(valuations: DataFrame, fund_nav: DataFrame, max_age_days: int
         .where(F.col("total") != 0)
         .select("fund_name", F.col("date").alias("nav_date"), money.divide("nav", "total").alias("scale_pct"))
     )
-    return interval_join(counting, growing(factors), ["fund_name"], "nav_date").select(
+    return interval_join(counting, factors, ["fund_name"], "nav_date").select(
         "fund_name",
         "company_id",
         "nav_date",

@@ -5,12 +5,12 @@ Those that are stored take an ``output`` folder and return the table as written.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navforge.models import company_nav, staging
+from navforge.models import company_nav, history, staging
 from navforge.models import fund_nav as nav_rules
 from navforge.models.book import Book
 from navforge.policy import CASH_FLOW_TYPES, COMMITMENT
 from navforge.sources.extracts import read_country_csv
-from navforge.sources.tables import Warehouse, publish_view
+from navforge.sources.warehouse import Warehouse, publish_view
 
 
 def load_country_seed(spark: SparkSession, country_csv: str, output: str | None = None) -> DataFrame:
@@ -55,6 +55,13 @@ def fct_company_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view("intermediate", "fct_company_valuation", Book.open(spark, data_dir).fct_company_valuation)
 
 
+def company_valuation_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every state of each company valuation with the time during which it counted."""
+    book = Book.open(spark, data_dir)
+    periods = history.valuation_history(book.company_rows, book.fund_rows)
+    return Warehouse(spark, output).publish("history", "company_valuation", periods)
+
+
 def fund_nav(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each fund's NAV on every event date: its latest valuation plus calls and distributions since."""
     return Warehouse(spark, output).publish("marts", "fund_nav", Book.open(spark, data_dir).fund_nav)

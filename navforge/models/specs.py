@@ -257,3 +257,31 @@ FUND_SIZE_HISTORY = spec(
         fund_size IS DISTINCT FROM lag(fund_size) OVER (PARTITION BY fund_name ORDER BY transaction_date)
     """,
 )
+
+COMPANY_VALUATION_HISTORY = spec(
+    """
+    SELECT fund_name, company_id, valuation_date, (row_number() OVER timeline)::INT AS version, state.company_name,
+           state.valuation_amount, landed_at AS known_from, lead(landed_at) OVER timeline AS known_to
+    FROM changes WINDOW timeline AS (PARTITION BY fund_name, company_id, valuation_date ORDER BY landed_at)
+    """,
+    dim_fund=DIM_FUND,
+    versions=f"""
+        SELECT {trim("c.fund_name")} AS fund_name, company_id, transaction_date AS valuation_date, transaction_index,
+               {trim("company_name")} AS company_name, {to_money("transaction_amount")} AS valuation_amount, landed_at
+        FROM company_data c
+        WHERE {label("transaction_type")} = 'Valuation' AND company_id IS NOT NULL AND c.company_name IS NOT NULL
+          AND {trim("c.fund_name")} IN (SELECT fund_name FROM dim_fund)
+    """,
+    states="""
+        SELECT DISTINCT ON (a.fund_name, a.company_id, a.valuation_date, a.landed_at)
+               a.fund_name, a.company_id, a.valuation_date, a.landed_at,
+               {company_name: v.company_name, valuation_amount: v.valuation_amount} AS state
+        FROM versions a JOIN versions v ON a.fund_name = v.fund_name AND a.company_id = v.company_id
+            AND a.valuation_date IS NOT DISTINCT FROM v.valuation_date AND v.landed_at <= a.landed_at
+        ORDER BY v.transaction_index DESC NULLS LAST, v.valuation_amount DESC NULLS LAST, v.company_name
+    """,
+    changes="""
+        FROM states QUALIFY state IS DISTINCT FROM
+            lag(state) OVER (PARTITION BY fund_name, company_id, valuation_date ORDER BY landed_at)
+    """,
+)

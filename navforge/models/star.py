@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navforge.functions import money
 from navforge.functions.text import surrogate_key
 from navforge.operators.dedup import first_per_key
 from navforge.operators.joins import matching
@@ -11,6 +12,7 @@ from navforge.policy import VALUATION
 EVENT_KEY = ("transaction_date", "fund_name", "transaction_type")
 EVENT_COLUMNS = ("fund_name", "transaction_date", "transaction_type", "transaction_index", "transaction_amount")
 VALUATION_KEY = ("company_id", "valuation_date", "fund_name")
+VALUATION_VALUES = ("company_name", "valuation_date", "transaction_index", "valuation_amount")
 HOLDING = ("company_id", "fund_name")
 
 
@@ -29,6 +31,13 @@ def valuation_precedence() -> list[Column]:
     return [F.desc_nulls_last("transaction_index"), F.desc_nulls_last("valuation_amount"), F.asc("company_name")]
 
 
+def valuation_standing(*ahead: Column) -> Column:
+    """The same order as a value whose minimum wins, for where a sort cannot be used. It holds the version itself."""
+    index, amount = F.col("transaction_index"), F.col("valuation_amount")
+    precedence = [index.isNull(), F.bitwise_not(index), amount.isNull(), money.negate(amount)]
+    return F.struct(*ahead, *precedence, *VALUATION_VALUES)
+
+
 def dim_fund(fund_rows: DataFrame) -> DataFrame:
     """Each fund once for every size it was reported with."""
     return fund_rows.select("fund_name", "fund_size").distinct().select(fund_sk(), "*")
@@ -59,8 +68,8 @@ def fct_fund_event(fund_rows: DataFrame) -> DataFrame:
     return latest_events(fund_rows).select(fund_sk(), "*").drop("transaction_index")
 
 
-def valuation_versions(company_rows: DataFrame) -> DataFrame:
-    """Every delivered version of a valuation that names its fund and company."""
+def valuation_versions(company_rows: DataFrame, *further: str) -> DataFrame:
+    """Every delivered version of a valuation that names its fund and company, with any ``further`` columns."""
     return identified(company_rows.where(F.col("transaction_type") == VALUATION)).select(
         "fund_name",
         "company_id",
@@ -68,6 +77,7 @@ def valuation_versions(company_rows: DataFrame) -> DataFrame:
         F.col("transaction_date").alias("valuation_date"),
         "transaction_index",
         F.col("transaction_amount").alias("valuation_amount"),
+        *further,
     )
 
 

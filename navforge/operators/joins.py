@@ -20,11 +20,6 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.select(key.alias("_key"), *values), key == F.col("_key"), how).drop("_key")
 
 
-def growing(lookup: DataFrame) -> DataFrame:
-    """Mark the smaller side of a join when both sides grow with the data: hash it per partition, broadcast neither."""
-    return lookup.hint("shuffle_hash")
-
-
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``."""
     return lookup_join(rows, others.select(*keys).distinct(), keys, "left_semi")
@@ -54,3 +49,12 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     values = F.struct(*[name for name in new.columns if name not in keys])
     paired = old.select(key, values.alias("old")).join(new.select(key, values.alias("new")), "_key", "full")
     return paired.where(~F.col("old").eqNullSafe(F.col("new"))).select("_key.*", "old", "new")
+
+
+def surplus_counts(left: DataFrame, right: DataFrame, more_left: str, more_right: str) -> DataFrame:
+    """Each row that two tables hold unequally often, with how many more copies either side has. Nulls match nulls."""
+    signed = stack([left.withColumn("_side", F.lit(1)), right.withColumn("_side", F.lit(-1))])
+    balance = F.col("_balance")
+    unequal = signed.groupBy(*left.columns).agg(F.sum("_side").alias("_balance")).where(balance != 0)
+    surplus = {more_left: F.greatest(balance, F.lit(0)), more_right: F.greatest(-balance, F.lit(0))}
+    return unequal.withColumns(surplus).drop("_balance")

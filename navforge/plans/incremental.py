@@ -4,8 +4,6 @@ Each step reads its table as it stood before the batch and writes at most once f
 between two steps can therefore be applied again: finished steps return what they stored, the others catch up.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,8 @@ from navforge.functions import money
 from navforge.models import star
 from navforge.operators.dedup import first_per_key, outranking
 from navforge.operators.joins import differences
-from navforge.sources.tables import DELETED, KeyedTable, Warehouse
+from navforge.sources.tables import DELETED, KeyedTable
+from navforge.sources.warehouse import Warehouse
 
 VALUATION_VERSION = (
     "fund_name string, company_id bigint, company_name string, valuation_date date, transaction_index bigint, "
@@ -21,14 +20,9 @@ VALUATION_VERSION = (
 )
 
 
-def arrival() -> Column:
-    """When a row landed, in microseconds since the year 1. As a batch number it makes a high-water mark."""
-    return F.expr("CAST(CAST(landed_at - TIMESTAMP_NTZ '0001-01-01' AS DECIMAL(18,6)) * 1000000 AS BIGINT)")
-
-
-def first_arrival_on(day: date) -> int:
-    """The ``arrival`` of a row that landed at the very start of a day."""
-    return (day - date.min) // timedelta(microseconds=1)
+def by_fund_and(day: str) -> dict[str, str]:
+    """The partitioning under which a batch opens only the funds and years that it touches."""
+    return {"bucket_by": "fund_name", "year_of": day}
 
 
 def event_table(warehouse: Warehouse, layer: str) -> KeyedTable:
@@ -37,19 +31,21 @@ def event_table(warehouse: Warehouse, layer: str) -> KeyedTable:
         "fund_name string, transaction_date date, transaction_type string, transaction_index bigint, "
         "transaction_amount decimal(38,9), inserted_batch int, updated_batch int"
     )
-    return warehouse.keyed_table(layer, "fct_fund_event", star.EVENT_KEY, schema)
+    return warehouse.keyed_table(layer, "fct_fund_event", star.EVENT_KEY, schema, **by_fund_and("transaction_date"))
 
 
 def valuation_table(warehouse: Warehouse, layer: str) -> KeyedTable:
     """The stored company valuation fact. Each row notes the ``last_change`` made to it and its effect in dollars."""
     schema = f"{VALUATION_VERSION}, last_change string, amount_change decimal(38,9)"
-    return warehouse.keyed_table(layer, "fct_company_valuation", star.VALUATION_KEY, schema)
+    return warehouse.keyed_table(
+        layer, "fct_company_valuation", star.VALUATION_KEY, schema, **by_fund_and("valuation_date")
+    )
 
 
 def nav_table(warehouse: Warehouse, layer: str) -> KeyedTable:
     """The stored fund NAV mart."""
     schema = "fund_name string, date date, nav decimal(38,9)"
-    return warehouse.keyed_table(layer, "fund_nav", ("date", "fund_name"), schema)
+    return warehouse.keyed_table(layer, "fund_nav", ("date", "fund_name"), schema, **by_fund_and("date"))
 
 
 def merge_events(table: KeyedTable, fund_rows: DataFrame, batch: int, label: int | None = None) -> DataFrame:
@@ -89,4 +85,4 @@ def replace_groups(table: KeyedTable, groups: DataFrame, rows: DataFrame, batch:
 def _winners(table: KeyedTable, versions: DataFrame, precedence: list[Column], batch: int) -> DataFrame:
     """The versions that beat both the rest of their batch and the stored row. A repeat only ties, and so loses."""
     best = first_per_key(versions, table.key, precedence)
-    return outranking(best, table.read(before=batch, among=best.select(table.key)), table.key, precedence)
+    return outranking(best, table.read(before=batch, among=versions.select(table.key)), table.key, precedence)

@@ -1,18 +1,19 @@
 """Jobs that start from landed CSV files."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.models.book import Book
-from navforge.operators.joins import differences, matching
+from navforge.operators.joins import differences, matching, stack
 from navforge.plans.refresh import publish_models
 from navforge.session import run_together
 from navforge.sources.extracts import read_country_csv, read_table
-from navforge.sources.landing import Records, parse_records, read_landing_folder
+from navforge.sources.landing import LandingFolder, Records, parse_records
 from navforge.sources.schemas import COMPANY_DATA, FUND_DATA
-from navforge.sources.tables import Warehouse
+from navforge.sources.warehouse import Warehouse
 
 
 def ingest(lines: DataFrame, source_name: str, warehouse: Warehouse, strict: bool = False) -> Records:
@@ -46,25 +47,84 @@ def ingest_company_csv(
     return ingest(lines, COMPANY_DATA, Warehouse(spark, output), strict).well_formed
 
 
+def ingest_folder(
+    folder: LandingFolder, source_names: Sequence[str], warehouse: Warehouse, strict: bool = False
+) -> tuple[list[Records], DataFrame]:
+    """Load some extracts from their files. Returns their records and the manifest, which is stored as well.
+
+    The manifest has every file of those extracts, with its counts, and every file that belongs to no extract. A
+    ``strict`` load fails on such a file or on a malformed record, before it has written anything.
+    """
+    lines = folder.lines()
+    if strict:
+        folder.require_assigned()
+        for name in source_names:
+            parse_records(lines, name).require_well_formed()
+    loaded = run_together(folder.spark, *[partial(ingest, lines, name, warehouse) for name in source_names])
+
+    is_sound, is_owned = F.col("problem").isNull(), F.col("source_name").isNotNull()
+    records = stack(extract.parsed.select("source_filename", "transaction_date", "problem") for extract in loaded)
+    counts = records.groupBy("source_filename").agg(
+        F.count_if(is_sound).alias("row_count"),
+        F.max(F.when(is_sound, F.col("transaction_date"))).alias("last_date"),
+        F.count_if(~is_sound).alias("malformed"),
+    )
+    files = folder.files().where(~is_owned | F.col("source_name").isin(*source_names))
+    manifest = files.join(counts, "source_filename", "left").select(
+        F.col("source_filename").alias("path"),
+        "source_name",
+        F.when(is_owned, "loaded").otherwise("unassigned").alias("status"),
+        F.coalesce("row_count", F.when(is_owned, 0)).alias("row_count"),
+        "last_date",
+        F.coalesce("malformed", F.when(is_owned, 0)).alias("malformed"),
+    )
+    return loaded, warehouse.publish("raw", "manifest", manifest)
+
+
 def ingest_csv_folder(
-    spark: SparkSession, landing_folder: str, source_name: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    landing_folder: str,
+    source_name: str,
+    output: str | None = None,
+    strict: bool = False,
+    location: str | None = None,
 ) -> DataFrame:
     """Load the files of one extract, fund_data or company_data, from a folder of CSV files."""
-    return ingest(read_landing_folder(spark, landing_folder), source_name, Warehouse(spark, output), strict).well_formed
+    folder = LandingFolder(spark, landing_folder, {source_name: location})
+    (records,), _ = ingest_folder(folder, [source_name], Warehouse(spark, output), strict)
+    return records.well_formed
+
+
+def load_declared_sources(
+    spark: SparkSession,
+    landing_folder: str,
+    fund_location: str,
+    company_location: str,
+    output: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Load each extract from its own place in the landing folder, and return a manifest of every file found."""
+    folder = LandingFolder(spark, landing_folder, {FUND_DATA: fund_location, COMPANY_DATA: company_location})
+    return ingest_folder(folder, [FUND_DATA, COMPANY_DATA], Warehouse(spark, output), strict)[1]
 
 
 def landing_to_nav(
-    spark: SparkSession, landing_folder: str, country_csv: str, output: str | None = None, strict: bool = False
+    spark: SparkSession,
+    landing_folder: str,
+    country_csv: str,
+    output: str | None = None,
+    strict: bool = False,
+    fund_location: str | None = None,
+    company_location: str | None = None,
 ) -> DataFrame:
     """Go from a folder of CSV extracts to published staging tables and marts, and return scaled company NAV.
 
     All files of an extract count together, so their order does not matter and neither does one delivered twice.
+    The table ``raw/manifest`` says what became of each file.
     """
     warehouse = Warehouse(spark, output)
-    lines = read_landing_folder(spark, landing_folder)
-    funds, companies = run_together(
-        spark, *[partial(ingest, lines, source_name, warehouse, strict) for source_name in (FUND_DATA, COMPANY_DATA)]
-    )
+    folder = LandingFolder(spark, landing_folder, {FUND_DATA: fund_location, COMPANY_DATA: company_location})
+    (funds, companies), _ = ingest_folder(folder, [FUND_DATA, COMPANY_DATA], warehouse, strict)
     country_map = read_country_csv(spark, country_csv)
     book = Book(fund_data=funds.well_formed, company_data=companies.well_formed, country_map=country_map)
     return publish_models(book, warehouse).company_nav_scaled

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from navforge.models.book import Book
 from navforge.operators.joins import differences, matching
-from navforge.plans.incremental import arrival, first_arrival_on, nav_table
-from navforge.sources.tables import DELETED, KeyedTable, Table, Warehouse
+from navforge.plans.deliveries import DeliveryLog
+from navforge.plans.incremental import nav_table
+from navforge.sources.schemas import FUND_DATA
+from navforge.sources.tables import DELETED, KeyedTable, Table
+from navforge.sources.warehouse import Warehouse
 
 LAYER = "restated"
 CUT_OFF = date(2025, 7, 1)
@@ -38,21 +41,21 @@ def follow_log(mart: KeyedTable, log: Table) -> None:
 def fund_nav_restatement(
     spark: SparkSession, data_dir: str, output: str | None = None, cut_off: date = CUT_OFF
 ) -> DataFrame:
-    """Refresh the stored fund NAV with the rows that landed since, and list every published figure that changes.
+    """Refresh the stored fund NAV with the input files that are new, and list every published figure that changes.
 
-    If there is no stored mart yet, it is first built from the rows that landed before ``cut_off``. Without new rows
+    If there is no stored mart yet, it is first built from the rows that landed before ``cut_off``. Without new files
     nothing is written, and the list is that of the last refresh.
     """
-    fund_rows, warehouse = Book.open(spark, data_dir).fund_rows, Warehouse(spark, output)
+    warehouse = Warehouse(spark, output)
     mart, log = nav_table(warehouse, LAYER), warehouse.table(LAYER, "fund_nav_changes", schema=CHANGE)
-    if not mart.batches():
-        last_moment = first_arrival_on(cut_off) - 1
-        mart.replace(Book(fund_rows=fund_rows.where(arrival() <= last_moment)).fund_nav, last_moment)
-    follow_log(mart, log)
-
-    new_rows = fund_rows.where(arrival() >= mart.next_batch())
-    batch = new_rows.agg(F.max(arrival())).first()[0]
-    if batch is not None:
-        log.append(nav_changes(mart, fund_rows, new_rows.select("fund_name")), batch)
+    for intake, delivered in DeliveryLog(warehouse, "fund_nav").intakes(data_dir, [FUND_DATA]):
+        new_rows = delivered.fund_rows
+        if intake == 0:
+            is_early = F.col("landed_at") < F.lit(cut_off).cast("timestamp_ntz")
+            mart.replace(Book(fund_rows=new_rows.where(is_early)).fund_nav, 0)
+            new_rows = new_rows.where(~is_early)
+        # The table is listed after the intake was, so it has all of the intake's files.
+        fund_rows = Book.open(spark, data_dir).fund_rows
+        log.append(nav_changes(mart, fund_rows, new_rows.select("fund_name")), intake + 1)
         follow_log(mart, log)
     return log.last_written()

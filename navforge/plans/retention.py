@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from navforge.sources.files import subfolders
-from navforge.sources.tables import CHECKPOINTS, Warehouse
+from navforge.sources.warehouse import CHECKPOINTS, PENDING, PREVIOUS, Warehouse
 
 
 def superseded_folders(spark: SparkSession, output: str) -> DataFrame:
     """List the folders under ``output`` that later writes have replaced, for a retention policy to expire."""
     warehouse = Warehouse(spark, output)
-    folders = [
-        (layer, name, folder)
-        for layer in subfolders(spark, warehouse.root)
-        if layer != CHECKPOINTS
-        for name in subfolders(spark, f"{warehouse.root}/{layer}")
-        for folder in warehouse.table(layer, name).superseded()
-    ]
+    previous = f"{warehouse.root}/{PREVIOUS}"
+
+    def tables(root: str) -> list[tuple[str, str]]:
+        layers = [layer for layer in subfolders(spark, root) if layer not in (CHECKPOINTS, PENDING, PREVIOUS)]
+        return [(layer, name) for layer in layers for name in subfolders(spark, f"{root}/{layer}")]
+
+    folders = [(*table, folder) for table in tables(warehouse.root) for folder in warehouse.table(*table).superseded()]
+    for layer, name in tables(previous):
+        versions, current = f"{previous}/{layer}/{name}", warehouse.current_folder(layer, name)
+        paths = [f"{versions}/{version}" for version in subfolders(spark, versions)]
+        folders += [(layer, name, path) for path in paths if path != current]
     return spark.createDataFrame(folders, "layer string, name string, folder string")

@@ -1,7 +1,7 @@
 """SQL specifications of what the multi-step jobs leave behind."""
 
 from navforge.models import specs as models
-from navforge.models.book import LAYERS
+from navforge.models.lineage import LAYERS
 from navforge.plans.refresh import AMOUNT_COLUMNS
 from navforge.quality import specs as quality
 from navforge.sources.specs import WELL_FORMED_COMPANY_RECORDS, WELL_FORMED_FUND_RECORDS

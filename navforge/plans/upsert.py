@@ -1,37 +1,35 @@
 """Keeping the facts current batch by batch, instead of rebuilding them.
 
-A run takes all rows that landed after the last applied batch, and cuts them into one batch per calendar year of
-arrival. A batch is numbered by its latest arrival, so a table's record of applied batches is also its high-water
-mark: a job that was stopped carries on where it was, and one that is run again merges only what is new.
+A run takes the rows of all input files that it has not applied before, however old their dates are, and cuts them
+into one batch per calendar year of arrival. Batches are numbered by run and year, so a job that was stopped carries
+on where it was.
 """
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.functions import money
-from navforge.models.book import Book
 from navforge.models.star import EVENT_COLUMNS, valuation_versions
 from navforge.operators.joins import lookup_join, stack
-from navforge.plans.incremental import (
-    VALUATION_VERSION,
-    arrival,
-    event_table,
-    merge_events,
-    merge_valuations,
-    valuation_table,
-)
+from navforge.plans.deliveries import DeliveryLog
+from navforge.plans.incremental import VALUATION_VERSION, event_table, merge_events, merge_valuations, valuation_table
 from navforge.session import run_together
+from navforge.sources.schemas import COMPANY_DATA, FUND_DATA
 from navforge.sources.scratch import materialize
-from navforge.sources.tables import Table, Warehouse
+from navforge.sources.tables import Table
+from navforge.sources.warehouse import Warehouse
 
 LAYER = "upserted"
+# More than there are calendar years, so that each intake has its own range of batch numbers.
+BATCHES_PER_INTAKE = 1_000_000
 
 
 class Batch(NamedTuple):
-    """The rows of one ``year`` that landed up to the moment ``number``."""
+    """The rows of one intake that landed in one ``year``."""
 
     year: int
     number: int
@@ -81,38 +79,43 @@ class ValuationLoader:
 
 def fund_event_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the new deliveries of the fund extract into the stored event fact, and return the fact."""
-    book, table = Book.open(spark, data_dir), event_table(Warehouse(spark, output), LAYER)
-    batches, events = run_together(
-        spark,
-        lambda: _new_batches([book.fund_data], table),
-        lambda: _new_rows(book.fund_rows, EVENT_COLUMNS, table),
-    )
-    for batch in batches:
-        merge_events(table, events.where(F.col("year") == batch.year), batch.number, label=batch.year)
+    warehouse = Warehouse(spark, output)
+    table = event_table(warehouse, LAYER)
+    for intake, book in DeliveryLog(warehouse, "fund_events").intakes(data_dir, [FUND_DATA]):
+        batches, events = run_together(
+            spark,
+            partial(_open_batches, [book.fund_data], intake, table),
+            partial(_by_year, book.fund_rows, EVENT_COLUMNS),
+        )
+        for batch in batches:
+            merge_events(table, events.where(F.col("year") == batch.year), batch.number, label=batch.year)
     return table.read()
 
 
 def company_valuation_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the new deliveries of both extracts into the stored valuation fact, and return the log of all batches."""
-    book, loader = Book.open(spark, data_dir), ValuationLoader(Warehouse(spark, output))
-    batches, funds, companies = run_together(
-        spark,
-        lambda: _new_batches(book.extracts.values(), loader.log),
-        lambda: _new_rows(book.fund_rows, ["fund_name"], loader.log),
-        lambda: _new_rows(book.company_rows, [*EVENT_COLUMNS, "company_id", "company_name"], loader.log),
-    )
-    for batch in batches:
-        is_in_batch = F.col("year") == batch.year
-        loader.apply(funds.where(is_in_batch), valuation_versions(companies.where(is_in_batch)), batch)
+    warehouse = Warehouse(spark, output)
+    loader = ValuationLoader(warehouse)
+    for intake, book in DeliveryLog(warehouse, "company_valuations").intakes(data_dir, [FUND_DATA, COMPANY_DATA]):
+        batches, funds, companies = run_together(
+            spark,
+            partial(_open_batches, book.extracts.values(), intake, loader.log),
+            partial(_by_year, book.fund_rows, ["fund_name"]),
+            partial(_by_year, book.company_rows, [*EVENT_COLUMNS, "company_id", "company_name"]),
+        )
+        for batch in batches:
+            is_in_batch = F.col("year") == batch.year
+            loader.apply(funds.where(is_in_batch), valuation_versions(companies.where(is_in_batch)), batch)
     return loader.log.read().drop("batch")
 
 
-def _new_batches(extracts: Iterable[DataFrame], applied: Table) -> list[Batch]:
-    years = stack(extracts).where(arrival() >= applied.next_batch()).groupBy(F.year("landed_at"))
-    return sorted(Batch(*row) for row in years.agg(F.max(arrival())).collect())
+def _open_batches(extracts: Iterable[DataFrame], intake: int, applied: Table) -> list[Batch]:
+    years = stack(rows.select(F.year("landed_at").alias("year")) for rows in extracts).distinct().collect()
+    batches = [Batch(row.year, intake * BATCHES_PER_INTAKE + place) for place, row in enumerate(sorted(years))]
+    first_open = applied.next_batch()
+    return [batch for batch in batches if batch.number >= first_open]
 
 
-def _new_rows(rows: DataFrame, columns: Sequence[str], applied: Table) -> DataFrame:
+def _by_year(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One pass sorts the new rows into a folder per ``year``, so that no batch reads another's."""
-    new = rows.where(arrival() >= applied.next_batch()).select(*columns, F.year("landed_at").alias("year"))
-    return materialize(new, partition_by=["year"])
+    return materialize(rows.select(*columns, F.year("landed_at").alias("year")), partition_by=["year"])

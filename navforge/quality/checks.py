@@ -122,10 +122,14 @@ def one_to_one(a: str, b: str) -> GroupCheck:
     return GroupCheck("one_to_one", a, lambda rows: ambiguous_pairs(rows, a, b))
 
 
-def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its number of ``failures``. All row checks of the model share a single scan."""
+def run_checks(model: str, rows: DataFrame, checks: Sequence[Check], amount: Column | None = None) -> DataFrame:
+    """One row per check with its number of ``failures``. All row checks of the model share a single scan.
+
+    Given an ``amount``, that scan also puts the model's ``row_count`` and ``amount_total`` beside the row checks, or
+    in a row of their own if there are none.
+    """
     row_checks = [check for check in checks if isinstance(check, RowCheck)]
-    counts = [_count_row_failures(rows, row_checks)] if row_checks else []
+    counts = [_count_row_failures(rows, row_checks, amount)] if row_checks or amount is not None else []
     for check in checks:
         if isinstance(check, Relationship):
             counts.append(_count_orphans(rows, check))
@@ -170,9 +174,12 @@ def _identity(check: Check) -> list[Column]:
     return [F.lit(check.name).alias("check_name"), F.lit(check.column).alias("column_name")]
 
 
-def _count_row_failures(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+def _count_row_failures(rows: DataFrame, checks: Sequence[RowCheck], amount: Column | None) -> DataFrame:
     # Grouping by the failing values, which are null in nearly every row, counts them without multiplying the rows.
-    bad_values, tallies, results = [], [F.count("*")], []
+    bad_values, tallies, results, totals = [], [F.count("*").alias("_rows")], [], []
+    if amount is not None:
+        tallies.append(F.try_sum(amount).alias("_amount"))
+        totals = [F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"), F.try_sum("_amount").alias("amount_total")]
     for place, check in enumerate(checks):
         tally = f"_check_{place}"
         if check.per_value:
@@ -182,7 +189,9 @@ def _count_row_failures(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFram
             tallies.append(F.count_if(~check.holds).alias(tally))
             failures = F.coalesce(F.sum(tally), F.lit(0))
         results.append(F.struct(*_identity(check), failures.alias("failures")))
-    return rows.groupBy(*bad_values).agg(*tallies).agg(F.array(*results).alias("results")).select(F.inline("results"))
+    listed = F.array(*results).cast("array<struct<check_name: string, column_name: string, failures: long>>")
+    summary = rows.groupBy(*bad_values).agg(*tallies).agg(listed.alias("_results"), *totals)
+    return summary.select(F.inline_outer("_results"), "*").drop("_results")
 
 
 def _count_orphans(rows: DataFrame, check: Relationship) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from navforge.functions.columns import once
 from navforge.models.book import Book
+from navforge.models.lineage import FACTS, LAYERS
 from navforge.models.star import EVENT_COLUMNS
 from navforge.operators.joins import stack, stack_labelled
 from navforge.policy import REPORT_DATE, RUN_DATE
-from navforge.quality import audits, checks, monitoring, suites, valuations
+from navforge.quality import accounting, audits, checks, monitoring, suites, valuations
 from navforge.session import run_together
 from navforge.sources.extracts import read_table
 from navforge.sources.schemas import RECORDS
-from navforge.sources.tables import Warehouse
+from navforge.sources.warehouse import Warehouse
 
 
 def check_suite_staging(
@@ -28,7 +29,7 @@ def check_suite_staging(
 
 def check_suite_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the 14 checks of the dimensions, the bridge and the facts, and store the results."""
-    results = suites.run_suite(Book.open(spark, data_dir).with_star_computed(), "intermediate", RUN_DATE)
+    results = suites.run_suite(Book.open(spark, data_dir).with_computed(FACTS), "intermediate", RUN_DATE)
     return Warehouse(spark, output).publish("quality", "intermediate_checks", results)
 
 
@@ -38,6 +39,19 @@ def check_suite_marts(spark: SparkSession, data_dir: str, output: str | None = N
     return Warehouse(spark, output).publish("quality", "marts_checks", results)
 
 
+def check_published_models(spark: SparkSession, output: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Run all 62 checks on the models stored under ``output``, and compare each mart with what stored staging gives."""
+    warehouse = Warehouse(spark, output)
+    stored = Book.published(warehouse).with_computed(FACTS)
+    results = [*[suites.run_suite(stored, layer, run_date) for layer in LAYERS], suites.mart_drift(stored)]
+    return warehouse.publish("quality", "published_checks", stack(results))
+
+
+def source_to_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for the rows of every delivered file: how many reached a fact table, and why the others did not."""
+    return accounting.row_fates(Book.open(spark, data_dir))
+
+
 def store_failures(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from navforge.models import specs as models
 from navforge.sources.schemas import RECORDS
 from navforge.sources.specs import records_of
-from navforge.sqlspec import country_key, divide, label, name_key, spec, total, trim
+from navforge.sqlspec import country_key, divide, label, name_key, spec, to_money, total, trim
 
 _STAGING = {"stg_fund": models.STG_FUND, "stg_company": models.STG_COMPANY}
 _EVENT_TYPES = "('Valuation', 'Commitment', 'Distribution', 'Call')"
@@ -119,20 +119,22 @@ CHECK_SUITE_STAR = spec(
     fct_company_valuation=models.FCT_COMPANY_VALUATION,
 )
 
+MART_CHECKS = _union(
+    [
+        *_nulls("fund_nav", "fund_name date nav"),
+        *_nulls("company_nav_ownership", "fund_name nav_date company_nav"),
+        _count("company_nav_ownership", "non_negative", "company_nav", "company_nav < 0"),
+        *_nulls("company_nav_scaled", "fund_name company_id company_name nav_date company_valuation fund_nav"),
+        *_nulls("company_nav_scaled", "total_company_valuation scale_pct company_nav"),
+        *[
+            _count("company_nav_scaled", "non_negative", column, f"{column} < 0")
+            for column in ("company_valuation", "scale_pct", "company_nav")
+        ],
+    ]
+)
+
 CHECK_SUITE_MARTS = spec(
-    _union(
-        [
-            *_nulls("fund_nav", "fund_name date nav"),
-            *_nulls("company_nav_ownership", "fund_name nav_date company_nav"),
-            _count("company_nav_ownership", "non_negative", "company_nav", "company_nav < 0"),
-            *_nulls("company_nav_scaled", "fund_name company_id company_name nav_date company_valuation fund_nav"),
-            *_nulls("company_nav_scaled", "total_company_valuation scale_pct company_nav"),
-            *[
-                _count("company_nav_scaled", "non_negative", column, f"{column} < 0")
-                for column in ("company_valuation", "scale_pct", "company_nav")
-            ],
-        ]
-    ),
+    MART_CHECKS,
     fund_nav=models.FUND_NAV,
     company_nav_ownership=models.COMPANY_NAV_OWNERSHIP,
     company_nav_scaled=models.COMPANY_NAV_SCALED,
@@ -426,3 +428,52 @@ STALE_VALUATIONS = spec(
     marks=f"FROM ({models.FCT_COMPANY_VALUATION}) WHERE valuation_date <= DATE '2025-12-31'",
     latest="SELECT DISTINCT ON (fund_name, company_id) * FROM marks ORDER BY valuation_date DESC",
 )
+
+
+def _fates(source_name: str, rows: str, key: str) -> str:
+    order = "transaction_index DESC NULLS LAST, amount DESC NULLS LAST, company_name"
+    return spec(
+        f"""
+        SELECT '{source_name}' AS source_name, source_filename,
+               coalesce(excluded, if(place = 1, 'kept', if(standing = 1, 'repeat', 'superseded'))) AS fate,
+               count(*) AS row_count, {total("amount")} AS amount_total
+        FROM ranked GROUP BY ALL
+        """,
+        ranked=f"""
+            SELECT *, rank() OVER (rivals ORDER BY {order}) AS standing,
+                   row_number() OVER (rivals ORDER BY {order}, landed_at, source_filename) AS place
+            FROM ({rows}) WINDOW rivals AS (PARTITION BY excluded, {key})
+        """,
+    )
+
+
+_DELIVERED = f"""
+    {trim("fund_name")} AS fund, {label("transaction_type")} AS kind, {to_money("transaction_amount")} AS amount,
+    transaction_date, landed_at, source_filename
+"""
+
+SOURCE_TO_FACT_RECONCILIATION = spec(
+    "FROM fund_fates UNION ALL FROM company_fates",
+    dim_fund=models.DIM_FUND,
+    fund_fates=_fates(
+        "fund_data",
+        f"""
+        SELECT {_DELIVERED}, TRY_CAST(ceil(transaction_index) AS BIGINT) AS transaction_index, '' AS company_name,
+               CASE WHEN fund_name IS NULL THEN 'no_fund_name' END AS excluded
+        FROM fund_data
+        """,
+        "fund, transaction_date, kind",
+    ),
+    company_fates=_fates(
+        "company_data",
+        f"""
+        SELECT *, CASE WHEN fund IS NULL THEN 'no_fund_name'
+                       WHEN fund NOT IN (SELECT fund_name FROM dim_fund) THEN 'unknown_fund'
+                       WHEN company_id IS NULL OR company_name IS NULL THEN 'no_company'
+                       WHEN kind IS DISTINCT FROM 'Valuation' THEN 'not_valuation' END AS excluded
+        FROM (SELECT {_DELIVERED}, transaction_index, company_id, {trim("company_name")} AS company_name
+              FROM company_data)
+        """,
+        "fund, transaction_date, company_id",
+    ),
+)

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navforge.models.book import LAYERS, Book
-from navforge.operators.joins import stack, stack_labelled
+from navforge.models.book import Book
+from navforge.models.lineage import LAYERS
+from navforge.operators.joins import stack, stack_labelled, surplus_counts
 from navforge.policy import DISTRIBUTION, FIRST_BUSINESS_DATE, FUND_EVENT_TYPES, FUND_SECTORS, VALUATION
 from navforge.quality.checks import (
     Check,
@@ -117,6 +118,20 @@ def run_suite(book: Book, layer: str, run_date: date) -> DataFrame:
     return stack(run_checks(name, book.model(name), declared_checks(book, name, run_date)) for name in LAYERS[layer])
 
 
+def mart_drift(stored: Book) -> DataFrame:
+    """Two check results per mart: the rows that it lacks, and those it has too many, against one derived afresh."""
+    derived = Book(**{name: rows for name, rows in stored.given.items() if name not in LAYERS["marts"]})
+    kinds = ("missing_rows", "unexpected_rows")
+    sums = [F.coalesce(F.sum(kind), F.lit(0)).alias(kind) for kind in kinds]
+    by_mart = {
+        name: surplus_counts(derived.model(name), stored.model(name), *kinds).agg(*sums) for name in LAYERS["marts"]
+    }
+    counts = stack_labelled("model", by_mart).unpivot("model", kinds, "check_name", "failures")
+    return counts.select(
+        "model", "check_name", F.lit("*").alias("column_name"), "failures", (F.col("failures") == 0).alias("passed")
+    )
+
+
 def staging_failures(book: Book, run_date: date, kinds: Collection[str] | None = None) -> DataFrame:
     """Each staged row, whole, once for every check that it fails as a row. ``kinds`` picks checks by name."""
     failures = {}

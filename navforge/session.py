@@ -25,6 +25,10 @@ DEFAULT_SETTINGS = {
     # Estimates from compressed files run low, so broadcast on estimates only what is tiny, and the rest as measured.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # A join builds a hash table only where every partition was measured to be small, and otherwise sorts and spills.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Listing a few hundred partitions of a keyed table is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Jobs repeat the same staging steps in many queries and batches, which can then share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     # A row of streaming state per holding outgrows the heap, where Spark would otherwise keep it.
@@ -47,6 +51,6 @@ def get_session(app_name: str = "navforge", settings: Mapping[str, str] | None =
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -1,23 +1,27 @@
 """Readers for an input folder, which holds each table as ``<name>.parquet``: one file or a folder of them."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from navforge.sources.schemas import TABLES
 
-# By default Spark does not cut files into smaller pieces than this.
-MIN_SPLIT_BYTES = 4 * 2**20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(extract: DataFrame) -> DataFrame:
-    """Deal an extract out to all cores if it is too small to be read by all of them. Larger ones are not shuffled."""
-    cores = extract.sparkSession.sparkContext.defaultParallelism
-    size = extract._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return extract.repartition(cores) if size < cores * MIN_SPLIT_BYTES else extract
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modified_at`` of each file of an input table. None of them is opened."""
+    files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+    return files.selectExpr("path", "length", "modificationTime AS modified_at")
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:
+    """Some files of an input table. Their paths are taken literally, not as patterns."""
+    return spark.read.schema(TABLES[name]).parquet(*[re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:

@@ -8,13 +8,38 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path made absolute, with its scheme."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path as Spark spells it in ``_metadata.file_path``: absolute, with a scheme, percent-encoded."""
-    file_system, location = _resolve(spark, path)
-    _, qualified = _resolve(spark, file_system.makeQualified(location).toString())
+    _, qualified = _resolve(spark, qualified_path(spark, path))
     return qualified.toUri().toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same storage. Nothing may be there yet."""
+    file_system, destination = _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(_resolve(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files directly in a folder, in order."""
+    file_system, location = _resolve(spark, folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location) if status.isFile())
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` in order; none if it does not exist."""
     file_system, location = _resolve(spark, path)

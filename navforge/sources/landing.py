@@ -4,7 +4,8 @@ Files are read as lines and not with Spark's CSV reader, which repairs broken qu
 bad cell only when its column is selected, and cannot say on which line it stood.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from navforge.sources.scratch import materialize
 
 # One cell as RFC 4180 has it. Possessive quantifiers keep very long cells from overflowing the stack.
 CELL = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+CSV_SUFFIX = r"\.(?:csv|txt)(?:\.(?:bz2|deflate|gz))?$"
 ORIGIN = ("source_filename", "line_no", "line_text")
 
 
@@ -26,6 +28,10 @@ class MalformedRecordError(ValueError):
     """A strict load met a record that it could not read."""
 
 
+class UnassignedFileError(ValueError):
+    """A strict load met a file that belongs to no extract."""
+
+
 @dataclass(frozen=True)
 class Records:
     """The records of one extract. ``parsed`` has them all, with a ``problem`` that is null for the sound ones."""
@@ -50,26 +56,61 @@ class Records:
             raise MalformedRecordError(f"{line.source_filename}, line {line.line_no}: {line.problem}")
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all ``.csv`` and ``.txt`` files below a folder. Large files are read in parallel blocks.
+@dataclass(frozen=True)
+class LandingFolder:
+    """A folder of delivered files. ``source_filename`` is a file's path from that folder down.
 
-    ``source_filename`` is the path from the folder down, and ``source_name`` the last extract named in that path.
-    A file that names neither extract gets an empty ``source_name``, and no job loads it.
+    An extract with an entry in ``locations`` owns that file or subfolder, whatever the files are called. Any other
+    extract owns the plain or compressed CSV files whose path names it last, in any case. As everywhere in Spark, names
+    that begin with a dot or an underscore mark files that are not data.
     """
-    files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.{csv,txt}")
-    encoded_path = F.substr(F.col("_metadata.file_path"), F.lit(len(qualified_uri(spark, folder).rstrip("/")) + 2))
-    lines = files.select(
-        F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B"))).alias("source_filename"),
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_block_start").alias(SLICE),
-        F.monotonically_increasing_id().alias(SEQUENCE),
-    )
-    return number_slices(materialize(lines), ["source_filename"]).select(
-        "source_filename",
-        F.col("position").alias("line_no"),
-        F.regexp_extract("source_filename", f".*({'|'.join(RECORDS)})", 1).alias("source_name"),
-        "line_text",
-    )
+
+    spark: SparkSession
+    path: str
+    locations: Mapping[str, str | None] = field(default_factory=dict)
+
+    def files(self) -> DataFrame:
+        """Every file, empty ones included, with its ``source_name``. That is null where no extract owns the file."""
+        uris = self.spark.createDataFrame([(uri,) for uri in self._text().inputFiles()], "uri string")
+        return uris.select(self._relative(F.col("uri"))).withColumn("source_name", self._source_name())
+
+    def require_assigned(self) -> None:
+        """Raise ``UnassignedFileError`` if any file belongs to no extract."""
+        file = self.files().where(F.col("source_name").isNull()).first()
+        if file is not None:
+            raise UnassignedFileError(f"{file.source_filename} belongs to no extract")
+
+    def lines(self) -> DataFrame:
+        """The numbered lines of all files that an extract owns. Large plain files are read in parallel blocks."""
+        owned = (
+            self._text()
+            .select(self._relative(F.col("_metadata.file_path")), "value", "_metadata.file_block_start")
+            .where(self._source_name().isNotNull())
+            .toDF("source_filename", "line_text", SLICE)
+            .withColumn(SEQUENCE, F.monotonically_increasing_id())
+        )
+        return number_slices(materialize(owned), ["source_filename"]).select(
+            "source_filename", F.col("position").alias("line_no"), self._source_name().alias("source_name"), "line_text"
+        )
+
+    def _text(self) -> DataFrame:
+        return self.spark.read.text(self.path, recursiveFileLookup=True)
+
+    def _relative(self, uri: Column) -> Column:
+        # Spark lists files as file:///a, but tags their rows with file:/a.
+        uri = F.regexp_replace(uri, r"^(\w+):///", "$1:/")
+        encoded = F.substr(uri, F.lit(len(qualified_uri(self.spark, self.path).rstrip("/")) + 2))
+        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("source_filename")
+
+    def _source_name(self) -> Column:
+        path = F.col("source_filename")
+        declared = {name: place.strip("/") for name, place in self.locations.items() if place}
+        by_location = [
+            F.when((path == place) | path.startswith(f"{place}/"), name)
+            for name, place in sorted(declared.items(), key=lambda entry: -len(entry[1]))
+        ]
+        named = F.regexp_extract(F.lower(path), f".*({'|'.join(RECORDS)}).*{CSV_SUFFIX}", 1)
+        return F.coalesce(*by_location, F.when(~named.isin("", *declared), named))
 
 
 def record_cells(lines: DataFrame, source_name: str) -> DataFrame:
@@ -91,11 +132,11 @@ def record_cells(lines: DataFrame, source_name: str) -> DataFrame:
 def parse_records(lines: DataFrame, source_name: str) -> Records:
     """Read one extract's records from a batch or stream of lines, with the declared types."""
     schema = RECORDS[source_name]
-    values = {field.name: casts.parse(field.name, field.dataType) for field in schema}
+    values = {cell.name: casts.parse(cell.name, cell.dataType) for cell in schema}
     unreadable = [
-        F.when(F.col(field.name).isNotNull() & values[field.name].isNull(), f"unreadable {field.name}")
-        for field in schema
-        if field.dataType != StringType()
+        F.when(F.col(cell.name).isNotNull() & values[cell.name].isNull(), f"unreadable {cell.name}")
+        for cell in schema
+        if cell.dataType != StringType()
     ]
     typed = [value.alias(name) for name, value in values.items()]
     problem = F.coalesce("problem", *unreadable).alias("problem")

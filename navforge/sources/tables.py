@@ -1,34 +1,38 @@
-"""Parquet tables that can be replaced, appended to and merged into without ever being half written.
+"""Parquet tables that change batch by batch without ever being half written.
 
 Every write goes to a new folder, ``<table>/<batch>-<kind>-<token>``, and counts only once Spark has marked it
 with ``_SUCCESS``. Readers thus see a write wholly or not at all, a job that was stopped can simply run again,
 and the folder names are the record of which batches are applied. Nothing is deleted here: ``superseded`` lists
 the folders that a retention policy may expire. A table must have only one writer at a time.
+
+Sixteen writes are folded into one, sixteen of those into one again, and so on. A read therefore opens only a few
+dozen writes, and a fold rewrites only what those batches changed.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from navforge.operators.dedup import first_per_key
 from navforge.operators.joins import matching
 from navforge.sources.files import is_finished, mark_finished, subfolders
-from navforge.sources.scratch import scratch_folder
 
-CHECKPOINTS = "checkpoints"
 DELETED = "_deleted"
-MERGES_PER_SNAPSHOT = 16
+WRITES_PER_FOLD = 16
+# Stored rows are found again by this number, so it cannot change for a table that exists.
+BUCKETS = 8
 
-_BATCH = "_batch"
+_BATCH, _PARTITION = "_batch", "partition"
 _DELETED_FIELD, _BATCH_FIELD = StructField(DELETED, BooleanType()), StructField(_BATCH, LongType())
-# Kinds of write. A snapshot sorts after the other writes of its batch, whose rows it contains.
-_APPEND, _MERGE, _SNAPSHOT = "append", "merge", "snapshot"
-_FOLDER_NAME = re.compile(rf"(?P<batch>[0-9]+)-(?P<kind>{_APPEND}|{_MERGE}|{_SNAPSHOT})-[0-9a-f]+")
+# Kinds of write. Folds are named by their tier, and sort after the other writes of their batch.
+_APPEND, _MERGE, _SNAPSHOT, _TIER = "append", "merge", "snapshot", "tier"
+_FOLDER_NAME = re.compile(rf"(?P<batch>[0-9]+)-(?P<kind>{_APPEND}|{_MERGE}|{_SNAPSHOT}|{_TIER}[0-9]+)-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,13 @@ class Write:
     kind: str
     path: str
 
+    @property
+    def tier(self) -> float:
+        """A write takes the place of the run of lower tiers just before it. A snapshot is above them all."""
+        if self.kind.startswith(_TIER):
+            return int(self.kind.removeprefix(_TIER))
+        return float("inf") if self.kind == _SNAPSHOT else 0
+
 
 class Table:
     """A table that is replaced or appended to. With a ``schema`` in DDL, it reads as empty before its first write."""
@@ -51,35 +62,25 @@ class Table:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows: at present, or as they stood ``before`` a batch."""
-        writes = self._in_force(before)
-        if any(write.kind == _MERGE for write in writes):
+        if any(write.kind == _MERGE for write in self._writes()):
             raise ValueError(f"{self.path} holds merged changes, so it must be opened as a keyed table")
-        return self._scan(writes)
+        return self._scan([write.path for write in self._in_force(before)])
 
     def last_written(self) -> DataFrame:
-        """The rows of the most recent write alone."""
-        return self._scan(self._writes()[-1:])
-
-    def replace(self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-
-        def write(path: str) -> None:
-            rows.write.partitionBy(*partition_by).parquet(path)
-            if partition_by and not subfolders(self.spark, path):
-                # Without rows there are no partitions, and so no file from which a reader could learn the columns.
-                rows.limit(0).write.mode("append").parquet(path)
+        """The rows of the most recent batch alone."""
+        return self._scan([write.path for write in self._writes() if not write.kind.startswith(_TIER)][-1:])
 
+    def replace(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Make ``rows`` the whole table unless the batch is already applied, and return them as stored."""
         self.schema = rows.schema
-        return self._scan([self.replace_files(write, batch)])
-
-    def replace_files(self, write: Callable[[str], None], batch: int | None = None) -> Write:
-        """Replace the table by whatever a Spark job writes to the folder it is given."""
-        return self._write_once(self.next_batch() if batch is None else batch, _SNAPSHOT, write)
+        return self._scan([self._write_once(batch, _SNAPSHOT, rows)])
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add the rows of a batch unless it is already applied, and return them as stored."""
         self.schema = rows.schema
-        return self._scan([self._write_once(batch, _APPEND, rows.write.parquet)])
+        path = self._write_once(batch, _APPEND, rows)
+        self._fold()
+        return self._scan([path])
 
     def batches(self) -> list[int]:
         """The batches that are applied, in order."""
@@ -110,53 +111,85 @@ class Table:
         return [write for write in attempts if write in self._finished]
 
     def _in_force(self, before: int | None = None) -> list[Write]:
-        """The last snapshot and everything after it."""
-        writes = [write for write in self._writes() if before is None or write.batch < before]
-        start = max((place for place, write in enumerate(writes) if write.kind == _SNAPSHOT), default=0)
-        return writes[start:]
-
-    def _write_once(self, batch: int, kind: str, write: Callable[[str], None]) -> Write:
+        """The writes whose place no later one has taken."""
+        newest_first: list[Write] = []
+        for write in reversed(self._writes()):
+            if (before is None or write.batch < before) and (not newest_first or write.tier >= newest_first[-1].tier):
+                newest_first.append(write)
+                if write.kind == _SNAPSHOT:
+                    break
+        return newest_first[::-1]
+
+    def _fold(self) -> None:
+        for tier in count(1):
+            run = list(takewhile(lambda write, tier=tier: write.tier < tier, reversed(self._in_force())))
+            if len(run) < WRITES_PER_FOLD:
+                return
+            self._write_once(run[0].batch, f"{_TIER}{tier:02d}", self._combined([write.path for write in run]))
+
+    def _combined(self, paths: list[str]) -> DataFrame:
+        return self._scan(paths)
+
+    def _store(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
+    def _write_once(self, batch: int, kind: str, rows: DataFrame) -> str:
         writes = self._writes()
         for earlier in writes:
             if (earlier.batch, earlier.kind) == (batch, kind):
-                return earlier
+                return earlier.path
         if batch < (writes[-1].batch if writes else 0):
             raise ValueError(f"Batch {batch} comes out of order for {self.path}")
         path = f"{self.path}/{batch:019d}-{kind}-{uuid4().hex[:8]}"
-        write(path)
+        self._store(rows, path)
         mark_finished(self.spark, path)
-        return Write(batch, kind, path)
+        return path
 
-    def _scan(self, writes: list[Write], *extra: StructField) -> DataFrame:
-        paths = [write.path for write in writes]
+    def _scan(self, paths: list[str], *extra: StructField) -> DataFrame:
+        reader = self.spark.read.option("recursiveFileLookup", True)
         if self.schema is None:
-            if not paths:
+            if not self.folders():
                 raise FileNotFoundError(f"No table has been written to {self.path}")
-            self.schema = self.spark.read.parquet(paths[-1]).drop(DELETED, _BATCH).schema
+            self.schema = reader.parquet(*self.folders()).drop(DELETED, _BATCH).schema
         stored = StructType([*self.schema, *extra])
-        rows = self.spark.read.schema(stored).parquet(*paths).select(*stored.names)
+        rows = reader.schema(stored).parquet(*paths)
         return rows if paths else rows.limit(0)
 
 
 class KeyedTable(Table):
     """A table with one row per ``key``, into which changes are merged.
 
-    Only the changes are written, and reading takes the latest for each key. Now and then they are folded into a
-    snapshot, which keeps reading cheap.
+    Only the changes are written, and reading takes the latest for each key. Each write is partitioned by a hash
+    bucket of the key column ``bucket_by`` and by the year of the key column ``year_of``, where these are named.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: str | None = None,
+        bucket_by: str | None = None,
+        year_of: str | None = None,
+    ):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._partitioning: dict[str, Column] = {}
+        if bucket_by:
+            self._partitioning[bucket_by] = F.pmod(F.xxhash64(bucket_by), F.lit(BUCKETS))
+        if year_of:
+            self._partitioning[year_of] = F.coalesce(F.year(year_of), F.lit(0))
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table's rows. Given ``among``, with some columns of the key, all others are dropped at the scan."""
+        """The table's rows. Given ``among``, with some columns of the key, only their partitions are opened."""
         writes = self._in_force(before)
-        rows = self._scan(writes, _DELETED_FIELD, _BATCH_FIELD)
-        if among is not None:
-            rows = matching(rows, among, among.columns)
+        paths = [write.path for write in writes]
+        if among is None:
+            rows = self._scan(paths, _DELETED_FIELD, _BATCH_FIELD)
+        else:
+            rows = matching(self._scan(self._pruned(paths, among), _DELETED_FIELD, _BATCH_FIELD), among, among.columns)
         if len(writes) > 1:
-            rows = first_per_key(rows, self.key, [F.desc_nulls_last(_BATCH)])
+            rows = self._latest(rows)
         return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, _BATCH)
 
     def merge(self, changes: DataFrame, batch: int) -> DataFrame:
@@ -165,40 +198,33 @@ class KeyedTable(Table):
         A change replaces the row with its key, or removes it where the optional column ``DELETED`` is true.
         """
         self.schema = changes.drop(DELETED).schema
-        write = self._write_once(batch, _MERGE, changes.withColumn(_BATCH, F.lit(batch).cast("long")).write.parquet)
-        if len(self._in_force(before=batch + 1)) > MERGES_PER_SNAPSHOT:
-            self.replace(self.read(before=batch + 1), batch)
-        return self._scan([write], _DELETED_FIELD)
-
-
-class Warehouse:
-    """The tables and views under one output folder, as ``<layer>/<name>``.
-
-    Without a folder, tables go to scratch space and last as long as the application.
-    """
-
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.root = (root or scratch_folder(spark)).rstrip("/")
-
-    def path(self, layer: str, name: str) -> str:
-        """The folder of a table, model or stream checkpoint."""
-        return f"{self.root}/{layer}/{name}"
-
-    def table(self, layer: str, name: str, schema: str | None = None) -> Table:
-        """A table of this warehouse, which need not exist yet."""
-        return Table(self.spark, self.path(layer, name), schema)
-
-    def keyed_table(self, layer: str, name: str, key: Sequence[str], schema: str | None = None) -> KeyedTable:
-        """A table of this warehouse that is kept up to date by merging."""
-        return KeyedTable(self.spark, self.path(layer, name), key, schema)
-
-    def publish(self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table, name it ``<layer>_<name>`` for SQL in this session, and return it as stored."""
-        return publish_view(layer, name, self.table(layer, name).replace(rows, partition_by=partition_by))
-
-
-def publish_view(layer: str, name: str, rows: DataFrame) -> DataFrame:
-    """Name rows ``<layer>_<name>`` for SQL in this session, without storing them."""
-    rows.createOrReplaceTempView(f"{layer}_{name}")
-    return rows
+        path = self._write_once(batch, _MERGE, changes.withColumn(_BATCH, F.lit(batch).cast("long")))
+        self._fold()
+        return self._scan([path], _DELETED_FIELD)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, self.key, [F.desc_nulls_last(_BATCH)])
+
+    def _combined(self, paths: list[str]) -> DataFrame:
+        return self._latest(self._scan(paths, _DELETED_FIELD, _BATCH_FIELD))
+
+    def _store(self, rows: DataFrame, path: str) -> None:
+        if self._partitioning:
+            placed = rows.withColumn(_PARTITION, F.concat_ws("_", *self._partitioning.values()))
+            placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        else:
+            rows.write.parquet(path)
+
+    def _pruned(self, paths: list[str], among: DataFrame) -> list[str]:
+        """The partitions of some writes in which the keys can lie. A write that is needed whole stays one path."""
+        if not paths or self._partitioning.keys().isdisjoint(among.columns):
+            return paths
+        parts = [part if name in among.columns else F.lit(".+") for name, part in self._partitioning.items()]
+        touched = [row[0] for row in among.select(F.concat_ws("_", *parts)).distinct().collect()]
+        is_touched = re.compile(f"{_PARTITION}=(?:{'|'.join(touched)})").fullmatch
+        wanted = []
+        for path in paths:
+            stored = subfolders(self.spark, path)
+            needed = list(filter(is_touched, stored))
+            wanted += [path] if needed == stored else [f"{path}/{name}" for name in needed]
+        return wanted

@@ -10,25 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from navforge.functions import money
 from navforge.models import staging, star
 from navforge.operators.joins import stack_labelled
 from navforge.policy import LATE_AFTER_DAYS
 from navforge.quality.checks import not_null, passes_all
 from navforge.quality.suites import TRANSACTION_FIELDS, has_right_sign
 from navforge.sources.schemas import COMPANY_DATA, FUND_DATA
-from navforge.sources.tables import Warehouse
+from navforge.sources.warehouse import Warehouse
 from navforge.streaming.runner import start
 
 
 class StoredAggregate:
     """Keeps ``table`` equal to a streaming aggregate, by merging in the keys that each batch updates."""
 
-    def __init__(self, warehouse: Warehouse, name: str, aggregate: DataFrame, key: Sequence[str]):
+    def __init__(self, warehouse: Warehouse, name: str, aggregate: DataFrame, key: Sequence[str], **partitioning: str):
         self.warehouse = warehouse
         self.name = name
         self.aggregate = aggregate
-        self.table = warehouse.keyed_table("streamed", name, key, aggregate.schema.simpleString())
+        self.table = warehouse.keyed_table("streamed", name, key, aggregate.schema.simpleString(), **partitioning)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Follow the aggregate."""
@@ -46,16 +45,13 @@ class StoredAggregate:
 def latest_valuation(company_data: DataFrame, run_date: date) -> DataFrame:
     """The winning version of each holding's latest valuation up to the run date, over a batch or a stream."""
     versions = star.valuation_versions(staging.clean_company(company_data)).where(F.col("valuation_date") <= run_date)
-    index, amount = F.col("transaction_index"), F.col("valuation_amount")
-    values = ["company_name", "valuation_date", "transaction_index", "valuation_amount"]
-    # A stream cannot rank with a window, so the order of precedence is spelt as a value whose minimum wins.
+    # A stream cannot rank with a window.
     recency = -F.unix_date("valuation_date")
-    precedence = [recency, index.isNull(), F.bitwise_not(index), amount.isNull(), money.negate(amount)]
     return (
-        versions.withColumn("winner", F.struct(*precedence, *values))
+        versions.withColumn("winner", star.valuation_standing(recency))
         .groupBy(*star.HOLDING)
         .agg(F.min("winner").alias("winner"))
-        .select("fund_name", "company_id", *[f"winner.{name}" for name in values])
+        .select("fund_name", "company_id", *[f"winner.{name}" for name in star.VALUATION_VALUES])
     )
 
 

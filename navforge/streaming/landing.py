@@ -7,7 +7,7 @@ from navforge.models import staging
 from navforge.session import run_together
 from navforge.sources.landing import Records, parse_records
 from navforge.sources.schemas import COMPANY_DATA
-from navforge.sources.tables import Warehouse
+from navforge.sources.warehouse import Warehouse
 from navforge.streaming.runner import start
 
 LAYER = "streamed_landing"

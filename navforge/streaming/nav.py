@@ -16,14 +16,14 @@ from navforge.models.fund_nav import fund_nav, latest_nav, nav_trail, valued
 from navforge.operators.joins import stack
 from navforge.plans import incremental
 from navforge.session import run_together
-from navforge.sources.tables import Warehouse
+from navforge.sources.warehouse import Warehouse
 from navforge.streaming.runner import start
 
 
 class CurrentFundNav:
     """Keeps the table ``current`` at each fund's latest NAV on or before the run date.
 
-    Rows dated later are kept. After a restart with a later run date, they count from their fund's next delivery on.
+    Rows dated later are kept. A start with another run date first recomputes the funds with events between the two.
     """
 
     LAYER = "streamed_fund_nav"
@@ -37,20 +37,38 @@ class CurrentFundNav:
             "current_nav",
             ["fund_name"],
             "fund_name string, nav_date date, nav decimal(38,9), anchor_date date, anchor_amount decimal(38,9)",
+            bucket_by="fund_name",
         )
+        self.run_dates = warehouse.table(self.LAYER, "run_dates", "run_date date")
 
     def start(self, fund_data: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw fund rows."""
+        self._catch_up()
         versions = staging.clean_fund(fund_data).select(*star.EVENT_COLUMNS)
         return start(versions.writeStream.foreachBatch(self.apply), self.warehouse, self.LAYER, every)
 
     def apply(self, fund_rows: DataFrame, batch: int) -> None:
         """Apply one batch of cleaned rows; applying it again changes nothing."""
-        funds = incremental.merge_events(self.events, fund_rows, batch).select("fund_name")
+        self._recompute(incremental.merge_events(self.events, fund_rows, batch).select("fund_name"))
+
+    def _catch_up(self) -> None:
+        """Move the table to this run date. Until that is done, ``run_dates`` has every date that it may reflect."""
+        dates = {row.run_date for row in self.run_dates.read().collect()}
+        if dates == {self.run_date}:
+            return
+        own = self.warehouse.spark.range(1, numPartitions=1).select(F.lit(self.run_date).alias("run_date"))
+        if dates:
+            self.run_dates.append(own, self.run_dates.next_batch())
+            is_between = F.col("transaction_date").between(min(self.run_date, *dates), max(self.run_date, *dates))
+            self._recompute(self.events.read().where(is_between).select("fund_name"))
+        self.run_dates.replace(own, self.run_dates.next_batch())
+
+    def _recompute(self, funds: DataFrame) -> None:
+        """Only differences from the stored rows are written, so doing this twice is the same as once."""
         history = self.events.read(among=funds).where(F.col("transaction_date") <= self.run_date)
         latest = valued(nav_trail(history)).groupBy("fund_name").agg(latest_nav().alias("latest"))
         rows = latest.select("fund_name", "latest.*").withColumnRenamed("date", "nav_date")
-        incremental.replace_groups(self.current, funds, rows, batch)
+        incremental.replace_groups(self.current, funds, rows, self.current.next_batch())
 
 
 class ScaledCompanyNav:
@@ -70,6 +88,7 @@ class ScaledCompanyNav:
             "fund_name string, company_id bigint, company_name string, nav_date date, company_valuation decimal(38,9), "
             "fund_nav decimal(38,9), total_company_valuation decimal(38,9), scale_pct decimal(38,9), "
             "company_nav decimal(38,9)",
+            **incremental.by_fund_and("nav_date"),
         )
 
     def start(self, fund_data: DataFrame, company_data: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -13,7 +13,7 @@ from navforge.models.star import HOLDING
 from navforge.policy import RUN_DATE
 from navforge.sources.extracts import stream_table
 from navforge.sources.schemas import COMPANY_DATA, FUND_DATA
-from navforge.sources.tables import Warehouse
+from navforge.sources.warehouse import Warehouse
 from navforge.streaming.aggregates import StoredAggregate, arrival_quality, latest_valuation
 from navforge.streaming.landing import CompanyStaging
 from navforge.streaming.nav import CurrentFundNav, ScaledCompanyNav
@@ -51,7 +51,7 @@ def stream_latest_valuation(
 ) -> DataFrame:
     """Keep the latest valuation of every holding up to date, in whatever order company rows arrive."""
     latest = latest_valuation(stream_table(spark, data_dir, COMPANY_DATA), run_date)
-    job = StoredAggregate(Warehouse(spark, output), "latest_valuation", latest, HOLDING)
+    job = StoredAggregate(Warehouse(spark, output), "latest_valuation", latest, HOLDING, bucket_by="fund_name")
     job.start(every).awaitTermination()
     return job.table.read()
 

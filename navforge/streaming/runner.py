@@ -2,7 +2,7 @@
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from navforge.sources.tables import CHECKPOINTS, Warehouse
+from navforge.sources.warehouse import CHECKPOINTS, Warehouse
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navforge.models.book import LAYERS, Book
+from navforge.models.book import Book
+from navforge.models.lineage import FACTS, LAYERS
 from navforge.operators.joins import stack
 from navforge.policy import RUN_DATE
 from navforge.quality import checks, suites
@@ -46,7 +47,7 @@ def shared_fund_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_checks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The results of all 62 checks without publishing anything: a dry run of the full refresh."""
-    book = Book.open(spark, data_dir).without_countries().with_star_computed()
+    book = Book.open(spark, data_dir).without_countries().with_computed(FACTS)
     return stack(suites.run_suite(book, layer, run_date) for layer in LAYERS)
 
 

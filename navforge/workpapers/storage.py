@@ -7,7 +7,7 @@ from navforge.models.book import Book
 from navforge.operators.joins import stack_labelled
 from navforge.plans.export import REPORT_ORDER
 from navforge.sources.csv_reports import read_report, write_report
-from navforge.sources.tables import Warehouse, publish_view
+from navforge.sources.warehouse import Warehouse, publish_view
 
 
 def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +24,10 @@ def stored_events(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def nav_from_stored_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fund NAV from the frozen event fact under ``output``, whatever arrived since. Freezes it if need be."""
-    frozen = Warehouse(spark, output).table("frozen", "fct_fund_event")
-    if not frozen.batches():
-        frozen.replace(Book.open(spark, data_dir).fct_fund_event)
-    return Book(fct_fund_event=frozen.read()).fund_nav
+    warehouse = Warehouse(spark, output)
+    if not warehouse.current_folder("frozen", "fct_fund_event"):
+        stored_events(spark, data_dir, warehouse.root)
+    return Book(fct_fund_event=warehouse.read("frozen", "fct_fund_event")).fund_nav
 
 
 def portfolio_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,6 @@ def portfolio_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exported_fund_nav(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export fund NAV as CSV, and return it as a recipient would read it from the files."""
-    mart, target = Book.open(spark, data_dir).fund_nav, Warehouse(spark, output).table("exports", "fund_nav")
-    write_report(mart, REPORT_ORDER["fund_nav"], target)
-    return read_report(spark, target.folders()[0], mart.schema)
+    mart = Book.open(spark, data_dir).fund_nav
+    folder = write_report(mart, REPORT_ORDER["fund_nav"], Warehouse(spark, output), "fund_nav")
+    return read_report(spark, folder, mart.schema)

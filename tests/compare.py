@@ -22,9 +22,17 @@ def fetch(data_dir: str, sql: str) -> list[tuple]:
         return database.sql(sql).fetchall()
 
 
-def assert_matches_spec(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Same columns, types and rows in any order. Doubles may differ in their last digits, nothing else may."""
-    actual = result.drop("ingested_at").toArrow()
+def assert_matches_spec(result: DataFrame, sql: str, data_dir: str, loads: int = 1) -> None:
+    """Same columns, types and rows in any order. Doubles may differ in their last digits, nothing else may.
+
+    SQL cannot state the time of a load, of which there must be exactly one for each of the ``loads``.
+    """
+    actual = result.toArrow()
+    assert actual.num_rows, "An empty result proves nothing."
+    if "ingested_at" in actual.column_names:
+        load_times = actual["ingested_at"].unique()
+        assert len(load_times) == loads and not load_times.null_count
+        actual = actual.drop_columns("ingested_at")
     with connect(data_dir) as database:
         database.execute(f"CREATE TABLE expected AS {sql}")
         database.register("actual", actual)

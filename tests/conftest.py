@@ -14,6 +14,12 @@ from tests import odd_rows
 from tests.builders import write_table
 
 
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample inputs sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
@@ -46,7 +52,7 @@ def configure(spark: SparkSession) -> Iterator:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample extracts of about 200 funds: enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(samples() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -55,7 +61,7 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     extra = odd_rows.tables()
     for name in TABLES:
-        sample = pq.read_table(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001" / f"{name}.parquet")
+        sample = pq.read_table(samples() / "sf0.001" / f"{name}.parquet")
         write_table(folder, name, sample.to_pylist())
         write_table(folder, name, extra[name])
     return str(folder)

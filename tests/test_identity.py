@@ -2,10 +2,10 @@
 
 from collections import Counter, defaultdict
 
-from navforge.identity import queries
+from navforge.identity import names, queries
 from navforge.models.specs import STG_FUND
 from navforge.quality.specs import CHECK_RELATIONSHIPS
-from navforge.sources.tables import Warehouse
+from navforge.sources.warehouse import Warehouse
 from tests.brute_force import edit_distance
 from tests.builders import bag, company_row, fund_row, write_inputs
 from tests.compare import fetch
@@ -63,9 +63,28 @@ def test_names_resolve_to_funds_while_numbered_siblings_stay_apart(spark, tmp_pa
 
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     third = next(row.fund_id for row in rows if row.fund_name == reported[1])
-    events = warehouse.table("master", "fct_fund_event").read().collect()
+    events = warehouse.read("master", "fct_fund_event").collect()
     assert sorted(row.transaction_amount for row in events if row.fund_id == third) == [10, 10, 10, 77]
-    assert warehouse.table("master", "fct_company_valuation").read().count() == 2
+    assert warehouse.read("master", "fct_company_valuation").count() == 2
+
+
+def test_a_sibling_without_a_ledger_is_not_taken_for_a_misspelling(spark, tmp_path):
+    siblings = {
+        "Stone Partners III-A Feeder": "Stone Partners III-B Feeder",
+        "Meadow Capital Fund Five": "Meadow Capital Fund Nine",
+        "Harbour Growth XL": "Harbour Growth XLI",
+    }
+    funds = [row for size, name in enumerate(siblings, 1) for row in ledger(name, size=float(size))]
+    companies = [company_row(name, 1, "2021-12-28", 5) for name in siblings.values()]
+    rows = queries.fund_master_resolution(spark, write_inputs(tmp_path, fund_data=funds, company_data=companies))
+    assert len({row.fund_id for row in rows.collect()}) == 6
+
+
+def test_numerals_of_any_size_and_number_words_are_read(spark):
+    series = {"Oak MCMXCIV": "1994", "Oak XLIX": "49", "Oak Twelve": "12", "Third Oak": "3", "Oak 3b Feeder": "3-b"}
+    series["Oak Mid Market"] = ""
+    spelled = spark.createDataFrame([(name,) for name in series], "name string")
+    assert dict(spelled.select("name", names.series(names.form("name"))).collect()) == series
 
 
 def test_a_fund_keeps_its_id_when_an_earlier_name_comes_to_light(spark, tmp_path):

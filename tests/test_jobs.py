@@ -1,21 +1,27 @@
 """Jobs that store things: exit statuses, reruns, and restarts after a stop."""
 
+import gzip
 from datetime import date, datetime
 from time import monotonic
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from navforge.analytics import estimates
+from navforge.analytics import queries as analytics
 from navforge.cli import main
 from navforge.models import specs as model_specs
-from navforge.models.book import LAYERS, Book
+from navforge.models.book import Book
+from navforge.models.lineage import LAYERS
 from navforge.plans import incremental, landing, refresh, restatement, specs, upsert
 from navforge.quality.queries import fund_nav_quarantined, store_failures
 from navforge.sources.extracts import stream_table
-from navforge.sources.tables import KeyedTable, Table, Warehouse
+from navforge.sources.tables import KeyedTable, Table
+from navforge.sources.warehouse import Warehouse
 from navforge.streaming import queries as streams
 from navforge.streaming import specs as stream_specs
 from navforge.streaming.nav import CurrentFundNav
+from navforge.workpapers.funds import nav_statement
 from tests import odd_rows
 from tests.builders import COMPANY_HEADER, FUND_HEADER, bag, company_row, fund_row, write_inputs, write_table
 from tests.compare import assert_matches_spec
@@ -54,7 +60,7 @@ def test_a_refresh_with_failed_checks_says_so_but_replaces_the_earlier_models(sp
     warehouse.publish("marts", "fund_nav", spark.range(3))
     assert main(["nav_full_refresh", awkward_dir, "--output", output], spark) == 1
     assert "stg_fund" in capsys.readouterr().err
-    assert sum(warehouse.table("quality", f"{layer}_checks").read().count() for layer in LAYERS) == 62
+    assert sum(warehouse.read("quality", f"{layer}_checks").count() for layer in LAYERS) == 62
     for layer, model in [("marts", "fund_nav"), ("intermediate", "bridge_fund_company")]:
         published = refresh.sql(spark.newSession(), output, f"SELECT * FROM {layer}_{model}")
         assert_matches_spec(published, getattr(model_specs, model.upper()), awkward_dir)
@@ -67,6 +73,75 @@ def test_a_check_suite_signals_failure(spark, tmp_path, capsys):
     assert main(["check_suite_staging", data_dir, "--run-date", "2026-04-02"], spark) == 0
 
 
+def test_the_later_suites_signal_failure(spark, tmp_path, capsys):
+    funds = [fund_row("F", "Valuation", "2021-01-31", -1, fund_size=size) for size in (1.0, 2.0)]
+    data_dir = write_inputs(tmp_path, fund_data=funds, company_data=[company_row("F", 1, "2021-01-31", 5)])
+    assert main(["check_suite_star", data_dir], spark) == 1
+    assert "dim_fund.fund_name unique: 1" in capsys.readouterr().err
+    assert main(["check_suite_marts", data_dir], spark) == 1
+    assert "company_nav_scaled.company_nav non_negative: 1" in capsys.readouterr().err
+
+
+def test_reports_store_their_by_products(spark, tmp_path, output):
+    rates = [{"currency": "EUR", "effective_date": date(2021, 1, 1), "units_per_usd": rate} for rate in (0.0, 0.9)]
+    companies = [company_row("F", number, "2021-01-31", 5) for number in range(3)]
+    data_dir, warehouse = write_inputs(tmp_path, fx_rates=rates, company_data=companies), Warehouse(spark, output)
+    analytics.fund_nav_fx(spark, data_dir, output)
+    assert warehouse.read("quality", "fx_rate_issues").collect() == [("EUR", date(2021, 1, 1), "unusable", 1, 0, 0)]
+    counts = bag(analytics.approx_coverage_counts(spark, data_dir, output))
+    assert counts and bag(estimates.coverage_counts(warehouse.read("marts", "coverage_summaries"))) == counts
+
+
+def test_the_nav_statement_is_in_reading_order(spark, awkward_dir, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(row.fund_name, row.date) for row in nav_statement(spark, awkward_dir).collect()]
+    assert len(rows) > 100 and rows == sorted(rows)
+
+
+def test_every_landed_file_is_loaded_or_named_as_unassigned(spark, tmp_path, output, capsys):
+    content = f"{FUND_HEADER}\nF,100,Call,1,2021-03-31,8,,,".encode()
+    loaded = {"fund_data.csv": content, "fund_data_2.CSV": content, "Fund_Data_3.csv": content}
+    loaded["fund_data_4.csv.gz"] = gzip.compress(content)
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    for name, stored in {**loaded, "fund_data_5.csv": b"", "funds.csv": content}.items():
+        (inbox / name).write_bytes(stored)
+
+    records = landing.ingest_csv_folder(spark, str(inbox), "fund_data", output)
+    assert {row.source_filename for row in records.collect()} == set(loaded)
+    manifest = Warehouse(spark, output).read("raw", "manifest").select("path", "status", "row_count")
+    others = [("fund_data_5.csv", "loaded", 0), ("funds.csv", "unassigned", None)]
+    assert bag(manifest) == bag([(name, "loaded", 1) for name in loaded] + others)
+    assert main(["ingest_csv_folder", str(inbox), "fund_data", "--strict"], spark) == 1
+    assert "funds.csv belongs to no extract" in capsys.readouterr().err
+    declared = landing.load_declared_sources(spark, str(inbox), "funds.csv", "holdings")
+    assert [row.path for row in declared.where("status = 'loaded'").collect()] == ["funds.csv"]
+
+
+@pytest.mark.parametrize(
+    ("job", "layer", "open_table", "model"),
+    [
+        (upsert.fund_event_upsert, upsert.LAYER, incremental.event_table, "fct_fund_event"),
+        (upsert.company_valuation_upsert, upsert.LAYER, incremental.valuation_table, "fct_company_valuation"),
+        (restatement.fund_nav_restatement, restatement.LAYER, incremental.nav_table, "fund_nav"),
+    ],
+)
+def test_files_that_come_late_with_old_timestamps_are_applied(spark, tmp_path, output, job, layer, open_table, model):
+    def deliver_and_run(**days: int) -> None:
+        stamps = {fund: {"landed_at": datetime(2025, 3, day)} for fund, day in days.items()}
+        funds = [fund_row(fund, "Valuation", "2021-01-31", 1, **stamp) for fund, stamp in stamps.items()]
+        companies = [company_row(fund, 1, "2021-01-31", 1, **stamp) for fund, stamp in stamps.items()]
+        job(spark, write_inputs(tmp_path, fund_data=funds, company_data=companies), output)
+
+    deliver_and_run(A=2)
+    deliver_and_run(B=2, C=1)
+    table = open_table(Warehouse(spark, output), layer)
+    rebuilt, batches = Book.open(spark, str(tmp_path)).model(model).drop("fund_sk"), table.batches()
+    assert rebuilt.count() == 3 and bag(table.read().select(rebuilt.columns)) == bag(rebuilt)
+    job(spark, str(tmp_path), output)
+    assert table.batches() == batches
+
+
 def test_freshness_fails_only_for_a_whole_source(spark, tmp_path):
     overdue = fund_row("Quiet", "Call", "2021-01-01", 1, landed_at=datetime(2021, 2, 1))
     data_dir = write_inputs(tmp_path, fund_data=[fund_row("F", "Call", "2021-01-01", 1), overdue])
@@ -111,7 +186,7 @@ def test_quarantined_and_valid_rows_make_up_the_staged_rows(spark, tmp_path, out
     ]
     result = fund_nav_quarantined(spark, write_inputs(tmp_path, fund_data=rows), output)
     assert result.collect() == [("F", date(2021, 1, 31), 100, -100, True)]
-    quarantine = Warehouse(spark, output).table("quality", "fund_quarantine").read()
+    quarantine = Warehouse(spark, output).read("quality", "fund_quarantine")
     broken = dict(quarantine.select("transaction_amount", "failed_checks.check_name").collect())
     assert broken == {-100: ["sign_rule"], 5: ["not_null", "min_date"]}
 
@@ -119,7 +194,7 @@ def test_quarantined_and_valid_rows_make_up_the_staged_rows(spark, tmp_path, out
 def test_stored_failures_keep_all_staged_columns_and_replace_earlier_ones(spark, tmp_path, output):
     store_failures(spark, write_inputs(tmp_path, company_data=[company_row("F", 1, "2021-01-31", -5)]), output)
     store_failures(spark, write_inputs(tmp_path, fund_data=[fund_row("F", "Call", "2021-01-31", 5)]), output)
-    stored = Warehouse(spark, output).table("quality", "failures").read()
+    stored = Warehouse(spark, output).read("quality", "failures")
     assert stored.select("model", "check_name", "sector").collect() == [("stg_company", "positive", "Software")]
 
 
@@ -214,7 +289,7 @@ def test_streams_ignore_arrival_order_batches_and_stops(spark, tmp_path, output,
     stop_before(method, last_table)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         deliver_and_run(1)
-    assert_matches_spec(deliver_and_run(2), getattr(stream_specs, name.upper()), data_dir)
+    assert_matches_spec(deliver_and_run(2), getattr(stream_specs, name.upper()), data_dir, loads=3)
 
 
 def test_a_stateful_stream_replays_a_batch_that_was_stored_but_not_acknowledged(spark, tmp_path, output, monkeypatch):
@@ -242,8 +317,15 @@ def test_withdrawn_valuations_move_a_streamed_fund_back_and_then_remove_it(spark
     assert navs_after(fund_row("F", "Valuation", "2021-01-31", None, transaction_index=2)) == []
 
 
-def test_a_polling_stream_follows_new_files_through_a_snapshot(spark, tmp_path, output, monkeypatch):
-    monkeypatch.setattr("navforge.sources.tables.MERGES_PER_SNAPSHOT", 2)
+def test_a_restart_with_another_run_date_needs_no_delivery(spark, tmp_path, output):
+    rows = [fund_row("F", "Valuation", "2026-03-31", 1), fund_row("F", "Valuation", "2026-06-30", 2)]
+    data_dir = write_inputs(tmp_path, fund_data=rows)
+    for month, nav in [(4, 1), (7, 2), (5, 1)]:
+        assert streams.stream_fund_nav(spark, data_dir, output, run_date=date(2026, month, 1)).first().nav == nav
+
+
+def test_a_polling_stream_follows_new_files_through_a_fold(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("navforge.sources.tables.WRITES_PER_FOLD", 2)
     data_dir = write_inputs(tmp_path, fund_data=[fund_row("F", "Valuation", "2021-01-01", 100)])
     job = CurrentFundNav(Warehouse(spark, output), date(2026, 4, 1))
     query = job.start(stream_table(spark, data_dir, "fund_data"), every="100 milliseconds")
@@ -256,4 +338,4 @@ def test_a_polling_stream_follows_new_files_through_a_snapshot(spark, tmp_path,
         query.processAllAvailable()
     finally:
         query.stop()
-    assert "snapshot" in job.events.folders()[0]
+    assert "tier" in job.events.folders()[0]

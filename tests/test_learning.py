@@ -9,10 +9,10 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from navforge.learning import capital_calls, queries, specs, valuations
+from navforge.learning import capital_calls, peers, queries, specs, valuations
 from navforge.models import specs as models
 from navforge.models.book import Book
-from navforge.sources.tables import Warehouse
+from navforge.sources.warehouse import Warehouse
 from tests.builders import bag, company_row, fund_row, write_inputs
 from tests.compare import assert_matches_spec, fetch
 
@@ -33,7 +33,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 def stored(warehouse: Warehouse, name: str):
-    return warehouse.table(queries.LAYER, name).read()
+    return warehouse.read(queries.LAYER, name)
 
 
 def test_sectors_are_predicted_far_better_than_by_guessing_the_commonest(spark, sample_dir, warehouse):
@@ -133,6 +133,20 @@ def test_peer_groups_are_tight_and_their_distances_exact(spark, sample_dir):
     assert (own <= nearest + 1e-12).mean() >= 0.9
 
 
+def test_every_sector_has_its_own_axis(spark):
+    common = [(f"Broad {fund}", f"Common {sector}", 1, 1 / 64) for fund in range(10) for sector in range(64)]
+    rare = [(f"Niche {sector} {fund}", f"Rare {sector}", 1, 1.0) for fund in range(5) for sector in range(7)]
+    shares = spark.createDataFrame(common + rare, "fund_name string, sector string, amount long, share double")
+    groups = peers.peer_groups(shares.withColumn("amount", shares.amount.cast("decimal(38,9)"))).collect()
+    assert len({row.peer_group for row in groups}) == 8 and max(row.distance for row in groups) < 1e-9
+
+
+def test_the_pacing_curve_learns_from_a_funds_whole_history(spark, tmp_path):
+    book = Book.open(spark, write_inputs(tmp_path, fund_data=[fund_row("F", "Commitment", "2010-12-31", 100)]))
+    quarters = [row.cut_off for row in capital_calls.positions(book.nav_trail, CUT_OFF, historical=True).collect()]
+    assert (len(quarters), min(quarters), max(quarters)) == (53, date(2010, 12, 31), date(2023, 12, 31))
+
+
 def test_planted_ledger_errors_come_up_for_review(spark, sample_dir, tmp_path):
     random = Random(11)
     events = fetch(sample_dir, f"FROM ({models.FCT_FUND_EVENT}) WHERE transaction_amount > 0 ORDER BY ALL")

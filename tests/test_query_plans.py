@@ -1,15 +1,20 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from math import exp
 
 import pytest
 from pyspark.sql import DataFrame
 
+from navforge.analytics import currency
 from navforge.analytics import queries as analytics
+from navforge.learning import sectors
 from navforge.models import queries as models
-from navforge.models.book import LAYERS, Book
-from navforge.sources.tables import Warehouse
-from tests.builders import company_row, fund_row, write_inputs
+from navforge.models.book import Book
+from navforge.models.lineage import LAYERS
+from navforge.sources.scratch import materialize
+from navforge.sources.warehouse import Warehouse
+from tests.builders import company_row, frame, fund_row, write_inputs
 
 MODELS = [name for names in LAYERS.values() for name in names]
 SLOW_AT_SCALE = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "SinglePartition")
@@ -73,8 +78,15 @@ def test_a_merged_table_is_narrowed_to_the_wanted_keys_before_it_is_shuffled(spa
     assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi") < plan.index("FileScan")
 
 
-@pytest.mark.parametrize("name", ["fct_company_valuation", "company_nav_scaled", "company_nav_ownership"])
-def test_a_hot_fund_is_split_over_tasks(spark, configure, explain, tmp_path, name):
+def test_ownership_scans_the_company_extract_once_and_forces_no_hash_join(spark, configure, explain, awkward_dir):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = explain(Book.open(spark, awkward_dir).company_nav_ownership)
+    assert len(re.findall(r"FileScan parquet \[[^]]*company_id", plan)) == 1 and "ShuffledHashJoin" not in plan
+    assert plan.count("- Exchange") == 12
+
+
+@pytest.fixture
+def eager_skew_handling(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -85,6 +97,31 @@ def test_a_hot_fund_is_split_over_tasks(spark, configure, explain, tmp_path, nam
             "spark.sql.shuffle.partitions": "40",
         }
     )
+
+
+def test_a_hot_date_is_split_when_it_meets_the_exchange_rates(spark, eager_skew_handling, explain):
+    day = "DATE '2021-03-31' + CAST(id DIV 3990 AS INT) AS date"
+    navs = spark.range(4000, numPartitions=4).selectExpr("md5(string(id)) AS fund_name", day, "id AS nav")
+    rates = spark.range(1).selectExpr(
+        "'EUR' AS currency", "DATE '2021-01-01' AS effective_date", "0.9D AS units_per_usd", "id AS published_at"
+    )
+    translated = currency.translate(navs, materialize(rates))
+    assert len(translated.collect()) == 4000 and "skew=true" in explain(translated)
+
+
+def test_a_hot_clue_is_split_when_it_meets_the_sector_model(spark, eager_skew_handling, explain):
+    clues = spark.range(4000, numPartitions=4).selectExpr("id AS company_id", "if(id > 9, 'ltd', 'labs') AS clue")
+    weights = [(sectors.ANY_COMPANY, "Health", -0.5), (sectors.ANY_COMPANY, "Energy", -1.0), ("ltd", "Energy", 2.0)]
+    model = frame(spark, [*weights, (sectors.ANY_COMPANY, "Retail", -3.0)], "clue string, sector string, weight double")
+    predicted = sectors.predict(model, clues, clues.select("company_id"))
+    rows = sorted(predicted.collect())
+    assert rows[0][1:] == ("Health", pytest.approx(exp(-0.5) / (exp(-0.5) + exp(-1) + exp(-3))))
+    assert rows[-1][1:] == ("Energy", pytest.approx(exp(1) / (exp(-0.5) + exp(1) + exp(-3))))
+    assert "skew=true" in explain(predicted)
+
+
+@pytest.mark.parametrize("name", ["fct_company_valuation", "company_nav_scaled", "company_nav_ownership"])
+def test_a_hot_fund_is_split_over_tasks(spark, eager_skew_handling, explain, tmp_path, name):
     for part in range(4):
         companies = [company_row("Hot", part * 1000 + number, "2021-03-31", 1) for number in range(1000)]
         write_inputs(tmp_path, fund_data=[fund_row("Hot", "Valuation", "2021-03-31", 9)], company_data=companies)

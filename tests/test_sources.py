@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from navforge.models.queries import load_country_seed
 from navforge.plans.retention import superseded_folders
-from navforge.sources import scratch, tables
-from navforge.sources.csv_reports import read_report, write_report
-from navforge.sources.landing import parse_records, read_landing_folder
-from navforge.sources.tables import DELETED, Warehouse
+from navforge.sources import csv_reports, files, scratch, tables
+from navforge.sources.csv_reports import read_report, report_records, write_report
+from navforge.sources.landing import LandingFolder, parse_records
+from navforge.sources.tables import DELETED
+from navforge.sources.warehouse import Warehouse
 from tests.builders import FUND_HEADER, bag, frame
 
 
@@ -29,10 +30,56 @@ def test_replacing_never_appends_and_a_failed_write_changes_nothing(spark, wareh
     failing = spark.range(9, numPartitions=3).where(F.assert_true(F.col("id") < 8).isNull())
     with pytest.raises(PySparkException):
         warehouse.publish("marts", "numbers", failing)
-    assert bag(warehouse.table("marts", "numbers").read()) == bag([(0,), (1,)])
+    assert bag(spark.read.parquet(f"{warehouse.root}/marts/numbers")) == bag([(0,), (1,)])
     assert spark.table("marts_numbers").count() == 2
 
 
+def test_a_stop_between_the_two_moves_leaves_the_last_version_in_force(spark, warehouse, monkeypatch):
+    move = files.move
+
+    def move_only_out(spark, source, target):
+        if target == warehouse.path("marts", "numbers"):
+            raise OSError("stopped")
+        move(spark, source, target)
+
+    for size in (1, 2):
+        warehouse.publish("marts", "numbers", spark.range(size))
+    monkeypatch.setattr(files, "move", move_only_out)
+    with pytest.raises(OSError, match="stopped"):
+        warehouse.publish("marts", "numbers", spark.range(3))
+    assert warehouse.read("marts", "numbers").count() == 2
+    (expired,) = superseded_folders(spark, warehouse.root).collect()
+    assert spark.read.parquet(expired.folder).count() == 1
+
+
+def test_appends_are_folded_so_that_a_read_opens_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_FOLD", 3)
+    table = warehouse.table("raw", "numbers")
+    for batch in range(13):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert len(table.folders()) == 3
+    assert bag(table.read()) == bag(spark.range(13)) and bag(table.read(before=8)) == bag(spark.range(8))
+
+
+def test_reads_and_folds_touch_only_the_partitions_of_their_keys(spark, warehouse, monkeypatch):
+    def partitions(rows) -> set[str]:
+        return {Path(file).parent.name for file in rows.inputFiles()}
+
+    monkeypatch.setattr(tables, "WRITES_PER_FOLD", 2)
+    table = warehouse.keyed_table("facts", "keyed", ["fund", "day"], bucket_by="fund", year_of="day")
+    rows = spark.range(200).selectExpr("id DIV 2 AS fund", "if(id % 2 = 0, DATE '2021-01-01', NULL) AS day", "0 AS n")
+    assert len(partitions(table.replace(rows, 0))) == 2 * tables.BUCKETS
+    one = rows.where("fund = 7 AND day IS NULL")
+    for batch in (1, 2):
+        table.merge(one.withColumn("n", F.lit(batch)), batch)
+
+    by_key, by_fund = table.read(among=one.select("fund", "day")), table.read(among=one.select("fund"))
+    assert by_key.collect() == [(7, None, 2)] and by_fund.count() == 2
+    assert (len(partitions(by_key)), len(partitions(by_fund))) == (1, 2)
+    _, fold = table.folders()
+    assert partitions(spark.read.parquet(fold)) == partitions(by_key)
+
+
 def test_a_table_that_was_never_written_is_empty_only_if_its_schema_is_declared(warehouse):
     assert warehouse.table("marts", "absent", schema="id long").read().collect() == []
     with pytest.raises(FileNotFoundError):
@@ -41,7 +88,7 @@ def test_a_table_that_was_never_written_is_empty_only_if_its_schema_is_declared(
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, warehouse):
     warehouse.publish("quality", "nothing", spark.range(0).withColumn("kind", F.lit("a")), partition_by=["kind"])
-    assert warehouse.table("quality", "nothing").read().columns == ["id", "kind"]
+    assert warehouse.read("quality", "nothing").columns == ["id", "kind"]
 
 
 def test_batches_apply_once_and_in_order(spark, warehouse):
@@ -55,8 +102,8 @@ def test_batches_apply_once_and_in_order(spark, warehouse):
     assert bag(table.read()) == bag([(0,), (0,), (1,)])
 
 
-def test_merges_replace_remove_and_fold_into_snapshots(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MERGES_PER_SNAPSHOT", 2)
+def test_merges_replace_remove_and_fold(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_FOLD", 2)
     batches = [
         [("a", 1, False), (None, 1, False), ("never", 0, True)],
         [("a", 2, False), ("b", 2, False)],
@@ -69,10 +116,10 @@ def test_merges_replace_remove_and_fold_into_snapshots(spark, warehouse, monkeyp
     table = warehouse.keyed_table("facts", "keyed", ["key"])
     assert bag(table.read()) == bag([("a", 2), (None, 4)])
     assert bag(table.read(before=2)) == bag([("a", 2), ("b", 2), (None, 1)])
-    assert len(table.folders()) == 2
+    assert len(table.folders()) == 1
 
     expired = {row.folder for row in superseded_folders(spark, warehouse.root).collect()}
-    assert len(expired) == 3 and expired.isdisjoint(table.folders())
+    assert len(expired) == 2 and expired.isdisjoint(table.folders())
 
 
 def test_a_merged_table_cannot_be_read_without_its_key(spark, warehouse):
@@ -90,7 +137,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_pa
         file.parent.mkdir(parents=True)
         file.write_bytes(line_end.join(lines).encode())
     expected = [(name, number, source, line) for name, source in names.items() for number, line in enumerate(lines, 1)]
-    assert bag(read_landing_folder(spark, str(tmp_path / "in box"))) == bag(expected)
+    assert bag(LandingFolder(spark, str(tmp_path / "in box")).lines()) == bag(expected)
 
 
 def test_every_record_is_returned_or_set_aside_with_its_reason(spark):
@@ -119,14 +166,17 @@ def test_country_list_is_loaded_from_csv(spark, tmp_path):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_reports_are_ordered_across_files_and_read_back_unchanged(spark, configure, warehouse, ansi):
+def test_reports_are_ordered_across_files_and_read_back_unchanged(spark, configure, monkeypatch, warehouse, ansi):
+    monkeypatch.setattr(csv_reports, "RECORDS_PER_FILE", 8)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.ansi.enabled": ansi})
     names = ["", None, " é ", 'a "b", c', "two\nlines", "back\\slash\r\n", "#1"]
     amounts = [None, *map(Decimal, ["0", "100", "-1250.5", "0.000000001", "-0.00000004"])]
     rows = [(n, names[n % 7], amounts[n % 6]) for n in range(84)]
     source = frame(spark, rows, "n long, name string, amount decimal(38,9)")
-    target = warehouse.table("exports", "report")
-    records = sorted(write_report(source, ["n"], target).collect())
+    write_report(source.limit(5), ["n"], warehouse, "report")
+    write_report(source, ["n"], warehouse, "report")
+    folder = f"{warehouse.root}/exports/report"
+    records = sorted(report_records(spark, folder).collect())
 
     assert [row.record_no for row in records] == list(range(1, 85))
     assert [row.record_text for row in records[:5]] == [
@@ -136,16 +186,16 @@ def test_reports_are_ordered_across_files_and_read_back_unchanged(spark, configu
         '3,"a ""b"", c",-1250.5',
         '4,"two\nlines",0.000000001',
     ]
-    files = [file.read_bytes().decode().partition("\n") for file in sorted(Path(target.folders()[0]).glob("part-*"))]
-    assert len(files) > 1 and {header for header, _, _ in files} == {"n,name,amount"}
-    assert "".join(body for _, _, body in files) == "".join(f"{row.record_text}\n" for row in records)
-    assert bag(read_report(spark, target.folders()[0], source.schema)) == bag(rows)
+    parts = [file.read_bytes().decode().partition("\n") for file in sorted(Path(folder).glob("*.csv"))]
+    assert len(parts) > 10 and {header for header, _, _ in parts} == {"n,name,amount"}
+    assert "".join(body for _, _, body in parts) == "".join(f"{row.record_text}\n" for row in records)
+    assert bag(read_report(spark, folder, source.schema)) == bag(rows)
 
 
 def test_an_empty_report_still_has_its_header(spark, warehouse):
-    target = warehouse.table("exports", "empty")
-    assert write_report(spark.range(0), ["id"], target).collect() == []
-    assert [file.read_text() for file in Path(target.folders()[0]).glob("part-*")] == ["id\n"]
+    folder = write_report(spark.range(0), ["id"], warehouse, "empty")
+    assert report_records(spark, folder).collect() == []
+    assert [file.read_text() for file in Path(folder).glob("*.csv")] == ["id\n"]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
