@@ -43,7 +43,7 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 @dataclass(eq=False)
 class Element:
-    """An element and the run of blocks inside it. Elements nested in the same tags have the same ``path``."""
+    """An element and the run of blocks inside it. Its ``path`` numbers the tags and classes that lead to it."""
 
     tag: str
     parent: "Element | None" = None
@@ -84,7 +84,7 @@ class _Splitter(HTMLParser):
         self.elements = [self.current]
         self.open = [self.current]
         self.open_tags: Counter[str] = Counter()
-        self.paths: dict[tuple[int, str], int] = {}
+        self.paths: dict[tuple[int, str, str], int] = {}
         self.parts: list[str] = []
         self.link_chars = 0
         self.after_break = False
@@ -121,7 +121,8 @@ class _Splitter(HTMLParser):
         element.is_link = outer.is_link or (tag == "a" and "href" in attributes)
         element.is_unread = outer.is_unread or tag in UNREAD_TAGS or _is_hidden(attributes)
         if tag in BLOCK_TAGS:
-            element.path = self.paths.setdefault((self.current.path, tag), len(self.paths) + 1)
+            step = self.current.path, tag, attributes.get("class", "")
+            element.path = self.paths.setdefault(step, len(self.paths) + 1)
             element.is_main = tag == "main" or attributes.get("role") == "main"
             self.elements.append(element)
             self.current = element

@@ -7,6 +7,7 @@ prose, so the page's structure takes part as well: what the markup calls furnitu
 article count as good neighbours for the blocks inside it.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,11 @@ from navforge.llm.stop_words import STOP_WORDS
 
 GOOD, BAD, NEARLY_GOOD, AMBIGUOUS = "good", "bad", "nearly good", "ambiguous"
 PUNCTUATION = ".,;:!?\"'()"
+# How pages head their reader comments, in the languages of the stop words.
+COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader |user )?comments|leave a (?:comment|reply)|kommentare|comentarios|commentaires)[\W\d]*",
+    re.IGNORECASE,
+)
 
 
 @dataclass(frozen=True)
@@ -119,18 +125,24 @@ def _inherit(labels: list[str], blocks: list[Block], places: Sequence[int], edge
 
 
 def _furniture(blocks: list[Block], elements: list[Element]) -> list[bool]:
-    """Which blocks stand in an element that is named as furniture.
+    """Which blocks stand in an element that is named as furniture, or under a heading that announces comments.
 
-    The name is disregarded on a wrapper, which holds most of the page together with its headline or main element.
-    A headline also survives the header of an article.
+    The name is disregarded on a wrapper, which holds most of the page together with its headline or main element,
+    or failing those its first article. A headline also survives the header of an article.
     """
     chars = _running([len(block.text) for block in blocks])
     starts = {element.start for element in elements if element.is_main or element.tag == "h1"}
+    starts = starts or [element.start for element in elements if element.tag == "article"][:1]
     landmarks = _running([place in starts for place in range(len(blocks))])
     steps = [0] * (len(blocks) + 1)
     for element in elements:
         start, end = element.start, element.end
-        if not element.is_furniture or start == end:
+        if start == end:
+            continue
+        if element.tag in HEADINGS and element.tag != "h1" and COMMENTS_HEADING.fullmatch(blocks[start].text):
+            steps[start] += 1
+            steps[element.parent.end] -= 1
+        if not element.is_furniture:
             continue
         if element.tag == "header" and element.parent.tag == "article" and blocks[start].element.tag == "h1":
             start += 1

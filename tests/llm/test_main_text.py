@@ -33,6 +33,9 @@ LAYOUTS = {
         <div class="ad-slot">{NOTICE}</div></div><div class="user_comments"><p>{COMMENT * 9}</p></div></div>""",
     "meaningless names": f"""<div class="a"><ul>{MENU}</ul></div><div class="b">{NOTICE}</div><div>{body("div")}</div>
         <div><div><div>Guest</div><p>{COMMENT}</p></div><div><div>Guest</div><p>{COMMENT}</p></div></div>""",
+    "look-alike containers": f"""<div class="a"><p>{NOTICE}</div><div class="b">{body()}</div>
+        <div class="c"><p>{COMMENT}<p>{COMMENT}</div>""",
+    "comments under a heading": f"<article>{body()}<h3>Comments (2)</h3><p>{COMMENT}<p>{COMMENT}</article>",
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{body()}<td>{TAGS}<tr><td>&copy; Site</table>",
     "flat paragraphs": f"<ul>{MENU}</ul><div>Buy now</div>{body()}<div>{NOTICE}</div>",
     "no structure": f'<div><a href="/">Home</a></div><div>Sign in</div>{body("div")}<div>Print</div><div>{TAGS}</div>',
@@ -56,6 +59,10 @@ def test_text_is_decoded_and_spaced():
     assert main_text(page) == "a&b <i> é🙂 unbroken on\nnext\n1 < 2"
 
 
+def test_a_wrapper_with_a_misleading_name_keeps_an_article_without_a_headline():
+    assert main_text(f'<div class="sidebar-left"><aside>{NOTICE}</aside><article><p>{FIRST}</article></div>') == FIRST
+
+
 def test_an_article_without_stop_words_is_kept_whole():
     assert main_text(f"<ul>{MENU}</ul><article><p>{TAGS}<p>x | y</article>") == f"{TAGS}\nx | y"
 
