@@ -289,7 +289,8 @@ def test_streams_ignore_arrival_order_batches_and_stops(spark, tmp_path, output,
     stop_before(method, last_table)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         deliver_and_run(1)
-    assert_matches_spec(deliver_and_run(2), getattr(stream_specs, name.upper()), data_dir, loads=3)
+    # Only the last two parts have well-formed company lines, so only two batches stamp rows with their time.
+    assert_matches_spec(deliver_and_run(2), getattr(stream_specs, name.upper()), data_dir, loads=2)
 
 
 def test_a_stateful_stream_replays_a_batch_that_was_stored_but_not_acknowledged(spark, tmp_path, output, monkeypatch):
