@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navforge.operators.joins import lookup_join
-from navforge.sources.scratch import materialize
+from navforge.sources.scratch import Scratch
 
 
 def shared_links(members: DataFrame, node: str, via: str) -> DataFrame:
@@ -55,10 +55,13 @@ def _roots(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")
     )
-    links = materialize(links.distinct())
+    latest = Scratch(edges.sparkSession)
+    links = latest.store(links.distinct())
     while True:
+        earlier, latest = latest, Scratch(edges.sparkSession)
         stepped = _small_star(_large_star(links))
-        stepped = materialize(stepped.groupBy("child", "parent").agg(F.bool_or("moved").alias("moved")))
+        stepped = latest.store(stepped.groupBy("child", "parent").agg(F.bool_or("moved").alias("moved")))
+        earlier.release()
         links = stepped.drop("moved")
         if stepped.where("moved").isEmpty():
             return links

@@ -2,10 +2,12 @@
 
 import tempfile
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navforge.sources.files import make_temporary_folder
+from navforge.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,15 +25,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts as long as the application."""
-    return make_temporary_folder(spark, shared_folder(spark))
+    return TemporaryFolder(spark, shared_folder(spark)).path
+
+
+class Scratch(AbstractContextManager):
+    """Room for the intermediate results of one step, which is given back by ``release`` or on leaving ``with``.
+
+    Whatever outlives the step must be written elsewhere first, so that a retried task never needs what is gone.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = TemporaryFolder(spark, shared_folder(spark))
+
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Compute rows once and read them back from Parquet, which cuts their lineage and reveals their size."""
+        path = f"{self._folder.path}/{uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def release(self) -> None:
+        """Remove everything that was stored here."""
+        self._folder.remove()
+
+    def __exit__(self, *exception: object) -> None:
+        self.release()
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute rows once and read them back from Parquet, which cuts their lineage and reveals their size."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Store rows as ``Scratch.store`` does, for as long as the application lasts."""
+    return Scratch(rows.sparkSession).store(rows, partition_by)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

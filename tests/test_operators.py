@@ -161,6 +161,13 @@ def test_components_of_long_chains_hubs_and_loners(spark, random):
     assert dict(result.collect()) == smallest_reachable(nodes, edges)
 
 
+def test_components_keep_only_their_last_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("navforge.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    result = graph.with_components(spark.range(9), "id", frame(spark, [*pairwise(range(9))], "a long, b long"), "root")
+    assert len(list(tmp_path.iterdir())) == 1
+    assert [row.root for row in result.collect()] == [0] * 9
+
+
 def test_shared_counts_do_not_depend_on_the_tiles(spark, random):
     members = {(random.randrange(60), random.choice([0, 0, random.randrange(25)])) for _ in range(400)}
     expected = Counter((a, b) for a, via in members for b, other in members if via == other and a < b)

@@ -203,6 +203,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert all(scratch.shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_a_step_gives_back_its_own_scratch_space_even_if_it_fails(spark):
+    with pytest.raises(ValueError, match="stopped"), scratch.Scratch(spark) as room:
+        interim = room.store(spark.range(3))
+        lasting, interim_files = scratch.materialize(interim), interim.inputFiles()
+        raise ValueError("stopped")
+    assert interim_files and not any(files.exists(spark, file) for file in interim_files)
+    assert sorted(row.id for row in lasting.collect()) == [0, 1, 2]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
