@@ -1,6 +1,6 @@
 """Judging URLs by hand-written rules and by association rules mined from labelled URLs. No Python runs in tasks.
 
-FP-growth finds the combinations of URL tokens that are frequent together with the label "unwanted". Those with
+FP-growth finds the combinations of tokens that are frequent among the URLs labelled as unwanted. Those with
 enough support and confidence become blocking rules, unless a part of them is a rule already. Rules are matched
 through an inverted index that files each one under its rarest token, so a URL meets only rules that may fit it.
 """
@@ -8,18 +8,17 @@ through an inverted index that files each one under its rarest token, so a URL m
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navforge.operators.joins import lookup_join, not_matching
-from navforge.sources.scratch import materialize
+from navforge.llm.itemsets import candidate_itemsets, minimal, with_contained
+from navforge.operators.joins import lookup_join
+from navforge.sources.scratch import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
-# Tokens have a colon, so none can be mistaken for the label.
-UNWANTED = "unwanted"
 RULES = "tokens array<string>, anchor string, support double, confidence double"
 
 
@@ -66,55 +65,45 @@ def mine_rules(
 ) -> DataFrame:
     """Blocking rules ``(tokens, anchor, support, confidence)`` from rows of ``url`` and a boolean ``unwanted``.
 
-    A rule must fit ``min_count`` unwanted rows that make up ``min_support`` of all rows. FP-growth lists every subset
-    of a frequent basket, so a URL with more than ``max_basket_tokens`` frequent tokens proposes rules only from those
-    that are most often unwanted. Support and confidence are then counted over all tokens of all rows.
+    A rule must fit ``min_count`` unwanted rows that make up ``min_support`` of all rows. Every such combination of up
+    to ``max_rule_tokens`` tokens is found, and counted over all tokens of all rows. ``max_basket_tokens`` bounds the
+    depth of the FP-tree and has no effect on the result, as URLs with more frequent tokens are mined beside it.
 
     Rows without a label are left out, a null URL has no tokens, and repeated rows count each time. Too few unwanted
     rows, or none at all, give no rules. Other columns are ignored.
     """
     spark = labelled.sparkSession
-    rows = labelled.dropna(subset="unwanted").select(tokens_of(F.col("url")).alias("basket"), "unwanted")
-    rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
-    total, unwanted = rows.agg(F.count("*"), F.count_if("unwanted")).first()
-    needed = max(min_count, min_support * total, 1)
-    if unwanted < needed:
-        return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{RULES}>>")))
-
     hits, confidence = F.count_if("unwanted").alias("hits"), F.avg(F.col("unwanted").cast("int")).alias("confidence")
-    uses = rows.select("number", "unwanted", F.explode("basket").alias("token"))
-    frequent = uses.groupBy("token").agg(hits, confidence, F.count("*").alias("uses")).where(F.col("hits") >= needed)
-    frequent = materialize(frequent)
-    strongest = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    label = F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array())
-    baskets = materialize(
-        lookup_join(uses, frequent, ["token"])
-        .groupBy("number", "unwanted")
-        .agg(F.slice(strongest, 1, max_basket_tokens).alias("tokens"))
-        .select(F.concat("tokens", label).alias("items"))
-    )
-
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Half a row is taken off so that rounding cannot lift the threshold above the count that is needed.
-    growth = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(baskets.count(), 1)), numPartitions=partitions)
-    itemsets = growth.fit(baskets).freqItemsets
-    candidates = (
-        itemsets.where(F.array_contains("items", UNWANTED) & F.size("items").between(2, max_rule_tokens + 1))
-        .select(F.sort_array(F.array_remove("items", UNWANTED)).alias("tokens"))
-        .withColumn("token", F.explode("tokens"))
-    )
-    rarest = F.min(F.struct("uses", "token"))["token"].alias("anchor")
-    candidates = materialize(lookup_join(candidates, frequent, ["token"]).groupBy("tokens").agg(rarest))
-    confident = materialize(
-        _fitting(rows, candidates)
-        .groupBy("tokens", "anchor")
-        .agg(hits, confidence)
-        .where((F.col("hits") >= needed) & (F.col("confidence") >= min_confidence))
-        .select("tokens", "anchor", (F.col("hits") / total).alias("support"), "confidence")
-    )
-    nested = _fitting(confident.select(F.col("tokens").alias("basket")), confident)
-    redundant = nested.where(F.size("tokens") < F.size("basket")).select(F.col("basket").alias("tokens"))
-    return materialize(not_matching(confident, redundant, ["tokens"]))
+    with Scratch(spark) as scratch:
+        rows = labelled.dropna(subset="unwanted").select(tokens_of(F.col("url")).alias("basket"), "unwanted")
+        rows = scratch.store(rows.withColumn("number", F.monotonically_increasing_id()))
+        total, unwanted = rows.agg(F.count("*"), F.count_if("unwanted")).first()
+        needed = max(min_count, ceil(min_support * total), 1)
+        if unwanted < needed:
+            return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{RULES}>>")))
+        is_frequent, is_confident = F.col("hits") >= needed, F.col("confidence") >= min_confidence
+
+        uses = rows.select("number", "unwanted", F.explode("basket").alias("token"))
+        frequent = uses.groupBy("token").agg(hits, confidence, F.count("*").alias("uses")).where(is_frequent)
+        frequent = scratch.store(frequent)
+        # A token that is a rule by itself is part of no longer rule, so it gets a basket of its own.
+        baskets = (
+            lookup_join(uses.where("unwanted"), frequent, ["token"])
+            .groupBy("number", F.when(is_confident, F.col("token")))
+            .agg(F.collect_list("token").alias("basket"))
+            .select("basket")
+        )
+        itemsets = candidate_itemsets(baskets, needed, max_rule_tokens, max_basket_tokens, scratch)
+        members = lookup_join(itemsets.withColumn("token", F.explode("tokens")), frequent, ["token"])
+        rarest = F.min(F.struct("uses", "token"))["token"].alias("anchor")
+        rules = (
+            with_contained(rows, scratch.store(members.groupBy("tokens").agg(rarest)))
+            .groupBy("tokens", "anchor")
+            .agg(hits, confidence)
+            .where(is_frequent & is_confident)
+            .select("tokens", "anchor", (F.col("hits") / total).alias("support"), "confidence")
+        )
+        return materialize(minimal(scratch.store(rules)))
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule] = (), url: str = "url") -> DataFrame:
@@ -127,7 +116,7 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     Long URLs are read whole. Columns with the new names are replaced; all others pass through.
     """
     rows = pages.select(F.struct("*").alias("row"), F.col(url).alias("url"))
-    hits = _fitting(rows.select("url", tokens_of(F.col("url")).alias("basket")), mined)
+    hits = with_contained(rows.select("url", tokens_of(F.col("url")).alias("basket")), mined)
     best = F.min(F.struct((-F.col("confidence")).alias("doubt"), F.array_join("tokens", " ").alias("name")))
     judged = lookup_join(rows, materialize(hits.groupBy("url").agg(best.alias("best"))), ["url"], "left")
 
@@ -156,9 +145,3 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
 
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), URL_PARTS, group)
-
-
-def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row together with every rule whose ``tokens`` are all in its ``basket``."""
-    probes = rows.withColumn("anchor", F.explode("basket"))
-    return lookup_join(probes, rules, ["anchor"]).where(F.size(F.array_except("tokens", "basket")) == 0)

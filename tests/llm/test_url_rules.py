@@ -52,6 +52,22 @@ def test_rules_are_the_minimal_confident_combinations(mined):
     assert {tuple(row.tokens): (row.support, row.confidence) for row in mined.collect()} == expected
 
 
+@pytest.mark.parametrize("max_basket_tokens", [0, 4])
+def test_the_depth_of_the_tree_does_not_change_the_rules(spark, max_basket_tokens):
+    rules = mine_rules(spark.createDataFrame(TRAINING, LABELLED), max_basket_tokens=max_basket_tokens)
+    assert {tuple(row.tokens): (row.support, row.confidence) for row in rules.collect()} == brute_force(TRAINING)
+
+
+@pytest.mark.parametrize("wide_rows", [4, 5])
+def test_a_rule_whose_support_is_split_between_narrow_and_wide_urls(spark, wide_rows):
+    padding = "/".join(f"pad{letter}" for letter in "abcdefghijklmn")
+    paths = [(f"x/y/z/{padding}", True)] * wide_rows + [("x/y/z", True)] * (8 - wide_rows)
+    paths += [(padding, True), (padding, False)] * 10 + [("x/y", False), ("x/z", False), ("y/z", False)] * 20
+    rows = [(f"https://example.org/{path}", unwanted) for path, unwanted in paths]
+    rules = mine_rules(spark.createDataFrame(rows, LABELLED))
+    assert [tuple(row.tokens) for row in rules.collect()] == [*brute_force(rows)] == [("path:x", "path:y", "path:z")]
+
+
 def test_held_out_urls_are_judged_right(spark, mined):
     judged = judge_urls(spark.createDataFrame(labelled_urls(12, 1_000), LABELLED), mined).collect()
     assert len(judged) == 1_000 and all((row.verdict == "block") == row.unwanted for row in judged)
@@ -85,7 +101,7 @@ def test_a_frequent_url_with_many_tokens_does_not_explode(spark):
     wordy = "http://example.org/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     rows = [(wordy, True), ("http://example.org/", False), (None, True)] * 20
     rules = mine_rules(spark.createDataFrame(rows, LABELLED))
-    assert {(len(row.tokens), row.confidence) for row in rules.collect()} == {(1, 1.0)}
+    assert [(len(row.tokens), row.confidence) for row in rules.collect()] == [(1, 1.0)] * 64
 
 
 def test_empty_tables(spark):
