@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from navforge.llm.batches import batch_udf, code_points, strings, text_of
 from navforge.llm.edit_search import PatternIndex
 from navforge.operators.joins import stack
-from navforge.sources.scratch import materialize
+from navforge.sources.scratch import Scratch, materialize
 
 LEAK_FIELDS = ("item_id", "distance", "start", "end")
 LEAKS = f"array<struct<{', '.join(f'{name}: long' for name in LEAK_FIELDS)}>>"
@@ -51,11 +51,39 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     return stack([nothing, *map(materialize, found)])
 
 
+def with_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """Add ``leaks``: what ``find_leaks`` finds in each row's ``text``, in order of item, or an empty list.
+
+    Every row stays and has its own leaks, so no id is needed. A column that is already called ``leaks`` is replaced.
+    """
+
+    def add(rows: DataFrame, found: Column) -> DataFrame:
+        return rows.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
+
+    return _block_by_block(docs.withColumn("leaks", F.array().cast(LEAKS)), items, rules, add)
+
+
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows in whose ``text`` ``find_leaks`` finds nothing, with all their columns."""
+    return _block_by_block(docs, items, rules, lambda rows, found: rows.where(F.size(found) == 0))
+
+
+def _block_by_block(
+    docs: DataFrame, items: DataFrame, rules: LeakRules, step: Callable[[DataFrame, Column], DataFrame]
+) -> DataFrame:
+    """Apply ``step`` to the rows and their leaks, for each block of items in turn.
+
+    Storing the rows in between keeps one block's index out of memory while the next is at work. Each copy is
+    released once the next is written, so there are never more than two.
+    """
+    latest = None
     for number, leaks in enumerate(_searches(items, rules)):
-        # Storing the survivors of one block keeps its index out of memory while the next is at work.
-        docs = (materialize(docs) if number else docs).where(F.size(leaks(F.col("text"))) == 0)
+        if number:
+            earlier, latest = latest, Scratch(docs.sparkSession)
+            docs = latest.store(docs)
+            if earlier:
+                earlier.release()
+        docs = step(docs, leaks(F.col("text")))
     return docs
 
 

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navforge.llm import archive, policy
-from navforge.llm.decontamination import find_leaks
+from navforge.llm.decontamination import with_leaks
 from navforge.llm.main_text import with_main_text
 from navforge.llm.min_max_hash import Similarity
 from navforge.llm.near_duplicates import near_duplicate_groups
 from navforge.llm.piece_vocabulary import load_vocabulary
 from navforge.llm.quality_classifier import train_quality_model, with_quality
-from navforge.llm.secret_scan import DETECTORS, GENERIC_DETECTORS, scan_secrets
+from navforge.llm.secret_scan import DETECTORS, GENERIC_DETECTORS, VERDICTS, secrets_by_row
 from navforge.llm.storage import read_corpus
 from navforge.llm.surrogates import replace_personal_data
 from navforge.llm.tokenization import with_tokens
@@ -46,38 +46,36 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_corpus(spark, data_dir, "documents")
     generic = [detector.kind for detector in GENERIC_DETECTORS]
-    kind, verdict = F.col("kind"), F.col("verdict")
-    order = F.array_position(F.lit([detector.kind for detector in DETECTORS]), kind)
-
-    def spans(is_listed: Column) -> Column:
-        span = F.struct("start", order, F.concat_ws(":", "kind", "start", "end").alias("text"))
-        return F.array_join(F.sort_array(F.collect_list(F.when(is_listed, span)))["text"], ",")
-
-    findings = (
-        scan_secrets(docs, repository="doc_id", owner="source")
-        .groupBy("doc_id")
-        .agg(
-            *(F.count_if(kind == name).alias(f"n_{name}") for name in generic),
-            spans(kind.isin(generic)).alias("base_sha256"),
-            spans(kind.isin(generic) | (verdict != "example")).alias("spans"),
-            spans(verdict == "live").alias("live_spans"),
-            *(F.count_if(verdict == name).alias(f"n_{name}") for name in ("live", "shared", "example", "placeholder")),
-        )
+    kinds = F.lit([detector.kind for detector in DETECTORS])
+
+    def having(field: str, *values: str) -> Column:
+        return F.filter("secrets", lambda secret: secret[field].isin(*values))
+
+    def span(secret: Column) -> Column:
+        text = F.concat_ws(":", secret["kind"], secret["start"], secret["end"])
+        return F.struct(secret["start"], F.array_position(kinds, secret["kind"]), text.alias("text"))
+
+    def spans(secrets: Column) -> Column:
+        return F.array_join(F.sort_array(F.transform(secrets, span))["text"], ",")
+
+    listed = F.filter("secrets", lambda secret: secret["kind"].isin(generic) | (secret["verdict"] != "example"))
+    counted = {name: having("kind", name) for name in generic} | {name: having("verdict", name) for name in VERDICTS}
+    counts = [F.size(secrets).cast("long").alias(f"n_{name}") for name, secrets in counted.items()]
+    return secrets_by_row(docs, repository="doc_id", owner="source").select(
+        "doc_id",
+        *counts[: len(generic)],
+        F.sha2(spans(having("kind", *generic)), 256).alias("base_sha256"),
+        spans(listed).alias("spans"),
+        spans(having("verdict", "live")).alias("live_spans"),
+        *counts[len(generic) :],
     )
-    blanks = {name: "" if dtype == "string" else 0 for name, dtype in findings.drop("doc_id").dtypes}
-    listed = docs.select("doc_id").join(findings, "doc_id", "left").fillna(blanks)
-    return listed.withColumn("base_sha256", F.sha2("base_sha256", 256))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether benchmark items occur in it and where."""
-    docs = read_corpus(spark, data_dir, "documents")
-    leaks = find_leaks(docs, read_corpus(spark, data_dir, "benchmark"))
-    passages = F.sort_array(F.collect_list(F.struct("start", "end", "item_id", "distance")))
-    listed = docs.select("doc_id").join(leaks.groupBy("doc_id").agg(passages.alias("leaks")), "doc_id", "left")
-    found = F.coalesce("leaks", F.array())
-    return listed.select(
-        "doc_id", (F.size(found) > 0).alias("contaminated"), F.size(found).alias("n_leaks"), found.alias("leaks")
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return with_leaks(docs, read_corpus(spark, data_dir, "benchmark")).select(
+        "doc_id", (F.size("leaks") > 0).alias("contaminated"), F.size("leaks").alias("n_leaks"), "leaks"
     )
 
 

@@ -43,6 +43,7 @@ FORMAT_DETECTORS = (
     Detector("private_key", r"PRIVATE KEY-----\s++([A-Za-z0-9+/=\s]{63,}[A-Za-z0-9+/=])(?=\s*+-----END)", 1),
 )
 DETECTORS = GENERIC_DETECTORS + FORMAT_DETECTORS
+VERDICTS = ("live", "shared", "example", "placeholder")
 
 # Words and runs that people write where a secret is to be filled in.
 PLACEHOLDER = r"(?i)change_?me|dummy|example|password|placeholder|redacted|sample|your[_-]|x{5}|0{8}|12345678"
@@ -78,9 +79,61 @@ def scan_secrets(
     null or empty ones give no row. Repeated rows count once. A null id, repository or owner is a value like any
     other. Other columns are ignored.
     """
-    found = materialize(_candidates(docs, repository, owner, detectors))
+    return _judged(_scanned(docs, repository, owner, detectors), rules).drop("number").distinct()
+
+
+def secrets_by_row(
+    docs: DataFrame,
+    repository: str,
+    owner: str,
+    detectors: Sequence[Detector] = DETECTORS,
+    rules: OwnershipRules = OwnershipRules(),
+) -> DataFrame:
+    """The ``doc_id`` of every row with the ``secrets`` that ``scan_secrets`` finds in its text, in order of start.
+
+    Each row has its own findings, even if its id is null or repeated. A text without secrets has an empty list.
+    """
+    scanned = _scanned(docs, repository, owner, detectors)
+    finding = F.struct("start", "end", "kind", "secret_sha256", "n_repositories", "n_owners", "verdict")
+    found = _judged(scanned, rules).groupBy("number").agg(F.sort_array(F.collect_list(finding)).alias("secrets"))
+    return scanned.join(found, "number", "left").select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
+
+
+def _scanned(docs: DataFrame, repository: str, owner: str, detectors: Sequence[Detector]) -> DataFrame:
+    """The one pass over the texts: each row with a ``number`` and its hashed ``matches``."""
+
+    def hashed(match: Column) -> Column:
+        secret = match["secret"]
+        return F.struct(
+            *(match[name].alias(name) for name in ("kind", "min_chars", "place", "advance")),
+            F.sha2(secret, 256).alias("secret_sha256"),
+            F.length(secret).alias("chars"),
+            _entropy(secret).alias("entropy"),
+            secret.rlike(PLACEHOLDER).alias("is_placeholder"),
+        )
+
+    matches = F.concat(*[_matches(F.col("text"), detector) for detector in detectors])
+    # Rows are numbered as they are stored, so a retried task cannot renumber any that were already used.
+    return materialize(
+        docs.select(
+            F.monotonically_increasing_id().alias("number"),
+            "doc_id",
+            F.col(repository).alias("repository"),
+            F.col(owner).alias("owner"),
+            F.transform(F.filter(matches, lambda match: match["secret"].isNotNull()), hashed).alias("matches"),
+        )
+    )
+
+
+def _judged(scanned: DataFrame, rules: OwnershipRules) -> DataFrame:
+    """The matches that are long enough, each with its place in the text, its holders and its verdict."""
+    matches = scanned.select("number", "doc_id", "repository", "owner", F.inline("matches"))
+    is_long_enough = F.col("chars") >= F.col("min_chars")
+    end = F.sum("advance").over(Window.partitionBy("number", "kind").orderBy("place"))
+    placed = matches.withColumns({"start": end - F.col("chars"), "end": end})
+    found = placed.where(is_long_enough).drop("min_chars", "place", "advance", "chars")
     # One key fewer at each step, so a secret that is everywhere is thinned out before it reaches a single task.
-    holders = found.select("secret_sha256", "owner", "repository").distinct()
+    holders = matches.where(is_long_enough).select("secret_sha256", "owner", "repository").distinct()
     by_owner = holders.groupBy("secret_sha256", "owner").count()
     spread = by_owner.groupBy("secret_sha256").agg(
         F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners")
@@ -96,34 +149,6 @@ def scan_secrets(
     return lookup_join(found, spread, ["secret_sha256"]).withColumn("verdict", verdict).drop("is_placeholder")
 
 
-def _candidates(docs: DataFrame, repository: str, owner: str, detectors: Sequence[Detector]) -> DataFrame:
-    text, secret = F.col("text"), F.col("secret")
-    named = docs.select("doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"), text)
-    row = ["doc_id", "repository", "owner", "text_hash"]
-    matches = (
-        named.withColumn("text_hash", F.xxhash64(text))
-        .select(*row, F.inline(F.concat(*[_matches(text, detector) for detector in detectors])))
-        .where(secret.isNotNull())
-        .withColumns(
-            {
-                "secret_sha256": F.sha2(secret, 256),
-                "chars": F.length(secret),
-                "entropy": _entropy(secret),
-                "is_placeholder": secret.rlike(PLACEHOLDER),
-            }
-        )
-        .drop("secret")
-        .distinct()
-    )
-    end = F.sum("advance").over(Window.partitionBy(*row, "kind").orderBy("place"))
-    return (
-        matches.withColumn("end", end)
-        .where(F.col("chars") >= F.col("min_chars"))
-        .withColumn("start", F.col("end") - F.col("chars"))
-        .select("doc_id", "repository", "owner", "kind", "start", "end", "secret_sha256", "entropy", "is_placeholder")
-    )
-
-
 def _matches(text: Column, detector: Detector) -> Column:
     """Each match with its ``advance``: the characters from the end of the previous match to its own end."""
     pattern = F.lit(detector.pattern)

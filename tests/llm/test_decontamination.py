@@ -1,11 +1,12 @@
 """Pigeonhole matching against the textbook edit distance. Texts are corrupted on purpose for the test."""
 
+from collections import Counter
 from random import Random
 
 import pytest
 
 from navforge.llm.batches import code_points
-from navforge.llm.decontamination import LeakRules, drop_contaminated, find_leaks
+from navforge.llm.decontamination import LeakRules, drop_contaminated, find_leaks, with_leaks
 from navforge.llm.edit_search import PatternIndex
 from tests.llm.prose import paragraph
 
@@ -79,8 +80,20 @@ def test_leaks_among_odd_rows(spark, block_chars):
     assert sorted(map(tuple, drop_contaminated(docs, items, rules).collect())) == [(*row, 0, 0) for row in rows[3:8]]
 
 
+@pytest.mark.parametrize("block_chars", [1, 2_000_000])
+def test_rows_with_null_or_shared_ids_have_their_own_leaks(spark, block_chars):
+    random = Random(6)
+    *leaked, clean = (paragraph(random, 2) for _ in range(4))
+    cases = [(None, leaked[0], (0,)), (None, clean, ()), (1, None, ()), (1, " ".join(leaked[::-1]), (0, 1, 2))]
+    cases += [(1, leaked[1], (1,))] * 2
+    docs = spark.createDataFrame([case[:2] for case in cases], DOCS).selectExpr("*", "0 AS leaks")
+    rows = with_leaks(docs, spark.createDataFrame([*enumerate(leaked)], ITEMS), LeakRules(block_chars=block_chars))
+    assert Counter((*row[:2], tuple(leak.item_id for leak in row.leaks)) for row in rows.collect()) == Counter(cases)
+
+
 def test_empty_tables(spark):
     row = (1, paragraph(Random(5)))
     docs, items = spark.createDataFrame([row], DOCS), spark.createDataFrame([row], ITEMS)
     assert find_leaks(docs.limit(0), items).collect() == find_leaks(docs, items.limit(0)).collect() == []
     assert drop_contaminated(docs, items.limit(0)).count() == 1
+    assert with_leaks(docs.limit(0), items).collect() == with_leaks(docs, items.limit(0)).first().leaks == []

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 from random import Random
 
 from navforge.llm import queries
@@ -52,6 +53,14 @@ def test_spans_match_a_plain_search(spark, tmp_path):
     assert (result[-2].spans, result[-2].n_example) == ("", 1)
 
 
+def test_rows_with_null_or_shared_ids_have_their_own_spans(spark, tmp_path):
+    first, second = f"token={made_up('first')}", f"see AKIA{made_up('second')}"
+    texts = [(None, first), (None, "clean"), (1, first), (1, first), (1, second), (1, None)]
+    spark.createDataFrame([(*row, None, None) for row in texts], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = Counter((row.doc_id, row.spans) for row in queries.document_secrets(spark, str(tmp_path)).collect())
+    assert found == Counter((doc_id, ",".join(generic_spans(text or ""))) for doc_id, text in texts)
+
+
 def test_ownership_decides_the_verdict(spark):
     holders = {
         made_up("manual"): [("site", owner) for owner in "abcde"] * 200,
