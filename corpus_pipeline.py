@@ -7,6 +7,7 @@ duplicates. An empty table stays empty.
 """
 
 import argparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from navforge.llm.storage import read_corpus
 from navforge.llm.surrogates import replace_personal_data
 from navforge.llm.tokenization import with_tokens
 from navforge.session import get_session
+from navforge.sources.files import exists, move
 from navforge.sources.scratch import scratch_folder
 
 
@@ -60,13 +62,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each is stored under its name in ``output``, or in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to ``documents``. Each is stored under its name in ``output``, or in the shared folder.
+
+    A stage gets that name only once it is written in full. With ``resume``, a run that was stopped carries on after
+    its last finished stage, so the input must be the same. Otherwise finding a stored stage is an error.
+    """
     folder = output or scratch_folder(spark)
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        if not exists(spark, path):
+            draft = f"{folder}/pending/{name}-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            move(spark, draft, path)
+            resume = False
+        elif not resume:
+            raise FileExistsError(f"{path} is from another run. Resume that run, or name a new output folder.")
+        docs = spark.read.parquet(path)
     return docs
 
 
@@ -74,5 +87,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("input", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="carry on after the last stage that was finished")
     arguments = parser.parse_args()
-    run(get_session("navforge corpus pipeline"), arguments.input, arguments.output)
+    run(get_session("navforge corpus pipeline"), arguments.input, arguments.output, arguments.resume)

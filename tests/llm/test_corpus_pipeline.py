@@ -3,6 +3,8 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from navforge.llm.piece_vocabulary import load_vocabulary
 from navforge.llm.tokenization import with_decoded_text
@@ -46,6 +48,22 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {(row.score, row.n_replaced, row.lossless) for row in rows} == {("x", "y", True)}
 
 
+def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    write_corpus(spark, tmp_path, [(number, "text") for number in range(6)], [], [])
+
+    def run(first: str, second: str, resume: bool) -> list[int]:
+        stages = [("first", lambda _, docs, __: docs.where(first)), ("second", lambda _, docs, __: docs.where(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path), output, resume).collect())
+
+    output, failing = f"{tmp_path}/out", "doc_id < 5 OR CAST(raise_error('stopped') AS boolean)"
+    with pytest.raises(Exception, match="stopped"):
+        run("doc_id > 0", failing, resume=False)
+    with pytest.raises(FileExistsError):
+        run("doc_id > 0", "doc_id != 3", resume=False)
+    assert run(failing, "doc_id != 3", resume=True) == run(failing, failing, resume=True) == [1, 2, 4, 5]
+
+
 def test_empty_tables(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
