@@ -5,7 +5,7 @@
 3. Each candidate is compared with its leader, the most central document of its buckets. A leader and its confirmed
    followers are connected already, so a crowd of near copies costs one comparison per member.
 4. Whatever else shares a bucket is compared as well, in tiles of bounded size. No bucket is capped.
-5. The links are joined into connected components on the cluster.
+5. The links are joined into connected components on the cluster, and the sketches and sets are released.
 """
 
 import numpy as np
@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navforge.llm.batches import batch_udf
+from navforge.llm.id_bitmap import id_bitmap, rows_in, rows_not_in
 from navforge.llm.min_max_hash import Similarity, band_keys, shingle_sets, signatures
 from navforge.llm.set_links import confirmed_links
 from navforge.llm.storage import releasing_shuffles
 from navforge.operators.graph import with_components
 from navforge.operators.joins import lookup_join, stack
-from navforge.sources.scratch import materialize
+from navforge.sources.scratch import Scratch, materialize
 
 SKETCH = "n_shingles long, fingerprint binary, buckets array<long>"
 PART_SHINGLES = 250_000
-MAX_BROADCAST_IDS = 1_000_000
 
 
 def near_duplicate_groups(
@@ -39,21 +39,22 @@ def near_duplicate_groups(
     of a task's work and has no effect on the result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    with releasing_shuffles(docs.sparkSession):
-        sketches = materialize(_sketches(docs, similarity))
+    with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
+        sketches = scratch.store(_sketches(docs, similarity))
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         firsts = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
         copies = lookup_join(linkable, firsts, ["fingerprint"]).select("doc_id", "first")
-        links = [copies, *_near_links(docs, materialize(_shared_buckets(linkable)), similarity, part_shingles)]
+        members = scratch.store(_shared_buckets(linkable))
+        links = [copies, *_near_links(docs, members, similarity, part_shingles, scratch)]
         edges = stack(link.toDF("a", "b") for link in links)
         grouped = with_components(sketches.select("doc_id", "n_shingles"), "doc_id", edges, "component_id")
-    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        return materialize(grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns."""
-    surplus = _ids(materialize(near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")))
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    surplus = near_duplicate_groups(docs, similarity).where(~F.col("kept"))
+    return rows_not_in(docs, materialize(id_bitmap(surplus)))
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -74,18 +75,20 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return lookup_join(members, crowds, ["bucket"])
 
 
-def _near_links(docs: DataFrame, members: DataFrame, similarity: Similarity, part_shingles: int) -> list[DataFrame]:
+def _near_links(
+    docs: DataFrame, members: DataFrame, similarity: Similarity, part_shingles: int, scratch: Scratch
+) -> list[DataFrame]:
     """The links of followers to their leaders, and those between all other documents that share a bucket."""
     shingles_of = batch_udf(lambda texts: _as_lists(shingle_sets(texts, similarity.shingle_words)), "array<long>")
-    candidates = materialize(_with_leaders(members))
-    texts = docs.join(_ids(candidates), "doc_id", "left_semi")
+    candidates = scratch.store(_with_leaders(members))
+    texts = rows_in(docs, scratch.store(id_bitmap(candidates)))
     sets = texts.select("doc_id", shingles_of(F.col("text")).alias("shingles"))
-    sets = materialize(sets.withColumn("size", F.size("shingles")))
+    sets = scratch.store(sets.withColumn("size", F.size("shingles")))
 
     def confirm(residents: DataFrame, visitors: DataFrame) -> DataFrame:
         sides = (rows.toDF("host", "doc_id").distinct() for rows in (residents, visitors))
         stays = stack(rows.withColumn("is_resident", F.lit(flag)) for rows, flag in zip(sides, (True, False)))
-        return materialize(confirmed_links(materialize(stays), sets, similarity.percent, part_shingles))
+        return scratch.store(confirmed_links(scratch.store(stays), sets, similarity.percent, part_shingles))
 
     followers = candidates.where(F.col("doc_id") != F.col("leader"))
     following = confirm(followers.select("leader", "leader"), followers.select("leader", "doc_id"))
@@ -115,14 +118,5 @@ def _with_leaders(members: DataFrame) -> DataFrame:
     )
 
 
-def _ids(stored: DataFrame) -> DataFrame:
-    """Ids to join with texts. Up to a counted limit they are sent to the texts, and beyond it both are shuffled.
-
-    Spark's own threshold looks at the ids alone, not at how much larger the texts are that it would shuffle instead.
-    """
-    ids = stored.select("doc_id")
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-
-
 def _as_lists(hashes: list[np.ndarray]) -> pa.Array:
     return pa.array([row.view(np.int64) for row in hashes], pa.list_(pa.int64()))

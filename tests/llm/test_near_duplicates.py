@@ -55,9 +55,9 @@ def test_groups_match_brute_force(spark, size, part_shingles):
     assert sorted(map(tuple, groups.collect())) == brute_force(texts, size)
 
 
-@pytest.mark.parametrize("max_broadcast_ids", [0, 100])
-def test_dropping_among_odd_rows(spark, monkeypatch, max_broadcast_ids):
-    monkeypatch.setattr("navforge.llm.near_duplicates.MAX_BROADCAST_IDS", max_broadcast_ids)
+@pytest.mark.parametrize("max_broadcast_words", [0, 100])
+def test_dropping_among_odd_rows(spark, monkeypatch, max_broadcast_words):
+    monkeypatch.setattr("navforge.llm.id_bitmap.MAX_BROADCAST_WORDS", max_broadcast_words)
     long = " ".join(f"w{place}" for place in range(300_000))
     other_ending = " ".join(f"{'wv'[place // 150_000]}{place}" for place in range(300_000))
     kept = [(1, long), (3, other_ending), (6, None), (7, None)] + [(4, "same"), (None, "same")] * 2
