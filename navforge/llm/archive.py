@@ -5,7 +5,7 @@ each WARC record, the exact bytes before and after its payload and that payload'
 records back byte for byte.
 
 Addresses are verified twice. Payloads are merged by comparing their bytes, and writing fails if two of them share an
-address. Reading hashes every payload again, and fails if one is damaged or missing.
+address. Reading hashes every payload again, and fails if one is damaged or missing. An audit lists all such faults.
 """
 
 from datetime import UTC, datetime
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from navforge.llm import warc
 from navforge.llm.storage import releasing_shuffles
-from navforge.operators.joins import lookup_join
+from navforge.operators.joins import lookup_join, not_matching, stack
+from navforge.sources.files import exists
 from navforge.sources.scratch import materialize
 
 HEADERS = "head binary, address binary, tail binary"
@@ -59,25 +60,71 @@ def archive_pages(
     _write(headers, pages.select(payload.alias("payload")), path)
 
 
-def archive_records(records: DataFrame, path: str) -> None:
-    """Write a new archive of existing WARC records of any type, given as the column ``record``. Nulls are skipped."""
+def archive_records(records: DataFrame, path: str, extend: bool = False) -> None:
+    """Archive existing WARC records of any type, given as the column ``record``. Nulls are skipped.
+
+    With ``extend`` they may join an earlier archive, of which only the addresses are read, and which gains only the
+    payloads that it lacks. One job may extend an archive at a time. If it stops before its headers are written, it
+    can be repeated. Records that are added twice are restored twice.
+    """
     parts = warc.parse_records(records)
     address = F.when(F.length("payload") > 0, _address(F.col("payload")))
-    _write(parts.select("head", address.alias("address"), "tail"), parts.select("payload"), path)
+    _write(parts.select("head", address.alias("address"), "tail"), parts.select("payload"), path, extend)
 
 
 def restore_records(spark: SparkSession, path: str) -> DataFrame:
     """Every ``record`` of an archive, exactly as it was put in."""
-    headers = spark.read.schema(HEADERS).parquet(f"{path}/headers")
-    payloads = spark.read.schema(PAYLOADS).parquet(f"{path}/payloads")
-    intact = payloads.where(_address(F.col("payload")) == F.col("address"))
-    lost = F.raise_error(F.concat(F.lit("The archive has no intact payload "), F.lower(F.hex("address"))))
-    filled = lookup_join(headers.where(F.col("address").isNotNull()), intact, ["address"], "left")
-    # Records without a payload, such as revisits, would all meet under one key, so they pass the join by.
-    bare = headers.where(F.col("address").isNull())
-    return filled.select(F.concat("head", F.coalesce("payload", lost), "tail").alias("record")).union(
-        bare.select(F.concat("head", "tail"))
+    return _with_payloads(_headers(spark, path), path).select(F.concat("head", "payload", "tail").alias("record"))
+
+
+def restore_captures(spark: SparkSession, path: str) -> DataFrame:
+    """``(record_id, record_type, target_uri, payload)`` of every response, resource and revisit of an archive.
+
+    A revisit gets the payload of the record that it refers to or, if it names none, of the records that declare the
+    same digest. Its payload is null if the archive has no such record, or if those records differ in their payloads.
+    Repeated records give repeated rows. Revisits are resolved among the headers, so payloads are joined only once.
+    """
+
+    def field(name: str) -> Column:
+        return warc.field(F.substring_index(F.make_valid_utf8(F.col("head").cast("string")), warc.RECORD_END, 1), name)
+
+    described = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI"}
+    linking = {"refers_to": "WARC-Refers-To", "digest": "WARC-Payload-Digest"}
+    fields = [field(name).alias(column) for column, name in (described | linking).items()]
+    captures = materialize(_headers(spark, path).select(*fields, "address"))
+    originals = captures.where(F.col("record_type").isin("response", "resource")).withColumn("is_known", F.lit(True))
+    names = originals.select(F.explode(F.array("record_id", "digest")).alias("name"), "address").dropna(subset="name")
+    meanings = names.distinct().groupBy("name").agg(F.max("address").alias("address"), F.count("*").alias("payloads"))
+    unambiguous = meanings.where(F.col("payloads") == 1).select("name", "address", F.lit(True).alias("is_known"))
+    revisits = captures.where(F.col("record_type") == "revisit")
+    revisits = revisits.select(*described, F.coalesce(*linking).alias("name"))
+    resolved = stack([originals, lookup_join(revisits, unambiguous, ["name"], "left")])
+    payload = F.when(F.col("is_known"), F.col("payload"))
+    return _with_payloads(resolved, path).select(*described, payload.alias("payload"))
+
+
+def audit_archive(spark: SparkSession, path: str) -> DataFrame:
+    """``(address, fault, n_records)`` for each faulty address, in hex, with the number of records that need it.
+
+    A payload is ``missing``, ``damaged`` if it no longer has its address as its hash, ``repeated`` if it is stored
+    twice, or ``unused`` as a stopped job leaves it. A sound archive gives no rows. No payload is shuffled.
+    """
+    is_intact = _address(F.col("payload")).eqNullSafe(F.col("address"))
+    stored = _payloads(spark, path).select("address", is_intact.alias("is_intact"))
+    needed = _headers(spark, path).select("address", F.lit(True).alias("is_needed")).dropna()
+    tallies = stack([stored, needed]).groupBy("address").agg(
+        F.count("is_intact").alias("copies"),
+        F.count_if("is_intact").alias("intact_copies"),
+        F.count("is_needed").alias("n_records"),
     )
+    fault = (
+        F.when(F.col("copies") == 0, "missing")
+        .when(F.col("intact_copies") == 0, "damaged")
+        .when(F.col("copies") > 1, "repeated")
+        .when(F.col("n_records") == 0, "unused")
+    )
+    faults = tallies.select(F.lower(F.hex("address")).alias("address"), fault.alias("fault"), "n_records")
+    return faults.dropna(subset="fault")
 
 
 def page_index(records: DataFrame) -> DataFrame:
@@ -120,6 +167,24 @@ def _address(payload: Column) -> Column:
     return F.unhex(F.sha2(payload, 256))
 
 
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(HEADERS).parquet(f"{path}/headers")
+
+
+def _payloads(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(PAYLOADS).parquet(f"{path}/payloads")
+
+
+def _with_payloads(rows: DataFrame, path: str) -> DataFrame:
+    """Add the verified ``payload`` at each row's ``address``, or an empty one where there is no address."""
+    intact = _payloads(rows.sparkSession, path).where(_address(F.col("payload")) == F.col("address"))
+    lost = F.raise_error(F.concat(F.lit("The archive has no intact payload "), F.lower(F.hex("address"))))
+    filled = lookup_join(rows.where(F.col("address").isNotNull()), intact, ["address"], "left")
+    # Records without a payload, such as revisits, would all meet under one key, so they pass the join by.
+    bare = rows.where(F.col("address").isNull())
+    return stack([filled.withColumn("payload", F.coalesce("payload", lost)), bare.withColumn("payload", F.lit(b""))])
+
+
 def _head(captured_at: datetime) -> Column:
     """The WARC and HTTP headers of a capture, which is a revisit if it has an ``original``."""
     moment = captured_at.astimezone(UTC)
@@ -145,14 +210,16 @@ def _head(captured_at: datetime) -> Column:
     return F.concat(warc.header("WARC/1.1", fields), http)
 
 
-def _write(headers: DataFrame, payloads: DataFrame, path: str) -> None:
+def _write(headers: DataFrame, payloads: DataFrame, path: str, extend: bool = False) -> None:
     """Store the payloads first, so that a stopped job never leaves headers that point at nothing."""
-    spark = headers.sparkSession
+    spark, mode = headers.sparkSession, "append" if extend else "error"
     distinct = payloads.distinct().where(F.length("payload") > 0)
+    addressed = distinct.select(_address(F.col("payload")).alias("address"), "payload")
+    if extend and exists(spark, f"{path}/payloads"):
+        addressed = not_matching(addressed, _payloads(spark, path), ["address"])
     with releasing_shuffles(spark):
-        addressed = distinct.select(_address(F.col("payload")).alias("address"), "payload")
-        addressed.write.parquet(f"{path}/payloads", compression="zstd")
-    holders = spark.read.schema(PAYLOADS).parquet(f"{path}/payloads").groupBy("address").count()
+        addressed.write.parquet(f"{path}/payloads", mode, compression="zstd")
+    holders = _payloads(spark, path).groupBy("address").count()
     if clash := holders.where(F.col("count") > 1).first():
         raise ValueError(f"Different payloads share the address {clash.address.hex()}.")
-    headers.write.parquet(f"{path}/headers", compression="zstd")
+    headers.write.parquet(f"{path}/headers", mode, compression="zstd")

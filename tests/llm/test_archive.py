@@ -14,9 +14,13 @@ from navforge.llm import archive, queries, warc
 PAGES = "page_id long, url string, html string"
 
 
-def record(kind: str, content_type: str, block: bytes) -> bytes:
-    head = f"WARC/1.0\r\nwarc-type:  {kind}\r\nContent-Type: {content_type}\r\nContent-Length: {len(block)}\r\n\r\n"
-    return head.encode() + block + b"\r\n\r\n"
+def record(kind: str, content_type: str, block: bytes, *fields: str) -> bytes:
+    lines = ["WARC/1.0", f"warc-type:  {kind}", f"Content-Type: {content_type}", f"Content-Length: {len(block)}"]
+    return "\r\n".join([*lines, *fields]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def as_rows(spark, records):
+    return spark.createDataFrame([(raw,) for raw in records], "record binary")
 
 
 # Records made up for the test, with bytes that are no UTF-8 and a payload that looks like a record.
@@ -90,6 +94,73 @@ def test_a_damaged_payload_fails_the_read(spark, tmp_path):
         archive.restore_records(spark, str(tmp_path)).collect()
 
 
+def test_a_later_crawl_adds_only_new_payloads(spark, tmp_path):
+    crawls = [RECORDS[:2], RECORDS[2:], []]
+    for crawl in crawls:
+        archive.archive_records(as_rows(spark, crawl), str(tmp_path), extend=True)
+
+    assert sorted(row.record for row in archive.restore_records(spark, str(tmp_path)).collect()) == sorted(RECORDS)
+    assert pq.read_table(tmp_path / "payloads")["payload"].to_pylist().count(IMAGE) == 1
+    assert archive.audit_archive(spark, str(tmp_path)).collect() == []
+    with pytest.raises(Exception, match="already exists"):
+        archive.archive_records(as_rows(spark, RECORDS), str(tmp_path))
+
+
+def test_every_page_gets_its_html_back_even_from_a_revisit(spark, tmp_path):
+    htmls = ["<p>café</p>"] * 20 + [None, "", "other", "é" * 500_000]
+    rows = [(number, f"http://example.org/é{number}", html) for number, html in enumerate(htmls)]
+    rows += [rows[0], rows[19], (None, "http://example.org/", "other")]
+    archive.archive_pages(spark.createDataFrame(rows, PAGES), str(tmp_path))
+
+    restored = archive.restore_captures(spark, str(tmp_path)).selectExpr("target_uri", "string(payload)")
+    assert Counter(map(tuple, restored.collect())) == Counter((url, html or "") for _, url, html in rows)
+
+
+def test_a_revisit_is_resolved_only_where_its_payload_is_certain(spark, tmp_path):
+    def capture(kind: str, name: str, block: bytes, *fields: str) -> bytes:
+        return record(kind, "text/plain", block, f"WARC-Record-ID: {name}", *fields)
+
+    # Digests made up for the test, of which two different payloads share one.
+    alone, shared = "WARC-Payload-Digest: sha1:ALONE", "WARC-Payload-Digest: sha1:SHARED"
+    originals = [("a", b"one", alone), ("b", b"two", shared), ("c", b"three", shared)]
+    revisits = {
+        "by_digest": [alone],
+        "by_id": ["WARC-Refers-To: c", shared],
+        "ambiguous": [shared],
+        "elsewhere": ["WARC-Refers-To: z"],
+        "unlinked": [],
+    }
+    records = [capture("resource", *original) for original in originals]
+    records += [capture("revisit", name, b"", *fields) for name, fields in revisits.items()]
+    archive.archive_records(as_rows(spark, [*records, RECORDS[0]]), str(tmp_path))
+
+    payloads = dict(archive.restore_captures(spark, str(tmp_path)).select("record_id", "payload").collect())
+    resolved = {"a": b"one", "b": b"two", "c": b"three", "by_digest": b"one", "by_id": b"three"}
+    assert payloads == resolved | dict.fromkeys(["ambiguous", "elsewhere", "unlinked"])
+
+
+def test_an_audit_names_every_fault(spark, tmp_path):
+    def address(name: str) -> bytes:
+        return hashlib.sha256(name.encode()).digest()
+
+    # An archive damaged on purpose for the test, with each payload named after its fault.
+    needed = [*map(address, ["sound", "missing", "missing", "damaged", "repeated"]), None]
+    stored = ["sound", "damaged", "repeated", "repeated", "unused"]
+    tables = {
+        "headers": {"head": [b""] * len(needed), "address": needed, "tail": [b""] * len(needed)},
+        "payloads": {"address": [*map(address, stored)], "payload": [name.encode().lstrip(b"d") for name in stored]},
+    }
+    for name, columns in tables.items():
+        pq.write_to_dataset(pa.table(columns), tmp_path / name)
+
+    faults = {"missing": 2, "damaged": 1, "repeated": 1, "unused": 0}
+    expected = [(address(fault).hex(), fault, n_records) for fault, n_records in faults.items()]
+    assert sorted(map(tuple, archive.audit_archive(spark, str(tmp_path)).collect())) == sorted(expected)
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     spark.createDataFrame([], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert queries.page_archive(spark, str(tmp_path)).collect() == []
+    archive.archive_records(as_rows(spark, [None]), f"{tmp_path}/empty")
+    assert archive.restore_captures(spark, f"{tmp_path}/empty").collect() == []
+    assert archive.audit_archive(spark, f"{tmp_path}/empty").collect() == []
