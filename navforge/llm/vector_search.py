@@ -2,19 +2,21 @@
 
 Vectors are dealt into shards and queries into blocks, both by a hash of their id, so even a vector with a billion
 copies is spread evenly. A task meets one block with one shard. Each block works through the shards in growing waves,
-and takes every query's kth score so far into the next wave, where it prunes from the first node on.
+and takes every query's kth score so far into the next wave, where it prunes from the first node on. Only the
+last wave's result stays on disk.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from navforge.llm.ball_tree import NO_SCORE, Search, build_tree
-from navforge.sources.scratch import materialize
+from navforge.llm.storage import releasing_shuffles
+from navforge.sources.scratch import Scratch, materialize
 
 MATCHES = "query_id long, vec_id long, score long"
 WAVE_GROWTH = 8
@@ -47,38 +49,57 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    spark = vectors.sparkSession
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = max(1, ceil(vectors.count() / shard_rows)), max(1, ceil(queries.count() / block_rows))
-    vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    queries = queries.toDF("query_id", "query").withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    # Tiles are small but slow. A stated number of partitions keeps Spark from merging them by size.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    best, searched = None, 0
-    while searched < shards:
-        wave = range(searched, min(shards, max(1, searched * WAVE_GROWTH)))
-        asking = queries.withColumn("floor", F.lit(None).cast("long"))
-        if best:
-            floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-            asking = queries.join(floors, "query_id", "left")
-        in_wave = vectors.where(F.col("shard").between(wave[0], wave[-1]))
-        shard_tiles, query_tiles = (
-            rows.repartition(partitions, "shard", "block").groupBy("shard", "block")
-            for rows in (in_wave.withColumn("block", _each(range(blocks))), asking.withColumn("shard", _each(wave)))
-        )
-        found = shard_tiles.cogroup(query_tiles).applyInArrow(_tile_search(k, leaf_size), MATCHES)
-        found = found.unionByName(best.drop("rank")) if best else found
-        best = materialize(found.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k))
-        searched = wave.stop
+    search = _tile_search(k, leaf_size)
+    with releasing_shuffles(vectors.sparkSession), Scratch(vectors.sparkSession) as scratch:
+        vectors, shards = _dealt(scratch.store(_usable(vectors)), shard_rows)
+        queries, blocks = _dealt(scratch.store(_usable(queries)), block_rows)
+        vectors, queries = vectors.toDF("vec_id", "vector", "shard"), queries.toDF("query_id", "query", "block")
+        best = None
+        for wave in _waves(shards):
+            in_wave = vectors.where(F.col("shard").between(wave[0], wave[-1])).withColumn("block", _each(range(blocks)))
+            asking = _with_floors(queries, best, k).withColumn("shard", _each(wave))
+            found = _tiles(in_wave).cogroup(_tiles(asking)).applyInArrow(search, MATCHES)
+            keep = materialize if wave.stop == shards else scratch.store
+            best = keep(_highest(found.unionByName(best.drop("rank")) if best else found, k))
     return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     whole = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda value: value.isNotNull()))
-    return materialize(whole.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    return whole.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
+def _dealt(rows: DataFrame, part_rows: int) -> tuple[DataFrame, int]:
+    """The rows with the number of their part, and how many parts there are."""
+    parts = max(1, ceil(rows.count() / part_rows))
+    return rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))), parts
+
+
+def _waves(shards: int) -> Iterator[range]:
+    wave = range(1)
+    while wave:
+        yield wave
+        wave = range(wave.stop, min(shards, wave.stop * WAVE_GROWTH))
+
+
+def _with_floors(queries: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """Add each query's kth score so far as its ``floor``, which is null until it has k matches."""
+    if best is None:
+        return queries.withColumn("floor", F.lit(None).cast("long"))
+    floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+    return queries.join(floors, "query_id", "left")
+
+
+def _tiles(rows: DataFrame) -> GroupedData:
+    # Tiles are small but slow. A stated number of partitions keeps Spark from merging them by size.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, "shard", "block").groupBy("shard", "block")
+
+
+def _highest(matches: DataFrame, k: int) -> DataFrame:
+    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return matches.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
 
 
 def _each(numbers: range) -> Column:

@@ -41,6 +41,16 @@ def test_fewer_candidates_than_k_and_empty_tables(spark):
     assert top_inner_products(rows, rows.limit(0), k=5).collect() == []
 
 
+def test_only_the_result_stays_in_the_shared_folder(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("navforge.sources.scratch.shared_folder", lambda session: str(tmp_path))
+    vectors = {number: [number, 1] for number in range(12)}
+    rows = spark.createDataFrame(list(vectors.items()), VECTORS)
+
+    found = top_inner_products(rows, rows, k=2, shard_rows=4)
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
+    assert sorted(map(tuple, found.collect())) == brute_force(vectors, list(vectors), 2)
+
+
 def test_bounds_prune_clustered_vectors_and_a_shared_floor_prunes_more():
     random = np.random.default_rng(7)
     vectors = np.repeat(random.integers(-200, 200, (32, 16)), 128, axis=0) + random.integers(-5, 5, (4096, 16))
