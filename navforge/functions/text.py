@@ -16,6 +16,8 @@ WHITE_SPACE = (
 )
 # A word starts after white space, or after ASCII punctuation other than apostrophe, backtick and equals sign.
 WORD_BREAKS = WHITE_SPACE + "".join(mark for mark in string.punctuation if mark not in "'`=")
+# The digraphs whose title case, given here, is not their upper case.
+DIGRAPHS = "ǅǈǋǲ"
 NOT_AVAILABLE = "N/A"
 NULL_KEY_PART = "<null>"
 
@@ -45,12 +47,15 @@ def null_if_not_available(text: ColumnOrName) -> Column:
 def title_case(text: ColumnOrName, word_breaks: str = WORD_BREAKS) -> Column:
     """Capitalise every word and lower the rest: ``r&d SERVICES`` becomes ``R&D Services``.
 
-    ``initcap`` starts words only after a space, so every other break is lent a space for the duration.
+    ``initcap`` starts words only after a space, so every other break is lent a space for the duration. It would
+    also turn a leading digraph or ``ß`` only half into a capital. Texts with none of these take a shorter way.
     """
-    word_break = f"({_any_of(word_breaks.replace(' ', ''))})"
-    capitalised = F.initcap(F.regexp_replace(text, word_break, "$1 "))
-    has_breaks = as_column(text).rlike(word_break)
-    return F.when(has_breaks, F.regexp_replace(capitalised, f"{word_break} ", "$1")).otherwise(F.initcap(text))
+    marks = word_breaks.replace(" ", "")
+    word_break = f"({_any_of(marks)}|^)"
+    spaced = F.replace(F.regexp_replace(text, word_break, "$1 "), F.lit(" ß"), F.lit(" ẞ"))
+    capitalised = F.translate(F.initcap(spaced), DIGRAPHS, DIGRAPHS.upper())
+    needs_care = as_column(text).rlike(_any_of(f"{marks}ß{DIGRAPHS}{DIGRAPHS.lower()}{DIGRAPHS.upper()}"))
+    return F.when(needs_care, F.regexp_replace(capitalised, f"{word_break} ", "$1")).otherwise(F.initcap(text))
 
 
 def label(text: ColumnOrName, usual: Sequence[str] = ()) -> Column:
@@ -58,7 +63,8 @@ def label(text: ColumnOrName, usual: Sequence[str] = ()) -> Column:
 
     ``usual`` lists the labels that most rows carry. They are looked up instead of being worked out.
     """
-    cleaned = null_if_blank(title_case(text))
+    # Asking whether the result is blank, instead of the text, would make Spark work out the title case twice.
+    cleaned = F.when(trim(text) != "", trim(title_case(text)))
     if not usual:
         return cleaned
     known = F.str_to_map(F.lit(",".join(f"{name.lower()}:{name}" for name in usual)))
@@ -87,5 +93,5 @@ def surrogate_key(*parts: ColumnOrName) -> Column:
 
 
 def _any_of(marks: str) -> str:
-    """A pattern for one of these non-letters. Ruling out letters first spares Java a slow search of the set."""
+    """A pattern for one of these characters, none of them A to Z. Ruling those out first spares a slow search."""
     return f"[^{string.ascii_letters}](?<=[{re.escape(marks)}])"

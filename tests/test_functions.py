@@ -143,3 +143,10 @@ def test_quarters(spark):
     ends = mapped(spark, days, "date", lambda value: dates.quarter_end(dates.quarter_number(value)))
     assert ends == [date(2023, 12, 31), date(2024, 3, 31), date(2024, 6, 30)]
     assert mapped(spark, days, "date", dates.is_quarter_end) == [True, False, False]
+
+
+def test_words_start_with_a_full_capital_even_for_rare_letters(spark):
+    expected = {"ǆa": "Ǆa", "ǄǄ ǈ": "Ǆǆ Ǉ", "ßeta": "ẞeta", "straße ßß-ǳ": "Straße ẞß-Ǳ", "ssang": "Ssang"}
+    expected |= {"-ß": "-ẞ", " -a": " -A", "a--b": "A--B", "- ß ": "- ẞ "}
+    spellings = spark.createDataFrame([(raw,) for raw in expected], "raw string")
+    assert dict(spellings.select("raw", text.title_case("raw")).collect()) == expected
