@@ -41,8 +41,9 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has secrets, as ``kind:start:end``, and which of them look live.
 
-    Matches of the generic patterns are always listed, and ``base_sha256`` is a digest of those alone. Matches of
-    known formats are added unless they are widely copied examples.
+    Matches of the generic patterns are always listed, and whole: an assignment's span starts at its keyword.
+    ``base_sha256`` is a digest of those alone. Secrets of known formats are added unless they are widely copied
+    examples.
     """
     docs = read_corpus(spark, data_dir, "documents")
     generic = [detector.kind for detector in GENERIC_DETECTORS]
@@ -52,8 +53,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
     def span(secret: Column) -> Column:
-        text = F.concat_ws(":", secret["kind"], secret["start"], secret["end"])
-        return F.struct(secret["start"], F.array_position(kinds, secret["kind"]), text.alias("text"))
+        start = F.when(secret["kind"].isin(generic), secret["match_start"]).otherwise(secret["start"])
+        text = F.concat_ws(":", secret["kind"], start, secret["end"])
+        return F.struct(start, F.array_position(kinds, secret["kind"]), text.alias("text"))
 
     def spans(secrets: Column) -> Column:
         return F.array_join(F.sort_array(F.transform(secrets, span))["text"], ",")

@@ -22,7 +22,7 @@ def made_up(name: str) -> str:
 
 def generic_spans(text: str) -> list[str]:
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(GENERIC)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -48,11 +48,19 @@ def test_spans_match_a_plain_search(spark, tmp_path):
         assert row.spans == ",".join(spans)
         assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
         assert list(row[1:4]) == [sum(span.startswith(kind) for span in spans) for kind, *_ in GENERIC]
-    assert result[-1].spans == result[-1].live_spans == "service:0:28,assign:35:59"
-    assert result[-1].base_sha256 == hashlib.sha256(b"assign:35:59").hexdigest()
+    assert result[-1].spans == result[-1].live_spans == "service:0:28,assign:29:59"
+    assert result[-1].base_sha256 == hashlib.sha256(b"assign:29:59").hexdigest()
     assert (result[-2].spans, result[-2].n_example) == ("", 1)
 
 
+def test_an_assignment_is_listed_from_its_keyword(spark, tmp_path):
+    text = f"🙂 Token = '{'0a' * 16}' Bearer {made_up('bearer')}"
+    spark.createDataFrame([(1, text, None, None)], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    row = queries.document_secrets(spark, str(tmp_path)).first()
+    assert row.spans == "assign:2:43,hex:11:43,bearer:52:76"
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:43,hex:11:43").hexdigest()
+
+
 def test_rows_with_null_or_shared_ids_have_their_own_spans(spark, tmp_path):
     first, second = f"token={made_up('first')}", f"see AKIA{made_up('second')}"
     texts = [(None, first), (None, "clean"), (1, first), (1, first), (1, second), (1, None)]
