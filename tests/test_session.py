@@ -2,7 +2,7 @@
 
 import pytest
 
-from navforge.session import get_session, run_together
+from navforge.session import frugal_settings, get_session, run_together
 
 
 def test_defaults_give_way_to_settings_that_were_chosen(spark, configure):
@@ -18,3 +18,15 @@ def test_a_failed_action_is_raised_only_after_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: ended.append(spark.range(5).count()))
     assert ended == [5]
+
+
+def test_frugal_settings_only_shrink_tasks_and_are_undone_after_a_failure(spark):
+    session = spark.newSession()
+    scan, shuffle = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session.conf.set(scan, "1GB")
+    session.conf.set(shuffle, "2k")
+    before = session.conf.getAll
+    with pytest.raises(ValueError, match="stopped"), frugal_settings(session):
+        assert (session.conf.get(scan), session.conf.get(shuffle)) == (str(16 * 2**20), "2048")
+        raise ValueError("stopped")
+    assert session.conf.getAll == before
