@@ -22,7 +22,7 @@ def nearest_funds(company_rows: DataFrame, fund_rows: DataFrame) -> DataFrame:
     )
     near = near_texts(orphans.where(F.col("probe") != ""), "probe", keys.where(F.col("key") != ""), "key")
     best = (
-        lookup_join(near, keys, ["key"])
+        lookup_join(near, keys.hint("merge"), ["key"])
         .groupBy("probe")
         .agg(F.min(F.struct("distance", "busiest")).alias("best"), F.sum("names").alias("names"))
     )

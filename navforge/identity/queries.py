@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navforge.identity import companies, funds, orphans
 from navforge.models.book import Book
-from navforge.session import run_together
+from navforge.session import frugal, run_together
+from navforge.sources.scratch import materialize
 from navforge.sources.warehouse import Warehouse
 
 
@@ -15,10 +16,11 @@ def company_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.identity_clusters(Book.open(spark, data_dir).dim_company)
 
 
+@frugal
 def orphan_fund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund that was probably meant by each unknown fund name in the company extract."""
     book = Book.open(spark, data_dir)
-    return orphans.nearest_funds(book.company_rows, book.fund_rows)
+    return materialize(orphans.nearest_funds(book.company_rows, book.fund_rows))
 
 
 def fund_master_resolution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

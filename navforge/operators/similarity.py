@@ -32,8 +32,8 @@ def near_texts(probes: DataFrame, probe: str, candidates: DataFrame, candidate:
     """All distinct pairs of a ``probe`` and a ``candidate`` text at most two edits apart, with their ``distance``."""
     probes, candidates = probes.select(probe).distinct(), candidates.select(candidate).distinct()
     pairs = promising_pairs(probes, candidates)
-    pairs = lookup_join(pairs, probes.withColumn("probe_hash", F.xxhash64(probe)), ["probe_hash"])
-    pairs = lookup_join(pairs, candidates.withColumn("candidate_hash", F.xxhash64(candidate)), ["candidate_hash"])
+    for texts, hashed in ((probes, "probe_hash"), (candidates, "candidate_hash")):
+        pairs = lookup_join(pairs, texts.withColumn(hashed, F.xxhash64(*texts.columns)).hint("merge"), [hashed])
     distance = F.levenshtein(probe, candidate, MAX_DISTANCE)
     return pairs.select(probe, candidate, distance.alias("distance")).where(F.col("distance") >= 0)
 
@@ -53,7 +53,9 @@ def promising_pairs(probes: DataFrame, candidates: DataFrame) -> DataFrame:
         sizes = filed.where("is_divisible").groupBy("signature").count()
         crowded = materialize(sizes.where(F.col("count") > CROWDED_ABOVE))
         sparse = not_matching(filed, crowded, ["signature"]).select("signature", F.col("hash").alias("candidate_hash"))
-        found.append(lookup_join(asked.select("signature", F.col("hash").alias("probe_hash")), sparse, ["signature"]))
+        # Spark estimates signatures at the size of their texts, hundreds of times too low, and would broadcast them.
+        looking = asked.select("signature", F.col("hash").alias("probe_hash"))
+        found.append(lookup_join(looking, sparse.hint("merge"), ["signature"]))
         if crowded.isEmpty():
             return stack(found).drop("signature").distinct()
         asking = materialize(matching(asked, crowded, ["signature"]))

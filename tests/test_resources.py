@@ -1,6 +1,7 @@
 """What the heavy jobs ask of disk and memory. All funds, companies and amounts are made up."""
 
 import io
+import re
 import time
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -8,11 +9,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from navforge.identity import queries as identity
+from navforge.operators import similarity
 from navforge.plans import export
+from navforge.sources.scratch import materialize
 from tests.builders import company_row, fund_row, write_inputs
 
 HEAVY_JOBS = [
     export.export_marts_csv,
+    identity.orphan_fund_matching,
 ]
 
 
@@ -67,3 +72,10 @@ def test_a_heavy_job_works_in_small_tasks_and_frees_its_shuffle_files(spark, dat
     assert {task_bytes for _, task_bytes in writes} == {str(8 * 2**20)}
     assert shuffled.are_freed()
     assert "Exchange hashpartitioning" not in plan_of(result)
+
+
+def test_neither_signatures_nor_texts_are_broadcast_in_a_search_for_near_texts(spark):
+    texts = materialize(spark.range(50).selectExpr("md5(string(id)) AS text"))
+    near = similarity.near_texts(texts.toDF("probe"), "probe", texts.toDF("candidate"), "candidate")
+    assert not re.search(r"BroadcastHashJoin .* Inner", plan_of(near))
+    assert near.count() == 50
