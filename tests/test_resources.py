@@ -10,9 +10,13 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from navforge.identity import queries as identity
+from navforge.models.book import Book
 from navforge.operators import similarity
-from navforge.plans import export
+from navforge.operators.joins import surplus_counts
+from navforge.plans import export, refresh
+from navforge.quality import queries as quality
 from navforge.sources.scratch import materialize
+from navforge.sources.warehouse import Warehouse
 from tests.builders import company_row, fund_row, write_inputs
 
 HEAVY_JOBS = [
@@ -58,6 +62,9 @@ class ShuffleFiles:
     def present(self) -> set[Path]:
         return {file for folder in self.folders for file in Path(folder).glob("*/shuffle_*.data")} - self.earlier
 
+    def size(self) -> int:
+        return sum(file.stat().st_size for file in self.present())
+
     def are_freed(self) -> bool:
         deadline = time.monotonic() + 5
         while self.present() and time.monotonic() < deadline:
@@ -79,3 +86,29 @@ def test_neither_signatures_nor_texts_are_broadcast_in_a_search_for_near_texts(s
     near = similarity.near_texts(texts.toDF("probe"), "probe", texts.toDF("candidate"), "candidate")
     assert not re.search(r"BroadcastHashJoin .* Inner", plan_of(near))
     assert near.count() == 50
+
+
+@pytest.fixture
+def published(spark, data_dir) -> str:
+    warehouse = Warehouse(spark)
+    refresh.publish_models(Book.open(spark, data_dir), warehouse)
+    return warehouse.root
+
+
+def test_comparing_series_by_series_shuffles_less_and_finds_the_same(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "50"})
+    rows = spark.range(30_000, numPartitions=2).selectExpr("sha2(string(id DIV 30), 256) AS name", "id % 30 AS day")
+    sizes = []
+    for together in ([], ["name"]):
+        shuffled = ShuffleFiles(spark)
+        unequal = surplus_counts(rows, rows.where("day > 0"), "lost", "gained", together)
+        assert [row[1:] for row in unequal.collect()] == [(0, 1, 0)] * 1000
+        sizes.append(shuffled.size())
+    assert sizes[1] < sizes[0] / 2
+
+
+def test_an_audit_compares_one_mart_at_a_time_and_frees_its_shuffle_files(spark, published, writes):
+    shuffled = ShuffleFiles(spark)
+    quality.check_published_models(spark, published)
+    assert sum("missing_rows" in rows.columns for rows, _ in writes) == 3
+    assert shuffled.are_freed()
