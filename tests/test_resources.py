@@ -13,7 +13,7 @@ from navforge.identity import queries as identity
 from navforge.models.book import Book
 from navforge.operators import similarity
 from navforge.operators.joins import surplus_counts
-from navforge.plans import export, refresh
+from navforge.plans import export, refresh, rollback
 from navforge.quality import queries as quality
 from navforge.sources.scratch import materialize
 from navforge.sources.warehouse import Warehouse
@@ -112,3 +112,9 @@ def test_an_audit_compares_one_mart_at_a_time_and_frees_its_shuffle_files(spark,
     quality.check_published_models(spark, published)
     assert sum("missing_rows" in rows.columns for rows, _ in writes) == 3
     assert shuffled.are_freed()
+
+
+def test_a_rollback_compares_one_mart_at_a_time_in_small_tasks(spark, published, writes):
+    assert rollback.delivery_rollback(spark, published, ["delivery.csv"]).count() == 3
+    compared = [task_bytes for rows, task_bytes in writes if rows.columns[:2] == ["fund_name", "rows_removed"]]
+    assert compared == [str(8 * 2**20)] * 3
