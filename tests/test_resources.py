@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from navforge.identity import queries as identity
+from navforge.models import company_nav
 from navforge.models.book import Book
 from navforge.operators import similarity
 from navforge.operators.joins import surplus_counts
@@ -19,6 +20,7 @@ from navforge.sources.scratch import materialize
 from navforge.sources.warehouse import Warehouse
 from tests.builders import company_row, fund_row, write_inputs
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 HEAVY_JOBS = [
     export.export_marts_csv,
     identity.orphan_fund_matching,
@@ -118,3 +120,26 @@ def test_a_rollback_compares_one_mart_at_a_time_in_small_tasks(spark, published,
     assert rollback.delivery_rollback(spark, published, ["delivery.csv"]).count() == 3
     compared = [task_bytes for rows, task_bytes in writes if rows.columns[:2] == ["fund_name", "rows_removed"]]
     assert compared == [str(8 * 2**20)] * 3
+
+
+def test_carrying_valuations_forward_does_not_shuffle_a_name_once_per_date(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "50", **NO_BROADCASTS})
+    fund, day = "string(id DIV 200) AS fund_name", "DATE '2020-03-31' + CAST(id % 20 * 91 AS INT)"
+    valuations = spark.range(20_000, numPartitions=2).selectExpr(
+        fund,
+        "id DIV 20 AS company_id",
+        "sha2(string(id DIV 20), 512) AS company_name",
+        f"{day} AS valuation_date",
+        "CAST(id AS DECIMAL(38,9)) AS valuation_amount",
+    )
+    shares = spark.range(20_000).where("id % 200 < 20").selectExpr(fund, f"{day} AS asof_date", "0.5 AS ownership_pct")
+    shuffled = ShuffleFiles(spark)
+    carried = company_nav.by_ownership(valuations, shares)
+    assert len(carried.collect()) == 20_000
+    assert shuffled.size() < 20_000 * 128
+
+
+def test_a_partial_rebuild_totals_the_facts_that_it_has_just_computed(spark, data_dir, published, writes):
+    refresh.rebuild_selected_models(spark, data_dir, published, ["stg_company"])
+    totals, _ = writes[-1]
+    assert "amount_total" in totals.columns and "Window" not in plan_of(totals)
