@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from navforge.analytics import currency, estimates, exposure, performance, reconciliation, series
 from navforge.models.book import Book
 from navforge.policy import FIRST_BUSINESS_DATE, REPORT_DATE
+from navforge.session import frugal
 from navforge.sources.extracts import read_table
+from navforge.sources.scratch import materialize
 from navforge.sources.warehouse import Warehouse
 
 
@@ -64,10 +66,11 @@ def company_nav_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.attribution(Book.open(spark, data_dir).company_nav_scaled)
 
 
+@frugal
 def exposure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look-through NAV by company sector and geography on each date, with subtotals."""
     book = Book.open(spark, data_dir)
-    return exposure.cube(book.company_nav_scaled, book.stg_company)
+    return materialize(exposure.cube(book.company_nav_scaled, book.stg_company))
 
 
 def company_lookthrough(spark: SparkSession, data_dir: str) -> DataFrame:

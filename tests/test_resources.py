@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from navforge.analytics import queries as analytics
 from navforge.identity import queries as identity
 from navforge.models import company_nav
 from navforge.models.book import Book
@@ -24,6 +25,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adapti
 HEAVY_JOBS = [
     export.export_marts_csv,
     identity.orphan_fund_matching,
+    analytics.exposure_cube,
 ]
 
 
