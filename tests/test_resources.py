@@ -26,6 +26,7 @@ HEAVY_JOBS = [
     export.export_marts_csv,
     identity.orphan_fund_matching,
     analytics.exposure_cube,
+    refresh.nav_full_refresh,
 ]
 
 
