@@ -10,12 +10,14 @@ from navforge.models.lineage import LAYER_OF, LAYERS, PARENTS, STORED_MODELS
 from navforge.models.views import VIEW_QUERIES
 from navforge.operators.joins import stack
 from navforge.plans.refresh import publish_models
+from navforge.session import frugal
 from navforge.sources.files import qualified_path
 from navforge.sources.warehouse import Warehouse
 
 LAYER = "catalog"
 
 
+@frugal
 def publish_model_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish all ten models with a catalog of their columns and lineage, and return that catalog.
 

@@ -15,7 +15,7 @@ from navforge.models import company_nav
 from navforge.models.book import Book
 from navforge.operators import similarity
 from navforge.operators.joins import surplus_counts
-from navforge.plans import export, refresh, rollback
+from navforge.plans import catalog, export, refresh, rollback
 from navforge.quality import queries as quality
 from navforge.sources.scratch import materialize
 from navforge.sources.warehouse import Warehouse
@@ -27,6 +27,7 @@ HEAVY_JOBS = [
     identity.orphan_fund_matching,
     analytics.exposure_cube,
     refresh.nav_full_refresh,
+    catalog.publish_model_catalog,
 ]
 
 
