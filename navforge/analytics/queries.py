@@ -30,10 +30,11 @@ def fund_nav_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.rollforward(Book.open(spark, data_dir).nav_trail)
 
 
+@frugal
 def fund_nav_as_known(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each quarter-end NAV as it stood when the books closed 45 days later, and how it was revised since."""
     book = Book.open(spark, data_dir)
-    return series.as_known(book.fund_rows, book.fund_nav, FIRST_BUSINESS_DATE, report_date)
+    return materialize(series.as_known(book.fund_rows, book.fund_nav, FIRST_BUSINESS_DATE, report_date))
 
 
 def fund_nav_fx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from navforge.quality import queries as quality
 from navforge.sources.scratch import materialize
 from navforge.sources.warehouse import Warehouse
 from tests.builders import company_row, fund_row, write_inputs
+from tests.test_query_plans import SLOW_AT_SCALE
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 HEAVY_JOBS = [
@@ -28,6 +29,7 @@ HEAVY_JOBS = [
     analytics.exposure_cube,
     refresh.nav_full_refresh,
     catalog.publish_model_catalog,
+    analytics.fund_nav_as_known,
 ]
 
 
@@ -147,3 +149,9 @@ def test_a_partial_rebuild_totals_the_facts_that_it_has_just_computed(spark, dat
     refresh.rebuild_selected_models(spark, data_dir, published, ["stg_company"])
     totals, _ = writes[-1]
     assert "amount_total" in totals.columns and "Window" not in plan_of(totals)
+
+
+def test_nav_as_known_is_computed_by_a_distributed_plan(spark, data_dir, writes):
+    analytics.fund_nav_as_known(spark, data_dir)
+    (plan,) = [plan_of(rows) for rows, _ in writes]
+    assert "Window" in plan and not [step for step in SLOW_AT_SCALE if step in plan]
