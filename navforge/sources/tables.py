@@ -211,7 +211,9 @@ class KeyedTable(Table):
     def _store(self, rows: DataFrame, path: str) -> None:
         if self._partitioning:
             placed = rows.withColumn(_PARTITION, F.concat_ws("_", *self._partitioning.values()))
-            placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+            # Rows that are stored in order compress well, both in their files and in the shuffles that later read them.
+            ordered = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *self._partitioning)
+            ordered.write.partitionBy(_PARTITION).parquet(path)
         else:
             rows.write.parquet(path)
 

@@ -16,6 +16,7 @@ from navforge.models.fund_nav import fund_nav, latest_nav, nav_trail, valued
 from navforge.operators.joins import stack
 from navforge.plans import incremental
 from navforge.session import run_together
+from navforge.sources.scratch import Scratch
 from navforge.sources.warehouse import Warehouse
 from navforge.streaming.runner import start
 
@@ -110,11 +111,13 @@ class ScaledCompanyNav:
             lambda: incremental.merge_valuations(self.valuations, each("valuation"), batch),
         )
         revalued = changed_valuations.select("fund_name", "valuation_date")
-        affected = changed_navs.select("fund_name", "date").union(revalued)
-        rescaled = company_nav.scaled(
-            self.valuations.read(among=affected.toDF(*revalued.columns)), self.navs.read(among=affected)
-        )
-        incremental.replace_groups(self.mart, affected.toDF(*company_nav.FUND_DATE), rescaled, batch)
+        with Scratch(self.warehouse.spark) as scratch:
+            # Three tables are narrowed to these fund dates, which are far fewer than the changed rows.
+            affected = scratch.store(changed_navs.select("fund_name", "date").union(revalued).distinct())
+            rescaled = company_nav.scaled(
+                self.valuations.read(among=affected.toDF(*revalued.columns)), self.navs.read(among=affected)
+            )
+            incremental.replace_groups(self.mart, affected.toDF(*company_nav.FUND_DATE), rescaled, batch)
 
     def _update_navs(self, fund_rows: DataFrame, batch: int) -> DataFrame:
         funds = incremental.merge_events(self.events, fund_rows, batch).select("fund_name")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from navforge.models.book import Book
 from navforge.models.star import HOLDING
 from navforge.policy import RUN_DATE
+from navforge.session import frugal
 from navforge.sources.extracts import stream_table
 from navforge.sources.schemas import COMPANY_DATA, FUND_DATA
 from navforge.sources.warehouse import Warehouse
@@ -37,6 +38,7 @@ def stream_fund_nav(
     return job.current.read()
 
 
+@frugal
 def stream_company_nav_scaled(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import time
 from contextlib import redirect_stdout
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -155,3 +156,10 @@ def test_nav_as_known_is_computed_by_a_distributed_plan(spark, data_dir, writes)
     analytics.fund_nav_as_known(spark, data_dir)
     (plan,) = [plan_of(rows) for rows, _ in writes]
     assert "Window" in plan and not [step for step in SLOW_AT_SCALE if step in plan]
+
+
+def test_a_merged_table_keeps_the_rows_of_a_fund_side_by_side(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).keyed_table("facts", "numbers", ["id", "fund"], bucket_by="fund")
+    table.merge(spark.range(2000).selectExpr("id", "id % 97 AS fund"), 0)
+    files = [pq.ParquetFile(file).read()["fund"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, files)) == 2000 and all(funds == sorted(funds) for funds in files)
