@@ -11,6 +11,8 @@ from navforge.models.lineage import FACTS, LAYERS
 from navforge.operators.joins import stack
 from navforge.policy import RUN_DATE
 from navforge.quality import checks, suites
+from navforge.session import frugal
+from navforge.sources.scratch import materialize
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +47,11 @@ def shared_fund_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations.where(F.col("issue") == checks.MANY_A).drop("issue").toDF("fund_size", "funds")
 
 
+@frugal
 def all_checks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The results of all 62 checks without publishing anything: a dry run of the full refresh."""
     book = Book.open(spark, data_dir).without_countries().with_computed(FACTS)
-    return stack(suites.run_suite(book, layer, run_date) for layer in LAYERS)
+    return materialize(stack(suites.run_suite(book, layer, run_date) for layer in LAYERS))
 
 
 def _failing(book: Book, kinds: Collection[str], run_date: date) -> DataFrame:

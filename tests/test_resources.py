@@ -20,6 +20,7 @@ from navforge.plans import catalog, export, refresh, rollback
 from navforge.quality import queries as quality
 from navforge.sources.scratch import materialize
 from navforge.sources.warehouse import Warehouse
+from navforge.workpapers import exceptions
 from tests.builders import company_row, fund_row, write_inputs
 from tests.test_query_plans import SLOW_AT_SCALE
 
@@ -31,6 +32,7 @@ HEAVY_JOBS = [
     refresh.nav_full_refresh,
     catalog.publish_model_catalog,
     analytics.fund_nav_as_known,
+    exceptions.all_checks,
 ]
 
 
