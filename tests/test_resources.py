@@ -33,6 +33,7 @@ HEAVY_JOBS = [
     catalog.publish_model_catalog,
     analytics.fund_nav_as_known,
     exceptions.all_checks,
+    quality.check_suite_marts,
 ]
 
 
