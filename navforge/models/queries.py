@@ -9,6 +9,7 @@ from navforge.models import company_nav, history, staging
 from navforge.models import fund_nav as nav_rules
 from navforge.models.book import Book
 from navforge.policy import CASH_FLOW_TYPES, COMMITMENT
+from navforge.session import frugal
 from navforge.sources.extracts import read_country_csv
 from navforge.sources.warehouse import Warehouse, publish_view
 
@@ -83,6 +84,7 @@ def fund_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     return Book.open(spark, data_dir).fund_ownership
 
 
+@frugal
 def company_nav_ownership(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store company NAV as the latest valuation times the investor's share of the fund."""
     mart = Book.open(spark, data_dir).company_nav_ownership

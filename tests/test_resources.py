@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from navforge.analytics import queries as analytics
 from navforge.identity import queries as identity
 from navforge.models import company_nav
+from navforge.models import queries as models
 from navforge.models.book import Book
 from navforge.operators import similarity
 from navforge.operators.joins import surplus_counts
@@ -34,6 +35,7 @@ HEAVY_JOBS = [
     analytics.fund_nav_as_known,
     exceptions.all_checks,
     quality.check_suite_marts,
+    models.company_nav_ownership,
 ]
 
 
