@@ -36,6 +36,7 @@ HEAVY_JOBS = [
     exceptions.all_checks,
     quality.check_suite_marts,
     models.company_nav_ownership,
+    analytics.nav_reconciliation,
 ]
 
 
