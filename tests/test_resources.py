@@ -37,6 +37,7 @@ HEAVY_JOBS = [
     quality.check_suite_marts,
     models.company_nav_ownership,
     analytics.nav_reconciliation,
+    analytics.nav_method_diff,
 ]
 
 
