@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from navforge.sources.scratch import materialize
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach the other columns of ``lookup`` to the rows that have the same keys.
@@ -30,6 +32,14 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup_join(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def missing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``rows`` that do not occur in ``others``, stored so that their size is known.
+
+    They are normally few even where ``others`` is large, and then a join with them spares the rows a shuffle.
+    """
+    return materialize(not_matching(rows.select(*keys).distinct(), others, keys))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column is null where a frame lacks it."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from navforge.functions import money
 from navforge.models.star import EVENT_COLUMNS, valuation_versions
-from navforge.operators.joins import lookup_join, stack
+from navforge.operators.joins import lookup_join, missing_keys, stack
 from navforge.plans.deliveries import DeliveryLog
 from navforge.plans.incremental import VALUATION_VERSION, event_table, merge_events, merge_valuations, valuation_table
-from navforge.session import run_together
+from navforge.session import frugal, run_together
 from navforge.sources.schemas import COMPANY_DATA, FUND_DATA
 from navforge.sources.scratch import materialize
 from navforge.sources.tables import Table
@@ -55,11 +55,12 @@ class ValuationLoader:
         number = batch.number
         delivered_funds = fund_rows.select("fund_name").distinct()
         self.funds.append(delivered_funds.join(self.funds.read(before=number), "fund_name", "left_anti"), number)
-        known, pending = self.funds.read(), stack([self.waiting.read(before=number), versions])
+        pending = stack([self.waiting.read(before=number), versions])
+        unknown = missing_keys(pending, self.funds.read(), ["fund_name"])
         changes, waiting = run_together(
             self.spark,
-            lambda: merge_valuations(self.facts, lookup_join(pending, known, ["fund_name"], "left_semi"), number),
-            lambda: self.waiting.replace(lookup_join(pending, known, ["fund_name"], "left_anti"), number),
+            lambda: merge_valuations(self.facts, lookup_join(pending, unknown, ["fund_name"], "left_anti"), number),
+            lambda: self.waiting.replace(lookup_join(pending, unknown, ["fund_name"], "left_semi"), number),
         )
         self.log.append(self._log_line(changes, waiting, batch), number)
 
@@ -92,6 +93,7 @@ def fund_event_upsert(spark: SparkSession, data_dir: str, output: str | None = N
     return table.read()
 
 
+@frugal
 def company_valuation_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the new deliveries of both extracts into the stored valuation fact, and return the log of all batches."""
     warehouse = Warehouse(spark, output)

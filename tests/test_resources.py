@@ -1,5 +1,6 @@
 """What the heavy jobs ask of disk and memory. All funds, companies and amounts are made up."""
 
+import hashlib
 import io
 import re
 import time
@@ -17,7 +18,7 @@ from navforge.models import queries as models
 from navforge.models.book import Book
 from navforge.operators import similarity
 from navforge.operators.joins import surplus_counts
-from navforge.plans import catalog, export, refresh, rollback
+from navforge.plans import catalog, export, refresh, rollback, upsert
 from navforge.quality import queries as quality
 from navforge.sources.scratch import materialize
 from navforge.sources.warehouse import Warehouse
@@ -170,3 +171,20 @@ def test_a_merged_table_keeps_the_rows_of_a_fund_side_by_side(spark, tmp_path):
     table.merge(spark.range(2000).selectExpr("id", "id % 97 AS fund"), 0)
     files = [pq.ParquetFile(file).read()["fund"].to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert sum(map(len, files)) == 2000 and all(funds == sorted(funds) for funds in files)
+
+
+@pytest.fixture
+def many_funds_dir(configure, tmp_path) -> str:
+    """Too many known funds to broadcast, with a valuation by one of them and one by an unknown fund."""
+    configure(dict.fromkeys(NO_BROADCASTS, "4k"))
+    names = [hashlib.sha256(str(number).encode()).hexdigest() for number in range(2000)]
+    funds = [fund_row(name, "Valuation", "2021-03-31", 10) for name in names]
+    companies = [company_row(fund, 1, "2021-03-31", 5) for fund in (names[0], "unknown")]
+    return write_inputs(tmp_path, fund_data=funds, company_data=companies)
+
+
+def test_an_upsert_holds_back_unknown_funds_without_shuffling_the_valuations(spark, many_funds_dir, writes):
+    log = upsert.company_valuation_upsert(spark, many_funds_dir)
+    assert log.select("inserted", "waiting").collect() == [(1, 1)]
+    (waiting,) = [rows for rows, _ in writes if rows.columns[-1] == "valuation_amount"]
+    assert "Exchange hashpartitioning" not in plan_of(waiting)
