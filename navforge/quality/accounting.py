@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from navforge.functions import money
 from navforge.models import staging, star
 from navforge.models.book import Book
-from navforge.operators.dedup import first_per_key
-from navforge.operators.joins import lookup_join, stack, stack_labelled
+from navforge.operators.joins import lookup_join, missing_keys, stack_labelled
+from navforge.operators.temporal import in_order
 from navforge.policy import VALUATION
 from navforge.sources.schemas import COMPANY_DATA, FUND_DATA
-from navforge.sources.scratch import materialize
 
 DELIVERY = ("landed_at", "source_filename")
 
@@ -21,14 +20,14 @@ def row_fates(book: Book) -> DataFrame:
     """The number and total amount of rows by source, file and fate."""
     nameless = F.when(F.col("fund_name").isNull(), "no_fund_name")
     events = book.fund_data.withColumns(staging.fund_cleaning()).withColumn("fate", nameless)
-    known = book.fund_rows.select("fund_name").distinct().withColumn("is_known", F.lit(True))
+    unknown = missing_keys(book.company_rows, book.fund_rows, ["fund_name"]).withColumn("is_unknown", F.lit(True))
     excluded = (
-        nameless.when(F.col("is_known").isNull(), "unknown_fund")
+        nameless.when(F.col("is_unknown"), "unknown_fund")
         .when(F.col("company_id").isNull() | F.col("company_name").isNull(), "no_company")
         .when(~F.col("transaction_type").eqNullSafe(VALUATION), "not_valuation")
     )
     valuations = (
-        lookup_join(book.company_rows, known, ["fund_name"], "left")
+        lookup_join(book.company_rows, unknown, ["fund_name"], "left")
         .withColumn("fate", excluded)
         .withColumnsRenamed({"transaction_date": "valuation_date", "transaction_amount": "valuation_amount"})
     )
@@ -42,27 +41,29 @@ def row_fates(book: Book) -> DataFrame:
 
 
 def _tally(rows: DataFrame, key: Sequence[str], precedence: list[Column], amount: str, *tie_breakers: str) -> DataFrame:
-    """Count rows by the ``fate`` that they have, and let those without one compete for their key."""
-    ranked_by = ["transaction_index", amount, *tie_breakers]
-    rows = materialize(rows.select(*key, *ranked_by, *DELIVERY, "fate"))
-    rivals, version = rows.where(F.col("fate").isNull()), F.struct(*ranked_by)
-    winners = first_per_key(rivals, key, [*precedence, *DELIVERY])
-    judged = lookup_join(rivals, winners.select(*key, version.alias("winner")), key).withColumn(
-        "fate", F.when(version == F.col("winner"), "repeat").otherwise("superseded")
-    )
-
-    def entries(source: DataFrame, fate: Column, sign: int) -> DataFrame:
-        signed = F.col(amount) if sign > 0 else money.negate(amount)
-        return source.select("source_filename", fate.alias("fate"), F.lit(sign).alias("rows"), signed.alias("amount"))
+    """Count rows by the ``fate`` that they have, and let those without one compete for their key.
 
-    # A winner cannot be told from its own copies, so all are booked as repeats and one is then booked across.
-    booked = stack(
-        [
-            entries(rows.where(F.col("fate").isNotNull()), F.col("fate"), 1),
-            entries(judged, F.col("fate"), 1),
-            entries(winners, F.lit("repeat"), -1),
-            entries(winners, F.lit("kept"), 1),
-        ]
+    Copies are counted before they are shuffled, so a key's window has one row per version and delivery.
+    """
+    is_rival, copies = F.col("fate").isNull(), F.col("count")
+    versions = rows.groupBy(*key, "transaction_index", amount, *tie_breakers, *DELIVERY, "fate").count()
+    # Rows that already have a fate may lack a key. Each stands alone, or they would all meet in one window.
+    versions = versions.withColumn("contest", F.when(~is_rival, F.xxhash64(*versions.columns)))
+    contest = [*key, "contest"]
+    is_best = F.rank().over(in_order(contest, *precedence)) == 1
+    is_first = F.row_number().over(in_order(contest, *precedence, *DELIVERY)) == 1
+    judged = versions.withColumn("kept", (is_rival & is_first).cast("long")).withColumn(
+        "fate", F.coalesce("fate", F.when(is_best, "repeat").otherwise("superseded"))
+    )
+    # One copy of the winning version is kept, and its other copies are repeats.
+    entries = F.array(
+        F.struct(F.lit("kept").alias("fate"), F.col("kept").alias("rows")),
+        F.struct("fate", (copies - F.col("kept")).alias("rows")),
+    )
+    booked = (
+        judged.select("source_filename", amount, F.inline(entries))
+        .where(F.col("rows") > 0)
+        .withColumn("amount", money.multiply(amount, "rows"))
     )
     totals = [F.sum("rows").alias("row_count"), money.total("amount").alias("amount_total")]
-    return booked.groupBy("source_filename", "fate").agg(*totals).where(F.col("row_count") > 0)
+    return booked.groupBy("source_filename", "fate").agg(*totals)

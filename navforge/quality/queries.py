@@ -16,6 +16,7 @@ from navforge.quality import accounting, audits, checks, monitoring, suites, val
 from navforge.session import frugal, run_together
 from navforge.sources.extracts import read_table
 from navforge.sources.schemas import RECORDS
+from navforge.sources.scratch import materialize
 from navforge.sources.warehouse import Warehouse
 
 
@@ -49,9 +50,10 @@ def check_published_models(spark: SparkSession, output: str, run_date: date = RU
     return warehouse.publish("quality", "published_checks", stack(results))
 
 
+@frugal
 def source_to_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the rows of every delivered file: how many reached a fact table, and why the others did not."""
-    return accounting.row_fates(Book.open(spark, data_dir))
+    return materialize(accounting.row_fates(Book.open(spark, data_dir)))
 
 
 def store_failures(

@@ -20,10 +20,11 @@ from navforge.operators import similarity
 from navforge.operators.joins import surplus_counts
 from navforge.plans import catalog, export, refresh, rollback, upsert
 from navforge.quality import queries as quality
+from navforge.quality import accounting
 from navforge.sources.scratch import materialize
 from navforge.sources.warehouse import Warehouse
 from navforge.workpapers import exceptions
-from tests.builders import company_row, fund_row, write_inputs
+from tests.builders import bag, company_row, fund_row, write_inputs
 from tests.test_query_plans import SLOW_AT_SCALE
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
@@ -39,6 +40,7 @@ HEAVY_JOBS = [
     models.company_nav_ownership,
     analytics.nav_reconciliation,
     analytics.nav_method_diff,
+    quality.source_to_fact_reconciliation,
 ]
 
 
@@ -188,3 +190,22 @@ def test_an_upsert_holds_back_unknown_funds_without_shuffling_the_valuations(spa
     assert log.select("inserted", "waiting").collect() == [(1, 1)]
     (waiting,) = [rows for rows, _ in writes if rows.columns[-1] == "valuation_amount"]
     assert "Exchange hashpartitioning" not in plan_of(waiting)
+
+
+def test_rows_are_accounted_for_without_joining_them_to_their_winners(spark, tmp_path):
+    winner = company_row("F", 1, "2021-03-31", 5, transaction_index=2)
+    others = [company_row("F", 1, "2021-03-31", 7), company_row("G", 1, "2021-03-31", 1)]
+    companies = [winner] * 3 + [{**winner, "source_filename": "later.csv"}] + others * 2
+    write_inputs(tmp_path, fund_data=[fund_row("F", "Call", "2021-03-31", 1)], company_data=companies)
+    fates = accounting.row_fates(Book.open(spark, str(tmp_path)))
+    assert "Inner" not in plan_of(fates)
+    assert bag(fates) == bag(
+        [
+            ("fund_data", "delivery.csv", "kept", 1, 1),
+            ("company_data", "delivery.csv", "kept", 1, 5),
+            ("company_data", "delivery.csv", "repeat", 2, 10),
+            ("company_data", "later.csv", "repeat", 1, 5),
+            ("company_data", "delivery.csv", "superseded", 2, 14),
+            ("company_data", "delivery.csv", "unknown_fund", 2, 2),
+        ]
+    )
