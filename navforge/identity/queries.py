@@ -23,6 +23,7 @@ def orphan_fund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(orphans.nearest_funds(book.company_rows, book.fund_rows))
 
 
+@frugal
 def fund_master_resolution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a lasting id for every fund name, and both facts rebuilt on those ids. Returns the names with their ids.
 

@@ -209,3 +209,8 @@ def test_rows_are_accounted_for_without_joining_them_to_their_winners(spark, tmp
             ("company_data", "delivery.csv", "unknown_fund", 2, 2),
         ]
     )
+
+
+def test_fund_ids_are_resolved_in_small_tasks(spark, data_dir, writes):
+    identity.fund_master_resolution(spark, data_dir)
+    assert {task_bytes for _, task_bytes in writes} == {str(8 * 2**20)}
