@@ -81,9 +81,10 @@ def company_lookthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.lookthrough(Book.open(spark, data_dir).company_nav_scaled)
 
 
+@frugal
 def fund_top_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's ten largest holdings on every valuation date, and how concentrated its portfolio is."""
-    return exposure.top_holdings(Book.open(spark, data_dir).fct_company_valuation)
+    return materialize(exposure.top_holdings(Book.open(spark, data_dir).fct_company_valuation))
 
 
 def fund_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
