@@ -211,9 +211,10 @@ def cross_fund_mark_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuations.mark_gaps(Book.open(spark, data_dir).fct_company_valuation)
 
 
+@frugal
 def stale_valuations(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The holdings that have not been valued for more than 180 days."""
-    return valuations.stale_holdings(Book.open(spark, data_dir).fct_company_valuation, report_date)
+    return materialize(valuations.stale_holdings(Book.open(spark, data_dir).fct_company_valuation, report_date))
 
 
 def _per_extract(spark: SparkSession, data_dir: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -42,6 +42,7 @@ HEAVY_JOBS = [
     analytics.nav_method_diff,
     quality.source_to_fact_reconciliation,
     analytics.fund_top_holdings,
+    quality.stale_valuations,
 ]
 
 
