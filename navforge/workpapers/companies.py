@@ -8,6 +8,8 @@ from navforge.models import star
 from navforge.models.book import Book
 from navforge.operators.joins import lookup_join
 from navforge.operators.temporal import interval_join, to_intervals
+from navforge.session import frugal
+from navforge.sources.scratch import materialize
 
 PORTFOLIO = ["fund_name", "valuation_date"]
 MARK = ("fund_name", "company_id", "valuation_date", "valuation_amount")
@@ -34,13 +36,15 @@ def last_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frugal
 def carried_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valuation of each holding that is in force on each of its fund's NAV dates."""
     book = Book.open(spark, data_dir)
     in_force = to_intervals(_marks(book), star.HOLDING, "valuation_date")
-    return interval_join(in_force, book.fund_nav, ["fund_name"], "date").select(
+    carried = interval_join(in_force, book.fund_nav, ["fund_name"], "date", lanes=1).select(
         "fund_name", "company_id", "date", F.col("valid_from").alias("valuation_date"), "valuation_amount"
     )
+    return materialize(carried)
 
 
 def marks_with_fund_nav(spark: SparkSession, data_dir: str) -> DataFrame:

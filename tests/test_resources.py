@@ -23,7 +23,7 @@ from navforge.quality import queries as quality
 from navforge.quality import accounting
 from navforge.sources.scratch import materialize
 from navforge.sources.warehouse import Warehouse
-from navforge.workpapers import exceptions
+from navforge.workpapers import companies, exceptions
 from tests.builders import bag, company_row, fund_row, write_inputs
 from tests.test_query_plans import SLOW_AT_SCALE
 
@@ -43,6 +43,7 @@ HEAVY_JOBS = [
     quality.source_to_fact_reconciliation,
     analytics.fund_top_holdings,
     quality.stale_valuations,
+    companies.carried_marks,
 ]
 
 
