@@ -18,15 +18,18 @@ def current_attributes(rows: DataFrame, key: str, attributes: Sequence[str], var
     Latest means the latest transaction date, then the highest index, then the largest value. If ``variants`` names
     a column, it counts the distinct values of the first attribute.
     """
-    reports = [
-        F.when(F.col(name).isNotNull(), F.struct("transaction_date", "transaction_index", name)).alias(name)
+    # The structs are built inside the aggregate, so the sort before it holds each row's date and index only once.
+    reports = {
+        name: F.max(F.when(F.col(name).isNotNull(), F.struct("transaction_date", "transaction_index", name)))
         for name in attributes
-    ]
-    reported = rows.where(F.col(key).isNotNull()).select(key, F.col(attributes[0]).alias("_variant"), *reports)
-    latest = [F.max(name)[name].alias(name) for name in attributes]
+    }
+    reported = rows.where(F.col(key).isNotNull())
     if variants is None:
-        return reported.groupBy(key).agg(*latest)
-    per_variant = reported.groupBy(key, "_variant").agg(*[F.max(name).alias(name) for name in attributes])
+        return reported.groupBy(key).agg(*[report[name].alias(name) for name, report in reports.items()])
+    per_variant = reported.groupBy(key, F.col(attributes[0]).alias("_variant")).agg(
+        *[report.alias(name) for name, report in reports.items()]
+    )
+    latest = [F.max(name)[name].alias(name) for name in attributes]
     return per_variant.groupBy(key).agg(*latest, F.count("_variant").alias(variants))
 
 

@@ -114,6 +114,7 @@ def dim_fund_current(spark: SparkSession, data_dir: str, output: str | None = No
     return Warehouse(spark, output).publish("intermediate", "dim_fund_current", dimension)
 
 
+@frugal
 def dim_company_current(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one row per company, with the latest name and attributes that any fund reported."""
     dimension = Book.open(spark, data_dir).dim_company_current

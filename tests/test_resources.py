@@ -44,6 +44,7 @@ HEAVY_JOBS = [
     analytics.fund_top_holdings,
     quality.stale_valuations,
     companies.carried_marks,
+    models.dim_company_current,
 ]
 
 
