@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from navforge.models import star
 from navforge.operators.dedup import first_per_key
-from navforge.operators.joins import matching
+from navforge.operators.joins import lookup_join, missing_keys
 from navforge.operators.temporal import in_order, so_far
 
 
@@ -16,7 +16,8 @@ def valuation_history(company_rows: DataFrame, funds: DataFrame) -> DataFrame:
     """
     key = star.VALUATION_KEY
     versions = star.valuation_versions(company_rows, "landed_at")
-    arrivals = matching(first_per_key(versions, [*key, "landed_at"], star.valuation_precedence()), funds, ["fund_name"])
+    known = lookup_join(versions, missing_keys(company_rows, funds, ["fund_name"]), ["fund_name"], "left_anti")
+    arrivals = first_per_key(known, [*key, "landed_at"], star.valuation_precedence())
     winner, timeline = F.min(star.valuation_standing()).over(so_far(key, "landed_at")), in_order(key, "landed_at")
     states = arrivals.withColumn("winner", winner).withColumn(
         "state", F.struct("winner.company_name", "winner.valuation_amount")

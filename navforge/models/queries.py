@@ -56,6 +56,7 @@ def fct_company_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view("intermediate", "fct_company_valuation", Book.open(spark, data_dir).fct_company_valuation)
 
 
+@frugal
 def company_valuation_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every state of each company valuation with the time during which it counted."""
     book = Book.open(spark, data_dir)

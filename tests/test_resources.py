@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from navforge.analytics import queries as analytics
 from navforge.identity import queries as identity
-from navforge.models import company_nav
+from navforge.models import company_nav, history
 from navforge.models import queries as models
 from navforge.models.book import Book
 from navforge.operators import similarity
@@ -218,3 +218,10 @@ def test_rows_are_accounted_for_without_joining_them_to_their_winners(spark, tmp
 def test_fund_ids_are_resolved_in_small_tasks(spark, data_dir, writes):
     identity.fund_master_resolution(spark, data_dir)
     assert {task_bytes for _, task_bytes in writes} == {str(8 * 2**20)}
+
+
+def test_valuation_history_drops_unknown_funds_without_a_shuffle_of_its_own(spark, many_funds_dir):
+    book = Book.open(spark, many_funds_dir)
+    states = history.valuation_history(book.company_rows, book.fund_rows)
+    assert plan_of(states).count("Exchange hashpartitioning") == 2
+    assert states.count() == 1
