@@ -16,7 +16,7 @@ from navforge.identity import queries as identity
 from navforge.models import company_nav, history
 from navforge.models import queries as models
 from navforge.models.book import Book
-from navforge.operators import similarity
+from navforge.operators import ranking, similarity
 from navforge.operators.joins import surplus_counts
 from navforge.plans import catalog, export, refresh, rollback, upsert
 from navforge.quality import queries as quality
@@ -225,3 +225,12 @@ def test_valuation_history_drops_unknown_funds_without_a_shuffle_of_its_own(spar
     states = history.valuation_history(book.company_rows, book.fund_rows)
     assert plan_of(states).count("Exchange hashpartitioning") == 2
     assert states.count() == 1
+
+
+def test_only_tied_values_are_joined_back_when_a_large_group_is_ranked(spark, monkeypatch, writes):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 10)
+    rows = spark.range(100).selectExpr("0 AS day", "id", "greatest(id, 2) AS amount")
+    ranked = ranking.rank_descending(rows, ["day"], "amount", ["id"])
+    assert bag(ranked.select("id", "rank")) == bag([(number, 100 - max(number, 2)) for number in range(100)])
+    ties, _ = writes[-1]
+    assert ties.collect() == [(0, 2, 98)]
